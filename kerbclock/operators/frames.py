@@ -1,0 +1,76 @@
+"""Small DataFrame idioms shared by the operators."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The rows of an ordered window up to and including the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def evaluated_once(value: Column) -> Column:
+    """Select a costly value so that it is computed once per row.
+
+    Spark copies a projected expression into each filter that it pushes down. It doesn't push
+    filters through a generator, even one that yields a single row.
+    """
+    return F.explode(F.array(value))
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on keys in which null equals null. The result has each key column once."""
+    right_names = {key: f"right_{key}" for key in keys}
+    same_keys = [F.col(key).eqNullSafe(F.col(name)) for key, name in right_names.items()]
+    joined = left.join(right.withColumnsRenamed(right_names), same_keys, how)
+    if how in ("full", "right"):
+        joined = joined.withColumns({k: F.coalesce(k, name) for k, name in right_names.items()})
+    return joined.drop(*right_names.values())
+
+
+def histogram(rows: DataFrame, keys: Sequence[str], value: str, *also: Column) -> DataFrame:
+    """Count each group's rows per value, as ``frequency``, ``at_or_below`` and ``group_total``.
+
+    Equal values are combined before the shuffle, so an exact percentile sorts a group's distinct
+    values and never holds its rows. ``also`` are further aggregates per value.
+    """
+    group = Window.partitionBy(*keys).orderBy(value)
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        rows.groupBy(*keys, value)
+        .agg(F.count("*").alias("frequency"), *also)
+        .select(
+            "*",
+            F.sum("frequency").over(so_far(group)).alias("at_or_below"),
+            F.sum("frequency").over(whole_group).alias("group_total"),
+        )
+    )
+
+
+def histogram_percentile(value: str, percent: int) -> Column:
+    """Aggregate a :func:`histogram` to the smallest value that ``percent``% of rows don't exceed."""
+    return F.min(F.when(F.col("at_or_below") * 100 >= F.col("group_total") * percent, F.col(value)))
+
+
+def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
+    """The first ``count`` rows, numbered from 1 in a leading column. Only these meet in one task."""
+    place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
+    return rows.orderBy(*order).limit(count).select(place.alias(rank), "*")
+
+
+def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Add aggregates of each row's group, for groups that may be too large for a window."""
+    return rows.join(reshuffled(rows.groupBy(key).agg(*totals)), key)
+
+
+def reshuffled(aggregated: DataFrame) -> DataFrame:
+    """Prepare an aggregate to be joined, on its own keys, with rows in which one key may be hot.
+
+    Spark would join the aggregate where it lies, and then cannot split the hot key's partition:
+    that takes two sides that both come straight from a shuffle.
+    """
+    return aggregated.hint("rebalance")
