@@ -32,6 +32,11 @@ def join_null_safe(
     return joined.drop(*right_names.values())
 
 
+def grouping_id_of(grouping_set: Sequence[str], keys: Sequence[str]) -> int:
+    """What ``grouping_id()`` returns for one of the grouping sets over ``keys``."""
+    return int("".join("0" if key in grouping_set else "1" for key in keys), 2)
+
+
 def histogram(rows: DataFrame, keys: Sequence[str], value: str, *also: Column) -> DataFrame:
     """Count each group's rows per value, as ``frequency``, ``at_or_below`` and ``group_total``.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbclock.functions.clock import hour_of_day, parse_estimate
 from kerbclock.functions.exact import published_mean, published_percentage
+from kerbclock.operators.frames import grouping_id_of
 from kerbclock.operators.records import EstimateParser
 from kerbclock.operators.rollover import ON_TIME_BAND, score_snapshots
 from kerbclock.operators.snapshots import build_snapshots
@@ -152,10 +153,10 @@ def network_kpis(scored: DataFrame) -> DataFrame:
 def operator_rollup(scored: DataFrame) -> DataFrame:
     """Subtotals by operator, service and date. ``grain`` tells a subtotal from a null key."""
     keys = ("operator", "service_no", "date")
-    grains = []
-    for grain, level in _ROLLUP_LEVELS.items():
-        rolled_up = int("".join("0" if key in level else "1" for key in keys), 2)
-        grains.append(F.when(F.grouping_id() == rolled_up, grain))
+    grains = [
+        F.when(F.grouping_id() == grouping_id_of(level, keys), grain)
+        for grain, level in _ROLLUP_LEVELS.items()
+    ]
     shown = ("avg_delay_minutes", "pct_on_time", "pct_heavy_load", "pct_medium_load")
     return (
         scored.groupBy(*SERIES_KEY)

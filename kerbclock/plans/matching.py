@@ -44,4 +44,4 @@ def rollover_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_bus_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buses left between two polls going by their estimates, next to the fixed rule."""
-    return rollover_audit.best_alignment(inputs.snapshots(spark, data_dir))
+    return rollover_audit.compare_alignments(inputs.snapshots(spark, data_dir))

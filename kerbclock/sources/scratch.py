@@ -9,30 +9,36 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbclock.sources.storage import Storage
+from kerbclock.sources.storage import Storage, join_path
 
 
-def checkpoint_folder(spark: SparkSession) -> str:
-    """This application's checkpoint folder. Only a local session falls back to a temporary one."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may do without the setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="kerbclock-"))
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbclock-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new shared folder that lasts as long as the application."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_folder(spark)
-    return Storage(spark).new_folder(shared, label)
+    return Storage(spark).new_folder(shared_folder(spark), label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, store them reliably and cut their lineage."""
-    checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows now and cut their lineage, by way of a Parquet table.
+
+    Unlike an RDD checkpoint, this computes them once, lets readers prune columns, and gives the
+    planner their true size, which it checks before it broadcasts them.
+    """
+    spark = rows.sparkSession
+    path = join_path(scratch_folder(spark, "stage"), "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
