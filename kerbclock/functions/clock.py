@@ -13,9 +13,10 @@ LOCAL_UTC_OFFSET_SECONDS = 8 * 3600
 SECONDS_PER_DAY = 86_400
 POLL_INTERVAL_SECONDS = 120
 
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+# The patterns fix the layout; the cast that follows rejects days and times that don't exist.
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_TIME = r"\d\d:\d\d:\d\d"
 _HOUR = r"(?:[01]\d|2[0-3])"
-_TIME = rf"{_HOUR}:[0-5]\d:[0-5]\d"
 _UTC_OFFSET = r"[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
@@ -83,8 +84,8 @@ def is_real_date(text: Column) -> Column:
 
 
 def _written_seconds(text: Column) -> Column:
-    """The date and time that open the text, as written; null if the calendar has no such day."""
-    return (text.substr(1, 19).try_cast("timestamp_ntz") - F.expr(_EPOCH)).cast("bigint")
+    """The date and time that open the text, as written; null if there is no such time."""
+    return F.unix_timestamp(text.substr(1, 19).try_cast("timestamp_ntz"))
 
 
 def parse_fetch_time(text: Column) -> Column:
@@ -100,7 +101,7 @@ def parse_ingestion_time(text: Column) -> Column:
 
 def parse_file_name_time(name: Column) -> Column:
     """Seconds of a file named exactly ``yyyy-MM-dd_HH-mm-ss.json``."""
-    pattern = rf"{_DATE}_{_HOUR}-[0-5]\d-[0-5]\d\.json"
+    pattern = rf"{_DATE}_\d\d-\d\d-\d\d\.json"
     as_text = F.regexp_replace(name, r"_(\d\d)-(\d\d)-", " $1:$2:")
     return F.when(matches_whole(name, pattern), _written_seconds(as_text))
 

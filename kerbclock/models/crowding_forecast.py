@@ -3,33 +3,37 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbclock.functions.clock import day_type, hour_of_day
+from kerbclock.functions.clock import day_type, second_of_day
 from kerbclock.functions.loads import KNOWN_LOADS
-from kerbclock.models.shrinkage import ShrinkageModel
+from kerbclock.models.classifier import with_probabilities
 from kerbclock.schemas import POLL_KEY
 
-_LEVELS = (
-    ("is_weekday",),
-    ("is_weekday", "hour"),
-    ("is_weekday", "hour", "bus_stop_code"),
-    ("is_weekday", "hour", "service_no"),
-)
 
-# One bus is reported by many polls in a row, so it takes many rows to make one observation.
-_STRENGTH = 60
-
-
-def forecast_crowding(first_buses: DataFrame, is_held_out: Column) -> DataFrame:
+def forecast_crowding(
+    first_buses: DataFrame, is_held_out: Column, hashed_features: int = 2**15
+) -> DataFrame:
     """The probability of each load for the held-out rows among typed rank 1 records.
 
-    It is the share of that load on earlier dates at the same hour of the same kind of day, in the
-    whole network, refined by the stop and by the service.
+    The time of day, the service and the stop each add their own effect, learned from the earlier
+    dates. A service is thus known to be busy at an hour in which it has never been polled. Keep
+    ``hashed_features`` well above the number of stops and services.
     """
-    load = F.col("load_category")
-    examples = first_buses.where(load.isin(*KNOWN_LOADS)).withColumns(
-        {"is_weekday": day_type(F.col("date")) == "WD", "hour": hour_of_day(F.col("fetch_second"))}
+    is_weekday = day_type(F.col("date")) == "WD"
+    second = second_of_day(F.col("fetch_second"))
+    times = {
+        "hour": F.concat_ws("/", is_weekday, F.floor(second / 3600)),
+        "half_hour": F.concat_ws("/", is_weekday, F.floor(second / 1800)),
+    }
+    label = F.array_position(F.lit(list(KNOWN_LOADS)), F.col("load_category")) - 1
+    examples = first_buses.withColumns({**times, "label": label}).where(F.col("label") >= 0)
+    forecast = with_probabilities(
+        examples.where(is_held_out),
+        training=examples.where(~is_held_out),
+        features=[*times, "service_no", "bus_stop_code"],
+        label="label",
+        classes=len(KNOWN_LOADS),
+        regularisation=0.01,
+        hashed_features=hashed_features,
     )
-    shares = {f"p_{category}": F.avg((load == category).cast("int")) for category in KNOWN_LOADS}
-    model = ShrinkageModel.fit(examples.where(~is_held_out), _LEVELS, shares, _STRENGTH)
-    even_odds = dict.fromkeys(shares, 1 / len(shares))
-    return model.estimate(examples.where(is_held_out), even_odds).select(*POLL_KEY, load, *shares)
+    odds = [F.col("probabilities")[k].alias(f"p_{load}") for k, load in enumerate(KNOWN_LOADS)]
+    return forecast.select(*POLL_KEY, "load_category", *odds)

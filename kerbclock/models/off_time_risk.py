@@ -1,20 +1,15 @@
 """The risk that a service's next bus will fail the on-time test at the coming poll."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbclock.functions.clock import hour_of_day
 from kerbclock.functions.exact import from_hundredths, hundredths
+from kerbclock.models.classifier import with_probabilities
 from kerbclock.operators.rollover import MAX_GAP_MINUTES, series_order
 from kerbclock.schemas import SNAPSHOT_KEY
 from kerbclock.sources.scratch import materialize
 
-_HASHED_FEATURES = 2**12
-
 
 def _band(minute_hundredths: Column) -> Column:
     """A signed band of minutes: narrow around zero, wider further out."""
@@ -42,7 +37,6 @@ def predict_off_time(scored: DataFrame, is_held_out: Column) -> DataFrame:
     """Fit a logistic regression on earlier dates and give each held-out snapshot its ``risk``.
 
     Only snapshots with an expectation from a recent poll can fail the test, so only they count.
-    Unless both outcomes occur in training, the risk is the smoothed base rate.
     """
     features = _features()
     can_fail = F.isnotnull("expected1") & (F.col("elapsed") <= hundredths(MAX_GAP_MINUTES))
@@ -51,15 +45,12 @@ def predict_off_time(scored: DataFrame, is_held_out: Column) -> DataFrame:
         .where(can_fail)
         .select(*SNAPSHOT_KEY, (~F.col("on_time1")).cast("int").alias("off_time"), *features)
     )
-    training, held_out = examples.where(~is_held_out), examples.where(is_held_out)
-    total, failures = training.agg(F.count("*"), F.count_if(F.col("off_time") == 1)).first()
-    if 0 < failures < total:
-        hasher = FeatureHasher(
-            inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
-        )
-        regression = LogisticRegression(labelCol="off_time", regParam=0.005, maxIter=15)
-        held_out = Pipeline(stages=[hasher, regression]).fit(training).transform(held_out)
-        risk = vector_to_array(F.col("probability"))[1]
-    else:
-        risk = F.lit((failures + 1) / (total + 2))
-    return held_out.select(*SNAPSHOT_KEY, "off_time", risk.alias("risk"))
+    predicted = with_probabilities(
+        examples.where(is_held_out),
+        training=examples.where(~is_held_out),
+        features=list(features),
+        label="off_time",
+        classes=2,
+        regularisation=0.005,
+    )
+    return predicted.select(*SNAPSHOT_KEY, "off_time", F.col("probabilities")[1].alias("risk"))
