@@ -1 +1,6 @@
-"""Column expressions: wall-clock time, exact arithmetic, strict JSON and positions."""
+"""Column expressions: wall-clock time, exact arithmetic, strict JSON, loads and positions.
+
+A ``str`` argument is a column name or a SQL expression. Long formulas are written as one SQL
+expression, because every ``Column`` operator is a round trip to the JVM, and streams build their
+plans again for each batch.
+"""

@@ -2,142 +2,81 @@
 
 Times are ``timestamp_ntz`` values or *seconds*: whole seconds since 1970-01-01 00:00 on the local
 clock. Functions such as ``date_format`` and ``timestampdiff`` pass through the session's zone and
-move times that fall into its daylight-saving gap, so they are not used. Unreadable text gives
-null, also in ANSI mode.
+move times that fall into its daylight-saving gap, so they are not used.
 """
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbclock.functions.expressions import as_column
+
 LOCAL_UTC_OFFSET_SECONDS = 8 * 3600
 SECONDS_PER_DAY = 86_400
+MINUTES_PER_DAY = 1440
 POLL_INTERVAL_SECONDS = 120
 
-# The patterns fix the layout; the cast that follows rejects days and times that don't exist.
-_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
-_TIME = r"\d\d:\d\d:\d\d"
-_HOUR = r"(?:[01]\d|2[0-3])"
-_UTC_OFFSET = r"[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
-_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def matches_whole(text: Column, pattern: str) -> Column:
-    """Whether the pattern covers all of the text. Unlike ``$``, allows no final line break."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+def local_now() -> datetime:
+    """What the local clock shows, whatever zone this machine is set to."""
+    return datetime.now(timezone(timedelta(seconds=LOCAL_UTC_OFFSET_SECONDS))).replace(tzinfo=None)
 
 
-def exact_seconds_between(start: Column, end: Column) -> Column:
+def exact_seconds_between(start: str, end: str) -> Column:
     """Seconds from one timestamp to another, as a decimal that keeps the microseconds."""
-    return (end - start).cast("decimal(19,6)")
+    return F.expr(f"cast(({end}) - ({start}) AS decimal(19, 6))")
 
 
-def exact_seconds_of(timestamp: Column) -> Column:
-    return exact_seconds_between(F.expr(_EPOCH), timestamp)
+def exact_seconds_of(timestamp: str) -> Column:
+    return exact_seconds_between(_EPOCH, timestamp)
 
 
-def seconds_of(timestamp: Column) -> Column:
+def seconds_of(timestamp: str) -> Column:
     """The timestamp as seconds, its fraction dropped."""
     return F.floor(exact_seconds_of(timestamp)).cast("bigint")
 
 
-def timestamp_of(seconds: Column) -> Column:
-    return F.expr(_EPOCH) + seconds * F.expr("interval 1 second")
+def timestamp_of(seconds: Column | str) -> Column:
+    return F.expr(_EPOCH) + as_column(seconds) * F.expr("INTERVAL 1 SECOND")
 
 
-def local_time_of(instant: Column) -> Column:
+def local_time_of(instant: str) -> Column:
     """What the local clock showed at an instant, such as a file's modification time."""
-    micros = F.unix_micros(instant).cast("decimal(19,0)")
-    return timestamp_of(micros / 1_000_000 + LOCAL_UTC_OFFSET_SECONDS)
+    return timestamp_of(f"unix_micros({instant}) * 0.000001BD + {LOCAL_UTC_OFFSET_SECONDS}")
 
 
-def time_text(seconds: Column) -> Column:
+def time_text(seconds: Column | str) -> Column:
     """Seconds as ``yyyy-MM-dd HH:mm:ss``."""
     return timestamp_of(seconds).cast("string")
 
 
-def date_text(time: Column) -> Column:
+def poll_file_name(seconds: Column | str) -> Column:
+    """The name under which a poll of that time lands: ``yyyy-MM-dd_HH-mm-ss.json``."""
+    return F.concat(F.translate(time_text(seconds), " :", "_-"), F.lit(".json"))
+
+
+def date_text(time: str) -> Column:
     """The ``yyyy-MM-dd`` of a timestamp or of its text."""
-    return time.cast("string").substr(1, 10)
+    return F.expr(f"left(string({time}), 10)")
 
 
-def midnight_of(date: Column) -> Column:
+def midnight_of(date: str) -> Column:
     """The start of a ``yyyy-MM-dd`` date, as seconds."""
-    return F.unix_date(date.try_cast("date")).cast("bigint") * SECONDS_PER_DAY
+    return F.expr(f"bigint(unix_date(try_cast({date} AS date))) * {SECONDS_PER_DAY}")
 
 
-def second_of_day(seconds: Column) -> Column:
-    return F.pmod(seconds, F.lit(SECONDS_PER_DAY)).cast("int")
+def second_of_day(seconds: str) -> Column:
+    return F.expr(f"int(pmod({seconds}, {SECONDS_PER_DAY}))")
 
 
-def hour_of_day(seconds: Column) -> Column:
-    return (second_of_day(seconds) / 3600).cast("int")
+def hour_of_day(seconds: str) -> Column:
+    return F.expr(f"int(pmod({seconds}, {SECONDS_PER_DAY}) div 3600)")
 
 
-def day_type(date: Column) -> Column:
+def day_type(date: str) -> Column:
     """Which timetable applies on a date: ``SAT``, ``SUN`` or ``WD``. There are no holidays."""
-    weekday = F.weekday(date.try_cast("date"))
-    return F.when(weekday == 5, "SAT").when(weekday == 6, "SUN").otherwise("WD")
-
-
-def is_real_date(text: Column) -> Column:
-    return matches_whole(text, _DATE) & text.try_cast("date").isNotNull()
-
-
-def _written_seconds(text: Column) -> Column:
-    """The date and time that open the text, as written; null if there is no such time."""
-    return F.unix_timestamp(text.substr(1, 19).try_cast("timestamp_ntz"))
-
-
-def parse_fetch_time(text: Column) -> Column:
-    """Seconds of exactly ``yyyy-MM-dd HH:mm:ss``."""
-    return F.when(matches_whole(text, f"{_DATE} {_TIME}"), _written_seconds(text))
-
-
-def parse_ingestion_time(text: Column) -> Column:
-    """Seconds of an envelope's ISO time. Collectors write local time, so a suffix is ignored."""
-    pattern = rf"{_DATE}[T ]{_TIME}(?:\.\d+)?(?:Z|[+-]{_HOUR}:[0-5]\d)?"
-    return F.when(matches_whole(text, pattern), _written_seconds(text))
-
-
-def parse_file_name_time(name: Column) -> Column:
-    """Seconds of a file named exactly ``yyyy-MM-dd_HH-mm-ss.json``."""
-    pattern = rf"{_DATE}_\d\d-\d\d-\d\d\.json"
-    as_text = F.regexp_replace(name, r"_(\d\d)-(\d\d)-", " $1:$2:")
-    return F.when(matches_whole(name, pattern), _written_seconds(as_text))
-
-
-def poll_file_name(seconds: Column) -> Column:
-    """The name under which a poll of that time lands: ``yyyy-MM-dd_HH-mm-ss.json``."""
-    return F.concat(F.translate(time_text(seconds), " :", "_-"), F.lit(".json"))
-
-
-def parse_estimate(text: Column) -> Column:
-    """Local seconds of an ISO arrival estimate. ``Z`` and offsets are converted; none is local."""
-    pattern = rf"{_DATE}[T ]{_TIME}(?:\.\d{{1,9}})?(?:Z|{_UTC_OFFSET})?"
-    sign = text.substr(-6, 1)
-    offset = text.substr(-5, 2).try_cast("int") * 3600 + text.substr(-2, 2).try_cast("int") * 60
-    written_offset = (
-        F.when(text.endswith("Z"), 0)
-        .when(sign == "+", offset)
-        .when(sign == "-", -offset)
-        .otherwise(LOCAL_UTC_OFFSET_SECONDS)
-    )
-    local = _written_seconds(text) - written_offset + LOCAL_UTC_OFFSET_SECONDS
-    return F.when(matches_whole(text, pattern), local)
-
-
-def parse_legacy_estimate(text: Column) -> Column:
-    """Seconds under the legacy fixed pattern: exactly three fraction digits and no zone."""
-    return F.when(matches_whole(text, rf"{_DATE}[T ]{_TIME}\.\d{{3}}"), _written_seconds(text))
-
-
-def parse_hhmm(text: Column) -> Column:
-    """Minutes after midnight of a timetable's ``HHMM``, which may be padded with white space."""
-    digits = F.regexp_extract(text, r"(?U)\A\s*((?:[01][0-9]|2[0-3])[0-5][0-9])\s*\z", 1)
-    hhmm = digits.try_cast("int")
-    return (hhmm / 100).cast("int") * 60 + hhmm % 100
-
-
-def means_no_service(text: Column) -> Column:
-    """Whether a timetable entry is deliberately blank: null, empty or ``-``."""
-    return text.isNull() | matches_whole(text, r"(?U)\s*+-?\s*+")
+    weekday = f"weekday(try_cast({date} AS date))"
+    return F.expr(f"CASE {weekday} WHEN 5 THEN 'SAT' WHEN 6 THEN 'SUN' ELSE 'WD' END")

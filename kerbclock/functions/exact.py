@@ -9,42 +9,45 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbclock.functions.expressions import as_column
+
 
 def hundredths(value: float) -> float:
     """A threshold in hundredths, free of binary noise: 0.29 gives exactly 29."""
     return float(Decimal(str(value)) * 100)
 
 
-def minute_hundredths(seconds: Column) -> Column:
-    """Whole seconds as hundredths of a minute. The result is a multiple of a third: never a tie."""
-    return F.rint(seconds * 5 / 3).cast("bigint")
+def minute_hundredths(seconds: str) -> Column:
+    """Whole seconds as hundredths of a minute. That is a multiple of a third, so never a tie."""
+    return F.expr(f"bigint(rint(({seconds}) * 5 / 3))")
 
 
-def to_hundredths(published: Column) -> Column:
+def to_hundredths(published: str) -> Column:
     """Recover the exact hundredths of a value published with two decimals."""
-    return F.rint(published * 100).cast("bigint")
+    return F.expr(f"bigint(rint(({published}) * 100))")
 
 
 def from_hundredths(value: Column | str) -> Column:
-    return (F.col(value) if isinstance(value, str) else value) / 100.0
+    return as_column(value) / 100.0
 
 
-def clamp(value: Column, lowest: float, highest: float) -> Column:
-    """The value limited to a range. Unlike ``least`` and ``greatest``, null stays null."""
-    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+def clamp(value: str, lowest: float, highest: float) -> Column:
+    """The value limited to a range. Unlike with ``least`` and ``greatest``, null stays null."""
+    return F.expr(f"nvl2({value}, least(greatest({value}, {lowest}), {highest}), NULL)")
 
 
-def published_mean(total_hundredths: Column, count: Column) -> Column:
+def published_mean(total_hundredths: str, count: str) -> Column:
     """The exact mean to two decimals, halves away from zero; null if the count is 0."""
-    doubled = 2 * total_hundredths + F.when(total_hundredths < 0, -count).otherwise(count)
-    return from_hundredths(F.when(count > 0, F.call_function("div", doubled, 2 * count)))
+    total, count = f"({total_hundredths})", f"({count})"
+    rounded = f"(2 * {total} + if({total} < 0, -{count}, {count})) div (2 * {count})"
+    return F.expr(f"CASE WHEN {count} > 0 THEN ({rounded}) / 100 END")
 
 
-def published_percentage(part: Column, whole: Column) -> Column:
+def published_percentage(part: str, whole: str) -> Column:
     """The exact percentage to two decimals, halves away from zero; null if the whole is 0."""
-    return published_mean(part * 10_000, whole)
+    return published_mean(f"({part}) * 10000", whole)
 
 
-def percentage(part: Column, whole: Column) -> Column:
+def percentage(part: str, whole: str) -> Column:
     """The percentage at full precision; null if the whole is 0."""
-    return F.try_divide(part * 100.0, whole)
+    return F.expr(f"try_divide(100 * ({part}), {whole})")

@@ -3,38 +3,40 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbclock.functions.clock import matches_whole
+from kerbclock.functions.expressions import whole_match
 
-EARTH_RADIUS_KM = 6371.0
+EARTH_RADIUS_KM = 6371
 CELLS_PER_DEGREE = 500
 
 _UP_TO_90 = r"-?0*(?:[1-8]?\d(?:\.\d+)?|90(?:\.0+)?)"
 _UP_TO_180 = r"-?0*(?:(?:1[0-7]\d|[1-9]?\d)(?:\.\d+)?|180(?:\.0+)?)"
+_NOT_ALL_ZEROS = r"(?=[^1-9]*+[1-9])"
 
 
-def is_valid_position(latitude: Column, longitude: Column) -> Column:
+def is_valid_position(latitude: str, longitude: str) -> Column:
     """Whether both are plain decimals within range, and not the 0, 0 of an untracked bus.
 
     The range is checked on the digits, so no number of decimals can blur it. Never null.
     """
-    pair = F.concat_ws(" ", latitude, longitude)
-    is_pair = latitude.isNotNull() & longitude.isNotNull()
-    return is_pair & matches_whole(pair, rf"(?=[^1-9]*+[1-9]){_UP_TO_90} {_UP_TO_180}")
+    pair = f"concat({latitude}, ' ', {longitude})"
+    is_valid = whole_match(pair, f"{_NOT_ALL_ZEROS}{_UP_TO_90} {_UP_TO_180}")
+    return F.expr(f"coalesce({is_valid}, false)")
 
 
-def grid_cell(degrees: Column) -> Column:
+def grid_cell(degrees: str) -> Column:
     """The exact grid index of a valid coordinate.
 
     Cell borders are whole thousandths of a degree. Of the digits after the third decimal it only
-    matters whether any is non-zero, so one such digit stands in for them all.
+    matters whether any is non-zero, so in text too long for a decimal one stands in for them all.
     """
-    shortened = F.regexp_replace(degrees, r"(\.\d{3})0*([1-9]?)\d*", "$1$2")
-    return F.floor(shortened.try_cast("decimal(7,4)") * CELLS_PER_DEGREE).cast("int")
+    shortened = rf"regexp_replace({degrees}, r'(\.\d\d\d)0*([1-9]?)\d*', '$1$2')"
+    exact = f"try_cast(if(length({degrees}) <= 12, {degrees}, {shortened}) AS decimal(13, 10))"
+    return F.expr(f"int(floor({exact} * {CELLS_PER_DEGREE}))")
 
 
-def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+def great_circle_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     """Haversine distance between two positions given as numbers; exactly 0 if they are equal."""
-    north = F.sin(F.radians(lat2 - lat1) / 2)
-    east = F.sin(F.radians(lon2 - lon1) / 2)
-    haversine = north * north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east * east
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
+    north = f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
+    east = f"pow(sin(radians({lon2} - {lon1}) / 2), 2)"
+    haversine = f"{north} + cos(radians({lat1})) * cos(radians({lat2})) * {east}"
+    return F.expr(f"2 * {EARTH_RADIUS_KM} * asin(sqrt(least({haversine}, 1)))")

@@ -9,7 +9,7 @@ KNOWN_LOADS = tuple(LOAD_CATEGORIES.values())
 UNKNOWN_LOAD = "unknown"
 
 
-def load_category(code: Column) -> Column:
+def load_category(code: str) -> Column:
     """The category of an exact load code; anything else, null included, is ``unknown``."""
-    known = [F.when(code == text, category) for text, category in LOAD_CATEGORIES.items()]
-    return F.coalesce(*known, F.lit(UNKNOWN_LOAD))
+    known = " ".join(f"WHEN '{text}' THEN '{name}'" for text, name in LOAD_CATEGORIES.items())
+    return F.expr(f"CASE {code} {known} ELSE '{UNKNOWN_LOAD}' END")

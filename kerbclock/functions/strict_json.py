@@ -11,6 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbclock.functions.expressions import as_column
+
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -21,31 +23,33 @@ _COLON = r"\s*+:\s*+"
 _SIGNED_OR_FRACTIONAL = r"(?:-|\d++[.eE])"
 
 
-def parse_framed(text: Column, fields: str) -> Column:
+def parse_framed(text: Column | str, fields: str) -> Column:
     """Parse text as an object with the DDL ``fields``. See :func:`fits` and :func:`document`."""
     framed = F.concat(F.lit('{"documents":['), text, F.lit('],"frame_closed":true}'))
     schema = f"documents array<struct<{fields}>>, frame_closed boolean, unparsed string"
     return F.from_json(framed, schema, _OPTIONS)
 
 
-def document(parsed: Column) -> Column:
+def document(parsed: Column | str) -> Column:
     """The parsed object. Only meaningful where it :func:`fits`."""
-    return F.get(parsed["documents"], 0)
+    return F.get(as_column(parsed)["documents"], 0)
 
 
-def fits(parsed: Column) -> Column:
+def fits(parsed: Column | str) -> Column:
     """Whether the text was one valid object whose containers match the schema. Never null."""
-    is_alone = parsed["frame_closed"] & (F.size(parsed["documents"]) == 1)
-    is_sound = parsed["unparsed"].isNull() & document(parsed).isNotNull()
+    frame = as_column(parsed)
+    is_alone = frame["frame_closed"] & (F.size(frame["documents"]) == 1)
+    is_sound = F.isnull(frame["unparsed"]) & F.isnotnull(document(frame))
     return F.coalesce(is_alone & is_sound, F.lit(False))
 
 
-def is_json_object(text: Column) -> Column:
+def is_json_object(text: str) -> Column:
     """Whether the text is exactly one valid JSON object, of any shape. Never null."""
+    # The array of one binds the parse to a variable, so that it runs once and is never pruned.
     return F.exists(F.array(parse_framed(text, "")), fits)
 
 
-def quote_numbers(text: Column, keys: Iterable[str]) -> Column:
+def quote_numbers(text: str, keys: Iterable[str]) -> Column:
     """Turn the numbers under the given keys into strings, so that they are read as written.
 
     Plain integers survive parsing unchanged, so most documents need no rewrite. The pattern starts
@@ -53,4 +57,5 @@ def quote_numbers(text: Column, keys: Iterable[str]) -> Column:
     """
     named = "|".join(keys)
     member = rf'"(?={_COLON}{_SIGNED_OR_FRACTIONAL})(?<="(?:{named})")({_COLON})({_NUMBER})'
-    return F.when(text.rlike(member), F.regexp_replace(text, member, '"$1"$2"')).otherwise(text)
+    quoted = f"""regexp_replace({text}, r'{member}', '"$1"$2"')"""
+    return F.expr(f"if({text} RLIKE r'{member}', {quoted}, {text})")

@@ -30,7 +30,7 @@ def archive_files(files: DataFrame, archive_folder: str) -> DataFrame:
     left alone. It can be read as a raw folder in the ``packed`` layout.
     """
     archive = packed_files(files.sparkSession, archive_folder)
-    dated = files.withColumn("landing_date", date_text(F.col("modified_at")))
+    dated = files.withColumn("landing_date", date_text("modified_at"))
     archive.insert_missing(dated, _FILE_KEY)
 
     given = _totals_by_date(dated)

@@ -1,10 +1,12 @@
-"""The polling chain: check service hours, land the feed's answers, publish the KPIs.
+"""The polling chain: check service hours, fetch and land the feed's answers, publish the KPIs.
 
-Calling the feed is left to the collectors. These jobs work from their records of runs and calls,
-for any number of stops and runs at once.
+Each stage handles any number of stops and runs at once, whether the calls to the feed are made now
+or were recorded by other collectors.
 """
 
 import logging
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,17 @@ from kerbclock.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+def runs_starting_at(stops: DataFrame, time: datetime) -> DataFrame:
+    """One polling run for each distinct ``bus_stop_code``, started at a local time."""
+    return (
+        stops.select("bus_stop_code")
+        .dropna()
+        .distinct()
+        .withColumn("started_at", F.lit(time.isoformat()).cast("timestamp_ntz"))
+        .withColumn("run_id", F.xxhash64("bus_stop_code", "started_at"))
+    )
+
+
 def check_service_hours(runs: DataFrame, routes: DataFrame, output_folder: str) -> DataFrame:
     """Decide whether each run should poll, and return the decisions.
 
@@ -31,7 +44,7 @@ def check_service_hours(runs: DataFrame, routes: DataFrame, output_folder: str)
     warehouse = Warehouse(runs.sparkSession, output_folder)
     warehouse.unreadable_times.replace_partitions(unreadable_times(routes))
     decisions = materialize(gate_runs(runs, routes))
-    dated = decisions.withColumn("date", date_text(F.col("started_at")))
+    dated = decisions.withColumn("date", date_text("started_at"))
     warehouse.gate_log.upsert(dated, ["run_id"])
     return decisions
 
@@ -51,10 +64,9 @@ def land_answers(
     raw = landed_envelopes(spark, raw_folder)
     answers = fetches.answers_to_land(outcomes)
     dates = raw.partitions_of(answers)
-    key, precedence, landed = list(fetches.ENVELOPE_KEY), fetches.landing_precedence(), F.col("landed")
-    news = answers.join(raw.read(dates).select(*key, precedence.alias("landed")), key, "left").where(
-        landed.isNull() | (precedence > landed)
-    )
+    key, precedence = list(fetches.ENVELOPE_KEY), fetches.landing_precedence()
+    stored, landed = raw.read(dates).select(*key, precedence.alias("landed")), F.col("landed")
+    news = answers.join(stored, key, "left").where(landed.isNull() | (precedence > landed))
     envelopes = fetches.wrap_answers(news, attempts)
     if news.where(landed.isNotNull()).isEmpty():
         raw.append(envelopes)
@@ -65,16 +77,21 @@ def land_answers(
 
 
 def run_polling_chain(
-    runs: DataFrame, attempts: DataFrame, routes: DataFrame, raw_folder: str, output_folder: str
+    runs: DataFrame,
+    fetch: Callable[[DataFrame], DataFrame],
+    routes: DataFrame,
+    raw_folder: str,
+    output_folder: str,
 ) -> DataFrame:
-    """Gate, land and transform. Returns the KPIs of the dates on which these runs landed answers.
+    """Gate, fetch, land and transform. Returns the KPIs of the dates on which answers landed.
 
-    Those dates are computed from all their envelopes, earlier ones included, and written to
+    ``fetch`` is given the runs that are in service and returns their calls to the feed. The dates
+    are computed from all their envelopes, earlier ones included, and written to
     ``daily_kpis.csv``. Each stage can be repeated, so after a failure just run the chain again.
     """
     decisions = check_service_hours(runs, routes, output_folder)
     due = decisions.where(F.col("decision") == "run")
-    dates = land_answers(due, attempts, raw_folder, output_folder)
+    dates = land_answers(due, fetch(due), raw_folder, output_folder)
     files = envelopes_as_files(landed_envelopes(runs.sparkSession, raw_folder).read(dates))
     with screened_records(files, output_folder) as records:
         kpis = materialize(daily_kpis(records))

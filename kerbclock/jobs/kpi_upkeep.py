@@ -1,9 +1,8 @@
 """Keeping the stored KPI table equal to the KPIs of all records received so far."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from kerbclock.operators.frames import join_null_safe
+from kerbclock.frames import filter_by_hash, key_hash, reshuffled
 from kerbclock.operators.kpis import daily_kpis
 from kerbclock.operators.records import usable_records
 from kerbclock.schemas import SERIES_KEY
@@ -11,14 +10,20 @@ from kerbclock.sources.warehouse import Warehouse
 
 
 def absorb_records(warehouse: Warehouse, records: DataFrame, batch_id: int) -> list[str]:
-    """Log a batch of records and recompute the series it touches. Returns the dates rewritten."""
-    log, table = warehouse.bus_records, warehouse.daily_kpis
-    log.replace_partitions(usable_records(records).withColumn("batch_id", F.lit(batch_id)))
-    batch = log.read().where(F.col("batch_id") == batch_id)
-    dates = log.partitions_of(batch)
-    if dates:
-        touched = batch.select(*SERIES_KEY).distinct()
-        kept = join_null_safe(table.read(dates), touched, SERIES_KEY, "left_anti")
-        stale = join_null_safe(log.read(dates), kept, SERIES_KEY, "left_anti")
-        table.replace_partitions(kept.unionByName(daily_kpis(stale)))
+    """Log a batch of records and upsert the KPI rows it changes. Returns the dates rewritten.
+
+    Only the series that the batch touches are matched again. A date without stored KPIs is
+    computed whole, which also restores one that a failure caught while it was being replaced.
+    """
+    log, table = warehouse.kpi_inputs, warehouse.daily_kpis
+    dates = log.put_batch(usable_records(records), batch_id)
+    if not dates:
+        return []
+
+    known = set(dates) & set(table.stored_partitions())
+    touched = reshuffled(log.read_batch(batch_id, known).select(key_hash(SERIES_KEY)).distinct())
+    stale = filter_by_hash(log.read(known), SERIES_KEY, touched)
+    kept = filter_by_hash(table.read(known), SERIES_KEY, touched, "left_anti")
+    changed = daily_kpis(stale.unionByName(log.read(set(dates) - known)))
+    table.replace_partitions(kept.unionByName(changed))
     return dates

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbclock.functions.clock import is_real_date
-from kerbclock.operators.quality import failing_records, quality_report
+from kerbclock.functions.time_parsing import is_real_date
+from kerbclock.operators.quality import check_records, failing_records, quality_report
 from kerbclock.operators.sketches import estimate_polls, sketch_polls
 from kerbclock.sources.scratch import materialize
 from kerbclock.sources.warehouse import Warehouse
@@ -12,14 +12,15 @@ from kerbclock.sources.warehouse import Warehouse
 
 def check_quality(records: DataFrame, output_folder: str) -> DataFrame:
     """Write the records that fail a check to ``failing_records``; return the report per date."""
-    failing = materialize(failing_records(records))
-    Warehouse(records.sparkSession, output_folder).failing_records.replace_partitions(failing)
-    return quality_report(records, failing)
+    checked = materialize(check_records(records))
+    table = Warehouse(records.sparkSession, output_folder).failing_records
+    table.replace_partitions(failing_records(checked))
+    return quality_report(checked)
 
 
 def summarise_polls(records: DataFrame, output_folder: str) -> DataFrame:
     """Store the records' daily ``poll_sketches``, and estimate over all dates stored so far."""
     table = Warehouse(records.sparkSession, output_folder).poll_sketches
-    day = F.when(is_real_date(F.col("date")), F.col("date")).otherwise("unreadable")
+    day = F.when(is_real_date("date"), F.col("date")).otherwise("unreadable")
     table.replace_partitions(sketch_polls(records).withColumn("day", day))
     return estimate_polls(table.read())

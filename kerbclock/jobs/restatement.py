@@ -3,18 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbclock.frames import filter_by_hash, join_null_safe, key_hash
 from kerbclock.functions.clock import date_text
-from kerbclock.operators.frames import join_null_safe
 from kerbclock.operators.kpis import MEASURES, daily_kpis
 from kerbclock.operators.records import usable_records
 from kerbclock.schemas import SERIES_KEY
-from kerbclock.sources.scratch import cached
+from kerbclock.sources.scratch import materialize
 from kerbclock.sources.warehouse import Warehouse
 
 
 def landed_on_its_day() -> Column:
     """Whether a record reached storage before the midnight that ends its fetch date."""
-    return F.col("landed_at").cast("date") <= date_text(F.col("fetch_timestamp")).try_cast("date")
+    return F.col("landed_at").cast("date") <= date_text("fetch_timestamp").try_cast("date")
 
 
 def publish_kpis(records: DataFrame, output_folder: str) -> None:
@@ -25,6 +25,21 @@ def publish_kpis(records: DataFrame, output_folder: str) -> None:
     Warehouse(records.sparkSession, output_folder).published_kpis.replace_partitions(first_edition)
 
 
+def _compare_editions(restated: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``change_type`` and the first edition's ``published_num_snapshots`` to restated rows."""
+    values = F.struct(*MEASURES)
+    change_type = (
+        F.when(F.isnull("published_num_snapshots"), "inserted")
+        .when(values.eqNullSafe(F.col("stored_values")), F.col("change_type"))
+        .otherwise("updated")
+    )
+    earlier = stored.select(
+        *SERIES_KEY, values.alias("stored_values"), "change_type", "published_num_snapshots"
+    )
+    compared = join_null_safe(restated, earlier, SERIES_KEY, "left")
+    return compared.withColumn("change_type", change_type)
+
+
 def restate_kpis(records: DataFrame, late: DataFrame, output_folder: str) -> DataFrame:
     """Recompute the series that ``late`` records touch, upsert them and return the whole table.
 
@@ -33,21 +48,12 @@ def restate_kpis(records: DataFrame, late: DataFrame, output_folder: str) -> Dat
     records are not written.
     """
     table = Warehouse(records.sparkSession, output_folder).published_kpis
-    values = F.struct(*MEASURES)
-    change_type = (
-        F.when(F.isnull("published_num_snapshots"), "inserted")
-        .when(values.eqNullSafe(F.col("stored_values")), F.col("change_type"))
-        .otherwise("updated")
-    )
-    with cached(usable_records(late).select(*SERIES_KEY).distinct()) as touched:
-        dates = table.partitions_of(touched)
-        if dates:
-            fetched = F.col("fetch_timestamp")
-            candidates = records.where(fetched >= dates[0]).withColumn("date", date_text(fetched))
-            restated = daily_kpis(join_null_safe(candidates, touched, SERIES_KEY, "left_semi"))
-            stored = table.read(dates).select(
-                *SERIES_KEY, values.alias("stored_values"), "change_type", "published_num_snapshots"
-            )
-            compared = join_null_safe(restated, stored, SERIES_KEY, "left")
-            table.upsert(compared.withColumn("change_type", change_type), SERIES_KEY)
+    touched = materialize(usable_records(late).select("date", key_hash(SERIES_KEY)).distinct())
+    dates = table.partitions_of(touched)
+    if dates:
+        # The bound on the stored column lets the scan skip older files.
+        recent = records.where(F.col("fetch_timestamp") >= dates[0])
+        dated = recent.withColumn("date", date_text("fetch_timestamp"))
+        stale = filter_by_hash(dated.where(F.col("date").isin(dates)), SERIES_KEY, touched)
+        table.upsert(_compare_editions(daily_kpis(stale), table.read(dates)), SERIES_KEY)
     return table.read()

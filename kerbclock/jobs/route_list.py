@@ -1,13 +1,14 @@
 """Keeping the route list, and its history, up to date from paged pulls."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbclock.frames import reshuffled
 from kerbclock.functions.clock import date_text
-from kerbclock.operators.frames import reshuffled
 from kerbclock.operators.route_history import extend_history, merged_through
-from kerbclock.operators.route_pulls import PULL_KEY, audit_pulls, routes_of_pulls
-from kerbclock.sources.scratch import cached
+from kerbclock.operators.route_pulls import audit_pulls, newest_complete, routes_of_pulls
+from kerbclock.schemas import PULL_KEY
+from kerbclock.sources.scratch import materialize
 from kerbclock.sources.warehouse import Warehouse, bucket_of
 
 
@@ -23,20 +24,13 @@ def load_route_list(pages: DataFrame, output_folder: str) -> DataFrame:
     Neither an incomplete nor an older pull ever replaces what is stored.
     """
     warehouse = Warehouse(pages.sparkSession, output_folder)
-    pulled_at = F.col("pulled_at")
-    newest_first = Window.partitionBy("district").orderBy(pulled_at.desc())
-    stored = warehouse.routes.read().groupBy("district").agg(F.max(pulled_at).alias("stored_pull"))
-    with cached(audit_pulls(pages)) as pulls:
-        warehouse.route_pulls.upsert(pulls.withColumn("date", date_text(pulled_at)), PULL_KEY)
-        due = (
-            pulls.where("is_complete")
-            .withColumn("recency", F.row_number().over(newest_first))
-            .where(F.col("recency") == 1)
-            .join(stored, "district", "left")
-            .where(F.isnull("stored_pull") | (pulled_at >= F.col("stored_pull")))
-        )
-        routes = routes_of_pulls(pages, due).withColumn("bucket", bucket_of("district"))
-        warehouse.routes.upsert(routes, ["district"])
+    pulls = materialize(audit_pulls(pages))
+    warehouse.route_pulls.upsert(pulls.withColumn("date", date_text("pulled_at")), PULL_KEY)
+
+    stored = warehouse.routes.read().groupBy("district").agg(F.max("pulled_at").alias("stored"))
+    candidates = newest_complete(pulls).join(stored, "district", "left")
+    routes = routes_of_pulls(pages, candidates.where("stored IS NULL OR pulled_at >= stored"))
+    warehouse.routes.upsert(routes.withColumn("bucket", bucket_of("district")), ["district"])
     return current_routes(warehouse)
 
 
@@ -47,14 +41,18 @@ def merge_route_history(pages: DataFrame, output_folder: str) -> DataFrame:
     is read from its own rows, so merging a pull again changes nothing.
     """
     table = Warehouse(pages.sparkSession, output_folder).route_history
-    newer = pages.join(reshuffled(merged_through(table.read())), "district", "left").where(
-        F.isnull("merged_through") | (F.col("pulled_at") > F.col("merged_through"))
+    stored = table.read()
+    newer = pages.join(reshuffled(merged_through(stored)), "district", "left").where(
+        "merged_through IS NULL OR pulled_at > merged_through"
     )
-    complete = audit_pulls(newer).where("is_complete").withColumn("bucket", bucket_of("district"))
-    with cached(complete) as pulls:
-        buckets = table.partitions_of(pulls)
-        if buckets:
-            history = table.read(buckets).join(pulls, "district", "left_semi")
-            extended = extend_history(history, pulls, routes_of_pulls(pages, pulls))
-            table.upsert(extended.withColumn("bucket", bucket_of("district")), ["district"])
+    pulls = materialize(audit_pulls(newer).where("is_complete"))
+    history = stored.join(pulls, "district", "left_semi")
+    extended = extend_history(history, pulls, routes_of_pulls(pages, pulls))
+    table.upsert(extended.withColumn("bucket", bucket_of("district")), ["district"])
     return table.read().drop("confirmed_at", "bucket")
+
+
+def update_routes(pages: DataFrame, output_folder: str) -> None:
+    """Bring both the route list and its history up to date with some pulls."""
+    load_route_list(pages, output_folder)
+    merge_route_history(pages, output_folder)

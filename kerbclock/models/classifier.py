@@ -40,7 +40,9 @@ def with_probabilities(
         shares = [(counts.get(k, 0) + 1) / total for k in range(classes)]
         return rows.withColumn("probabilities", F.lit(shares))
 
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=hashed_features)
+    hasher = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=hashed_features
+    )
     regression = LogisticRegression(
         labelCol=label, weightCol="examples", regParam=regularisation, maxIter=_MAX_ITERATIONS
     )

@@ -18,8 +18,8 @@ def forecast_crowding(
     dates. A service is thus known to be busy at an hour in which it has never been polled. Keep
     ``hashed_features`` well above the number of stops and services.
     """
-    is_weekday = day_type(F.col("date")) == "WD"
-    second = second_of_day(F.col("fetch_second"))
+    is_weekday = day_type("date") == "WD"
+    second = second_of_day("fetch_second")
     times = {
         "hour": F.concat_ws("/", is_weekday, F.floor(second / 3600)),
         "half_hour": F.concat_ws("/", is_weekday, F.floor(second / 1800)),

@@ -40,8 +40,8 @@ def correct_estimates(verified: DataFrame, is_held_out: Column) -> DataFrame:
         {
             # Bands widen with the horizon, as the error does: 0, 1, 4, 9, ... minutes.
             "horizon": F.least(F.floor(F.sqrt(feed)), F.lit(12)),
-            "is_weekday": day_type(F.col("date")) == "WD",
-            "hour": hour_of_day(F.col("fetch_second")),
+            "is_weekday": day_type("date") == "WD",
+            "hour": hour_of_day("fetch_second"),
         }
     )
     typical_error = {"correction": F.percentile_approx(actual - feed, 0.5, _MEDIAN_ACCURACY)}
@@ -49,6 +49,6 @@ def correct_estimates(verified: DataFrame, is_held_out: Column) -> DataFrame:
     predicted = F.greatest(feed + F.col("correction"), F.lit(0.0))
     return (
         model.estimate(examples.where(is_held_out), {"correction": 0.0})
-        .withColumn("fetch_timestamp", time_text(F.col("fetch_second")))
+        .withColumn("fetch_timestamp", time_text("fetch_second"))
         .select(*RECORD_KEY, feed, actual, predicted.alias("predicted_minutes"))
     )

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbclock.operators.records import usable_records
+from kerbclock.operators.records import distinct_polls, of_ranks
 
 HELD_OUT_DAYS = 3
 
 
 def on_latest_dates(records: DataFrame, days: int = HELD_OUT_DAYS) -> Column:
     """The condition that a row's ``date`` is one of the latest dates with usable records."""
-    dates = usable_records(records).select("date").distinct()
+    dates = distinct_polls(of_ranks(records), keys=()).select("date").distinct()
     return F.col("date").isin([row.date for row in dates.orderBy(F.desc("date")).take(days)])

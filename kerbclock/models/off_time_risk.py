@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbclock.functions.clock import hour_of_day
-from kerbclock.functions.exact import from_hundredths, hundredths
+from kerbclock.functions.exact import from_hundredths
 from kerbclock.models.classifier import with_probabilities
-from kerbclock.operators.rollover import MAX_GAP_MINUTES, series_order
+from kerbclock.operators.rollover import follows_on, series_order
 from kerbclock.schemas import SNAPSHOT_KEY
 from kerbclock.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ def _features() -> dict[str, Column]:
         "was_frozen": [rolled_over, F.lag("due1").over(series) == F.lag("due1", 2).over(series)],
         "gap_behind": [rolled_over, _band(F.col("prev_eta2") - F.col("prev_eta1"))],
         "record_so_far": [F.round(10 * F.avg(F.col("on_time1").cast("int")).over(earlier))],
-        "hour": [hour_of_day(F.col("fetch_second"))],
+        "hour": [hour_of_day("fetch_second")],
     }
     return {name: F.concat_ws("/", *parts) for name, parts in crossed.items()}
 
@@ -39,7 +39,7 @@ def predict_off_time(scored: DataFrame, is_held_out: Column) -> DataFrame:
     Only snapshots with an expectation from a recent poll can fail the test, so only they count.
     """
     features = _features()
-    can_fail = F.isnotnull("expected1") & (F.col("elapsed") <= hundredths(MAX_GAP_MINUTES))
+    can_fail = F.isnotnull("expected1") & follows_on()
     examples = materialize(
         scored.withColumns(features)
         .where(can_fail)

@@ -1,18 +1,18 @@
 """Types of service days, found by k-means.
 
-Lloyd's iteration never raises the sum of squared distances. It is started from the obvious
-groupings, each feature cut at its quantiles, so the result is at least as tight as all of those.
-(MLlib's k-means takes no starting point.) All starts advance together, in one aggregation per
-iteration that returns a row per start and cluster.
+Lloyd's iteration never raises the sum of squared distances. It is started from the best of the
+obvious groupings, one feature cut at its quantiles, so the result is at least as tight as all of
+those and needs no random seed. (MLlib's k-means takes no starting point.) An iteration is one
+aggregation that returns a row per cluster.
 """
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from kerbclock.frames import evaluated_once
 from kerbclock.schemas import SERIES_KEY
 from kerbclock.sources.scratch import materialize
 
@@ -25,39 +25,14 @@ FEATURES = (
 )
 
 _MAX_ITERATIONS = 100
-_SETTLED_SHARE = 0.01
-_CENTRES = "array<array<double>>"
+_SETTLED_SHARE = 0.02
 
 Centres = list[list[float]]
 
 
-@dataclass
-class _Search:
-    """One start's grouping: rows go to the nearest of ``centres``, and the groups have ``means``."""
-
-    means: Centres
-    centres: Centres = field(default_factory=list)
-    squared_distances: float = 0.0
-    is_reseeded: bool = False
-    is_settled: bool = False
-
-    def advance(self, groups: Sequence[Row], clusters: int) -> None:
-        """Take in the grouping by nearest mean: adopt it, or settle if it hardly differs."""
-        moved, size = sum(g.moved for g in groups), sum(g.size for g in groups)
-        if self.centres and not self.is_reseeded and moved <= size * _SETTLED_SHARE:
-            self.is_settled = True
-            return
-        # A cluster that has no rows restarts from the most remote row of a cluster that can spare it.
-        divisible = sorted((g for g in groups if g.scatter > 0), key=lambda g: -g.scatter)
-        seeds = [g.remotest for g in divisible[: clusters - len(groups)]]
-        self.centres, self.means = self.means, [g.mean for g in groups] + seeds
-        self.is_reseeded = bool(seeds) or len(groups) < len(self.centres)
-        self.squared_distances = sum(g.scatter for g in groups)
-
-
-def _constant(value: list, data_type: str) -> Column:
-    """A nested literal as one value, so that every iteration reuses the same generated code."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+def _constant(centres: Centres) -> Column:
+    """The centres as a value the optimizer leaves alone, so iterations share generated code."""
+    return evaluated_once(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"))
 
 
 def _squared_distance(centre: str) -> str:
@@ -66,25 +41,24 @@ def _squared_distance(centre: str) -> str:
 
 def _nearest(centres: str, clusters: int) -> Column:
     """The ``squared`` distance to, and the ``cluster`` of, the nearest of a column of centres."""
-    options = [
-        f"if({k} < size({centres}), "
-        f"named_struct('squared', {_squared_distance(f'get({centres}, {k})')}, 'cluster', {k}), null)"
-        for k in range(clusters)
-    ]
+    options = []
+    for k in range(clusters):
+        squared = _squared_distance(f"get({centres}, {k})")
+        options.append(f"if({k} < size({centres}), struct({squared} squared, {k} cluster), NULL)")
     return F.expr(f"least({', '.join(options)})")
 
 
-def _groups_by_start(assigned: DataFrame, *also: Column) -> dict[int, list[Row]]:
-    mean = F.array(*map(F.avg, FEATURES)).alias("mean")
-    by_start = {}
-    for group in sorted(assigned.groupBy("start", "cluster").agg(mean, *also).collect()):
-        by_start.setdefault(group.start, []).append(group)
-    return by_start
+def _summary() -> list[Column]:
+    """A group's ``mean`` point, and the sum of squared distances from it as ``scatter``."""
+    return [
+        F.array(*map(F.avg, FEATURES)).alias("mean"),
+        (F.count("*") * sum(map(F.var_pop, FEATURES))).alias("scatter"),
+    ]
 
 
 def _standardise(days: DataFrame) -> DataFrame:
-    moments = days.agg(
-        *(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in FEATURES)
+    moments = days.selectExpr(
+        *(f"struct(avg({x}), stddev_pop({x}), min({x}) < max({x}))" for x in FEATURES)
     ).first()
     return days.withColumns(
         {
@@ -94,42 +68,52 @@ def _standardise(days: DataFrame) -> DataFrame:
     )
 
 
-def _quantile_starts(points: DataFrame, clusters: int) -> list[_Search]:
+def _best_quantile_cut(points: DataFrame, clusters: int) -> Centres:
+    """The group means of the tightest grouping that cuts a single feature at its quantiles."""
     shares = [k / clusters for k in range(1, clusters)]
     bands = [
-        sum(((F.col(name) > cut).cast("int") for cut in cuts), F.lit(0))
+        F.expr(" + ".join(["0", *(f"int({name} > {cut!r}D)" for cut in cuts)]))
         for name, cuts in zip(FEATURES, points.approxQuantile(list(FEATURES), shares, 1e-4))
     ]
-    banded = points.select("*", F.posexplode(F.array(*bands)).alias("start", "cluster"))
-    return [_Search([g.mean for g in groups]) for groups in _groups_by_start(banded).values()]
+    banded = points.select("*", F.posexplode(F.array(*bands)).alias("feature", "band"))
+    groupings = defaultdict(list)
+    for group in sorted(banded.groupBy("feature", "band").agg(*_summary()).collect()):
+        groupings[group.feature].append(group)
+    best = min(groupings.values(), key=lambda groups: sum(g.scatter for g in groups), default=[])
+    return [group.mean for group in best]
+
 
+def _fresh_seeds(groups: list[Row], clusters: int) -> Centres:
+    """A cluster without rows restarts from the most remote row of a cluster that can spare it."""
+    divisible = sorted((g for g in groups if g.scatter > 0), key=lambda g: -g.scatter)
+    return [group.remotest for group in divisible[: clusters - len(groups)]]
 
-def _best_search(points: DataFrame, clusters: int) -> _Search:
-    searches = _quantile_starts(points, clusters)
+
+def _iterate(points: DataFrame, means: Centres, clusters: int) -> tuple[Centres, Centres]:
+    """Centres that group the rows, and the means of those groups, which hardly any row prefers."""
     assignments = {"now": _nearest("means", clusters), "before": _nearest("centres", clusters)}
     statistics = (
+        *_summary(),
         F.count("*").alias("size"),
-        F.count_if(F.col("cluster") != F.col("before.cluster")).alias("moved"),
-        (F.count("*") * sum(map(F.var_pop, FEATURES))).alias("scatter"),
+        F.expr("count_if(now.cluster != before.cluster)").alias("moved"),
         F.array(*(F.max_by(name, "now.squared") for name in FEATURES)).alias("remotest"),
     )
-    state_type = f"array<struct<start int, means {_CENTRES}, centres {_CENTRES}>>"
+    centres, means_match_centres = [], False
     for _ in range(_MAX_ITERATIONS):
-        unsettled = [
-            {"start": start, "means": search.means, "centres": search.centres}
-            for start, search in enumerate(searches)
-            if not search.is_settled
-        ]
-        if not unsettled:
-            break
-        assigned = (
-            points.select(*FEATURES, F.inline(_constant(unsettled, state_type)))
+        groups = sorted(
+            points.withColumns({"means": _constant(means), "centres": _constant(centres)})
             .withColumns(assignments)
-            .withColumn("cluster", F.col("now.cluster"))
+            .groupBy("now.cluster")
+            .agg(*statistics)
+            .collect()
         )
-        for start, groups in _groups_by_start(assigned, *statistics).items():
-            searches[start].advance(groups, clusters)
-    return min(searches, key=lambda search: search.squared_distances, default=_Search([]))
+        moved, size = sum(g.moved for g in groups), sum(g.size for g in groups)
+        if means_match_centres and moved <= size * _SETTLED_SHARE:
+            break
+        seeds = _fresh_seeds(groups, clusters)
+        means_match_centres = not seeds and len(groups) == len(means)
+        centres, means = means, [group.mean for group in groups] + seeds
+    return centres, means
 
 
 def cluster_service_days(daily: DataFrame, clusters: int = 5) -> DataFrame:
@@ -137,13 +121,14 @@ def cluster_service_days(daily: DataFrame, clusters: int = 5) -> DataFrame:
 
     Features are standardised first. Rows without a mean wait are left out.
     """
+    if clusters < 2:
+        raise ValueError("There must be at least two clusters")
     days = materialize(daily.select(*SERIES_KEY, *FEATURES).dropna(subset=list(FEATURES)))
     points = _standardise(days)
-    best = _best_search(points, clusters)
-    grouping = {"centres": _constant(best.centres, _CENTRES), "means": _constant(best.means, _CENTRES)}
+    centres, means = _iterate(points, _best_quantile_cut(points, clusters), clusters)
     distance = F.sqrt(F.expr(_squared_distance("get(means, cluster_id)")))
     return (
-        points.withColumns(grouping)
+        points.withColumns({"centres": _constant(centres), "means": _constant(means)})
         .withColumn("cluster_id", _nearest("centres", clusters)["cluster"])
         .select(*SERIES_KEY, "cluster_id", distance.alias("distance"))
     )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbclock.functions.clock import time_text
-from kerbclock.functions.exact import from_hundredths, hundredths
-from kerbclock.operators.rollover import MAX_GAP_MINUTES, ON_TIME_BAND, series_order
+from kerbclock.functions.exact import from_hundredths
+from kerbclock.operators.rollover import ON_TIME_BAND, follows_on, series_order
 
 # An alert depends on the delay two snapshots back, and that on the snapshot before it.
 ALERT_LOOKBACK = 3
@@ -17,18 +17,16 @@ def delay_alerts(scored: DataFrame) -> DataFrame:
     A single late snapshot is noise, and a longer spell raises no further alert.
     """
     series = series_order()
-    delay, earlier_delay = F.col("delay1"), F.lag("delay1").over(series)
-    follows_on = F.col("elapsed") <= hundredths(MAX_GAP_MINUTES)
-    late_again = follows_on & (delay > ON_TIME_BAND) & (earlier_delay > ON_TIME_BAND)
+    both_late = F.expr(f"delay1 > {ON_TIME_BAND} AND prev_delay1 > {ON_TIME_BAND}")
+    details = {
+        "first_fetch": time_text("prev_fetch_second"),
+        "delay_minutes": from_hundredths("prev_delay1 + delay1"),
+    }
     return (
-        scored.withColumns(
-            {
-                "late_again": F.coalesce(late_again, F.lit(False)),
-                "first_fetch": time_text(F.col("prev_fetch_second")),
-                "delay_minutes": from_hundredths(delay + earlier_delay),
-            }
-        )
+        scored.withColumn("prev_delay1", F.lag("delay1").over(series))
+        .withColumn("late_again", follows_on() & both_late)
         .withColumn("already_raised", F.lag("late_again", 1, False).over(series))
-        .where(F.col("late_again") & ~F.col("already_raised"))
-        .drop("late_again", "already_raised")
+        .where("late_again AND NOT already_raised")
+        .withColumns(details)
+        .drop("prev_delay1", "late_again", "already_raised")
     )

@@ -1,12 +1,15 @@
 """What the feed delivered, compared with what the route list promises."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbclock.frames import join_null_safe, reshuffled
 from kerbclock.functions import clock
 from kerbclock.functions.exact import clamp, percentage
-from kerbclock.operators.frames import join_null_safe
-from kerbclock.operators.records import typed_records, usable_records
+from kerbclock.functions.time_parsing import parse_estimate
+from kerbclock.operators.records import distinct_polls, of_ranks, surviving_buses
 from kerbclock.operators.service_hours import OPENING_BUFFER_MINUTES, service_hours, with_stop_hours
 from kerbclock.schemas import SERIES_KEY, STOP_SERVICE_KEY
 
@@ -14,81 +17,72 @@ _SLOT = clock.POLL_INTERVAL_SECONDS
 _SLOTS_PER_DAY = clock.SECONDS_PER_DAY // _SLOT
 
 
-def _polled_seconds(records: DataFrame) -> DataFrame:
-    """Per series, the distinct seconds of the day at which it was ``seen``: at most 86,400."""
-    return (
-        usable_records(records)
-        .groupBy(*SERIES_KEY)
-        .agg(F.collect_set(clock.second_of_day(F.col("fetch_second"))).alias("seen"))
-    )
-
-
 def poll_coverage(records: DataFrame, routes: DataFrame) -> DataFrame:
     """How many of the two-minute polls due in each stop's window delivered data, per date.
 
     Every polled stop gets a row for every date with data, so a day-long outage shows up as 0%.
+    The arrays hold the dates of the calendar, and at most the 720 slots of a day.
     """
-    slot = F.floor(clock.second_of_day(F.col("fetch_second")) / _SLOT)
-    polled = (
-        usable_records(records)
-        .groupBy("bus_stop_code", "date")
-        .agg(F.collect_set(slot).alias("slots"))
-    )
-    dates = polled.agg(F.collect_set("date")).scalar()
+    polls = distinct_polls(of_ranks(records))
+    slot = F.floor(clock.second_of_day("fetch_second") / _SLOT)
+    polled = polls.groupBy("bus_stop_code", "date").agg(F.collect_set(slot).alias("slots"))
     calendar = (
-        polled.select("bus_stop_code")
+        polls.select("bus_stop_code")
         .distinct()
-        .withColumn("dates", dates)
+        .withColumn("dates", polls.agg(F.collect_set("date")).scalar())
         .select("bus_stop_code", F.explode("dates").alias("date"))
     )
-
-    first, last = F.col("first_slot"), F.col("last_slot")
-    due = F.greatest(last - first + 1, F.lit(0))
-    covered = F.size(F.filter("slots", lambda polled_slot: polled_slot.between(first, last)))
+    window = {
+        "slots": F.expr("coalesce(slots, array())"),
+        "first_slot": clamp(f"ceil(opens / {_SLOT})", 0, _SLOTS_PER_DAY),
+        "last_slot": clamp(f"floor(closes / {_SLOT})", 0, _SLOTS_PER_DAY - 1),
+    }
+    covered = "filter(slots, slot -> slot >= first_slot AND slot <= last_slot)"
+    counts = {
+        "due_slots": F.expr("greatest(last_slot - first_slot + 1, 0)"),
+        "covered_slots": F.expr(f"bigint(size({covered}))"),
+    }
     return (
         with_stop_hours(calendar, routes)
         .join(polled, ["bus_stop_code", "date"], "left")
-        .withColumns(
-            {
-                "slots": F.coalesce("slots", F.array()),
-                "first_slot": clamp(F.ceil(F.col("opens") / _SLOT), 0, _SLOTS_PER_DAY),
-                "last_slot": clamp(F.floor(F.col("closes") / _SLOT), 0, _SLOTS_PER_DAY - 1),
-            }
-        )
-        .withColumns({"due_slots": due, "covered_slots": covered.cast("bigint")})
+        .withColumns(window)
+        .withColumns(counts)
         .select(
             "bus_stop_code",
             "date",
-            "due_slots",
-            "covered_slots",
-            (F.size("slots") - F.col("covered_slots")).alias("extra_slots"),
-            percentage(F.col("covered_slots"), F.col("due_slots")).alias("pct_covered"),
+            *counts,
+            F.expr("size(slots) - covered_slots").alias("extra_slots"),
+            percentage("covered_slots", "due_slots").alias("pct_covered"),
         )
     )
 
 
+def _polled_seconds(records: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Per date and ``keys``, the seconds of the day that have a poll: at most 86,400 numbers."""
+    seconds = F.collect_set(clock.second_of_day("fetch_second"))
+    return distinct_polls(of_ranks(records), keys).groupBy(*keys, "date").agg(seconds.alias(name))
+
+
 def missing_services(records: DataFrame, routes: DataFrame) -> DataFrame:
     """How often each service was absent from its stop's polls during its operating hours.
 
     The polls of a day travel as one array of seconds, which the clock bounds, so no row is ever
     made for a pair of a poll and a service.
     """
-    second = clock.second_of_day(F.col("fetch_second"))
-    stop_days = (
-        usable_records(records)
-        .groupBy("bus_stop_code", "date")
-        .agg(F.collect_set(second).alias("polls"))
-        .withColumn("day_type", clock.day_type(F.col("date")))
+    hours = service_hours(routes).where("service_no IS NOT NULL AND first_minute IS NOT NULL")
+    in_hours = "filter(polls, poll -> poll div 60 >= first_minute AND poll div 60 <= last_minute)"
+    listed = (
+        _polled_seconds(records, ["bus_stop_code"], "polls")
+        .withColumn("day_type", clock.day_type("date"))
+        .join(hours, ["bus_stop_code", "day_type"])
     )
-    hours = service_hours(routes).where(F.isnotnull("service_no") & F.isnotnull("first_minute"))
-    opens, closes = F.col("first_minute") * 60, F.col("last_minute") * 60 + 59
-    due = stop_days.join(hours, ["bus_stop_code", "day_type"]).select(
-        *SERIES_KEY, F.filter("polls", lambda poll: poll.between(opens, closes)).alias("due")
-    )
-    first_missing = clock.midnight_of(F.col("date")) + F.array_min("missing")
+    seen = _polled_seconds(records, STOP_SERVICE_KEY, "seen")
+    first_missing = clock.midnight_of("date") + F.array_min("missing")
     return (
-        join_null_safe(due.where(F.size("due") > 0), _polled_seconds(records), SERIES_KEY, "left")
-        .withColumn("missing", F.array_except("due", F.coalesce("seen", F.array())))
+        join_null_safe(listed, seen, SERIES_KEY, "left")
+        .withColumn("due", F.expr(in_hours))
+        .where("size(due) > 0")
+        .withColumn("missing", F.expr("array_except(due, coalesce(seen, array()))"))
         .select(
             *SERIES_KEY,
             F.size("due").cast("bigint").alias("due_polls"),
@@ -99,45 +93,49 @@ def missing_services(records: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def first_bus_punctuality(records: DataFrame, routes: DataFrame) -> DataFrame:
-    """Each day's first bus as announced just before its published time, against that time."""
-    hours = service_hours(routes).where(F.isnotnull("first_minute"))
-    scheduled, fetched = F.col("scheduled"), F.col("fetch_second")
-    in_run_up = F.when(fetched.between(scheduled - OPENING_BUFFER_MINUTES * 60, scheduled), fetched)
-    announced = F.when(F.isnotnull("due_second"), in_run_up)
+    """Each day's first bus as announced just before its published time, against that time.
+
+    A series that wasn't polled then, or never had a readable first bus, keeps its row with nulls.
+    """
+    hours = reshuffled(service_hours(routes).where("first_minute IS NOT NULL"))
+    in_run_up = F.expr(f"scheduled - fetch_second BETWEEN 0 AND {OPENING_BUFFER_MINUTES * 60}")
+    announced_at = F.expr("nvl2(announced, fetch_second, NULL)")
     return (
-        typed_records(records, ranks=[1])
-        .withColumn("day_type", clock.day_type(F.col("date")))
+        surviving_buses(records)
+        .withColumn("day_type", clock.day_type("date"))
         .join(hours, [*STOP_SERVICE_KEY, "day_type"])
-        .withColumn("scheduled", clock.midnight_of(F.col("date")) + F.col("first_minute") * 60)
+        .withColumn("scheduled", clock.midnight_of("date") + F.col("first_minute") * 60)
+        .withColumn("announced", F.when(in_run_up, parse_estimate("bus1.estimated_arrival_str")))
         .groupBy(*SERIES_KEY, "scheduled")
-        .agg(F.min(announced).alias("fetched"), F.min_by("due_second", announced).alias("due"))
+        .agg(F.min(announced_at).alias("fetched"), F.min_by("announced", announced_at).alias("due"))
         .select(
             *SERIES_KEY,
-            clock.timestamp_of(scheduled).alias("scheduled_first"),
-            clock.time_text(F.col("fetched")).alias("fetch_timestamp"),
-            clock.timestamp_of(F.col("due")).alias("estimated_first"),
-            (F.col("due") - scheduled).alias("deviation_seconds"),
+            clock.timestamp_of("scheduled").alias("scheduled_first"),
+            clock.time_text("fetched").alias("fetch_timestamp"),
+            clock.timestamp_of("due").alias("estimated_first"),
+            F.expr("due - scheduled").alias("deviation_seconds"),
         )
     )
 
 
 def reconcile_with_routes(records: DataFrame, routes: DataFrame) -> DataFrame:
     """For the polled stops, the services found in the feed, in the route list, or in both."""
-    usable = usable_records(records)
-    in_feed = usable.groupBy(*STOP_SERVICE_KEY).agg(
-        F.count_distinct("fetch_second").alias("polls"), F.max("fetch_second").alias("last_second")
+    in_feed = (
+        distinct_polls(of_ranks(records), STOP_SERVICE_KEY)
+        .groupBy(*STOP_SERVICE_KEY)
+        .agg(F.count("*").alias("polls"), F.max("fetch_second").alias("last_second"))
+        .withColumn("last_seen", clock.time_text("last_second"))
     )
-    listed = routes.groupBy(*STOP_SERVICE_KEY).agg(F.count("*").alias("route_rows"))
-    at_polled_stops = listed.join(usable.select("bus_stop_code").distinct(), "bus_stop_code")
-    status = (
-        F.when(F.isnull("polls"), "routes_only")
-        .when(F.isnull("route_rows"), "feed_only")
-        .otherwise("both")
+    polled_stops = distinct_polls(of_ranks(records)).select("bus_stop_code").distinct()
+    listed = (
+        routes.groupBy(*STOP_SERVICE_KEY)
+        .agg(F.count("*").alias("route_rows"))
+        .join(reshuffled(polled_stops), "bus_stop_code")
     )
-    return join_null_safe(in_feed, at_polled_stops, STOP_SERVICE_KEY, "full").select(
+    return join_null_safe(in_feed, listed, STOP_SERVICE_KEY, "full").selectExpr(
         *STOP_SERVICE_KEY,
-        status.alias("status"),
-        F.coalesce("polls", F.lit(0)).alias("polls"),
-        F.coalesce("route_rows", F.lit(0)).alias("route_rows"),
-        clock.time_text(F.col("last_second")).alias("last_seen"),
+        "nvl2(polls, nvl2(route_rows, 'both', 'feed_only'), 'routes_only') AS status",
+        "coalesce(polls, 0) AS polls",
+        "coalesce(route_rows, 0) AS route_rows",
+        "last_seen",
     )

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbclock.frames import so_far, top_rows
 from kerbclock.functions.clock import day_type, hour_of_day, time_text
-from kerbclock.functions.exact import hundredths, percentage
+from kerbclock.functions.exact import percentage
 from kerbclock.functions.loads import KNOWN_LOADS, UNKNOWN_LOAD
-from kerbclock.operators.frames import so_far, top_rows
-from kerbclock.operators.rollover import MAX_GAP_MINUTES, series_order, with_previous
+from kerbclock.operators.rollover import follows_on, series_order, with_previous
 from kerbclock.schemas import SERIES_KEY
 
 
@@ -17,7 +17,7 @@ def crowding_profile(typed: DataFrame) -> DataFrame:
         F.count_if(F.col("load_category") == category).alias(f"{category}_buses")
         for category in (*KNOWN_LOADS, UNKNOWN_LOAD)
     ]
-    known = sum(F.col(f"{category}_buses") for category in KNOWN_LOADS)
+    known = " + ".join(f"{category}_buses" for category in KNOWN_LOADS)
     busiest_first = Window.partitionBy("bus_stop_code", "day_type").orderBy(
         F.desc_nulls_last("pct_heavy"), "hour_of_day"
     )
@@ -25,11 +25,11 @@ def crowding_profile(typed: DataFrame) -> DataFrame:
     return (
         typed.groupBy(
             "bus_stop_code",
-            day_type(F.col("date")).alias("day_type"),
-            hour_of_day(F.col("fetch_second")).alias("hour_of_day"),
+            day_type("date").alias("day_type"),
+            hour_of_day("fetch_second").alias("hour_of_day"),
         )
         .agg(*counts)
-        .withColumn("pct_heavy", percentage(F.col("heavy_buses"), known))
+        .withColumn("pct_heavy", percentage("heavy_buses", known))
         .withColumn("is_peak", is_peak)
     )
 
@@ -39,8 +39,7 @@ def crowding_episodes(snapshots: DataFrame, min_snapshots: int = 3) -> DataFrame
 
     ``relief_snapshots`` counts the polls at which waiting for the second bus would have helped.
     """
-    follows_on = F.col("elapsed") <= hundredths(MAX_GAP_MINUTES)
-    continues = F.coalesce(follows_on & (F.col("prev_load1") == "heavy"), F.lit(False))
+    continues = follows_on() & F.col("prev_load1").eqNullSafe("heavy")
     in_order = Window.partitionBy(*SERIES_KEY).orderBy("run_no")
     return (
         with_previous(snapshots, "load1")

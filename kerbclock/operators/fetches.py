@@ -6,16 +6,16 @@ Decisions are made on narrow rows. Response bodies are only shuffled for the ans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbclock.frames import histogram, histogram_percentile
 from kerbclock.functions import clock
 from kerbclock.functions.strict_json import is_json_object
-from kerbclock.operators.frames import histogram, histogram_percentile
 
 ENVELOPE_KEY = ("bus_stop_code", "source_file")
 
 
 def is_good_attempt() -> Column:
     """Whether a call ended without an error status and with one JSON object. Never null."""
-    return F.when(F.col("http_status") < 400, is_json_object(F.col("body"))).otherwise(False)
+    return F.when(F.col("http_status") < 400, is_json_object("body")).otherwise(False)
 
 
 def run_outcomes(runs: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def run_outcomes(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     return runs.join(per_run, "run_id", "left").select(
         "run_id",
         "bus_stop_code",
-        clock.date_text(F.col("started_at")).alias("date"),
+        clock.date_text("started_at").alias("date"),
         "started_at",
         outcome.alias("outcome"),
         F.col("last.http_status").alias("last_http_status"),
@@ -59,14 +59,14 @@ def landing_precedence() -> Column:
 
 def answers_to_land(outcomes: DataFrame) -> DataFrame:
     """The answers that end up in the raw folder, named after the second in which they finished."""
-    name = clock.poll_file_name(clock.seconds_of(F.col("finished_at")))
+    name = clock.poll_file_name(clock.seconds_of("finished_at"))
     answer = F.struct("run_id", "attempt_id", "finished_at")
     return (
         outcomes.where(F.isnotnull("attempt_id"))
         .groupBy("bus_stop_code", name.alias("source_file"))
         .agg(F.max_by(answer, landing_precedence()).alias("answer"))
         .select(*ENVELOPE_KEY, "answer.*")
-        .withColumn("date", clock.date_text(F.col("finished_at")))
+        .withColumn("date", clock.date_text("finished_at"))
     )
 
 
@@ -76,7 +76,7 @@ def wrap_answers(answers: DataFrame, attempts: DataFrame) -> DataFrame:
     The body is spliced into the envelope as text, so unknown keys and number formats are kept.
     """
     bodies = attempts.select("attempt_id", "body").dropDuplicates(["attempt_id"])
-    landed = clock.time_text(clock.seconds_of(F.col("finished_at")))
+    landed = clock.time_text(clock.seconds_of("finished_at"))
     header = F.to_json(F.struct("ingestion_timestamp", "bus_stop_code"))
     envelope = F.concat(F.regexp_replace(header, r"\}\z", ',"data":'), "body", F.lit("}"))
     return (
@@ -99,7 +99,7 @@ def fetch_reliability(runs: DataFrame, attempts: DataFrame) -> DataFrame:
         )
     )
 
-    seconds = clock.exact_seconds_between(F.col("requested_at"), F.col("finished_at"))
+    seconds = clock.exact_seconds_between("requested_at", "finished_at")
     calls = (
         attempts.select(
             "attempt_id",
@@ -108,7 +108,7 @@ def fetch_reliability(runs: DataFrame, attempts: DataFrame) -> DataFrame:
             F.isnull("http_status").alias("timed_out"),
         )
         .distinct()
-        .join(runs.withColumn("date", clock.date_text(F.col("started_at"))), "run_id")
+        .join(runs.withColumn("date", clock.date_text("started_at")), "run_id")
     )
     by_duration = (
         histogram(calls, stop_day, "millis", F.count_if("timed_out").alias("timeouts"))

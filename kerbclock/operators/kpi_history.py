@@ -8,8 +8,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbclock.frames import top_rows
 from kerbclock.functions.exact import from_hundredths, to_hundredths
-from kerbclock.operators.frames import top_rows
 from kerbclock.schemas import REPORT_ORDER, SERIES_KEY, STOP_SERVICE_KEY
 
 PREVIEW_ROWS = 20
@@ -53,7 +53,7 @@ def punctuality_trend(daily: DataFrame) -> DataFrame:
     return daily.withColumns(
         {
             "day_no": F.unix_date(F.col("date").try_cast("date")),
-            "on_time": to_hundredths(F.col("pct_on_time")),
+            "on_time": to_hundredths("pct_on_time"),
         }
     ).select(
         *SERIES_KEY,
@@ -73,7 +73,7 @@ def delay_anomalies(daily: DataFrame, mad_factor: float = 5, min_days: int = 4)
     Medians of whole hundredths are multiples of a quarter, which doubles hold exactly.
     """
     history = Window.partitionBy(*STOP_SERVICE_KEY)
-    delay = to_hundredths(F.col("avg_delay_minutes"))
+    delay = to_hundredths("avg_delay_minutes")
     distance = F.abs(delay - F.col("median"))
     limit = F.col("deviation").cast("decimal(12,2)") * F.lit(Decimal(str(mad_factor)))
     is_far = distance.cast("decimal(12,2)") > limit

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbclock.functions.clock import hour_of_day, parse_estimate
+from kerbclock.frames import grouping_id_of
+from kerbclock.functions.clock import hour_of_day
 from kerbclock.functions.exact import published_mean, published_percentage
-from kerbclock.operators.frames import grouping_id_of
-from kerbclock.operators.records import EstimateParser
+from kerbclock.functions.time_parsing import EstimateParser, parse_estimate
 from kerbclock.operators.rollover import ON_TIME_BAND, score_snapshots
 from kerbclock.operators.snapshots import build_snapshots
 from kerbclock.schemas import DAILY_KPIS, RANKS, SCORED_RANKS, SERIES_KEY, column_names
@@ -25,24 +25,23 @@ def _buses_loaded(category: str) -> str:
     return " + ".join(f"int(load{k} <=> '{category}')" for k in RANKS)
 
 
-# What one scored snapshot adds to each tally.
-_CONTRIBUTIONS = {
-    "snapshot_rows": "1",
-    "eta1_total": "eta1",
-    "eta1_count": "int(eta1 is not null)",
-    "eta2_total": "eta2",
-    "eta2_count": "int(eta2 is not null)",
-    "drift1_total": "capped1",
-    "drift1_count": "int(capped1 is not null)",
-    "drift2_total": "capped2",
-    "drift2_count": "int(capped2 is not null)",
-    "delay1_total": "delay1",
-    "delay2_total": "delay2",
-    "on_time_buses": "int(on_time1) + int(on_time2)",
-    "heavy_buses": _buses_loaded("heavy"),
-    "medium_buses": _buses_loaded("medium"),
+# Each tally as an aggregate of scored snapshots.
+_TALLIES = {
+    "snapshot_rows": "count(*)",
+    "eta1_total": "sum(eta1)",
+    "eta1_count": "count(eta1)",
+    "eta2_total": "sum(eta2)",
+    "eta2_count": "count(eta2)",
+    "drift1_total": "sum(capped1)",
+    "drift1_count": "count(capped1)",
+    "drift2_total": "sum(capped2)",
+    "drift2_count": "count(capped2)",
+    "delay1_total": "sum(delay1)",
+    "delay2_total": "sum(delay2)",
+    "on_time_buses": "sum(int(on_time1) + int(on_time2))",
+    "heavy_buses": f"sum({_buses_loaded('heavy')})",
+    "medium_buses": f"sum({_buses_loaded('medium')})",
 }
-TALLIES = tuple(_CONTRIBUTIONS)
 
 _ROLLUP_LEVELS = {
     "operator_service": ("operator", "service_no"),
@@ -52,49 +51,54 @@ _ROLLUP_LEVELS = {
     "total": (),
 }
 
+# How the comparison of the bus at rank {k} with its expectation can end.
+_CASES = {
+    "unmatched_cases": "expected{k} IS NULL",
+    "vanished_cases": "expected{k} IS NOT NULL AND eta{k} IS NULL",
+    "early_cases": "drift{k} < -{band}",
+    "on_time_cases": "abs(drift{k}) <= {band}",
+    "late_cases": "drift{k} > {band}",
+}
+
 
 def tallies() -> list[Column]:
     """Aggregates that tally a group of scored snapshots."""
-    return [F.expr(f"sum({value}) as {name}") for name, value in _CONTRIBUTIONS.items()]
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in _TALLIES.items()]
 
 
-def pooled_tallies() -> list[Column]:
+def _pooled_tallies() -> list[Column]:
     """Aggregates that add up rows of tallies."""
-    return [F.expr(f"sum({name}) as {name}") for name in TALLIES]
+    return [F.expr(f"sum({name}) AS {name}") for name in _TALLIES]
 
 
-def distinct_files() -> Column:
-    """The aggregate for ``num_snapshots``, which counts poll files."""
-    return F.count_distinct("source_file").alias("num_snapshots")
+def _distinct_files() -> Column:
+    return F.expr("count(DISTINCT source_file) AS num_snapshots")
 
 
 def measures(names: Sequence[str] = MEASURES) -> list[Column]:
     """The named KPI columns, computed from a row of tallies."""
-    rows, heavy, medium = F.col("snapshot_rows"), F.col("heavy_buses"), F.col("medium_buses")
-    scored_buses, announced_buses = rows * len(SCORED_RANKS), rows * len(RANKS)
-    delay = F.col("delay1_total") + F.col("delay2_total")
-    peak = F.when(heavy > 0, "high").when(medium > 0, "medium").otherwise("low")
+    scored_buses = f"{len(SCORED_RANKS)} * snapshot_rows"
+    announced_buses = f"{len(RANKS)} * snapshot_rows"
     formulas = {
         "num_snapshots": F.col("num_snapshots"),
-        "avg_delay_minutes": published_mean(delay, scored_buses),
-        "pct_on_time": published_percentage(F.col("on_time_buses"), scored_buses),
-        "pct_heavy_load": published_percentage(heavy, announced_buses),
-        "pct_medium_load": published_percentage(medium, announced_buses),
-        "peak_crowding_level": peak,
+        "avg_delay_minutes": published_mean("delay1_total + delay2_total", scored_buses),
+        "pct_on_time": published_percentage("on_time_buses", scored_buses),
+        "pct_heavy_load": published_percentage("heavy_buses", announced_buses),
+        "pct_medium_load": published_percentage("medium_buses", announced_buses),
+        "peak_crowding_level": F.expr(
+            "if(heavy_buses > 0, 'high', if(medium_buses > 0, 'medium', 'low'))"
+        ),
     }
     for k in SCORED_RANKS:
-        for name, total, count in (
-            (f"avg_bus{k}_eta_minutes", f"eta{k}_total", f"eta{k}_count"),
-            (f"avg_bus{k}_delay_minutes", f"delay{k}_total", "snapshot_rows"),
-            (f"avg_bus{k}_eta_drift", f"drift{k}_total", f"drift{k}_count"),
-        ):
-            formulas[name] = published_mean(F.col(total), F.col(count))
+        formulas[f"avg_bus{k}_eta_minutes"] = published_mean(f"eta{k}_total", f"eta{k}_count")
+        formulas[f"avg_bus{k}_delay_minutes"] = published_mean(f"delay{k}_total", "snapshot_rows")
+        formulas[f"avg_bus{k}_eta_drift"] = published_mean(f"drift{k}_total", f"drift{k}_count")
     return [formulas[name].alias(name) for name in names]
 
 
 def series_tallies(scored: DataFrame, *also: Column) -> DataFrame:
     """One row of tallies per series. Reuses the partitioning of the matching window."""
-    return scored.groupBy(*SERIES_KEY).agg(distinct_files(), *tallies(), *also)
+    return scored.groupBy(*SERIES_KEY).agg(_distinct_files(), *tallies(), *also)
 
 
 def daily_kpis(records: DataFrame, parser: EstimateParser = parse_estimate) -> DataFrame:
@@ -105,10 +109,9 @@ def daily_kpis(records: DataFrame, parser: EstimateParser = parse_estimate) -> D
 
 def hourly_kpis(scored: DataFrame) -> DataFrame:
     """KPIs per series and hour. Matching has already run through the whole day."""
-    hour = hour_of_day(F.col("fetch_second")).alias("hour_of_day")
     return (
-        scored.groupBy(*SERIES_KEY, hour)
-        .agg(distinct_files(), *tallies())
+        scored.groupBy(*SERIES_KEY, hour_of_day("fetch_second").alias("hour_of_day"))
+        .agg(_distinct_files(), *tallies())
         .select(*SERIES_KEY, "hour_of_day", *measures())
     )
 
@@ -118,19 +121,11 @@ def running_kpis(scored: DataFrame) -> DataFrame:
     same_file = Window.partitionBy(*SERIES_KEY, "source_file").orderBy("fetch_second")
     series = Window.partitionBy(*SERIES_KEY).orderBy("fetch_second")
     until_now = series.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {**_TALLIES, "num_snapshots": "count_if(is_new_file)"}
     return (
         scored.withColumn("is_new_file", F.row_number().over(same_file) == 1)
-        .select(
-            *SERIES_KEY,
-            "fetch_timestamp",
-            F.lag("fetch_second").over(series).eqNullSafe(F.col("fetch_second")).alias("is_tie"),
-            F.count_if("is_new_file").over(until_now).alias("num_snapshots"),
-            *(
-                F.expr(f"sum({value})").over(until_now).alias(name)
-                for name, value in _CONTRIBUTIONS.items()
-            ),
-        )
-        .where(~F.col("is_tie"))
+        .withColumns({name: F.expr(total).over(until_now) for name, total in running.items()})
+        .where("NOT prev_fetch_second <=> fetch_second")
         .select("bus_stop_code", "date", "fetch_timestamp", "service_no", "operator", *measures())
     )
 
@@ -144,7 +139,7 @@ def network_kpis(scored: DataFrame) -> DataFrame:
         .agg(
             F.count("bus_stop_code").alias("num_stops"),
             F.sum("num_snapshots").alias("num_snapshots"),
-            *pooled_tallies(),
+            *_pooled_tallies(),
         )
         .select(*keys, "num_stops", *measures())
     )
@@ -162,29 +157,25 @@ def operator_rollup(scored: DataFrame) -> DataFrame:
         scored.groupBy(*SERIES_KEY)
         .agg(*tallies())
         .groupingSets([list(level) for level in _ROLLUP_LEVELS.values()], *keys)
-        .agg(F.coalesce(*grains).alias("grain"), *pooled_tallies())
+        .agg(F.coalesce(*grains).alias("grain"), *_pooled_tallies())
         .select("grain", *keys, "snapshot_rows", *measures(shown))
     )
 
 
 def measured_punctuality(scored: DataFrame) -> DataFrame:
     """Each series' buses by how their comparison ended, and punctuality among the compared ones."""
-    outcomes = {
-        "unmatched_cases": lambda k: F.isnull(f"expected{k}"),
-        "vanished_cases": lambda k: F.isnotnull(f"expected{k}") & F.isnull(f"eta{k}"),
-        "early_cases": lambda k: F.col(f"drift{k}") < -ON_TIME_BAND,
-        "on_time_cases": lambda k: F.abs(f"drift{k}") <= ON_TIME_BAND,
-        "late_cases": lambda k: F.col(f"drift{k}") > ON_TIME_BAND,
-    }
-    counts = [
-        sum(F.count_if(applies(k)) for k in SCORED_RANKS).alias(name)
-        for name, applies in outcomes.items()
-    ]
-    on_time = F.col("on_time_cases")
-    compared = F.col("early_cases") + on_time + F.col("late_cases")
-    return series_tallies(scored, *counts).select(
-        *SERIES_KEY,
-        *outcomes,
-        *measures(["pct_on_time"]),
-        published_percentage(on_time, compared).alias("pct_on_time_measured"),
+    counts = []
+    for name, case in _CASES.items():
+        by_rank = [f"count_if({case.format(k=k, band=ON_TIME_BAND)})" for k in SCORED_RANKS]
+        counts.append(F.expr(" + ".join(by_rank)).alias(name))
+    compared = "early_cases + on_time_cases + late_cases"
+    return (
+        scored.groupBy(*SERIES_KEY)
+        .agg(*tallies(), *counts)
+        .select(
+            *SERIES_KEY,
+            *_CASES,
+            *measures(["pct_on_time"]),
+            published_percentage("on_time_cases", compared).alias("pct_on_time_measured"),
+        )
     )

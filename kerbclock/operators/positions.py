@@ -3,16 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbclock.functions.exact import hundredths
+from kerbclock.frames import with_group_totals
 from kerbclock.functions.geo import CELLS_PER_DEGREE, great_circle_km, grid_cell, is_valid_position
 from kerbclock.operators.components import with_component
-from kerbclock.operators.frames import with_group_totals
-from kerbclock.operators.rollover import (
-    MAX_GAP_MINUTES,
-    match_buses,
-    same_bus_before,
-    with_previous,
-)
+from kerbclock.operators.rollover import follows_on, match_buses, same_bus_before, with_previous
 from kerbclock.schemas import SNAPSHOT_KEY
 from kerbclock.sources.scratch import materialize
 
@@ -23,16 +17,15 @@ _CELLS_PER_ROW = 400 * CELLS_PER_DEGREE
 _LATER_NEIGHBOURS = (1, _CELLS_PER_ROW - 1, _CELLS_PER_ROW, _CELLS_PER_ROW + 1)
 
 
-def _cell(latitude: Column, longitude: Column) -> list[Column]:
+def _cell(latitude: str, longitude: str) -> list[Column]:
     return [grid_cell(latitude).alias("cell_y"), grid_cell(longitude).alias("cell_x")]
 
 
 def position_heatmap(typed: DataFrame) -> DataFrame:
     """Reports, heavy reports and services per grid cell, from typed records with positions."""
-    position = F.col("latitude"), F.col("longitude")
     return (
-        typed.where(is_valid_position(*position))
-        .groupBy(*_cell(*position))
+        typed.where(is_valid_position("latitude", "longitude"))
+        .groupBy(*_cell("latitude", "longitude"))
         .agg(
             F.count("*").alias("reports"),
             F.count_if(F.col("load_category") == "heavy").alias("heavy_reports"),
@@ -43,25 +36,27 @@ def position_heatmap(typed: DataFrame) -> DataFrame:
 
 def measure_speeds(snapshots: DataFrame) -> DataFrame:
     """The first bus's speed since the previous poll, from snapshots with positions."""
-    now, before = F.col("position1"), same_bus_before("position", 1)
-    axes = ("latitude", "longitude")
-    degrees = [position[axis].cast("double") for position in (before, now) for axis in axes]
-    hours = (F.col("fetch_second") - F.col("prev_fetch_second")) / 3600
-    soon_after = (F.col("elapsed") > 0) & (F.col("elapsed") <= hundredths(MAX_GAP_MINUTES))
+    before = ("origin.latitude", "origin.longitude")
+    now = ("position1.latitude", "position1.longitude")
+    distance = great_circle_km(*(f"try_cast({text} AS double)" for text in (*before, *now)))
+    hours = F.expr("(fetch_second - prev_fetch_second) / 3600")
     return (
         match_buses(with_previous(snapshots, "position1", "position2"))
-        .where(soon_after & now.isNotNull() & before.isNotNull())
-        .withColumn("distance_km", great_circle_km(*degrees))
+        .withColumn("origin", F.expr(same_bus_before("position", 1)))
+        .where(follows_on() & (F.col("elapsed") > 0))
+        .where(is_valid_position(*before) & is_valid_position(*now))
+        .withColumn("distance_km", distance)
         .withColumn("speed_kmh", F.try_divide("distance_km", hours))
         .withColumn("plausible", F.col("speed_kmh") <= MAX_PLAUSIBLE_KMH)
     )
 
 
 def publish_speeds(speeds: DataFrame) -> DataFrame:
-    return speeds.select(
+    """Each reading with the bus's current position as numbers."""
+    return speeds.selectExpr(
         *SNAPSHOT_KEY,
-        F.col("position1.latitude").cast("double").alias("latitude"),
-        F.col("position1.longitude").cast("double").alias("longitude"),
+        "try_cast(position1.latitude AS double) AS latitude",
+        "try_cast(position1.longitude AS double) AS longitude",
         "distance_km",
         "speed_kmh",
         "plausible",
@@ -75,23 +70,21 @@ def congestion_zones(
 
     Each cell looks up four of its eight neighbours by number; the other four look it up in turn.
     """
-    readings = F.col("readings")
+    readings, cell = F.col("readings"), F.col("cell")
     cells = materialize(
         speeds.where("plausible")
-        .groupBy(*_cell(F.col("position1.latitude"), F.col("position1.longitude")))
+        .groupBy(*_cell("position1.latitude", "position1.longitude"))
         .agg(
             F.count("*").alias("readings"),
             F.count_if(F.col("speed_kmh") < slow_kmh).alias("slow_readings"),
         )
         .where((readings >= min_readings) & (F.col("slow_readings") / readings >= min_slow_share))
-        .withColumn("cell", F.col("cell_y").cast("bigint") * _CELLS_PER_ROW + F.col("cell_x"))
-    )
-    neighbours = F.array(*(F.col("cell") + step for step in _LATER_NEIGHBOURS))
-    touching = cells.select(F.col("cell").alias("origin"), F.explode(neighbours).alias("cell")).join(
-        cells, "cell", "left_semi"
+        .withColumn("cell", F.expr(f"bigint(cell_y) * {_CELLS_PER_ROW} + cell_x"))
     )
+    neighbours = F.explode(F.array(*(cell + step for step in _LATER_NEIGHBOURS)))
+    around = cells.select(cell.alias("origin"), neighbours.alias("cell"))
     zoned = with_group_totals(
-        with_component(cells, "cell", touching),
+        with_component(cells, "cell", around.join(cells, "cell", "left_semi")),
         "component",
         F.min_by("cell_y", "cell").alias("zone_y"),
         F.min_by("cell_x", "cell").alias("zone_x"),

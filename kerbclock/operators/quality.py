@@ -3,20 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbclock import frames
 from kerbclock.functions import clock
 from kerbclock.functions.exact import hundredths, published_mean
 from kerbclock.functions.geo import is_valid_position
 from kerbclock.functions.loads import UNKNOWN_LOAD
-from kerbclock.operators.frames import (
-    evaluated_once,
-    histogram,
-    histogram_percentile,
-    join_null_safe,
-    so_far,
-)
-from kerbclock.operators.records import typed_records, usable_records
+from kerbclock.functions.time_parsing import parse_legacy_estimate
+from kerbclock.operators.records import typed_records, with_real_fetch_time
 from kerbclock.operators.rollover import MAX_GAP_MINUTES
-from kerbclock.schemas import BUS_RECORDS, POLL_KEY, RECORD_KEY, SERIES_KEY, column_names
+from kerbclock.schemas import BUS_RECORDS, RECORD_KEY, SERIES_KEY, column_names
 
 EARLIEST_CREDIBLE_MINUTES = -2
 LATEST_CREDIBLE_MINUTES = 120
@@ -25,69 +20,63 @@ TOLERATED_FAILURE_PERCENT = 1
 
 def _checks() -> dict[str, Column]:
     """The condition under which a typed record fails each check."""
-    eta = F.col("eta")
-    located = is_valid_position(F.col("latitude"), F.col("longitude"))
+    located = is_valid_position("latitude", "longitude")
     return {
-        "no_service": F.coalesce("service_no", F.lit("")) == "",
-        "no_operator": F.coalesce("operator", F.lit("")) == "",
-        "bad_estimate": eta.isNull(),
-        "past_estimate": eta < hundredths(EARLIEST_CREDIBLE_MINUTES),
-        "far_estimate": eta > hundredths(LATEST_CREDIBLE_MINUTES),
+        "no_service": F.expr("coalesce(service_no, '') = ''"),
+        "no_operator": F.expr("coalesce(operator, '') = ''"),
+        "bad_estimate": F.isnull("eta"),
+        "past_estimate": F.col("eta") < hundredths(EARLIEST_CREDIBLE_MINUTES),
+        "far_estimate": F.col("eta") > hundredths(LATEST_CREDIBLE_MINUTES),
         "unknown_load": F.col("load_category") == UNKNOWN_LOAD,
         "tracked_without_position": (F.col("monitored") == 1) & ~located,
     }
 
 
-def failing_records(records: DataFrame) -> DataFrame:
-    """The surviving records that fail a check, with the names of these in ``failed_checks``."""
+def check_records(records: DataFrame) -> DataFrame:
+    """Run every check on the surviving records, in one pass.
+
+    A failing ``record`` gets a row with its ``failed_checks``. The sound ones are only counted, in
+    one row per date, so the result is small and serves both the report and the list of failures.
+    """
     names = F.concat_ws(" ", *(F.when(fails, name) for name, fails in _checks().items()))
+    record = F.when(F.col("names") != "", F.struct(*column_names(BUS_RECORDS)))
     return (
         typed_records(records, with_position=True)
-        .withColumn("names", evaluated_once(names))
-        .where(F.col("names") != "")
-        .select(*column_names(BUS_RECORDS), F.split("names", " ").alias("failed_checks"))
+        .withColumn("names", names)
+        .groupBy("date", "names", record.alias("record"))
+        .agg(F.count("*").alias("records"))
+        .select("date", "record", "records", F.split("names", " ").alias("failed_checks"))
     )
 
 
-def quality_report(records: DataFrame, failing: DataFrame) -> DataFrame:
-    """Failures per date and check, given the :func:`failing_records` of the same records.
+def failing_records(checked: DataFrame) -> DataFrame:
+    """The records that failed, with the names of their failed checks."""
+    return checked.where("record IS NOT NULL").select("record.*", "failed_checks")
 
-    Counting what was checked takes only the key columns.
-    """
-    checked = (
-        usable_records(records)
-        .groupBy(*POLL_KEY, "date")
-        .agg(F.expr("bit_count(bit_or(shiftleft(1, bus_rank)))").alias("distinct_ranks"))
-        .groupBy("date")
-        .agg(F.sum("distinct_ranks").alias("checked"))
-        .withColumn("check_name", F.explode(F.lit(list(_checks()))))
-    )
-    failures = (
-        failing.select("date", F.explode("failed_checks").alias("check_name"))
-        .groupBy("date", "check_name")
-        .agg(F.count("*").alias("failed"))
-    )
+
+def quality_report(checked: DataFrame) -> DataFrame:
+    """Failures per date and check, also where there are none."""
+    failed = F.when(F.array_contains("failed_checks", F.col("check_name")), F.col("records"))
     return (
-        checked.join(failures, ["date", "check_name"], "left")
-        .fillna({"failed": 0})
-        .withColumn("passed", F.col("failed") * 100 <= F.col("checked") * TOLERATED_FAILURE_PERCENT)
+        checked.withColumn("check_name", F.explode(F.lit(list(_checks()))))
+        .groupBy("date", "check_name")
+        .agg(F.sum("records").alias("checked"), F.sum(failed.otherwise(0)).alias("failed"))
+        .withColumn("passed", F.expr(f"failed * 100 <= checked * {TOLERATED_FAILURE_PERCENT}"))
     )
 
 
 def parse_mode_comparison(typed: DataFrame) -> DataFrame:
     """Per stop and date, what the legacy fixed pattern can read next to the zone-aware parser."""
-    legacy = clock.parse_legacy_estimate(F.col("estimated_arrival_str"))
-    modes = {"iso": "eta", "compat": "legacy_eta"}
+    is_legacy = parse_legacy_estimate("estimated_arrival_str").isNotNull()
     return (
-        typed.withColumn("legacy_eta", F.when(legacy.isNotNull(), F.col("eta")))
+        typed.withColumn("legacy_eta", F.when(is_legacy, F.col("eta")))
         .groupBy("bus_stop_code", "date")
         .agg(
             F.count("*").alias("records"),
-            *(F.count(eta).alias(f"{mode}_parsed") for mode, eta in modes.items()),
-            *(
-                published_mean(F.sum(eta), F.count(eta)).alias(f"{mode}_avg_minutes")
-                for mode, eta in modes.items()
-            ),
+            F.count("eta").alias("iso_parsed"),
+            F.count("legacy_eta").alias("compat_parsed"),
+            published_mean("sum(eta)", "count(eta)").alias("iso_avg_minutes"),
+            published_mean("sum(legacy_eta)", "count(legacy_eta)").alias("compat_avg_minutes"),
         )
     )
 
@@ -95,26 +84,23 @@ def parse_mode_comparison(typed: DataFrame) -> DataFrame:
 def duplicate_conflicts(records: DataFrame) -> DataFrame:
     """The records that came more than once, and whether their copies disagree.
 
-    Identical rows are counted away before the shuffle. The costly distinct counts then run only
-    for the few keys that have copies.
+    A first pass shuffles only a hash and a count per key. Whole rows, and the costly distinct
+    counts, are then needed only for the few keys that have copies.
     """
-    values = ("estimated_arrival_str", "load", "monitored", "latitude", "longitude")
-    repeated = records.groupBy(*RECORD_KEY).count().where(F.col("count") > 1)
-    kind = (
-        F.when(F.col("variants") > 1, "conflict")
-        .when(F.col("files") > 1, "copied")
-        .otherwise("repeated")
-    )
+    values = F.struct("estimated_arrival_str", "load", "monitored", "latitude", "longitude")
+    repeated = records.groupBy(frames.key_hash(RECORD_KEY)).count().where("count > 1")
+    kind = "CASE WHEN variants > 1 THEN 'conflict' WHEN files > 1 THEN 'copied' ELSE 'repeated' END"
     return (
-        join_null_safe(records, repeated, RECORD_KEY, "left_semi")
+        frames.filter_by_hash(records, RECORD_KEY, frames.reshuffled(repeated))
         .groupBy(*RECORD_KEY)
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("source_file").alias("files"),
-            F.count_distinct(F.struct(*values)).alias("variants"),
+            F.count_distinct(values).alias("variants"),
             F.min("source_file").alias("kept_file"),
         )
-        .withColumn("kind", kind)
+        .where("copies > 1")
+        .withColumn("kind", F.expr(kind))
     )
 
 
@@ -127,7 +113,7 @@ def frozen_estimates(records: DataFrame, min_polls: int = 3) -> DataFrame:
     return (
         typed_records(records, ranks=[1])
         .withColumn("starts_run", ~repeats)
-        .withColumn("run_no", F.count_if("starts_run").over(so_far(series)))
+        .withColumn("run_no", F.count_if("starts_run").over(frames.so_far(series)))
         .where(due.isNotNull())
         .groupBy(*SERIES_KEY, "run_no")
         .agg(
@@ -145,24 +131,20 @@ def frozen_estimates(records: DataFrame, min_polls: int = 3) -> DataFrame:
 def landing_lags(arrivals: DataFrame) -> DataFrame:
     """Per stop and date, how long poll files took to reach storage."""
     stop_day = ("bus_stop_code", "date")
-    fetched, landed, lag = F.col("fetch_second"), F.col("landed_second"), F.col("lag")
-    files = (
-        arrivals.groupBy("bus_stop_code", "fetch_timestamp", "source_file")
-        .agg(clock.seconds_of(F.min("landed_at")).alias("landed_second"))
-        .withColumn("fetch_second", evaluated_once(clock.parse_fetch_time(F.col("fetch_timestamp"))))
-        .where(fetched.isNotNull())
-        .withColumns({"date": clock.date_text(F.col("fetch_timestamp")), "lag": landed - fetched})
+    landings = arrivals.groupBy("bus_stop_code", "fetch_timestamp", "source_file").agg(
+        clock.seconds_of("min(landed_at)").alias("landed_second")
     )
-    after_midnight = landed >= clock.midnight_of(F.col("date")) + clock.SECONDS_PER_DAY
-    is_late = lag > clock.POLL_INTERVAL_SECONDS
+    files = with_real_fetch_time(landings).withColumn("lag", F.expr("landed_second - fetch_second"))
+    after_midnight = F.col("landed_second") >= clock.midnight_of("date") + clock.SECONDS_PER_DAY
+    late = F.when(F.col("lag") > clock.POLL_INTERVAL_SECONDS, F.col("frequency")).otherwise(0)
     return (
-        histogram(files, stop_day, "lag", F.count_if(after_midnight).alias("after_midnight"))
+        frames.histogram(files, stop_day, "lag", F.count_if(after_midnight).alias("after_midnight"))
         .groupBy(*stop_day)
         .agg(
             F.sum("frequency").alias("files"),
-            F.sum(F.when(is_late, F.col("frequency")).otherwise(0)).alias("late_files"),
+            F.sum(late).alias("late_files"),
             F.sum("after_midnight").alias("next_day_files"),
-            histogram_percentile("lag", 95).alias("p95_lag_seconds"),
-            F.max(lag).alias("max_lag_seconds"),
+            frames.histogram_percentile("lag", 95).alias("p95_lag_seconds"),
+            F.max("lag").alias("max_lag_seconds"),
         )
     )

@@ -5,41 +5,50 @@ combined inside every scan task, so a record repeated a billion times costs one
 task, and the three buses of a poll travel as one row.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbclock.functions import clock
+from kerbclock.frames import evaluated_once
+from kerbclock.functions.clock import date_text, timestamp_of
 from kerbclock.functions.exact import from_hundredths, minute_hundredths
 from kerbclock.functions.loads import load_category
+from kerbclock.functions.time_parsing import parse_estimate, parse_fetch_time
 from kerbclock.schemas import BUS_RECORDS, POLL_KEY, RANKS, SNAPSHOT_KEY, column_names
 
-EstimateParser = Callable[[Column], Column]
 
+def of_ranks(records: DataFrame, ranks: Sequence[int] = RANKS) -> DataFrame:
+    return records.where(F.col("bus_rank").isin(*ranks))
 
-def usable_records(records: DataFrame) -> DataFrame:
-    """The records with a known rank and a real fetch time, with ``date`` and ``fetch_second``."""
-    fetched = F.col("fetch_timestamp")
+
+def with_real_fetch_time(rows: DataFrame) -> DataFrame:
+    """The rows whose ``fetch_timestamp`` is a real time, with ``date`` and ``fetch_second``."""
     return (
-        records.where(F.col("bus_rank").isin(*RANKS))
-        .withColumns(
-            {"date": clock.date_text(fetched), "fetch_second": clock.parse_fetch_time(fetched)}
-        )
-        .where(F.col("fetch_second").isNotNull())
+        rows.withColumn("fetch_second", evaluated_once(parse_fetch_time("fetch_timestamp")))
+        .where("fetch_second IS NOT NULL")
+        .withColumn("date", date_text("fetch_timestamp"))
     )
 
 
-def survival_order(with_position: bool = False) -> Column:
-    """A record's values in the order that decides between copies, nulls last.
+def usable_records(records: DataFrame) -> DataFrame:
+    """The records with a known rank and a real fetch time, copies included."""
+    return with_real_fetch_time(of_ranks(records))
+
+
+def distinct_polls(records: DataFrame, keys: Sequence[str] = ("bus_stop_code",)) -> DataFrame:
+    """Each real fetch time once per combination of ``keys``. Only these columns are read."""
+    return with_real_fetch_time(records.select(*keys, "fetch_timestamp").distinct())
+
+
+def survival_order(with_position: bool = False) -> str:
+    """SQL for a struct of a record's values in the order that decides between copies, nulls last.
 
     The position comes last, so leaving it out doesn't change the other surviving values.
     """
     nullable = ("load", "monitored", "latitude", "longitude") if with_position else ("load",)
-    fields = [F.col("source_file"), F.col("estimated_arrival_str")]
-    for name in nullable:
-        fields += [F.isnull(name).alias(f"lacks_{name}"), F.col(name)]
-    return F.struct(*fields)
+    nulls_last = ", ".join(f"{name} IS NULL AS lacks_{name}, {name}" for name in nullable)
+    return f"struct(source_file, estimated_arrival_str, {nulls_last})"
 
 
 def surviving_buses(
@@ -48,41 +57,26 @@ def surviving_buses(
     with_position: bool = False,
     extra_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per poll of a service, with the surviving record of rank K in the struct ``busK``.
-
-    ``fetch_second`` is null where the fetch time isn't real. It is parsed here, once per poll,
-    and left to the caller to act on.
-    """
-    rank, fetched = F.col("bus_rank"), F.col("fetch_timestamp")
-    candidate = survival_order(with_position)
+    """One row per poll of a service, with the surviving record of rank K in the struct ``busK``."""
+    record = survival_order(with_position)
     # Structs are aggregated by sorting. A leading hash settles most comparisons by sort prefix.
-    keys = ("poll_hash", *POLL_KEY, *extra_keys)
-    return (
-        records.where(rank.isin(*ranks))
-        .select(
-            F.xxhash64("bus_stop_code", "fetch_timestamp").alias("poll_hash"),
-            *POLL_KEY,
-            *extra_keys,
-            *(F.when(rank == k, candidate).alias(f"bus{k}") for k in ranks),
-        )
-        .groupBy(*keys)
-        .agg(*(F.min(f"bus{k}").alias(f"bus{k}") for k in ranks))
+    poll_hash = F.expr("xxhash64(bus_stop_code, fetch_timestamp) AS poll_hash")
+    return with_real_fetch_time(
+        of_ranks(records, ranks)
+        .groupBy(poll_hash, *POLL_KEY, *extra_keys)
+        .agg(*(F.expr(f"min(if(bus_rank = {k}, {record}, NULL)) AS bus{k}") for k in ranks))
         .drop("poll_hash")
-        .withColumns(
-            {"date": clock.date_text(fetched), "fetch_second": clock.parse_fetch_time(fetched)}
-        )
     )
 
 
 def _survivors(records: DataFrame, ranks: Sequence[int], with_position: bool) -> DataFrame:
-    polls = surviving_buses(records, ranks, with_position)
-    ranked = [F.struct(F.lit(k).alias("bus_rank"), F.col(f"bus{k}").alias("bus")) for k in ranks]
-    buses = F.inline(F.when(F.col("fetch_second").isNotNull(), F.array(*ranked)))
     poll = (*POLL_KEY, "date", "fetch_second")
+    buses = ", ".join(f"{k}, bus{k}" for k in ranks)
     return (
-        polls.select(*poll, buses)
-        .where(F.col("bus").isNotNull())
-        .select(*poll, "bus_rank", "bus.*")
+        surviving_buses(records, ranks, with_position)
+        .selectExpr(*poll, f"stack({len(ranks)}, {buses}) AS (bus_rank, bus)")
+        .where("bus IS NOT NULL")
+        .selectExpr(*poll, "bus_rank", "bus.*")
     )
 
 
@@ -103,15 +97,14 @@ def typed_records(
     ``due_second`` is the estimated arrival and ``eta`` the time until then in hundredths of a
     minute; both are null for an unreadable estimate. ``load_category`` is never null.
     """
+    derived = {
+        "due_second": parse_estimate("estimated_arrival_str"),
+        "load_category": load_category("load"),
+    }
     return (
         _survivors(records, ranks, with_position)
-        .withColumns(
-            {
-                "due_second": clock.parse_estimate(F.col("estimated_arrival_str")),
-                "load_category": load_category(F.col("load")),
-            }
-        )
-        .withColumn("eta", minute_hundredths(F.col("due_second") - F.col("fetch_second")))
+        .withColumns(derived)
+        .withColumn("eta", minute_hundredths("due_second - fetch_second"))
     )
 
 
@@ -120,7 +113,7 @@ def publish_records(typed: DataFrame) -> DataFrame:
     return typed.select(
         *SNAPSHOT_KEY,
         "bus_rank",
-        clock.timestamp_of(F.col("due_second")).alias("estimated_arrival_ts"),
+        timestamp_of("due_second").alias("estimated_arrival_ts"),
         from_hundredths("eta").alias("minutes_to_arrival"),
         "load_category",
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbclock.functions.clock import time_text
-from kerbclock.functions.exact import clamp, from_hundredths, minute_hundredths
+from kerbclock.functions.exact import clamp, hundredths, minute_hundredths
 from kerbclock.schemas import RANKS, SCORED_RANKS, SERIES_KEY, SNAPSHOT_KEY
 
 # The scoring rules, in hundredths of a minute: a first bus due within 2 minutes has left by the
@@ -32,27 +32,31 @@ def series_order() -> WindowSpec:
 
 
 def with_previous(snapshots: DataFrame, *also: str) -> DataFrame:
-    """Add the preceding snapshot's time, ETAs and ``also`` columns as ``prev_*``, and ``elapsed``."""
+    """Add ``elapsed``, and the preceding snapshot's time, ETAs and ``also`` as ``prev_*``."""
     series = series_order()
     carried = ("fetch_second", *(f"eta{k}" for k in RANKS), *also)
-    elapsed = minute_hundredths(F.col("fetch_second") - F.col("prev_fetch_second"))
-    return snapshots.withColumns(
-        {f"prev_{name}": F.lag(name).over(series) for name in carried}
-    ).withColumn("elapsed", elapsed)
+    paired = snapshots.withColumns({f"prev_{name}": F.lag(name).over(series) for name in carried})
+    return paired.withColumn("elapsed", minute_hundredths("fetch_second - prev_fetch_second"))
 
 
-def same_bus_before(column: str, rank: int) -> Column:
-    """The preceding snapshot's ``column`` for the bus that is now at ``rank``."""
-    behind, same = F.col(f"prev_{column}{rank + 1}"), F.col(f"prev_{column}{rank}")
-    return F.when(F.col("rolled_over"), behind).otherwise(same)
+def follows_on(max_gap_minutes: float = MAX_GAP_MINUTES) -> Column:
+    """Whether a row of :func:`with_previous` has a predecessor within the gap. Never null."""
+    return F.expr(f"coalesce(elapsed <= {hundredths(max_gap_minutes)}D, false)")
 
 
-def match_buses(paired: DataFrame, threshold: Column | float = ROLLOVER_THRESHOLD) -> DataFrame:
-    """Add ``rolled_over`` and the ETA ``expectedK`` to the rows of :func:`with_previous`."""
-    rolled_over = F.coalesce(F.col("prev_eta1") <= threshold, F.lit(False))
-    return paired.withColumn("rolled_over", rolled_over).withColumns(
-        {f"expected{k}": same_bus_before("eta", k) - F.col("elapsed") for k in SCORED_RANKS}
-    )
+def same_bus_before(column: str, rank: int) -> str:
+    """SQL for the preceding snapshot's ``column`` of the bus that is now at ``rank``."""
+    return f"if(rolled_over, prev_{column}{rank + 1}, prev_{column}{rank})"
+
+
+def match_buses(paired: DataFrame, threshold: int | str = ROLLOVER_THRESHOLD) -> DataFrame:
+    """Add ``rolled_over`` and the ETA ``expectedK`` to the rows of :func:`with_previous`.
+
+    ``threshold`` is a number, or the name of a column that holds one for each row.
+    """
+    expected = [f"{same_bus_before('eta', k)} - elapsed AS expected{k}" for k in SCORED_RANKS]
+    judged = paired.selectExpr("*", f"coalesce(prev_eta1 <= {threshold}, false) AS rolled_over")
+    return judged.selectExpr("*", *expected)
 
 
 def score_buses(matched: DataFrame) -> DataFrame:
@@ -61,15 +65,14 @@ def score_buses(matched: DataFrame) -> DataFrame:
     A bus of which nothing was expected counts as on time. One that was expected but has lost its
     estimate is not on time, though it adds no delay.
     """
-    drifts, scores = {}, {}
+    drifts = [f"eta{k} - expected{k} AS drift{k}" for k in SCORED_RANKS]
+    scores = {}
     for k in SCORED_RANKS:
-        expected, drift = F.col(f"expected{k}"), F.col(f"drift{k}")
-        capped = clamp(drift, -DRIFT_CAP, DRIFT_CAP)
-        drifts[f"drift{k}"] = F.col(f"eta{k}") - expected
-        scores[f"capped{k}"] = capped
-        scores[f"delay{k}"] = F.greatest(capped, F.lit(0))
-        scores[f"on_time{k}"] = F.coalesce(F.abs(drift) <= ON_TIME_BAND, expected.isNull())
-    return matched.withColumns(drifts).withColumns(scores)
+        within_band = f"abs(drift{k}) <= {ON_TIME_BAND}"
+        scores[f"capped{k}"] = clamp(f"drift{k}", -DRIFT_CAP, DRIFT_CAP)
+        scores[f"delay{k}"] = clamp(f"coalesce(drift{k}, 0)", 0, DRIFT_CAP)
+        scores[f"on_time{k}"] = F.expr(f"coalesce({within_band}, expected{k} IS NULL)")
+    return matched.selectExpr("*", *drifts).withColumns(scores)
 
 
 def score_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -79,29 +82,23 @@ def score_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def publish_matches(matched: DataFrame) -> DataFrame:
     """What each snapshot was compared with and what was expected of it, in minutes."""
-    return matched.select(
+    return matched.withColumn("prev_fetch_timestamp", time_text("prev_fetch_second")).selectExpr(
         *SNAPSHOT_KEY,
-        time_text(F.col("prev_fetch_second")).alias("prev_fetch_timestamp"),
-        *(from_hundredths(f"prev_eta{k}").alias(f"prev_bus{k}_eta") for k in RANKS),
-        from_hundredths("elapsed").alias("elapsed_minutes_since_prev"),
-        F.col("rolled_over").cast("int").alias("rollover_shift_1"),
-        *(
-            from_hundredths(same_bus_before("eta", k)).alias(f"matched_prev_for_bus{k}")
-            for k in SCORED_RANKS
-        ),
-        *(from_hundredths(f"expected{k}").alias(f"expected_bus{k}_eta") for k in SCORED_RANKS),
+        "prev_fetch_timestamp",
+        *(f"prev_eta{k} / 100 AS prev_bus{k}_eta" for k in RANKS),
+        "elapsed / 100 AS elapsed_minutes_since_prev",
+        "int(rolled_over) AS rollover_shift_1",
+        *(f"{same_bus_before('eta', k)} / 100 AS matched_prev_for_bus{k}" for k in SCORED_RANKS),
+        *(f"expected{k} / 100 AS expected_bus{k}_eta" for k in SCORED_RANKS),
     )
 
 
 def publish_scores(scored: DataFrame) -> DataFrame:
     """Drift, capped drift and delay in minutes, and on-time flags as 1.0 or 0.0."""
-    published = {"drift": "eta_drift", "capped": "eta_drift_capped", "delay": "delay_minutes"}
-    return scored.select(
+    return scored.selectExpr(
         *SNAPSHOT_KEY,
-        *(
-            from_hundredths(f"{score}{k}").alias(f"bus{k}_{name}")
-            for score, name in published.items()
-            for k in SCORED_RANKS
-        ),
-        *(F.col(f"on_time{k}").cast("double").alias(f"bus{k}_on_time_flag") for k in SCORED_RANKS),
+        *(f"drift{k} / 100 AS bus{k}_eta_drift" for k in SCORED_RANKS),
+        *(f"capped{k} / 100 AS bus{k}_eta_drift_capped" for k in SCORED_RANKS),
+        *(f"delay{k} / 100 AS bus{k}_delay_minutes" for k in SCORED_RANKS),
+        *(f"double(on_time{k}) AS bus{k}_on_time_flag" for k in SCORED_RANKS),
     )

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbclock.operators.frames import so_far
-from kerbclock.operators.route_pulls import PULL_KEY
-from kerbclock.schemas import TIMETABLE_COLUMNS
+from kerbclock.frames import so_far
+from kerbclock.schemas import PULL_KEY, TIMETABLE_COLUMNS
 
 ENTRY_KEY = ("district", "service_no", "operator", "direction", "stop_sequence")
 _TRACKED = ("bus_stop_code", "distance_km", *TIMETABLE_COLUMNS)

@@ -1,22 +1,20 @@
 """Assembling the route list from the pages of repeated pulls."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbclock.frames import evaluated_once
 from kerbclock.functions import strict_json
-from kerbclock.operators.frames import evaluated_once
-from kerbclock.schemas import BUS_ROUTES, column_names
-
-PULL_KEY = ("district", "pulled_at")
-
-# The feed sends 500 routes per page; a shorter page is the last.
-PAGE_SIZE = 500
+from kerbclock.schemas import BUS_ROUTES, PULL_KEY, ROUTE_PAGE_SIZE, column_names
 
 # The feed's key for each column of the route list.
-_TEXT_KEYS = {
+_FEED_KEYS = {
     "bus_stop_code": "BusStopCode",
     "service_no": "ServiceNo",
     "operator": "Operator",
+    "direction": "Direction",
+    "stop_sequence": "StopSequence",
+    "distance_km": "Distance",
     "wd_first_bus": "WD_FirstBus",
     "wd_last_bus": "WD_LastBus",
     "sat_first_bus": "SAT_FirstBus",
@@ -24,19 +22,18 @@ _TEXT_KEYS = {
     "sun_first_bus": "SUN_FirstBus",
     "sun_last_bus": "SUN_LastBus",
 }
-_NUMBER_KEYS = {"direction": "Direction", "stop_sequence": "StopSequence", "distance_km": "Distance"}
+_WHOLE_NUMBERS = ("direction", "stop_sequence")
+_NUMBERS = (*_WHOLE_NUMBERS, "distance_km")
 
 
 def _page_sizes(pages: DataFrame) -> DataFrame:
     """Per pull and offset, the ``page_id`` and ``size`` of the latest usable page; else nulls."""
-    parsed = F.col("parsed")
-    routes = F.coalesce(strict_json.document(parsed)["value"], F.array())
-    is_usable = strict_json.fits(parsed) & F.forall(routes, lambda route: route.isNotNull())
-    usable_id = F.when(is_usable, F.col("page_id"))
-    outline = strict_json.parse_framed(F.col("body"), "value array<struct<>>")
+    outline = strict_json.parse_framed("body", "value array<struct<>>")
+    routes = F.coalesce(strict_json.document("parsed")["value"], F.array())
+    is_usable = strict_json.fits("parsed") & F.forall(routes, F.isnotnull)
     return (
         pages.withColumn("parsed", evaluated_once(outline))
-        .select(*PULL_KEY, "skip_rows", usable_id.alias("page_id"), F.size(routes).alias("size"))
+        .withColumns({"page_id": F.when(is_usable, F.col("page_id")), "size": F.size(routes)})
         .groupBy(*PULL_KEY, "skip_rows")
         .agg(F.max("page_id").alias("page_id"), F.max_by("size", "page_id").alias("size"))
     )
@@ -46,7 +43,7 @@ def _follow(walk: Column, page: Column) -> Column:
     """One step through a pull's pages in offset order: take the page if it is the one needed."""
     taken = F.struct(
         (walk["offset"] + page["size"]).alias("offset"),
-        (page["size"] < PAGE_SIZE).alias("ended"),
+        (page["size"] < ROUTE_PAGE_SIZE).alias("ended"),
         walk["ignored"].alias("ignored"),
     )
     passed_over = walk.withField("ignored", F.array_append(walk["ignored"], page["page_id"]))
@@ -60,28 +57,40 @@ def audit_pulls(pages: DataFrame) -> DataFrame:
     Only three numbers per page are gathered for the walk, never a body. Offsets are 32-bit, which
     limits a pull to about four million full pages.
     """
-    header = F.when(F.isnotnull("page_id"), F.struct("skip_rows", "size", "page_id"))
-    start = F.struct(F.lit(0), F.lit(False), F.array()).cast(
-        "struct<offset bigint, ended boolean, ignored array<bigint>>"
-    )
-    walk = F.col("walk")
+    header = F.expr("nvl2(page_id, struct(skip_rows, size, page_id), NULL)")
+    start = F.expr("struct(0L AS offset, false AS ended, cast(array() AS array<long>) AS ignored)")
     return (
         _page_sizes(pages)
         .groupBy(*PULL_KEY)
         .agg(F.sort_array(F.collect_list(header)).alias("pages"))
         .withColumn("walk", F.aggregate("pages", start, _follow))
-        .select(
+        .selectExpr(
             *PULL_KEY,
-            walk["ended"].alias("is_complete"),
-            F.when(walk["ended"], walk["offset"]).alias("route_rows"),
-            F.when(~walk["ended"], walk["offset"]).alias("first_lacking_offset"),
-            F.array_except("pages.page_id", walk["ignored"]).alias("page_ids"),
+            "walk.ended AS is_complete",
+            "if(walk.ended, walk.offset, NULL) AS route_rows",
+            "if(walk.ended, NULL, walk.offset) AS first_lacking_offset",
+            "array_except(pages.page_id, walk.ignored) AS page_ids",
         )
     )
 
 
-def _whole_number(number: Column) -> Column:
-    return F.when(number == F.rint(number), number.try_cast("int"))
+def newest_complete(pulls: DataFrame) -> DataFrame:
+    """Each district's latest complete pull among audited ones."""
+    newest_first = Window.partitionBy("district").orderBy(F.desc("pulled_at"))
+    ranked = pulls.where("is_complete").withColumn("recency", F.row_number().over(newest_first))
+    return ranked.where("recency = 1").drop("recency")
+
+
+def _route_value(column: str) -> str:
+    """SQL for a column of the route list, taken from the parsed object ``route``."""
+    value = f"route.{_FEED_KEYS[column]}"
+    if column not in _NUMBERS:
+        return value
+    # As JSON text a string keeps its quotes, so only true numbers pass the cast.
+    number = f"try_cast(to_json({value}) AS double)"
+    if column not in _WHOLE_NUMBERS:
+        return number
+    return f"CASE WHEN {number} % 1 = 0 THEN try_cast({number} AS int) END"
 
 
 def routes_of_pulls(pages: DataFrame, pulls: DataFrame) -> DataFrame:
@@ -89,26 +98,18 @@ def routes_of_pulls(pages: DataFrame, pulls: DataFrame) -> DataFrame:
 
     A page without routes gives one row whose position is null, so an empty list leaves a trace.
     """
-    fields = [f"{key} string" for key in _TEXT_KEYS.values()]
-    fields += [f"{key} variant" for key in _NUMBER_KEYS.values()]
-    as_written = strict_json.quote_numbers(F.col("body"), _TEXT_KEYS.values())
+    texts = [key for column, key in _FEED_KEYS.items() if column not in _NUMBERS]
+    fields = [f"{key} {'string' if key in texts else 'variant'}" for key in _FEED_KEYS.values()]
+    as_written = strict_json.quote_numbers("body", texts)
     parsed = strict_json.parse_framed(as_written, f"value array<struct<{', '.join(fields)}>>")
-    route = F.col("route")
-    texts = {name: route[key] for name, key in _TEXT_KEYS.items()}
-    # As JSON text a string keeps its quotes, so only true numbers pass the cast.
-    numbers = {name: F.to_json(route[key]).try_cast("double") for name, key in _NUMBER_KEYS.items()}
+    listed = F.posexplode_outer(strict_json.document(parsed)["value"]).alias("place", "route")
+    needed = pulls.selectExpr(*PULL_KEY, "explode(page_ids) AS page_id")
     return (
-        pages.join(pulls.select(F.explode("page_ids").alias("page_id")), "page_id", "left_semi")
-        .select(
-            *PULL_KEY,
-            "skip_rows",
-            F.posexplode_outer(strict_json.document(parsed)["value"]).alias("index", "route"),
-        )
-        .withColumns({**texts, **numbers})
-        .withColumns({name: _whole_number(F.col(name)) for name in ("direction", "stop_sequence")})
-        .select(
+        pages.join(needed, needed.columns, "left_semi")
+        .select(*PULL_KEY, "skip_rows", listed)
+        .selectExpr(
             *PULL_KEY,
-            (F.col("skip_rows").cast("bigint") + F.col("index")).alias("list_position"),
-            *column_names(BUS_ROUTES),
+            "bigint(skip_rows) + place AS list_position",
+            *(f"{_route_value(column)} AS {column}" for column in column_names(BUS_ROUTES)),
         )
     )

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbclock.operators.raw_polls import json_files
+from kerbclock.sources.raw_folder import json_files
 
 _JSON_TYPES = {
     dict: "object",

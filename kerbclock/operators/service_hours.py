@@ -8,10 +8,12 @@ hours while they are under its size threshold; beyond it both sides are shuffled
 execution splits the partitions of a busy stop.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbclock.frames import reshuffled, throughout
 from kerbclock.functions import clock
+from kerbclock.functions.time_parsing import means_no_service, parse_hhmm
 from kerbclock.operators.kpis import measures, series_tallies
 from kerbclock.operators.rollover import score_snapshots, series_order
 from kerbclock.schemas import SERIES_KEY, STOP_SERVICE_KEY, TIMETABLE_COLUMNS
@@ -20,54 +22,50 @@ from kerbclock.schemas import SERIES_KEY, STOP_SERVICE_KEY, TIMETABLE_COLUMNS
 OPENING_BUFFER_MINUTES = 5
 CLOSING_BUFFER_MINUTES = 20
 
-_MINUTES_PER_DAY = 1440
-_TIMETABLES = {
-    "WD": ("wd_first_bus", "wd_last_bus"),
-    "SAT": ("sat_first_bus", "sat_last_bus"),
-    "SUN": ("sun_first_bus", "sun_last_bus"),
-}
 
-
-def _is_unreadable(text: Column) -> Column:
-    return clock.parse_hhmm(text).isNull() & ~clock.means_no_service(text)
-
-
-def _past_midnight(first: Column, last: Column) -> Column:
-    """The last bus, moved to the next day if it would otherwise leave before the first."""
-    return F.when(last < first, last + _MINUTES_PER_DAY).otherwise(last)
+def _is_unreadable(text: str) -> Column:
+    return parse_hhmm(text).isNull() & ~means_no_service(text)
 
 
 def unreadable_times(routes: DataFrame) -> DataFrame:
     """The timetable entries that are neither ``HHMM`` nor blank, and how many rows hold each."""
     return (
         routes.unpivot(list(STOP_SERVICE_KEY), list(TIMETABLE_COLUMNS), "time_column", "time_text")
-        .where(_is_unreadable(F.col("time_text")))
+        .where(_is_unreadable("time_text"))
         .groupBy(*STOP_SERVICE_KEY, "time_column", "time_text")
         .agg(F.count("*").alias("route_rows"))
     )
 
 
+def _timetables(routes: DataFrame) -> DataFrame:
+    """Each route row once per day type, with ``first_bus`` and ``last_bus`` in minutes.
+
+    ``last_overnight`` is the last bus moved to the next day if it would precede the first.
+    """
+    by_day_type = """stack(3,
+        'WD', wd_first_bus, wd_last_bus,
+        'SAT', sat_first_bus, sat_last_bus,
+        'SUN', sun_first_bus, sun_last_bus
+    ) AS (day_type, first_text, last_text)"""
+    overnight = f"last_bus + if(last_bus < first_bus, {clock.MINUTES_PER_DAY}, 0)"
+    return (
+        routes.selectExpr(*STOP_SERVICE_KEY, by_day_type)
+        .withColumns({"first_bus": parse_hhmm("first_text"), "last_bus": parse_hhmm("last_text")})
+        .withColumn("last_overnight", F.expr(overnight))
+    )
+
+
 def service_hours(routes: DataFrame) -> DataFrame:
     """Each service's first and last minute per stop and day type. The last can exceed 1440."""
-    timetables = [
-        F.struct(
-            F.lit(day_type).alias("day_type"),
-            F.col(first).alias("first_text"),
-            F.col(last).alias("last_text"),
-        )
-        for day_type, (first, last) in _TIMETABLES.items()
-    ]
-    texts = (F.col("first_text"), F.col("last_text"))
-    first, last = F.col("first"), F.col("last")
-    usable = first.isNotNull() & last.isNotNull()
+    is_usable = F.expr("first_bus IS NOT NULL AND last_bus IS NOT NULL")
+    bad_times = F.count_if(_is_unreadable("first_text")) + F.count_if(_is_unreadable("last_text"))
     return (
-        routes.select(*STOP_SERVICE_KEY, F.inline(F.array(*timetables)))
-        .withColumns({"first": clock.parse_hhmm(texts[0]), "last": clock.parse_hhmm(texts[1])})
+        _timetables(routes)
         .groupBy(*STOP_SERVICE_KEY, "day_type")
         .agg(
-            F.min(F.when(usable, first)).alias("first_minute"),
-            F.max(F.when(usable, _past_midnight(first, last))).alias("last_minute"),
-            sum(F.count_if(_is_unreadable(text)) for text in texts).alias("bad_times"),
+            F.min(F.when(is_usable, F.col("first_bus"))).alias("first_minute"),
+            F.max(F.when(is_usable, F.col("last_overnight"))).alias("last_minute"),
+            bad_times.alias("bad_times"),
         )
     )
 
@@ -78,45 +76,30 @@ def stop_hours(routes: DataFrame) -> DataFrame:
     ``closes`` takes the times as written, so a last bus at 0015 counts as early in the morning;
     ``closes_overnight`` moves it to the next day. All are null without a first and a last bus.
     """
-    bounds = [
-        F.struct(
-            F.lit(day_type).alias("day_type"),
-            F.min(first).alias("first"),
-            F.max(last).alias("last"),
-            F.max(_past_midnight(F.col(first), F.col(last))).alias("last_overnight"),
-        )
-        for day_type, (first, last) in _TIMETABLES.items()
-    ]
-    has_window = F.isnotnull("first") & F.isnotnull("last")
-
-    def buffered(minute: str, buffer: int) -> Column:
-        return F.when(has_window, (F.col(minute) + buffer) * 60)
-
+    has_window = F.expr("count(first_bus) > 0 AND count(last_bus) > 0")
+    bounds = {
+        "opens": F.min("first_bus") - OPENING_BUFFER_MINUTES,
+        "closes": F.max("last_bus") + CLOSING_BUFFER_MINUTES,
+        "closes_overnight": F.max("last_overnight") + CLOSING_BUFFER_MINUTES,
+    }
     return (
-        routes.where(F.col("bus_stop_code").isNotNull())
-        .withColumns({name: clock.parse_hhmm(F.col(name)) for name in TIMETABLE_COLUMNS})
-        .groupBy("bus_stop_code")
-        .agg(F.count("*").alias("route_rows"), F.array(*bounds).alias("bounds"))
-        .select("bus_stop_code", "route_rows", F.inline("bounds"))
-        .select(
-            "bus_stop_code",
-            "day_type",
-            "route_rows",
-            buffered("first", -OPENING_BUFFER_MINUTES).alias("opens"),
-            buffered("last", CLOSING_BUFFER_MINUTES).alias("closes"),
-            buffered("last_overnight", CLOSING_BUFFER_MINUTES).alias("closes_overnight"),
+        _timetables(routes.where("bus_stop_code IS NOT NULL"))
+        .groupBy("bus_stop_code", "day_type")
+        .agg(
+            F.count("*").alias("route_rows"),
+            *(F.when(has_window, minute * 60).alias(name) for name, minute in bounds.items()),
         )
     )
 
 
 def with_stop_hours(rows: DataFrame, routes: DataFrame) -> DataFrame:
     """Add the :func:`stop_hours` of each row's stop and ``date``; null for an unlisted stop."""
-    typed = rows.withColumn("day_type", clock.day_type(F.col("date")))
-    return typed.join(stop_hours(routes), ["bus_stop_code", "day_type"], "left")
+    typed = rows.withColumn("day_type", clock.day_type("date"))
+    return typed.join(reshuffled(stop_hours(routes)), ["bus_stop_code", "day_type"], "left")
 
 
 def _on_date(seconds_after_midnight: str) -> Column:
-    return clock.timestamp_of(clock.midnight_of(F.col("date")) + F.col(seconds_after_midnight))
+    return clock.timestamp_of(clock.midnight_of("date") + F.col(seconds_after_midnight))
 
 
 def _calendar(routes: DataFrame, first_date: str, last_date: str) -> DataFrame:
@@ -126,7 +109,7 @@ def _calendar(routes: DataFrame, first_date: str, last_date: str) -> DataFrame:
     return (
         stop_hours(routes)
         .withColumn("date", F.explode(days.cast("array<string>")))
-        .where(clock.day_type(F.col("date")) == F.col("day_type"))
+        .where(clock.day_type("date") == F.col("day_type"))
     )
 
 
@@ -143,54 +126,49 @@ def service_windows(routes: DataFrame, first_date: str, last_date: str) -> DataF
 
 def overnight_windows(routes: DataFrame, first_date: str, last_date: str) -> DataFrame:
     """Windows that wait for last buses after midnight, and the minutes they gain by it."""
-    gained = (F.col("closes_overnight") - F.col("closes")) / 60
     return _calendar(routes, first_date, last_date).select(
         "bus_stop_code",
         "date",
         _on_date("opens").alias("window_start"),
         _on_date("closes_overnight").alias("window_end"),
-        gained.cast("int").alias("minutes_gained"),
+        F.expr("int((closes_overnight - closes) div 60)").alias("minutes_gained"),
     )
 
 
 def gate_runs(runs: DataFrame, routes: DataFrame) -> DataFrame:
-    """Decide for each polling run whether to ``run``, or skip it as ``outside`` or ``no_window``."""
-    started, start, end = F.col("started_at"), _on_date("opens"), _on_date("closes")
-    decision = (
-        F.when(F.isnull("opens"), "no_window")
-        .when(started.between(start, end), "run")
-        .otherwise("outside")
-    )
-    return with_stop_hours(runs.withColumn("date", clock.date_text(started)), routes).select(
-        "run_id",
-        "bus_stop_code",
-        "started_at",
-        F.coalesce("route_rows", F.lit(0)).alias("route_rows"),
-        start.alias("window_start"),
-        end.alias("window_end"),
-        decision.alias("decision"),
+    """Decide whether each polling run is to ``run``, lies ``outside``, or has ``no_window``."""
+    decision = """CASE
+        WHEN window_start IS NULL THEN 'no_window'
+        WHEN started_at BETWEEN window_start AND window_end THEN 'run'
+        ELSE 'outside' END"""
+    return (
+        with_stop_hours(runs.withColumn("date", clock.date_text("started_at")), routes)
+        .withColumns({"window_start": _on_date("opens"), "window_end": _on_date("closes")})
+        .selectExpr(
+            "run_id",
+            "bus_stop_code",
+            "started_at",
+            "coalesce(route_rows, 0) AS route_rows",
+            "window_start",
+            "window_end",
+            f"{decision} AS decision",
+        )
     )
 
 
-def _polled_in_window() -> Column:
-    return clock.second_of_day(F.col("fetch_second")).between(F.col("opens"), F.col("closes"))
+def _flag_in_service(snapshots: DataFrame, routes: DataFrame) -> DataFrame:
+    in_window = clock.second_of_day("fetch_second").between(F.col("opens"), F.col("closes"))
+    return with_stop_hours(snapshots, routes).withColumn("in_service", in_window.eqNullSafe(True))
 
 
 def in_service_snapshots(snapshots: DataFrame, routes: DataFrame) -> DataFrame:
     """The snapshots polled inside their stop's window of the same date."""
-    return with_stop_hours(snapshots, routes).where(_polled_in_window()).select(*snapshots.columns)
+    return _flag_in_service(snapshots, routes).where("in_service").select(*snapshots.columns)
 
 
 def in_service_kpis(snapshots: DataFrame, routes: DataFrame) -> DataFrame:
     """Daily KPIs as if polls outside the window had never been made, and how many those were."""
-    whole_series = series_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    kept = (
-        with_stop_hours(snapshots, routes)
-        .withColumn("in_service", F.coalesce(_polled_in_window(), F.lit(False)))
-        .withColumn("excluded", F.count_if(~F.col("in_service")).over(whole_series))
-        .where("in_service")
-    )
-    excluded = F.max("excluded").alias("snapshots_excluded")
-    return series_tallies(score_snapshots(kept), excluded).select(
-        *SERIES_KEY, *measures(), "snapshots_excluded"
-    )
+    excluded = F.count_if(~F.col("in_service")).over(throughout(series_order()))
+    kept = _flag_in_service(snapshots, routes).withColumn("excluded", excluded).where("in_service")
+    tallied = series_tallies(score_snapshots(kept), F.max("excluded").alias("snapshots_excluded"))
+    return tallied.select(*SERIES_KEY, *measures(), "snapshots_excluded")

@@ -17,7 +17,7 @@ def wait_quantiles(first_buses: DataFrame, rank_error: float = 0.001) -> DataFra
     grain = F.when(F.grouping("service_no") == 1, "operator").otherwise("service")
     estimates = F.percentile_approx("eta", list(_QUANTILES.values()), int(1 / rank_error))
     return (
-        first_buses.where(F.col("eta").isNotNull())
+        first_buses.where("eta IS NOT NULL")
         .groupingSets([["operator", "service_no"], ["operator"]], "operator", "service_no")
         .agg(grain.alias("grain"), F.count("*").alias("observations"), estimates.alias("waits"))
         .select(
@@ -25,7 +25,7 @@ def wait_quantiles(first_buses: DataFrame, rank_error: float = 0.001) -> DataFra
             "operator",
             "service_no",
             "observations",
-            *(from_hundredths(F.col("waits")[i]).alias(name) for i, name in enumerate(_QUANTILES)),
+            *(from_hundredths(f"waits[{i}]").alias(name) for i, name in enumerate(_QUANTILES)),
         )
     )
 
@@ -33,7 +33,7 @@ def wait_quantiles(first_buses: DataFrame, rank_error: float = 0.001) -> DataFra
 def sketch_polls(records: DataFrame) -> DataFrame:
     """Per operator and date: the number of records, and HyperLogLog sketches of polls and stops."""
     poll, stop = F.xxhash64("bus_stop_code", "fetch_timestamp"), F.xxhash64("bus_stop_code")
-    return records.groupBy("operator", date_text(F.col("fetch_timestamp")).alias("date")).agg(
+    return records.groupBy("operator", date_text("fetch_timestamp").alias("date")).agg(
         F.count("*").alias("records"),
         F.hll_sketch_agg(poll, _HLL_PRECISION).alias("polls"),
         F.hll_sketch_agg(stop, _HLL_PRECISION).alias("stops"),

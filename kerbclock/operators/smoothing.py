@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbclock.frames import so_far
 from kerbclock.functions.exact import from_hundredths, hundredths
-from kerbclock.operators.frames import so_far
 from kerbclock.operators.rollover import DRIFT_CAP, series_order
 from kerbclock.schemas import SNAPSHOT_KEY
 
-# Weights double with every half-life. Over one day they then stay below 2**900, which fits a double.
+# Weights double with every half-life. From this one up, a day's fit in a double: under 2**900.
 MIN_HALF_LIFE_MINUTES = 2.0
 
 

@@ -7,11 +7,10 @@ a minute until then) and ``loadK``. All three are null if the rank is absent.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbclock.functions.clock import parse_estimate
-from kerbclock.functions.exact import from_hundredths, minute_hundredths
-from kerbclock.functions.geo import is_valid_position
+from kerbclock.functions.exact import minute_hundredths
 from kerbclock.functions.loads import load_category
-from kerbclock.operators.records import EstimateParser, surviving_buses
+from kerbclock.functions.time_parsing import EstimateParser, parse_estimate
+from kerbclock.operators.records import surviving_buses
 from kerbclock.schemas import RANKS, SNAPSHOT_KEY
 
 
@@ -20,7 +19,7 @@ def build_snapshots(
 ) -> DataFrame:
     """Deduplicate flat records and pivot them into snapshots, in one shuffle.
 
-    With ``with_position``, ``positionK`` holds the texts of each valid position.
+    With ``with_position``, ``positionK`` holds the ``latitude`` and ``longitude`` texts.
     """
     polls = surviving_buses(records, with_position=with_position)
     return snapshots_of_polls(polls, with_position, parser)
@@ -33,30 +32,28 @@ def snapshots_of_polls(
 
     If the surviving ranks of a poll come from different files, each file makes its own snapshot.
     """
-    files = F.array_distinct(F.array(*(f"bus{k}.source_file" for k in RANKS)))
-    by_file = polls.withColumn(
-        "source_file", F.explode(F.when(F.col("fetch_second").isNotNull(), files))
-    ).where(F.col("source_file").isNotNull())
-
-    cells = []
-    for k in RANKS:
-        bus = F.col(f"bus{k}")
-        in_file = bus["source_file"] == F.col("source_file")
-        cells.append(F.when(in_file, parser(bus["estimated_arrival_str"])).alias(f"due{k}"))
-        cells.append(F.when(in_file, load_category(bus["load"])).alias(f"load{k}"))
+    buses = {k: f"bus{k}" for k in RANKS}
+    files = ", ".join(f"{bus}.source_file" for bus in buses.values())
+    cells = {}
+    for k, bus in buses.items():
+        in_file = F.expr(f"{bus}.source_file = source_file")
+        cells[f"due{k}"] = F.when(in_file, parser(f"{bus}.estimated_arrival_str"))
+        cells[f"load{k}"] = F.when(in_file, load_category(f"{bus}.load"))
         if with_position:
-            located = in_file & is_valid_position(bus["latitude"], bus["longitude"])
-            position = F.struct(f"bus{k}.latitude", f"bus{k}.longitude")
-            cells.append(F.when(located, position).alias(f"position{k}"))
-
-    etas = {f"eta{k}": minute_hundredths(F.col(f"due{k}") - F.col("fetch_second")) for k in RANKS}
-    return by_file.select("*", *cells).drop(*(f"bus{k}" for k in RANKS)).withColumns(etas)
+            cells[f"position{k}"] = F.when(in_file, F.struct(f"{bus}.latitude", f"{bus}.longitude"))
+    return (
+        polls.selectExpr("*", f"explode(array_distinct(array({files}))) AS source_file")
+        .where("source_file IS NOT NULL")
+        .withColumns(cells)
+        .drop(*buses.values())
+        .withColumns({f"eta{k}": minute_hundredths(f"due{k} - fetch_second") for k in RANKS})
+    )
 
 
 def publish_snapshots(snapshots: DataFrame) -> DataFrame:
     """Snapshots with their waiting times in minutes."""
-    return snapshots.select(
+    return snapshots.selectExpr(
         *SNAPSHOT_KEY,
-        *(from_hundredths(f"eta{k}").alias(f"bus{k}_eta") for k in RANKS),
-        *(F.col(f"load{k}").alias(f"bus{k}_load_category") for k in RANKS),
+        *(f"eta{k} / 100 AS bus{k}_eta" for k in RANKS),
+        *(f"load{k} AS bus{k}_load_category" for k in RANKS),
     )

@@ -7,12 +7,13 @@ matching has already made.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbclock.frames import so_far, throughout
 from kerbclock.functions.clock import time_text, timestamp_of
-from kerbclock.functions.exact import hundredths, percentage
-from kerbclock.operators.frames import so_far
+from kerbclock.functions.exact import percentage
 from kerbclock.operators.rollover import (
     MAX_GAP_MINUTES,
     ROLLOVER_THRESHOLD,
+    follows_on,
     match_buses,
     series_order,
     with_previous,
@@ -30,17 +31,26 @@ _ACCURATE_WITHIN_SECONDS = 120
 def mark_departures(snapshots: DataFrame, max_gap_minutes: float = MAX_GAP_MINUTES) -> DataFrame:
     """Number the unbroken stretches of polling, and flag the snapshots that follow a departure.
 
-    A bus has departed if it was about to arrive and the first bus is now further off, or gone.
-    Nothing is inferred across a gap.
+    A bus has ``departed`` if it was about to arrive and the first bus is now further off, or gone.
+    Nothing is inferred across a gap. ``buses_gone`` counts the stretch's departures so far.
     """
-    after_gap = F.coalesce(F.col("elapsed") > hundredths(max_gap_minutes), F.lit(True))
-    replaced = F.coalesce(F.col("eta1") > F.col("prev_eta1"), F.lit(True))
-    return match_buses(with_previous(snapshots, "due1", "load1")).withColumns(
-        {
-            "poll_no": F.row_number().over(series_order()),
-            "stretch_no": F.count_if(after_gap).over(so_far(series_order())).cast("int"),
-            "departed": ~after_gap & F.col("rolled_over") & replaced,
-        }
+    series = series_order()
+    flagged = (
+        match_buses(with_previous(snapshots, "due1", "load1"))
+        .withColumn("after_gap", ~follows_on(max_gap_minutes))
+        .withColumn("replaced", F.expr("coalesce(eta1 > prev_eta1, true)"))
+        .withColumn("departed", F.expr("rolled_over AND replaced AND NOT after_gap"))
+    )
+    counters = {
+        "poll_no": F.row_number().over(series),
+        "stretch_no": F.count_if("after_gap").over(so_far(series)).cast("int"),
+        "gone_today": F.count_if("departed").over(so_far(series)),
+    }
+    # Subtracting the count at the stretch's start spares sorting the rows again by stretch.
+    gone_earlier = F.expr("max(if(after_gap, gone_today, NULL))").over(so_far(series))
+    counted = flagged.withColumns(counters)
+    return counted.withColumn("buses_gone", F.col("gone_today") - gone_earlier).drop(
+        "after_gap", "replaced", "gone_today"
     )
 
 
@@ -49,29 +59,23 @@ def departures(marked: DataFrame) -> DataFrame:
     return marked.where("departed").select(
         *SNAPSHOT_KEY,
         "stretch_no",
-        timestamp_of(F.col("prev_due1")).alias("departed_at"),
+        timestamp_of("prev_due1").alias("departed_at"),
         F.col("prev_load1").alias("load_category"),
     )
 
 
 def sightings(marked: DataFrame) -> DataFrame:
     """One row per readable estimate. ``bus_no`` stays the same while a bus moves up the ranks."""
-    stretch = Window.partitionBy(*STRETCH_KEY).orderBy("poll_no")
-    buses = [
-        F.struct(
-            F.lit(k).alias("bus_rank"),
-            (F.col("buses_gone") + k).cast("int").alias("bus_no"),
-            F.col(f"due{k}").alias("due_second"),
-            F.col(f"eta{k}").alias("eta"),
-            F.col(f"load{k}").alias("load_category"),
-        )
-        for k in RANKS
-    ]
+    buses = ", ".join(f"{k}, int(buses_gone + {k}), due{k}, eta{k}" for k in RANKS)
     return (
-        marked.withColumn("buses_gone", F.count_if("departed").over(so_far(stretch)))
-        .select(*STRETCH_KEY, "poll_no", "fetch_second", F.inline(F.array(*buses)))
-        .where(F.col("due_second").isNotNull())
-        .withColumn("arriving", (F.col("bus_rank") == 1) & (F.col("eta") <= ROLLOVER_THRESHOLD))
+        marked.selectExpr(
+            *STRETCH_KEY,
+            "poll_no",
+            "fetch_second",
+            f"stack({len(RANKS)}, {buses}) AS (bus_rank, bus_no, due_second, eta)",
+        )
+        .where("due_second IS NOT NULL")
+        .withColumn("arriving", F.expr(f"bus_rank = 1 AND eta <= {ROLLOVER_THRESHOLD}"))
     )
 
 
@@ -92,42 +96,44 @@ def publish_tracks(tracks: DataFrame) -> DataFrame:
     return tracks.select(
         *TRACK_KEY,
         "sightings",
-        time_text(F.col("first_fetch")).alias("first_seen"),
-        time_text(F.col("last_fetch")).alias("last_seen"),
-        timestamp_of(F.col("first_due")).alias("first_estimate"),
-        timestamp_of(F.col("last_due")).alias("last_estimate"),
-        (F.col("last_due") - F.col("first_due")).alias("slip_seconds"),
+        time_text("first_fetch").alias("first_seen"),
+        time_text("last_fetch").alias("last_seen"),
+        timestamp_of("first_due").alias("first_estimate"),
+        timestamp_of("last_due").alias("last_estimate"),
+        F.expr("last_due - first_due").alias("slip_seconds"),
         "arrived",
     )
 
 
 def verified_sightings(sighted: DataFrame) -> DataFrame:
     """The earlier sightings of buses that were seen to arrive, with that ``arrival_second``."""
-    latest_first = Window.partitionBy(*TRACK_KEY).orderBy(F.desc("poll_no"))
+    track = throughout(Window.partitionBy(*TRACK_KEY).orderBy("poll_no"))
+    last_sighting = {
+        "arrival_second": F.last("due_second").over(track),
+        "arrived": F.last("arriving").over(track),
+        "last_poll_no": F.last("poll_no").over(track),
+    }
     return (
-        sighted.withColumns(
-            {
-                "arrival_second": F.first("due_second").over(so_far(latest_first)),
-                "arrived": F.first("arriving").over(so_far(latest_first)),
-                "is_last": F.row_number().over(latest_first) == 1,
-            }
-        )
-        .where(F.col("arrived") & ~F.col("is_last") & (F.col("eta") >= 0))
-        .drop("arrived", "is_last")
+        sighted.withColumns(last_sighting)
+        .where("arrived AND poll_no < last_poll_no AND eta >= 0")
+        .drop("arrived", "last_poll_no")
     )
 
 
 def accuracy_by_horizon(verified: DataFrame) -> DataFrame:
     """How wrong each operator's estimates turned out, by how far ahead they were made."""
-    steps = F.floor(F.col("eta") / hundredths(_HORIZON_STEP_MINUTES))
-    horizon = F.least(steps * _HORIZON_STEP_MINUTES, F.lit(_LONGEST_HORIZON_MINUTES)).cast("int")
-    error = F.col("arrival_second") - F.col("due_second")
-    accurate = F.count_if(F.abs(error) <= _ACCURATE_WITHIN_SECONDS)
-    return verified.groupBy("operator", horizon.alias("horizon_minutes")).agg(
-        F.count("*").alias("sightings"),
-        F.avg(error).alias("mean_error_seconds"),
-        F.avg(F.abs(error)).alias("mean_abs_error_seconds"),
-        percentage(accurate, F.count("*")).alias("pct_within_2_minutes"),
+    whole_steps = f"eta div {_HORIZON_STEP_MINUTES * 100} * {_HORIZON_STEP_MINUTES}"
+    horizon = F.expr(f"int(least({whole_steps}, {_LONGEST_HORIZON_MINUTES}))")
+    accurate = f"count_if(abs(error) <= {_ACCURATE_WITHIN_SECONDS})"
+    return (
+        verified.withColumn("error", F.expr("arrival_second - due_second"))
+        .groupBy("operator", horizon.alias("horizon_minutes"))
+        .agg(
+            F.count("*").alias("sightings"),
+            F.avg("error").alias("mean_error_seconds"),
+            F.avg(F.abs("error")).alias("mean_abs_error_seconds"),
+            percentage(accurate, "count(*)").alias("pct_within_2_minutes"),
+        )
     )
 
 

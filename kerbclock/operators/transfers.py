@@ -1,57 +1,60 @@
 """Connections between the services that call at one stop."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbclock.operators.frames import so_far
+from kerbclock.frames import so_far
 from kerbclock.operators.rollover import ROLLOVER_THRESHOLD
 from kerbclock.schemas import POLL_KEY
 
-_STOP_POLL = ("bus_stop_code", "fetch_timestamp")
+_STOP_POLL = ("bus_stop_code", "fetch_second")
 _CONNECTION_SECONDS = 600
 
 
-def _buses_due_soon(*keys: str) -> Column:
+def _due_later(keys: tuple[str, ...], by_at_least: int = 0) -> WindowSpec:
+    """The buses of a group that are due at least so many seconds after the current one."""
+    latest_first = Window.partitionBy(*keys).orderBy(F.desc("due_second"))
+    return latest_first.rangeBetween(Window.unboundedPreceding, -by_at_least)
+
+
+def _buses_due_soon(keys: tuple[str, ...]) -> Column:
     """How many buses of the group are due with this one or up to ten minutes after it.
 
     Two growing frames are evaluated in one pass; a sliding frame is recounted for every row.
     """
-    by_time = Window.partitionBy(*keys).orderBy("due_second")
-    until_limit = by_time.rangeBetween(Window.unboundedPreceding, _CONNECTION_SECONDS)
-    earlier = by_time.rangeBetween(Window.unboundedPreceding, -1)
-    return F.count("*").over(until_limit) - F.count("*").over(earlier)
+    too_late = _due_later(keys, _CONNECTION_SECONDS + 1)
+    return F.count("*").over(_due_later(keys)) - F.count("*").over(too_late)
 
 
 def transfer_waits(typed: DataFrame) -> DataFrame:
     """For each bus about to arrive, the next bus of another service and the wait for it.
 
-    An interchange lists many services, so buses are never paired up. Each poll is walked from its
-    latest bus back to its earliest, remembering the bus at which the service last changed.
+    An interchange lists many services, so buses are never paired up. Each poll, which is one
+    answer of the feed, is walked from its latest bus back to its earliest, remembering the bus at
+    which the service last changed.
     """
-    service = F.col("service_no")
     bus = F.struct("due_second", "service_no")
     backwards = Window.partitionBy(*_STOP_POLL).orderBy(F.desc("due_second"), F.desc("service_no"))
-    due_now_or_later = (
-        Window.partitionBy(*_STOP_POLL)
-        .orderBy(F.desc("due_second"))
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    change_of_service = F.when(F.col("following.service_no") != service, F.col("following"))
+    change_of_service = F.expr("if(behind.service_no != service_no, behind, NULL)")
     next_other = F.last(change_of_service, ignorenulls=True).over(so_far(backwards))
-    connection = F.when(F.col("earliest.service_no") != service, F.col("earliest"))
+    connection = F.expr("if(earliest.service_no != service_no, earliest, next_other)")
+    from_now_on = {
+        "earliest": F.min(bus).over(_due_later(_STOP_POLL)),
+        "all_due_soon": _buses_due_soon(_STOP_POLL),
+    }
     return (
-        typed.where(service.isNotNull() & F.col("due_second").isNotNull())
-        .withColumn("following", F.lag(bus).over(backwards))
+        typed.where("service_no IS NOT NULL")
+        .withColumn("behind", F.lag(bus).over(backwards))
         .withColumn("next_other", next_other)
-        .withColumn("earliest", F.min(bus).over(due_now_or_later))
-        .withColumn("connection", F.coalesce(connection, "next_other"))
-        .withColumn("all_due_soon", _buses_due_soon(*_STOP_POLL))
-        .withColumn("own_due_soon", _buses_due_soon(*_STOP_POLL, "service_no"))
-        .where((F.col("bus_rank") == 1) & F.col("eta").between(0, ROLLOVER_THRESHOLD))
-        .select(
+        .withColumns(from_now_on)
+        .withColumn("connection", connection)
+        .where(f"eta BETWEEN 0 AND {ROLLOVER_THRESHOLD + _CONNECTION_SECONDS * 100 // 60}")
+        .withColumn("own_due_soon", _buses_due_soon((*_STOP_POLL, "service_no")))
+        .where(f"bus_rank = 1 AND eta <= {ROLLOVER_THRESHOLD}")
+        .selectExpr(
             *POLL_KEY,
-            F.col("connection.service_no").alias("to_service_no"),
-            (F.col("connection.due_second") - F.col("due_second")).alias("wait_seconds"),
-            (F.col("all_due_soon") - F.col("own_due_soon")).alias("connections_10_minutes"),
+            "connection.service_no AS to_service_no",
+            "connection.due_second - due_second AS wait_seconds",
+            "all_due_soon - own_due_soon AS connections_10_minutes",
         )
     )

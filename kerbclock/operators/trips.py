@@ -10,12 +10,12 @@ Calls are matched by sorting those of one leg on one day, never by pairing them
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbclock.functions.clock import parse_hhmm, timestamp_of
+from kerbclock.frames import so_far
+from kerbclock.functions.clock import MINUTES_PER_DAY, timestamp_of
+from kerbclock.functions.time_parsing import parse_hhmm
 from kerbclock.operators.components import with_component
-from kerbclock.operators.frames import so_far
-from kerbclock.operators.network import ROUTE_KEY
 from kerbclock.operators.tracks import TRACK_KEY
-from kerbclock.schemas import STOP_SERVICE_KEY, TIMETABLE_COLUMNS
+from kerbclock.schemas import ROUTE_KEY, STOP_SERVICE_KEY, TIMETABLE_COLUMNS
 from kerbclock.sources.scratch import materialize
 
 # An estimate made this shortly before the arrival is good enough to stand for it.
@@ -35,30 +35,32 @@ _STOP_ON_ROUTE = (*_ROUTE_DAY, "bus_stop_code")
 
 def _calls(tracks: DataFrame, routes: DataFrame) -> DataFrame:
     """Each arrival, placed on every direction that serves its stop: a terminus belongs to both."""
-    times = F.array(*(parse_hhmm(F.col(name)) for name in TIMETABLE_COLUMNS))
+    times = F.array(*map(parse_hhmm, TIMETABLE_COLUMNS))
     places = (
         routes.dropna(subset=["direction", "stop_sequence"])
         .groupBy(*ROUTE_KEY, "bus_stop_code")
         .agg(F.min(F.struct("stop_sequence", "distance_km", times.alias("times"))).alias("place"))
     )
     return (
-        tracks.where(F.abs(F.col("last_due") - F.col("last_fetch")) <= _NEAR_SECONDS)
+        tracks.where(f"abs(last_due - last_fetch) <= {_NEAR_SECONDS}")
         .join(places, list(STOP_SERVICE_KEY))
         .select(
             *_STOP_ON_ROUTE,
             "place",
             F.col("last_due").alias("arrival"),
-            F.unhex(F.md5(F.to_json(F.struct(*TRACK_KEY, "direction")))).alias("call"),
+            F.md5(F.to_json(F.struct(*TRACK_KEY, "direction"))).alias("call_id"),
         )
     )
 
 
-def _scheduled_seconds(origin: Column, destination: Column) -> Column:
+def _scheduled_seconds(origin: str, destination: str) -> Column:
     """The median difference of two places' first and last bus times, else a guess by distance."""
-    differences = F.zip_with(origin["times"], destination["times"], lambda a, b: F.pmod(b - a, 1440))
-    forwards = F.sort_array(F.filter(differences, lambda minutes: minutes < 720))
-    kilometres = destination["distance_km"] - origin["distance_km"]
-    stops = destination["stop_sequence"].cast("bigint") - origin["stop_sequence"]
+    differences = F.zip_with(
+        f"{origin}.times", f"{destination}.times", lambda a, b: F.pmod(b - a, MINUTES_PER_DAY)
+    )
+    forwards = F.sort_array(F.filter(differences, lambda minutes: minutes < MINUTES_PER_DAY / 2))
+    kilometres = F.expr(f"{destination}.distance_km - {origin}.distance_km")
+    stops = F.expr(f"bigint({destination}.stop_sequence) - {origin}.stop_sequence")
     return F.coalesce(
         F.get(forwards, (F.size(forwards) / 2).cast("int")) * 60,
         F.when(kilometres > 0, kilometres * _FALLBACK_SECONDS_PER_KM).try_cast("bigint"),
@@ -69,18 +71,28 @@ def _scheduled_seconds(origin: Column, destination: Column) -> Column:
 def _legs(calls: DataFrame, stride: int) -> DataFrame:
     """From each stop with calls to the ``stride``-th next one on its route that day."""
     along = Window.partitionBy(*_ROUTE_DAY).orderBy("place.stop_sequence", "bus_stop_code")
+    onward = {
+        "next_stop": F.lead("bus_stop_code", stride).over(along),
+        "next_place": F.lead("place", stride).over(along),
+    }
+    scheduled = _scheduled_seconds("place", "next_place")
     return (
         calls.select(*_STOP_ON_ROUTE, "place")
         .distinct()
-        .select(
-            "*",
-            F.lead("bus_stop_code", stride).over(along).alias("next_stop"),
-            F.lead("place", stride).over(along).alias("next_place"),
-        )
-        .where(F.isnotnull("next_stop"))
-        .withColumn("scheduled", _scheduled_seconds(F.col("place"), F.col("next_place")))
-        .select(*_STOP_ON_ROUTE, "next_stop", "scheduled")
+        .withColumns(onward)
+        .where("next_stop IS NOT NULL")
+        .select(*_STOP_ON_ROUTE, "next_stop", scheduled.alias("scheduled"))
+    )
+
+
+def _seconds_to_other_side(order: WindowSpec) -> Column:
+    """How far an origin is from the last destination before it in the order, and vice versa."""
+    last_origin, last_destination = (
+        F.expr(f"last(if({side}, moment, NULL), true)").over(so_far(order))
+        for side in ("is_origin", "NOT is_origin")
     )
+    other = F.when(F.col("is_origin"), last_destination).otherwise(last_origin)
+    return F.coalesce(F.abs(F.col("moment") - other), F.lit(float("inf")))
 
 
 def _link(origins: DataFrame, destinations: DataFrame, legs: DataFrame) -> DataFrame:
@@ -90,39 +102,28 @@ def _link(origins: DataFrame, destinations: DataFrame, legs: DataFrame) -> DataF
     Mutual best fits are then always neighbours in that order.
     """
     expected = origins.join(legs, list(_STOP_ON_ROUTE)).withColumns(
-        {"bus_stop_code": F.col("next_stop"), "time": F.col("arrival") + F.col("scheduled")}
+        {"bus_stop_code": F.col("next_stop"), "moment": F.expr("arrival + scheduled")}
     )
-    observed = destinations.withColumn("time", F.col("arrival"))
-    events = expected.unionByName(observed, allowMissingColumns=True).select(
-        *_STOP_ON_ROUTE, "call", "time", "scheduled", F.isnotnull("scheduled").alias("is_origin")
+    observed = destinations.withColumn("moment", F.col("arrival"))
+    events = expected.unionByName(observed, allowMissingColumns=True).selectExpr(
+        *_STOP_ON_ROUTE, "call_id", "moment", "scheduled", "scheduled IS NOT NULL AS is_origin"
     )
 
-    is_origin, time, previous = F.col("is_origin"), F.col("time"), F.col("previous")
-    forwards = Window.partitionBy(*_STOP_ON_ROUTE).orderBy("time", "call")
-    backwards = Window.partitionBy(*_STOP_ON_ROUTE).orderBy(F.desc("time"), F.desc("call"))
-
-    def distance_to_other_side(order: WindowSpec) -> Column:
-        origin, destination = (
-            F.last(F.when(side, time), ignorenulls=True).over(so_far(order))
-            for side in (is_origin, ~is_origin)
-        )
-        distance = F.abs(time - F.when(is_origin, destination).otherwise(origin))
-        return F.coalesce(distance, F.lit(float("inf")))
-
-    event = F.struct("call", "time", "scheduled", "is_origin", "behind")
-    gap = time - previous["time"]
-    is_mutual = (is_origin != previous["is_origin"]) & (gap < previous["behind"]) & (gap <= F.col("ahead"))
-    scheduled = F.col("origin.scheduled")
-    running = F.col("destination.time") - F.col("origin.time") + scheduled
+    at_stop = Window.partitionBy(*_STOP_ON_ROUTE)
+    forwards = at_stop.orderBy("moment", "call_id")
+    backwards = at_stop.orderBy(F.desc("moment"), F.desc("call_id"))
     return (
-        events.withColumn("ahead", distance_to_other_side(backwards))
-        .withColumn("behind", distance_to_other_side(forwards))
-        .withColumn("previous", F.lag(event).over(forwards))
-        .where(is_mutual)
-        .withColumn("origin", F.when(is_origin, event).otherwise(previous))
-        .withColumn("destination", F.when(is_origin, previous).otherwise(event))
-        .where((running > 0) & (gap <= _SLACK_SECONDS + _SLACK_SHARE * scheduled))
-        .select(F.col("origin.call").alias("origin"), F.col("destination.call").alias("destination"))
+        events.withColumn("ahead", _seconds_to_other_side(backwards))
+        .withColumn("behind", _seconds_to_other_side(forwards))
+        .withColumn("event", F.struct("call_id", "moment", "scheduled", "is_origin", "behind"))
+        .withColumn("previous", F.lag("event").over(forwards))
+        .withColumn("gap", F.expr("moment - previous.moment"))
+        .where("is_origin != previous.is_origin AND gap < previous.behind AND gap <= ahead")
+        .withColumn("origin", F.expr("if(is_origin, event, previous)"))
+        .withColumn("destination", F.expr("if(is_origin, previous, event)"))
+        .where("destination.moment > origin.moment - origin.scheduled")
+        .where(f"gap <= {_SLACK_SECONDS} + {_SLACK_SHARE} * origin.scheduled")
+        .selectExpr("origin.call_id AS origin", "destination.call_id AS destination")
     )
 
 
@@ -131,40 +132,39 @@ def reconstruct_trips(tracks: DataFrame, routes: DataFrame, max_missed_stops: in
 
     Calls that find no partner at the next polled stop try the one after, up to
     ``max_missed_stops`` times, so that a gap in polling needn't cut a trip in two. A call that
-    stays alone is a trip of one call. ``trip_no`` numbers a route's trips of a day by their start.
+    stays alone is a trip of one call. ``trip_id`` depends only on the trip's first call.
     """
     calls = materialize(_calls(tracks, routes))
     links = materialize(_link(calls, calls, _legs(calls, stride=1)))
     for missed in range(1, max_missed_stops + 1):
         origins, destinations = (
-            calls.join(links.select(F.col(end).alias("call")), "call", "left_anti")
+            calls.join(links.select(F.col(end).alias("call_id")), "call_id", "left_anti")
             for end in ("origin", "destination")
         )
         links = links.union(materialize(_link(origins, destinations, _legs(calls, missed + 1))))
 
-    trip = Window.partitionBy(*_ROUTE_DAY, "component").orderBy("arrival")
-    by_start = Window.partitionBy(*_ROUTE_DAY).orderBy("trip_start", "component")
-    place, previous = F.col("place"), F.col("previous")
+    trip = Window.partitionBy("component").orderBy("arrival")
+    in_trip = {
+        "trip_id": F.first("call_id").over(so_far(trip)),
+        "call_no": F.row_number().over(trip),
+        "previous": F.lag(F.struct("bus_stop_code", "arrival", "place")).over(trip),
+    }
     return (
-        with_component(calls, "call", links)
-        .withColumns(
-            {
-                "call_no": F.row_number().over(trip),
-                "trip_start": F.first("arrival").over(so_far(trip)),
-                "previous": F.lag(F.struct("bus_stop_code", "arrival", "place")).over(trip),
-            }
-        )
-        .select(
+        with_component(calls, "call_id", links)
+        .withColumns(in_trip)
+        .withColumn("arrived_at", timestamp_of("arrival"))
+        .withColumn("scheduled_seconds", _scheduled_seconds("previous.place", "place"))
+        .selectExpr(
             *_ROUTE_DAY,
-            F.dense_rank().over(by_start).alias("trip_no"),
+            "trip_id",
             "call_no",
             "bus_stop_code",
             "place.stop_sequence",
-            timestamp_of(F.col("arrival")).alias("arrived_at"),
-            previous["bus_stop_code"].alias("prev_stop_code"),
-            (F.col("arrival") - previous["arrival"]).alias("running_seconds"),
-            _scheduled_seconds(previous["place"], place).alias("scheduled_seconds"),
-            F.round(place["distance_km"] - previous["place"]["distance_km"], 3).alias("distance_km"),
+            "arrived_at",
+            "previous.bus_stop_code AS prev_stop_code",
+            "arrival - previous.arrival AS running_seconds",
+            "scheduled_seconds",
+            "round(place.distance_km - previous.place.distance_km, 3) AS distance_km",
         )
     )
 
@@ -173,7 +173,7 @@ def running_times(trips: DataFrame) -> DataFrame:
     """Per leg of a route: the usual and the slow running time, next to the timetable's."""
     quantiles = F.percentile_approx("running_seconds", [0.5, 0.9])
     return (
-        trips.where(F.isnotnull("running_seconds"))
+        trips.where("running_seconds IS NOT NULL")
         .groupBy(
             *ROUTE_KEY,
             F.col("prev_stop_code").alias("from_stop_code"),

@@ -33,7 +33,8 @@ def scheduled_poll_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all runs through gate, landing and transform, and return the KPIs published."""
     runs, attempts = _runs_and_attempts(spark, data_dir)
     routes, output = inputs.routes(spark, data_dir), scratch_folder(spark, "polling")
-    return collection.run_polling_chain(runs, attempts, routes, join_path(output, "raw"), output)
+    raw = join_path(output, "raw")
+    return collection.run_polling_chain(runs, lambda due: attempts, routes, raw, output)
 
 
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

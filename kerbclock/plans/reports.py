@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbclock.functions.clock import parse_legacy_estimate
+from kerbclock.functions.time_parsing import parse_legacy_estimate
 from kerbclock.jobs import restatement
 from kerbclock.operators import crowding, kpi_history, kpis, sketches
 from kerbclock.operators.records import typed_records

@@ -1,9 +1,8 @@
 """The route list: loading it, its service hours, and the network it describes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kerbclock.functions.clock import seconds_of
+from kerbclock.frames import spread
 from kerbclock.jobs import route_list
 from kerbclock.operators import network, route_pulls, service_hours
 from kerbclock.plans import inputs
@@ -16,24 +15,24 @@ LAST_DATE = "2026-04-05"
 INTERCHANGE = "0050000"
 
 
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "route_pages"), "page_id")
+
+
 def route_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pull of the route list is complete and, if not, the first offset it lacks."""
-    return route_pulls.audit_pulls(read_table(spark, data_dir, "route_pages")).drop("page_ids")
+    return route_pulls.audit_pulls(_pages(spark, data_dir)).drop("page_ids")
 
 
 def route_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each district's newest complete pull, and read the route list back."""
-    pages = read_table(spark, data_dir, "route_pages")
-    return route_list.load_route_list(pages, scratch_folder(spark, "route-list"))
+    return route_list.load_route_list(_pages(spark, data_dir), scratch_folder(spark, "route-list"))
 
 
 def route_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history of the older pulls, merge the newer ones into it, and read it back."""
-    pages, output = read_table(spark, data_dir, "route_pages"), scratch_folder(spark, "history")
-    pulled = seconds_of(F.col("pulled_at"))
-    halfway = pages.agg(F.avg(pulled)).first()[0]
-    route_list.merge_route_history(pages.where(pulled <= halfway), output)
-    return route_list.merge_route_history(pages, output)
+    """Merge all complete pulls into a history of first and last bus times, and read it back."""
+    output = scratch_folder(spark, "route-history")
+    return route_list.merge_route_history(_pages(spark, data_dir), output)
 
 
 def unreadable_route_times(spark: SparkSession, data_dir: str) -> DataFrame:

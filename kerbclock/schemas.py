@@ -6,12 +6,17 @@ SERIES_KEY = ("bus_stop_code", "date", "service_no", "operator")
 POLL_KEY = ("bus_stop_code", "fetch_timestamp", "service_no", "operator")
 RECORD_KEY = (*POLL_KEY, "bus_rank")
 SNAPSHOT_KEY = ("bus_stop_code", "date", "fetch_timestamp", "source_file", "service_no", "operator")
+ROUTE_KEY = ("service_no", "operator", "direction")
+PULL_KEY = ("district", "pulled_at")
 REPORT_ORDER = ("date", "service_no", "operator", "bus_stop_code")
 
 # The feed announces three buses; the third only serves to match the second after a departure.
 RANKS = (1, 2, 3)
 SCORED_RANKS = (1, 2)
 
+# The feed sends 500 routes per page; a shorter page is the last.
+ROUTE_PAGE_SIZE = 500
+
 _BUS_RECORD_FIELDS = """
     fetch_timestamp string, source_file string, service_no string, operator string, bus_rank int,
     estimated_arrival_str string, load string, monitored int, latitude string, longitude string

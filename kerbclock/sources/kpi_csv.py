@@ -5,10 +5,10 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbclock.frames import empty_frame
 from kerbclock.schemas import DAILY_KPIS, REPORT_ORDER, column_names
-from kerbclock.sources.scratch import cached
+from kerbclock.sources.scratch import cached, materialize
 from kerbclock.sources.storage import Storage, join_path
-from kerbclock.sources.stored_table import empty_frame
 
 FILE_NAME = "daily_kpis.csv"
 
@@ -37,7 +37,7 @@ def write_kpi_csv(kpis: DataFrame, folder: str) -> str | None:
             parts, whole = join_path(staging, "parts"), join_path(staging, FILE_NAME)
             rows.orderBy(*REPORT_ORDER).write.options(**_DIALECT).csv(parts)
             header = ",".join(columns) + "\n"
-            storage.concatenate(header.encode(), storage.data_files(parts), whole)
+            storage.concatenate(header.encode(), storage.part_files(parts), whole)
             storage.publish(whole, join_path(folder, FILE_NAME))
     return join_path(folder, FILE_NAME)
 
@@ -48,26 +48,32 @@ def _has_multiline_records(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path, lineSep="\n").where(quotes % 2 == 1).isEmpty()
 
 
+def _number_in_file_order(scan: DataFrame) -> DataFrame:
+    """Add ``row_no`` to the scan of one file, from one count per split and without a sort."""
+    # Stored first, because a scan is split anew whenever the number of executors changes.
+    rows = materialize(
+        scan.selectExpr(
+            "*", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS id"
+        )
+    )
+    splits = sorted(rows.groupBy("split").agg(F.min("id"), F.count("*")).collect())
+    first_rows = accumulate((size for _, _, size in splits), initial=1)
+    shifts = [first_row - first_id for (_, first_id, _), first_row in zip(splits, first_rows)]
+    shift_of = F.map_from_arrays(
+        F.lit([start for start, _, _ in splits]).cast("array<bigint>"),
+        F.lit(shifts).cast("array<bigint>"),
+    )
+    return rows.select((F.col("id") + shift_of[F.col("split")]).alias("row_no"), *scan.columns)
+
+
 def read_kpi_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the folder's KPI file, with their place in it as ``row_no``, from 1.
 
     The file is read in parallel splits unless a field holds a line break, which CSV can only be
-    scanned for from its start. Rows are numbered from one count per split.
+    scanned for from its start.
     """
     path = join_path(folder, FILE_NAME)
     if not Storage(spark).exists(path):
         return empty_frame(spark, f"row_no bigint, {DAILY_KPIS}")
-
     reader = spark.read.options(**_DIALECT, multiLine=_has_multiline_records(spark, path))
-    rows = reader.csv(path, DAILY_KPIS, header=True, mode="FAILFAST").withColumns(
-        {"split": F.col("_metadata.file_block_start"), "id": F.monotonically_increasing_id()}
-    )
-    splits = sorted(rows.groupBy("split").agg(F.min("id"), F.count("*")).collect())
-    first_rows = accumulate((size for _, _, size in splits), initial=1)
-    shifts = [first_row - first_id for (_, first_id, _), first_row in zip(splits, first_rows)]
-    shift_of = F.map_from_arrays(
-        F.lit([start for start, _, _ in splits]).cast("array<bigint>"),
-        F.lit(shifts).cast("array<bigint>"),
-    )
-    row_no = F.col("id") + shift_of[F.col("split")]
-    return rows.select(row_no.alias("row_no"), *column_names(DAILY_KPIS))
+    return _number_in_file_order(reader.csv(path, DAILY_KPIS, header=True, mode="FAILFAST"))

@@ -18,23 +18,29 @@ class Storage:
 
     def __init__(self, spark: SparkSession):
         self._gateway = spark.sparkContext._gateway
-        self._hadoop = self._gateway.jvm.org.apache.hadoop
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = self._hadoop_class("fs.Path")
+
+    def _hadoop_class(self, name: str):
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.{name}")
 
     def _locate(self, path: str):
-        location = self._hadoop.fs.Path(str(path))
+        location = self._path(str(path))
         return location.getFileSystem(self._configuration), location
 
     def exists(self, path: str) -> bool:
         file_system, location = self._locate(path)
         return file_system.exists(location)
 
-    def data_files(self, folder: str) -> list[str]:
-        """The part files that Spark wrote into a folder, in the order of their partitions."""
-        file_system, location = self._locate(folder)
-        names = [status.getPath().getName() for status in file_system.listStatus(location)]
-        parts = [(int(name.split("-")[1]), name) for name in names if name.startswith("part-")]
-        return [join_path(folder, name) for _, name in sorted(parts)]
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match a pattern. Only the folders along the pattern are listed."""
+        file_system, location = self._locate(pattern)
+        return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+    def part_files(self, folder: str) -> list[str]:
+        """The files that Spark wrote into a folder, in the order of their partitions."""
+        parts = self.glob(join_path(folder, "part-*"))
+        return sorted(parts, key=lambda path: (int(path.split("/")[-1].split("-")[1]), path))
 
     def modified_millis(self, path: str) -> int:
         file_system, location = self._locate(path)
@@ -44,26 +50,32 @@ class Storage:
         file_system, location = self._locate(path)
         file_system.setTimes(location, millis, -1)
 
+    def move_into(self, file: str, folder: str) -> None:
+        """Move a file into a folder, which is created if need be."""
+        file_system, source = self._locate(file)
+        file_system.mkdirs(self._path(str(folder)))
+        if not file_system.rename(source, self._path(join_path(folder, source.getName()))):
+            raise OSError(f"Could not move {file} into {folder}")
+
     def publish(self, finished_file: str, target: str) -> None:
         """Give a finished file its final name, so that readers never see it half written."""
         file_system, location = self._locate(target)
-        file_system.mkdirs(location.getParent())
-        context = self._hadoop.fs.FileContext.getFileContext(
+        context = self._hadoop_class("fs.FileContext").getFileContext(
             file_system.getUri(), self._configuration
         )
-        rename = getattr(self._hadoop.fs, "Options$Rename")
+        rename = self._hadoop_class("fs.Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        context.rename(self._locate(finished_file)[1], location, options)
+        context.rename(self._path(finished_file), location, options)
 
     def concatenate(self, header: bytes, parts: Iterable[str], target: str) -> None:
-        """Write the header and then the bytes of each part to a new file, through a fixed buffer."""
+        """Write the header and the bytes of each part to a new file, through a fixed buffer."""
         file_system, location = self._locate(target)
         with closing(file_system.create(location, False)) as output:
             output.write(header)
             for part in parts:
-                with closing(file_system.open(self._locate(part)[1])) as source:
-                    self._hadoop.io.IOUtils.copyBytes(source, output, _COPY_BUFFER_BYTES)
+                with closing(file_system.open(self._path(part))) as source:
+                    self._hadoop_class("io.IOUtils").copyBytes(source, output, _COPY_BUFFER_BYTES)
 
     def new_folder(self, parent: str, label: str) -> str:
         """Create a folder under a fresh name. It is removed when the application ends."""

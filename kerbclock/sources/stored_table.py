@@ -1,22 +1,18 @@
 """A partitioned table in a folder, and the ways to change it that are safe to repeat."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from kerbclock.operators.frames import join_null_safe
+from kerbclock.frames import empty_frame, join_null_safe
 from kerbclock.schemas import column_names
 from kerbclock.sources.scratch import cached
-from kerbclock.sources.storage import Storage
+from kerbclock.sources.storage import Storage, join_path
 
-
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, in a form that the optimizer recognises and removes from joins and unions."""
-    fields = (column.split() for column in schema.split(","))
-    nulls = [f"cast(null as {data_type}) as {name}" for name, data_type in fields]
-    return spark.range(1).selectExpr(*nulls).limit(0)
+# Where Spark's streaming file sink lists the files that count.
+_SINK_LOG = "_spark_metadata"
 
 
 @dataclass(frozen=True)
@@ -37,39 +33,56 @@ class StoredTable:
     def exists(self) -> bool:
         return Storage(self.spark).exists(self.path)
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """All rows, or those with the given values of the first partition column."""
-        if not self.exists():
+    def _folder_of(self, partition: str, *below: str) -> str:
+        return join_path(self.path, f"{self.partition_by[0]}={partition}", *below)
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.format(self.format).options(**self.options).schema(self.schema)
-        rows = reader.load(self.path).select(*column_names(self.schema))
-        if partitions is None:
-            return rows
-        return rows.where(F.col(self.partition_by[0]).isin(list(partitions)))
+        options = {"basePath": str(self.path), **self.options}
+        rows = self.spark.read.load(folders, self.format, self.schema, **options)
+        return rows.selectExpr(*column_names(self.schema))
 
-    def partitions_of(self, rows: DataFrame) -> list:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the given dates or buckets, without listing any other's files."""
+        if partitions is None:
+            return self._load([str(self.path)] if self.exists() else [])
+        storage = Storage(self.spark)
+        if storage.exists(join_path(self.path, _SINK_LOG)):
+            return self.read().where(F.col(self.partition_by[0]).isin(*partitions))
+        return self._load(list(filter(storage.exists, map(self._folder_of, partitions))))
+
+    def stored_partitions(self, *below: str) -> list[str]:
+        """The dates or buckets that have a folder, or that have the folder ``below`` in theirs."""
+        paths = Storage(self.spark).glob(self._folder_of("*", *below))
+        return sorted(path.split("/")[-1 - len(below)].split("=")[1] for path in paths)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
         """The dates or buckets into which rows fall: a list as short as the calendar."""
-        return sorted(row[0] for row in rows.select(self.partition_by[0]).distinct().collect())
+        values = rows.select(self.partition_by[0]).distinct().collect()
+        return sorted(str(value) for (value,) in values)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives few large files, yet splits a big partition over many tasks.
-        arranged = rows.select(*column_names(self.schema)).hint("rebalance", *self.partition_by)
+        arranged = rows.selectExpr(*column_names(self.schema)).hint("rebalance", *self.partition_by)
         writer = arranged.write.format(self.format).options(**self.options)
         return writer.partitionBy(*self.partition_by)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").save(self.path)
+        self._writer(rows).mode("append").save(str(self.path))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall into, and leave the others unwritten."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path)
+        writer.mode("overwrite").save(str(self.path))
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key their partition doesn't hold yet. No file is rewritten."""
         if self.exists():
-            stored_keys = self.read(self.partitions_of(rows)).select(*key)
-            rows = join_null_safe(rows, stored_keys, key, "left_anti")
+            touched = self.partitions_of(rows)
+            if not touched:
+                return
+            rows = join_null_safe(rows, self.read(touched).select(*key), key, "left_anti")
         self.append(rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -77,9 +90,25 @@ class StoredTable:
         if not self.exists():
             self.replace_partitions(rows)
             return
-        with cached(rows.select(*column_names(self.schema))) as changes:
+        with cached(rows.selectExpr(*column_names(self.schema))) as changes:
             touched = self.partitions_of(changes)
             if touched:
                 changed_keys = changes.select(*key).distinct()
                 kept = join_null_safe(self.read(touched), changed_keys, key, "left_anti")
                 self.replace_partitions(kept.unionByName(changes))
+
+
+@dataclass(frozen=True)
+class BatchLog(StoredTable):
+    """A table that grows by numbered batches. One that is delivered again replaces itself."""
+
+    partition_by: Sequence[str] = ("date", "batch_id")
+
+    def put_batch(self, rows: DataFrame, batch_id: int) -> list[str]:
+        """Store a batch, and return the dates on which it has rows."""
+        self.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+        return self.stored_partitions(f"batch_id={batch_id}")
+
+    def read_batch(self, batch_id: int, dates: Collection[str]) -> DataFrame:
+        """The rows of one batch, given dates on which it has some."""
+        return self._load([self._folder_of(date, f"batch_id={batch_id}") for date in dates])

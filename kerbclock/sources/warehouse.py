@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbclock import schemas
 from kerbclock.sources.storage import join_path
-from kerbclock.sources.stored_table import StoredTable
+from kerbclock.sources.stored_table import BatchLog, StoredTable
 
 BUCKETS = 16
 
@@ -24,18 +24,14 @@ def bucket_of(key: str) -> Column:
 
 
 class Warehouse:
-    """Each attribute is a table in the folder of the same name. Nothing exists until written.
-
-    Tables partitioned by ``batch_id`` are appended to by overwriting that batch's partitions, so
-    a batch that is delivered again replaces itself.
-    """
+    """Each attribute is a table in the folder of the same name. Nothing exists until written."""
 
     def __init__(self, spark: SparkSession, folder: str):
         def table(name: str, schema: str, by: Sequence[str] = ("date",)) -> StoredTable:
             return StoredTable(spark, join_path(folder, name), schema, by)
 
-        def batch_log(name: str, schema: str) -> StoredTable:
-            return table(name, f"{schema}, batch_id bigint", ("date", "batch_id"))
+        def batch_log(name: str, schema: str) -> BatchLog:
+            return BatchLog(spark, join_path(folder, name), f"{schema}, batch_id bigint")
 
         self.gate_log = table(
             "gate_log",
@@ -66,6 +62,9 @@ class Warehouse:
         self.failing_records = table(
             "failing_records", f"{schemas.BUS_RECORDS}, failed_checks array<string>"
         )
+        self.kpi_inputs = batch_log(
+            "kpi_inputs", f"{_SNAPSHOT}, bus_rank int, estimated_arrival_str string, load string"
+        )
         self.daily_kpis = table("daily_kpis", schemas.DAILY_KPIS)
         self.published_kpis = table(
             "published_kpis",

@@ -15,7 +15,6 @@ from kerbclock.streaming.settled import LATENESS_MINUTES, settled_polls
 
 def _windowed(snapshots: DataFrame, length: str, slide: str) -> DataFrame:
     loads = [F.col(f"load{k}") for k in RANKS]
-    window_start = timestamp_of(F.unix_seconds("window.start"))
     return (
         snapshots.groupBy("bus_stop_code", F.window("polled_at", length, slide))
         .agg(
@@ -24,7 +23,8 @@ def _windowed(snapshots: DataFrame, length: str, slide: str) -> DataFrame:
             sum(F.count_if(load == "medium") for load in loads).alias("medium_buses"),
             published_mean(F.sum("eta1"), F.count("eta1")).alias("avg_bus1_eta_minutes"),
         )
-        .withColumns({"window_start": window_start, "date": date_text(window_start)})
+        .withColumn("window_start", timestamp_of("unix_seconds(window.start)"))
+        .withColumn("date", date_text("window_start"))
         .drop("window")
     )
 

@@ -18,19 +18,21 @@ def newest_snapshots(records: DataFrame) -> DataFrame:
     For each rank it keeps the record that is newest and would survive deduplication. That minimum
     doesn't depend on the order of arrival, and its state is three records per board entry.
     """
-    candidate = F.struct((-F.col("fetch_second")).alias("age"), survival_order().alias("bus"))
-    best = [F.col(f"best{k}") for k in RANKS]
-    newest = F.least(*(entry["age"] for entry in best))
-    buses = {f"bus{k}": F.when(entry["age"] == newest, entry["bus"]) for k, entry in zip(RANKS, best)}
+    candidate = f"struct(-fetch_second AS age, {survival_order()} AS bus)"
+    best = [F.expr(f"min(if(bus_rank = {k}, {candidate}, NULL)) AS best{k}") for k in RANKS]
+    buses = {
+        f"bus{k}": F.expr(f"if(best{k}.age = -fetch_second, best{k}.bus, NULL)") for k in RANKS
+    }
     polls = (
         usable_records(records)
         .groupBy(*STOP_SERVICE_KEY)
-        .agg(*(F.min(F.when(F.col("bus_rank") == k, candidate)).alias(f"best{k}") for k in RANKS))
-        .withColumns({**buses, "fetch_second": -newest, "fetch_timestamp": time_text(-newest)})
-        .withColumn("date", date_text(F.col("fetch_timestamp")))
+        .agg(*best)
+        .withColumn("fetch_second", -F.least(*(f"best{k}.age" for k in RANKS)))
+        .withColumns({**buses, "fetch_timestamp": time_text("fetch_second")})
+        .withColumn("date", date_text("fetch_timestamp"))
         .withColumn("first_file", F.least(*(f"{bus}.source_file" for bus in buses)))
     )
-    snapshots = snapshots_of_polls(polls).where(F.col("source_file") == F.col("first_file"))
+    snapshots = snapshots_of_polls(polls).where("source_file = first_file")
     return publish_snapshots(snapshots).drop("date")
 
 

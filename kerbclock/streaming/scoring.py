@@ -17,7 +17,7 @@ from kerbclock.operators.snapshots import snapshots_of_polls
 from kerbclock.schemas import ARRIVALS, column_names
 from kerbclock.sources.scratch import cached
 from kerbclock.sources.storage import join_path
-from kerbclock.sources.stored_table import StoredTable
+from kerbclock.sources.stored_table import BatchLog, StoredTable
 from kerbclock.sources.warehouse import Warehouse
 from kerbclock.streaming.inbox import POLL_TRIGGER, Inbox, appending_to, checkpoint_of, start
 from kerbclock.streaming.settled import LATENESS_MINUTES, is_too_late, settled_polls
@@ -32,7 +32,7 @@ def _start_scoring(
     polls: DataFrame,
     derive: Callable[[DataFrame], DataFrame],
     lookback: int,
-    output: StoredTable,
+    output: BatchLog,
     checkpoint: str,
     trigger: str | None,
 ) -> StreamingQuery:
@@ -52,7 +52,7 @@ def _start_scoring(
             "is_recent": F.lead("fetch_second", lookback).over(series_order()).isNull(),
         }
         with cached(score_snapshots(snapshots).withColumns(flags)) as scored:
-            output.replace_partitions(derive(scored).withColumn("batch_id", F.lit(batch_id)))
+            output.put_batch(derive(scored), batch_id)
             # Once a poll of a later date has settled, the series of earlier dates are over.
             open_date = scored.agg(F.max("date")).scalar()
             recent = scored.where(F.col("is_recent") & (F.col("date") == open_date))
@@ -83,7 +83,7 @@ def start_drift_scores(
         trigger=trigger,
     )
     too_late = arrivals.where(is_too_late(lateness_minutes)).withColumn(
-        "landing_date", date_text(F.col("landed_at"))
+        "landing_date", date_text("landed_at")
     )
     writer = appending_to(warehouse.too_late_records, too_late)
     return [scores, start(writer, checkpoint_of(output_folder, "too_late_records"), trigger)]

@@ -6,13 +6,17 @@ whole session. A batch then recomputes only the dates it touches and stitches th
 neighbours, and no group is larger than one stop's day, however long a session runs.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbclock.functions import clock
-from kerbclock.operators.frames import evaluated_once, so_far
+from kerbclock.frames import so_far
+from kerbclock.functions.clock import SECONDS_PER_DAY, date_text, timestamp_of
+from kerbclock.operators.records import distinct_polls
 from kerbclock.schemas import ARRIVALS
+from kerbclock.sources.stored_table import StoredTable
 from kerbclock.sources.warehouse import Warehouse
 from kerbclock.streaming.inbox import POLL_TRIGGER, Inbox, checkpoint_of, start
 
@@ -21,17 +25,6 @@ SESSION_GAP_SECONDS = 300
 _PIECE = ("bus_stop_code", "date", "piece_start", "piece_end", "piece_polls")
 
 
-def _distinct_polls(records: DataFrame) -> DataFrame:
-    fetched = F.col("fetch_timestamp")
-    return (
-        records.select("bus_stop_code", fetched)
-        .distinct()
-        .withColumn("fetch_second", evaluated_once(clock.parse_fetch_time(fetched)))
-        .where(F.isnotnull("fetch_second"))
-        .withColumn("date", clock.date_text(fetched))
-    )
-
-
 def _number_runs(rows: DataFrame, keys: list[str], begins: str, ends: str, gap: int) -> DataFrame:
     """Give the same ``run_no`` to periods that follow each other within the gap."""
     in_order = Window.partitionBy(*keys).orderBy(begins)
@@ -60,25 +53,42 @@ def _stitch(pieces: DataFrame, gap: int) -> DataFrame:
     session = Window.partitionBy("bus_stop_code", "run_no")
     return _number_runs(pieces, ["bus_stop_code"], "piece_start", "piece_end", gap).select(
         *_PIECE,
-        clock.timestamp_of(F.min("piece_start").over(session)).alias("session_start"),
-        clock.timestamp_of(F.max("piece_end").over(session)).alias("session_end"),
+        timestamp_of(F.min("piece_start").over(session)).alias("session_start"),
+        timestamp_of(F.max("piece_end").over(session)).alias("session_end"),
         F.sum("piece_polls").over(session).alias("polls"),
     )
 
 
+def _reaches(dates: list[str], gap: int) -> Column:
+    """Whether a piece's session comes within the gap of one of the dates."""
+    first = date_text(f"session_start - INTERVAL {gap} SECONDS")
+    last = date_text(f"session_end + INTERVAL {gap} SECONDS")
+    return F.exists(F.lit(dates), lambda day: day.between(first, last))
+
+
+def _linked_dates(table: StoredTable, dates: list[str], gap: int) -> set[str]:
+    """The other dates that hold pieces of sessions reaching the given ones.
+
+    Such a session has a piece on an adjacent date, so older history needn't be read to find them.
+    """
+    day_numbers = {date.fromisoformat(day).toordinal() for day in dates}
+    adjacent = {number + step for number in day_numbers for step in (-1, 1)} - day_numbers
+    stored = table.stored_partitions()
+    nearby = [day for day in stored if date.fromisoformat(day).toordinal() in adjacent]
+    if not nearby:
+        return set()
+    spanned = "cast(sequence(date(session_start), date(session_end)) AS array<string>)"
+    linked = table.read(nearby).where(_reaches(dates, gap))
+    return set(table.partitions_of(linked.selectExpr(f"explode({spanned}) AS date"))) - set(dates)
+
+
 def absorb_polls(warehouse: Warehouse, records: DataFrame, batch_id: int, gap: int) -> None:
     """Log a batch's polls and rebuild the sessions that lie on, or reach, its dates."""
     log, table = warehouse.polls, warehouse.poll_sessions
-    log.replace_partitions(_distinct_polls(records).withColumn("batch_id", F.lit(batch_id)))
-    dates = log.partitions_of(log.read().where(F.col("batch_id") == batch_id))
+    dates = log.put_batch(distinct_polls(records), batch_id)
     if not dates:
         return
-
-    margin = F.make_dt_interval(secs=F.lit(gap))
-    reach = clock.date_text(F.col("session_start") - margin), clock.date_text(F.col("session_end") + margin)
-    is_linked = F.exists(F.lit(dates), lambda date: date.between(*reach))
-    elsewhere = table.read().where(~F.col("date").isin(dates))
-    neighbours = table.read(table.partitions_of(elsewhere.where(is_linked)))
+    neighbours, is_linked = table.read(_linked_dates(table, dates, gap)), _reaches(dates, gap)
     pieces = _pieces(log.read(dates), gap).union(neighbours.where(is_linked).select(*_PIECE))
     table.replace_partitions(_stitch(pieces, gap).unionByName(neighbours.where(~is_linked)))
 
@@ -87,7 +97,7 @@ def stored_sessions(warehouse: Warehouse) -> DataFrame:
     """One row per session, open ones included: the piece with which it begins."""
     return (
         warehouse.poll_sessions.read()
-        .where(clock.timestamp_of(F.col("piece_start")) == F.col("session_start"))
+        .where(timestamp_of("piece_start") == F.col("session_start"))
         .select("bus_stop_code", "session_start", "session_end", "polls")
     )
 
@@ -100,6 +110,8 @@ def start_poll_sessions(
     gap_seconds: int = SESSION_GAP_SECONDS,
 ) -> StreamingQuery:
     """Keep ``poll_sessions`` current from a stream of bus records."""
+    if not 0 <= gap_seconds < SECONDS_PER_DAY:
+        raise ValueError("The gap between the polls of a session must be less than a day")
     warehouse = Warehouse(spark, output_folder)
 
     def absorb(records: DataFrame, batch_id: int) -> None:

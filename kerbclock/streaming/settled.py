@@ -7,7 +7,8 @@ own two times, never on the watermark, so batch boundaries and restarts can't ch
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbclock.functions.clock import exact_seconds_of, parse_fetch_time
+from kerbclock.functions.clock import exact_seconds_of
+from kerbclock.functions.time_parsing import parse_fetch_time
 from kerbclock.operators.records import surviving_buses
 from kerbclock.streaming.inbox import event_time
 
@@ -16,7 +17,7 @@ LATENESS_MINUTES = 30
 
 def is_too_late(lateness_minutes: int) -> Column:
     """Whether a record landed too long after its poll; null if it has no real fetch time."""
-    lag = exact_seconds_of(F.col("landed_at")) - parse_fetch_time(F.col("fetch_timestamp"))
+    lag = exact_seconds_of("landed_at") - parse_fetch_time("fetch_timestamp")
     return lag > lateness_minutes * 60
 
 
@@ -28,7 +29,7 @@ def settled_polls(arrivals: DataFrame, lateness_minutes: int) -> DataFrame:
     landed, and keeps a collector whose clock is ahead from closing everyone else's polls.
     """
     is_heartbeat = F.isnull("fetch_timestamp")
-    polled_at = F.timestamp_seconds(parse_fetch_time(F.col("fetch_timestamp")))
+    polled_at = F.timestamp_seconds(parse_fetch_time("fetch_timestamp"))
     # Without a rank, a row would be filtered out before it could move its watermark.
     any_rank = F.lit(1)
     records = (

@@ -27,7 +27,6 @@ def unanswered_runs(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     Bodies are judged before anything is kept as state, and copies of a call are combined before
     the join. The time bounds let Spark drop state as soon as both inputs have moved past it.
     """
-    started, finished = F.col("started"), F.col("finished")
     timed_runs = runs.withColumn("started", event_time("started_at"))
     calls = (
         attempts.select(
@@ -41,8 +40,8 @@ def unanswered_runs(runs: DataFrame, attempts: DataFrame) -> DataFrame:
         .groupBy("called_for", "attempt_id", "finished")
         .agg(F.bool_or("is_good").alias("is_good"))
     )
-    deadline = started + F.expr(f"interval {POLL_INTERVAL_SECONDS} seconds")
-    is_timely = (F.col("run_id") == F.col("called_for")) & (finished >= started) & (finished <= deadline)
+    deadline = f"started + INTERVAL {POLL_INTERVAL_SECONDS} SECONDS"
+    is_timely = F.expr(f"run_id = called_for AND finished >= started AND finished <= {deadline}")
     return (
         timed_runs.withWatermark("started", _TIE_DELAY)
         .join(calls, is_timely, "left")
@@ -71,6 +70,6 @@ def start_unanswered_runs(
     """
     unanswered = unanswered_runs(
         runs_inbox.stream(spark, POLL_RUNS), attempts_inbox.stream(spark, FETCH_ATTEMPTS)
-    ).withColumn("date", date_text(F.col("started_at")))
+    ).withColumn("date", date_text("started_at"))
     writer = appending_to(Warehouse(spark, output_folder).unanswered_runs, unanswered)
     return start(writer, checkpoint_of(output_folder, "unanswered_runs"), trigger)
