@@ -21,7 +21,7 @@ def _windowed(snapshots: DataFrame, length: str, slide: str) -> DataFrame:
             sum(F.count(load) for load in loads).alias("buses"),
             sum(F.count_if(load == "heavy") for load in loads).alias("heavy_buses"),
             sum(F.count_if(load == "medium") for load in loads).alias("medium_buses"),
-            published_mean(F.sum("eta1"), F.count("eta1")).alias("avg_bus1_eta_minutes"),
+            published_mean("sum(eta1)", "count(eta1)").alias("avg_bus1_eta_minutes"),
         )
         .withColumn("window_start", timestamp_of("unix_seconds(window.start)"))
         .withColumn("date", date_text("window_start"))
