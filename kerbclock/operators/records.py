@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbclock.frames import evaluated_once
+from kerbclock.frames import evaluated_once, key_hash
 from kerbclock.functions.clock import date_text, timestamp_of
 from kerbclock.functions.exact import from_hundredths, minute_hundredths
 from kerbclock.functions.loads import load_category
@@ -58,14 +58,14 @@ def surviving_buses(
     extra_keys: Sequence[str] = (),
 ) -> DataFrame:
     """One row per poll of a service, with the surviving record of rank K in the struct ``busK``."""
-    record = survival_order(with_position)
-    # Structs are aggregated by sorting. A leading hash settles most comparisons by sort prefix.
-    poll_hash = F.expr("xxhash64(bus_stop_code, fetch_timestamp) AS poll_hash")
+    survivors = [F.expr(f"min(record) FILTER (WHERE bus_rank = {k}) AS bus{k}") for k in ranks]
     return with_real_fetch_time(
         of_ranks(records, ranks)
-        .groupBy(poll_hash, *POLL_KEY, *extra_keys)
-        .agg(*(F.expr(f"min(if(bus_rank = {k}, {record}, NULL)) AS bus{k}") for k in ranks))
-        .drop("poll_hash")
+        .withColumn("record", F.expr(survival_order(with_position)))
+        # Structs are aggregated by sorting. A leading hash settles most comparisons by prefix.
+        .groupBy(key_hash(POLL_KEY), *POLL_KEY, *extra_keys)
+        .agg(*survivors)
+        .drop("key_hash")
     )
 
 

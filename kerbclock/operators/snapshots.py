@@ -4,7 +4,7 @@ For each rank K a snapshot has ``dueK`` (the estimated arrival in seconds), ``et
 a minute until then) and ``loadK``. All three are null if the rank is absent.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbclock.functions.exact import minute_hundredths
@@ -25,6 +25,15 @@ def build_snapshots(
     return snapshots_of_polls(polls, with_position, parser)
 
 
+def _cells(rank: int, with_position: bool, parser: EstimateParser) -> dict[str, Column]:
+    """What a snapshot keeps of the surviving record of one rank."""
+    bus = f"bus{rank}"
+    cells = {f"due{rank}": parser(f"estimate{rank}"), f"load{rank}": load_category(f"code{rank}")}
+    if with_position:
+        cells[f"position{rank}"] = F.struct(f"{bus}.latitude", f"{bus}.longitude")
+    return cells
+
+
 def snapshots_of_polls(
     polls: DataFrame, with_position: bool = False, parser: EstimateParser = parse_estimate
 ) -> DataFrame:
@@ -32,20 +41,22 @@ def snapshots_of_polls(
 
     If the surviving ranks of a poll come from different files, each file makes its own snapshot.
     """
-    buses = {k: f"bus{k}" for k in RANKS}
-    files = ", ".join(f"{bus}.source_file" for bus in buses.values())
-    cells = {}
-    for k, bus in buses.items():
-        in_file = F.expr(f"{bus}.source_file = source_file")
-        cells[f"due{k}"] = F.when(in_file, parser(f"{bus}.estimated_arrival_str"))
-        cells[f"load{k}"] = F.when(in_file, load_category(f"{bus}.load"))
-        if with_position:
-            cells[f"position{k}"] = F.when(in_file, F.struct(f"{bus}.latitude", f"{bus}.longitude"))
+    # Each text is taken out of its struct once, and not at every use that the parser makes of it.
+    fields = {"file": "source_file", "estimate": "estimated_arrival_str", "code": "load"}
+    texts = {f"{name}{k}": F.col(f"bus{k}.{fields[name]}") for k in RANKS for name in fields}
+    cells, cells_of_file = {}, {}
+    for k in RANKS:
+        for name, cell in _cells(k, with_position, parser).items():
+            cells[name] = cell
+            cells_of_file[name] = F.expr(f"if(file{k} = source_file, {name}, NULL)")
+    each_file_once = "file1, nullif(file2, file1), if(file3 IN (file1, file2), NULL, file3)"
     return (
-        polls.selectExpr("*", f"explode(array_distinct(array({files}))) AS source_file")
-        .where("source_file IS NOT NULL")
+        polls.withColumns(texts)
         .withColumns(cells)
-        .drop(*buses.values())
+        .selectExpr("*", f"stack({len(RANKS)}, {each_file_once}) AS source_file")
+        .where("source_file IS NOT NULL")
+        .withColumns(cells_of_file)
+        .drop(*texts, *(f"bus{k}" for k in RANKS))
         .withColumns({f"eta{k}": minute_hundredths(f"due{k} - fetch_second") for k in RANKS})
     )
 

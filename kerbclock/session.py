@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The reports share most of their generated code; keep it compiled between them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader of its own, each stream would compile that code all over again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -3,13 +3,30 @@
 import math
 from collections.abc import Iterable
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from kerbclock.schemas import INPUT_TABLES
 
 
+class Result(NamedTuple):
+    """What a query returned, and the plan by which it did so."""
+
+    columns: list[str]
+    rows: list[Row]
+    plan: str
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> "Result":
+        return cls(frame.columns, frame.collect(), plan_of(frame))
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _order(row: tuple) -> tuple:
     """Sorts by the exact values first, so that noise in doubles can't change the order."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
@@ -56,7 +73,15 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: Result, sql: str, data_dir: str) -> None:
     columns, expected = run_sql(sql, data_dir)
+    assert expected, "A comparison without rows would prove nothing"
     assert actual.columns == columns
-    assert_same_rows(actual.collect(), expected)
+    assert_same_rows(actual.rows, expected)
+
+
+def data_files(folder: str) -> dict[Path, int]:
+    """The data files below a folder with their modification times, to tell what was rewritten."""
+    files = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+    assert files, f"{folder} holds no data"
+    return files
