@@ -1,11 +1,12 @@
 """Strict JSON on top of ``from_json``.
 
 On its own, ``from_json`` accepts single quotes and ``NaN``, ignores whatever follows the first
-value, and rewrites ``1.50`` as ``1.5``. To catch trailing text, a document is parsed as the only
-element of an array inside a frame: the frame's last key is reached only if the document was whole
-and alone.
+value, and rewrites ``1.50`` as ``1.5``. To catch trailing text, a document is parsed in a *frame*:
+an array in which an end mark follows it. The mark comes second only if the document was whole and
+alone.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -18,27 +19,30 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
+# The key of the frame and of its end mark. It is random, so that no document can imitate either.
+_MARK = f"frame_{uuid.uuid4().hex}"
+
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _COLON = r"\s*+:\s*+"
 _SIGNED_OR_FRACTIONAL = r"(?:-|\d++[.eE])"
 
 
-def parse_framed(text: Column | str, fields: str) -> Column:
+def parse_framed(text: Column | str, *fields: str) -> Column:
     """Parse text as an object with the DDL ``fields``. See :func:`fits` and :func:`document`."""
-    framed = F.concat(F.lit('{"documents":['), text, F.lit('],"frame_closed":true}'))
-    schema = f"documents array<struct<{fields}>>, frame_closed boolean, unparsed string"
-    return F.from_json(framed, schema, _OPTIONS)
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+    element = ", ".join([*fields, f"{_MARK} boolean"])
+    return F.from_json(framed, f"{_MARK} array<struct<{element}>>, unparsed string", _OPTIONS)
 
 
 def document(parsed: Column | str) -> Column:
     """The parsed object. Only meaningful where it :func:`fits`."""
-    return F.get(as_column(parsed)["documents"], 0)
+    return F.get(as_column(parsed)[_MARK], 0)
 
 
 def fits(parsed: Column | str) -> Column:
     """Whether the text was one valid object whose containers match the schema. Never null."""
     frame = as_column(parsed)
-    is_alone = frame["frame_closed"] & (F.size(frame["documents"]) == 1)
+    is_alone = F.get(frame[_MARK], 1)[_MARK]
     is_sound = F.isnull(frame["unparsed"]) & F.isnotnull(document(frame))
     return F.coalesce(is_alone & is_sound, F.lit(False))
 
@@ -46,7 +50,7 @@ def fits(parsed: Column | str) -> Column:
 def is_json_object(text: str) -> Column:
     """Whether the text is exactly one valid JSON object, of any shape. Never null."""
     # The array of one binds the parse to a variable, so that it runs once and is never pruned.
-    return F.exists(F.array(parse_framed(text, "")), fits)
+    return F.exists(F.array(parse_framed(text)), fits)
 
 
 def quote_numbers(text: str, keys: Iterable[str]) -> Column:

@@ -3,7 +3,7 @@
 from kerbclock.functions import strict_json
 from tests.support.builders import evaluate
 
-OBJECTS = ["{}", ' {"a": [1, {"b": null}]}\n', '{"frame_closed": false, "unparsed": "x"}']
+OBJECTS = ["{}", ' {"a": [1, {"b": null}]}\n', '{"unparsed": "x"}']
 
 # Broken on purpose, and made up for the test.
 NOT_OBJECTS = [
@@ -20,6 +20,7 @@ NOT_OBJECTS = [
     "{} x",
     "{},{}",
     "{}]}",
+    "{},{}]}",
     '{}],"frame_closed":true}',
     '{}],"other":[1',
     "<html></html>",
