@@ -1,8 +1,6 @@
 """What the feed delivered, compared with what the route list promises."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbclock.frames import join_null_safe, reshuffled
@@ -13,6 +11,7 @@ from kerbclock.operators.records import distinct_polls, of_ranks, surviving_buse
 from kerbclock.operators.service_hours import OPENING_BUFFER_MINUTES, service_hours, with_stop_hours
 from kerbclock.schemas import SERIES_KEY, STOP_SERVICE_KEY
 
+_STOP_DAY = ("bus_stop_code", "date")
 _SLOT = clock.POLL_INTERVAL_SECONDS
 _SLOTS_PER_DAY = clock.SECONDS_PER_DAY // _SLOT
 
@@ -25,7 +24,7 @@ def poll_coverage(records: DataFrame, routes: DataFrame) -> DataFrame:
     """
     polls = distinct_polls(of_ranks(records))
     slot = F.floor(clock.second_of_day("fetch_second") / _SLOT)
-    polled = polls.groupBy("bus_stop_code", "date").agg(F.collect_set(slot).alias("slots"))
+    polled = polls.groupBy(*_STOP_DAY).agg(F.collect_set(slot).alias("slots"))
     calendar = (
         polls.select("bus_stop_code")
         .distinct()
@@ -44,7 +43,7 @@ def poll_coverage(records: DataFrame, routes: DataFrame) -> DataFrame:
     }
     return (
         with_stop_hours(calendar, routes)
-        .join(polled, ["bus_stop_code", "date"], "left")
+        .join(polled, list(_STOP_DAY), "left")
         .withColumns(window)
         .withColumns(counts)
         .select(
@@ -57,38 +56,69 @@ def poll_coverage(records: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def _polled_seconds(records: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Per date and ``keys``, the seconds of the day that have a poll: at most 86,400 numbers."""
-    seconds = F.collect_set(clock.second_of_day("fetch_second"))
-    return distinct_polls(of_ranks(records), keys).groupBy(*keys, "date").agg(seconds.alias(name))
-
-
-def missing_services(records: DataFrame, routes: DataFrame) -> DataFrame:
-    """How often each service was absent from its stop's polls during its operating hours.
+def _due_polls(polls: DataFrame, routes: DataFrame) -> DataFrame:
+    """Per listed service and polled date: its hours, the polls within them, and the first of these.
 
-    The polls of a day travel as one array of seconds, which the clock bounds, so no row is ever
-    made for a pair of a poll and a service.
+    The two ends of each service's hours are sorted in among its stop's polls, and count the polls
+    that follow them. An interchange thus costs its services plus its polls, not their product.
     """
     hours = service_hours(routes).where("service_no IS NOT NULL AND first_minute IS NOT NULL")
-    in_hours = "filter(polls, poll -> poll div 60 >= first_minute AND poll div 60 <= last_minute)"
-    listed = (
-        _polled_seconds(records, ["bus_stop_code"], "polls")
-        .withColumn("day_type", clock.day_type("date"))
+    midnight = clock.midnight_of("date")
+    ends = {
+        "opens": midnight + F.col("first_minute") * 60,
+        "closes": midnight + (F.col("last_minute") + 1) * 60,
+    }
+    marks = (
+        polls.select(*_STOP_DAY, clock.day_type("date").alias("day_type"))
+        .distinct()
         .join(hours, ["bus_stop_code", "day_type"])
+        .withColumns(ends)
+        .select(*SERIES_KEY, *ends, F.explode(F.array(*ends)).alias("moment"))
     )
-    seen = _polled_seconds(records, STOP_SERVICE_KEY, "seen")
-    first_missing = clock.midnight_of("date") + F.array_min("missing")
+    from_then_on = Window.partitionBy(*_STOP_DAY).orderBy(F.desc("moment"))
+    following = {
+        "polls_left": F.count("fetch_second").over(from_then_on),
+        "next_poll": F.min("fetch_second").over(from_then_on),
+    }
     return (
-        join_null_safe(listed, seen, SERIES_KEY, "left")
-        .withColumn("due", F.expr(in_hours))
-        .where("size(due) > 0")
-        .withColumn("missing", F.expr("array_except(due, coalesce(seen, array()))"))
-        .select(
-            *SERIES_KEY,
-            F.size("due").cast("bigint").alias("due_polls"),
-            F.size("missing").cast("bigint").alias("missing_polls"),
-            clock.time_text(first_missing).alias("first_missing"),
+        polls.withColumn("moment", F.col("fetch_second"))
+        .unionByName(marks, allowMissingColumns=True)
+        .withColumns(following)
+        .where("fetch_second IS NULL")
+        .groupBy(*SERIES_KEY, *ends)
+        .agg(
+            F.expr("max(polls_left) - min(polls_left)").alias("due_polls"),
+            F.min("next_poll").alias("first_due"),
         )
+        .where("due_polls > 0")
+    )
+
+
+def missing_services(records: DataFrame, routes: DataFrame) -> DataFrame:
+    """How often each service was absent from its stop's polls during its operating hours.
+
+    Absences are never listed. They are the polls due less those in which the service was seen, and
+    the first of them is either the first poll due or comes right after one in which it was seen.
+    """
+    polls = distinct_polls(of_ranks(records)).select(*_STOP_DAY, "fetch_second")
+    in_order = Window.partitionBy(*_STOP_DAY).orderBy("fetch_second")
+    sightings = (
+        distinct_polls(of_ranks(records), STOP_SERVICE_KEY)
+        .join(polls.withColumn("next_poll", F.lead("fetch_second").over(in_order)), polls.columns)
+        .groupBy(*SERIES_KEY)
+        .agg(F.collect_list("fetch_second").alias("seen"), F.collect_list("next_poll").alias("next"))
+    )
+
+    def in_hours(times: str) -> Column:
+        return F.expr(f"filter(coalesce({times}, array()), time -> opens <= time AND time < closes)")
+
+    candidates = F.array_append(in_hours("next"), F.col("first_due"))
+    first_missing = F.array_min(F.array_except(candidates, in_hours("seen")))
+    return join_null_safe(_due_polls(polls, routes), sightings, SERIES_KEY, "left").select(
+        *SERIES_KEY,
+        "due_polls",
+        (F.col("due_polls") - F.size(in_hours("seen"))).alias("missing_polls"),
+        clock.time_text(first_missing).alias("first_missing"),
     )
 
 

@@ -42,34 +42,41 @@ def _page_sizes(pages: DataFrame) -> DataFrame:
 def _follow(walk: Column, page: Column) -> Column:
     """One step through a pull's pages in offset order: take the page if it is the one needed."""
     taken = F.struct(
-        (walk["offset"] + page["size"]).alias("offset"),
+        (walk["needed"] + page["size"]).alias("needed"),
         (page["size"] < ROUTE_PAGE_SIZE).alias("ended"),
-        walk["ignored"].alias("ignored"),
+        page["skip_rows"].alias("last_taken"),
+        walk["overlaps"].alias("overlaps"),
+    )
+    passed_over = walk.withField("overlaps", F.array_append(walk["overlaps"], page["page_id"]))
+    return (
+        F.when(walk["ended"] | (page["skip_rows"] > walk["needed"]), walk)
+        .when(page["skip_rows"] < walk["needed"], passed_over)
+        .otherwise(taken)
     )
-    passed_over = walk.withField("ignored", F.array_append(walk["ignored"], page["page_id"]))
-    is_needed = ~walk["ended"] & (page["skip_rows"] == walk["offset"])
-    return F.when(is_needed, taken).otherwise(passed_over)
 
 
 def audit_pulls(pages: DataFrame) -> DataFrame:
     """One row per pull: whether its pages chain from offset 0 to a last page, and which these are.
 
-    Only three numbers per page are gathered for the walk, never a body. Offsets are 32-bit, which
+    Only three numbers per offset are gathered for the walk, never a body. Offsets are 32-bit, which
     limits a pull to about four million full pages.
     """
     header = F.expr("nvl2(page_id, struct(skip_rows, size, page_id), NULL)")
-    start = F.expr("struct(0L AS offset, false AS ended, cast(array() AS array<long>) AS ignored)")
+    start = F.expr(
+        "struct(0L needed, false ended, -1 last_taken, cast(array() AS array<long>) overlaps)"
+    )
+    reached = "filter(pages, page -> page.skip_rows <= walk.last_taken).page_id"
     return (
         _page_sizes(pages)
         .groupBy(*PULL_KEY)
         .agg(F.sort_array(F.collect_list(header)).alias("pages"))
-        .withColumn("walk", F.aggregate("pages", start, _follow))
+        .withColumn("walk", evaluated_once(F.aggregate("pages", start, _follow)))
         .selectExpr(
             *PULL_KEY,
             "walk.ended AS is_complete",
-            "if(walk.ended, walk.offset, NULL) AS route_rows",
-            "if(walk.ended, NULL, walk.offset) AS first_lacking_offset",
-            "array_except(pages.page_id, walk.ignored) AS page_ids",
+            "if(walk.ended, walk.needed, NULL) AS route_rows",
+            "if(walk.ended, NULL, walk.needed) AS first_lacking_offset",
+            f"array_except({reached}, walk.overlaps) AS page_ids",
         )
     )
 
