@@ -10,7 +10,7 @@ Calls are matched by sorting those of one leg on one day, never by pairing them
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbclock.frames import so_far
+from kerbclock.frames import so_far, throughout
 from kerbclock.functions.clock import MINUTES_PER_DAY, timestamp_of
 from kerbclock.functions.time_parsing import parse_hhmm
 from kerbclock.operators.components import with_component
@@ -43,12 +43,14 @@ def _calls(tracks: DataFrame, routes: DataFrame) -> DataFrame:
     )
     return (
         tracks.where(f"abs(last_due - last_fetch) <= {_NEAR_SECONDS}")
+        .withColumn("track_id", F.md5(F.to_json(F.struct(*TRACK_KEY))))
         .join(places, list(STOP_SERVICE_KEY))
         .select(
             *_STOP_ON_ROUTE,
             "place",
             F.col("last_due").alias("arrival"),
-            F.md5(F.to_json(F.struct(*TRACK_KEY, "direction"))).alias("call_id"),
+            "track_id",
+            F.concat_ws("-", "track_id", "direction").alias("call_id"),
         )
     )
 
@@ -127,6 +129,14 @@ def _link(origins: DataFrame, destinations: DataFrame, legs: DataFrame) -> DataF
     )
 
 
+def _settle_directions(calls: DataFrame) -> DataFrame:
+    """Keep an arrival in the directions in which it was linked, or else in the one that it starts."""
+    placings = Window.partitionBy("track_id").orderBy(
+        F.desc("is_linked"), "place.stop_sequence", "direction"
+    )
+    return calls.withColumn("choice", F.row_number().over(placings)).where("is_linked OR choice = 1")
+
+
 def reconstruct_trips(tracks: DataFrame, routes: DataFrame, max_missed_stops: int = 1) -> DataFrame:
     """One row per call, in its trip, with the running time from the trip's previous call.
 
@@ -148,10 +158,10 @@ def reconstruct_trips(tracks: DataFrame, routes: DataFrame, max_missed_stops: in
         "trip_id": F.first("call_id").over(so_far(trip)),
         "call_no": F.row_number().over(trip),
         "previous": F.lag(F.struct("bus_stop_code", "arrival", "place")).over(trip),
+        "is_linked": F.count("*").over(throughout(trip)) > 1,
     }
     return (
-        with_component(calls, "call_id", links)
-        .withColumns(in_trip)
+        _settle_directions(with_component(calls, "call_id", links).withColumns(in_trip))
         .withColumn("arrived_at", timestamp_of("arrival"))
         .withColumn("scheduled_seconds", _scheduled_seconds("previous.place", "place"))
         .selectExpr(
