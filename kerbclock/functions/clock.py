@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kerbclock.functions.expressions import as_column
 
 LOCAL_UTC_OFFSET_SECONDS = 8 * 3600
+LOCAL_ZONE = timezone(timedelta(seconds=LOCAL_UTC_OFFSET_SECONDS))
 SECONDS_PER_DAY = 86_400
 MINUTES_PER_DAY = 1440
 POLL_INTERVAL_SECONDS = 120
@@ -22,7 +23,7 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 def local_now() -> datetime:
     """What the local clock shows, whatever zone this machine is set to."""
-    return datetime.now(timezone(timedelta(seconds=LOCAL_UTC_OFFSET_SECONDS))).replace(tzinfo=None)
+    return datetime.now(LOCAL_ZONE).replace(tzinfo=None)
 
 
 def exact_seconds_between(start: str, end: str) -> Column:

@@ -1,6 +1,6 @@
 """What the feed answered to the calls of each polling run.
 
-Decisions are made on narrow rows. Response bodies are only shuffled for the answers that land.
+Decisions are made on narrow rows. Response bodies are shuffled once, when the answers are wrapped.
 """
 
 from pyspark.sql import Column, DataFrame
