@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbclock.functions.clock import date_text
+from kerbclock.schemas import FILE_KEY
 from kerbclock.sources.raw_folder import packed_files
 
-_FILE_KEY = ["file_path", "modified_at"]
-
 
 class ArchiveMismatch(RuntimeError):
     """The archive doesn't hold exactly the files that it was given."""
@@ -31,17 +30,17 @@ def archive_files(files: DataFrame, archive_folder: str) -> DataFrame:
     """
     archive = packed_files(files.sparkSession, archive_folder)
     dated = files.withColumn("landing_date", date_text("modified_at"))
-    archive.insert_missing(dated, _FILE_KEY)
+    archive.insert_missing(dated, FILE_KEY)
 
     given = _totals_by_date(dated)
     stored = archive.read([totals.landing_date for totals in given])
-    held = _totals_by_date(stored.join(dated.select(*_FILE_KEY), _FILE_KEY, "left_semi"))
+    held = _totals_by_date(stored.join(files, list(FILE_KEY), "left_semi"))
     if held != given:
         raise ArchiveMismatch(f"{archive_folder} holds {held} but was given {given}")
 
     content = F.col("content").cast("binary")
     return archive.read().select(
-        *_FILE_KEY,
+        *FILE_KEY,
         "landing_date",
         F.octet_length(content).cast("bigint").alias("content_bytes"),
         F.sha2(content, 256).alias("content_sha256"),

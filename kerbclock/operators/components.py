@@ -1,8 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each pass every node merges into the neighbour, or itself, that hashes lowest. The graph shrinks
-by a constant factor per pass whatever its diameter, so a chain of a million nodes takes about a
-dozen passes and the total work is a small multiple of the first. A hub is reduced by a partial
+by a constant factor per pass whatever its diameter, so a chain of a million nodes takes about
+twenty passes and the total work is a small multiple of the first. A hub is reduced by a partial
 aggregate and never has its neighbours paired or collected.
 """
 

@@ -99,6 +99,7 @@ def missing_services(records: DataFrame, routes: DataFrame) -> DataFrame:
 
     Absences are never listed. They are the polls due less those in which the service was seen, and
     the first of them is either the first poll due or comes right after one in which it was seen.
+    The lists hold the polls of one series, which the clock limits to 86,400.
     """
     polls = distinct_polls(of_ranks(records)).select(*_STOP_DAY, "fetch_second")
     in_order = Window.partitionBy(*_STOP_DAY).orderBy("fetch_second")
@@ -106,13 +107,16 @@ def missing_services(records: DataFrame, routes: DataFrame) -> DataFrame:
         distinct_polls(of_ranks(records), STOP_SERVICE_KEY)
         .join(polls.withColumn("next_poll", F.lead("fetch_second").over(in_order)), polls.columns)
         .groupBy(*SERIES_KEY)
-        .agg(F.collect_list("fetch_second").alias("seen"), F.collect_list("next_poll").alias("next"))
+        .agg(
+            F.collect_list("fetch_second").alias("seen"),
+            F.collect_list("next_poll").alias("after_seen"),
+        )
     )
 
     def in_hours(times: str) -> Column:
-        return F.expr(f"filter(coalesce({times}, array()), time -> opens <= time AND time < closes)")
+        return F.expr(f"filter(coalesce({times}, array()), t -> opens <= t AND t < closes)")
 
-    candidates = F.array_append(in_hours("next"), F.col("first_due"))
+    candidates = F.array_append(in_hours("after_seen"), F.col("first_due"))
     first_missing = F.array_min(F.array_except(candidates, in_hours("seen")))
     return join_null_safe(_due_polls(polls, routes), sightings, SERIES_KEY, "left").select(
         *SERIES_KEY,

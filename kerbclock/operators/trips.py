@@ -130,11 +130,12 @@ def _link(origins: DataFrame, destinations: DataFrame, legs: DataFrame) -> DataF
 
 
 def _settle_directions(calls: DataFrame) -> DataFrame:
-    """Keep an arrival in the directions in which it was linked, or else in the one that it starts."""
+    """Keep an arrival in the directions in which it was linked, else in the one that it starts."""
     placings = Window.partitionBy("track_id").orderBy(
         F.desc("is_linked"), "place.stop_sequence", "direction"
     )
-    return calls.withColumn("choice", F.row_number().over(placings)).where("is_linked OR choice = 1")
+    ranked = calls.withColumn("choice", F.row_number().over(placings))
+    return ranked.where("is_linked OR choice = 1")
 
 
 def reconstruct_trips(tracks: DataFrame, routes: DataFrame, max_missed_stops: int = 1) -> DataFrame:

@@ -6,6 +6,7 @@ SERIES_KEY = ("bus_stop_code", "date", "service_no", "operator")
 POLL_KEY = ("bus_stop_code", "fetch_timestamp", "service_no", "operator")
 RECORD_KEY = (*POLL_KEY, "bus_rank")
 SNAPSHOT_KEY = ("bus_stop_code", "date", "fetch_timestamp", "source_file", "service_no", "operator")
+FILE_KEY = ("file_path", "modified_at")
 ROUTE_KEY = ("service_no", "operator", "direction")
 PULL_KEY = ("district", "pulled_at")
 REPORT_ORDER = ("date", "service_no", "operator", "bus_stop_code")

@@ -56,7 +56,9 @@ class Warehouse:
             by=["landing_date"],
         )
         self.processed_files = table(
-            "processed_files", "file_path string, batch_id bigint", by=["batch_id"]
+            "processed_files",
+            "file_path string, modified_at timestamp_ntz, batch_id bigint",
+            by=["batch_id"],
         )
         self.bus_records = batch_log("bus_records", schemas.BUS_RECORDS)
         self.failing_records = table(

@@ -85,4 +85,5 @@ def test_great_circle_distances(spark):
         (90.0, 0.0, -90.0, 0.0): half_way_round,
     }
     schema = "a double, b double, c double, d double"
-    assert evaluate(spark, geo.great_circle_km(*"abcd"), expected, schema) == pytest.approx(expected)
+    distances = evaluate(spark, geo.great_circle_km(*"abcd"), expected, schema)
+    assert distances == pytest.approx(expected)

@@ -29,7 +29,8 @@ def test_an_anomaly_lies_strictly_beyond_the_limit_and_needs_some_history(spark)
         for day, delay in enumerate(history, start=1)
     ]
     flagged = kpi_history.delay_anomalies(frame(spark, rows, DAILY_KPIS))
-    assert rows_of(flagged.where("avg_delay_minutes > 0.11"), "service_no", "mad", "is_anomaly") == [
+    worst_days = flagged.where("avg_delay_minutes > 0.11")
+    assert rows_of(worst_days, "service_no", "mad", "is_anomaly") == [
         ("at the limit", 0.01, False),
         ("beyond", 0.01, True),
         ("new", 0, None),

@@ -81,7 +81,8 @@ def test_the_survivor_is_one_whole_row_with_nulls_last(spark):
         record(fetch_timestamp="2026-02-30 10:00:00"),
     ]
     kept = records.deduplicate(arrivals(spark, copies))
-    assert rows_of(kept, "source_file", "load", "monitored", "latitude") == [("a.json", "SEA", 1, "3")]
+    columns = ("source_file", "load", "monitored", "latitude")
+    assert rows_of(kept, *columns) == [("a.json", "SEA", 1, "3")]
 
 
 def test_ranks_that_survive_in_different_files_make_separate_snapshots(spark):

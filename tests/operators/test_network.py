@@ -26,7 +26,7 @@ def test_components_equal_those_found_by_merging_sets(spark):
 
 
 def test_rides_only_go_forwards_and_a_loop_must_be_boarded_again(spark):
-    listed = [*line("1", "ZAB"), *line("loop", "CDBC"), *line("3", "YD"), route("X", direction=None)]
+    listed = [*line("1", "ZAB"), *line("2", "CDBC"), *line("3", "YD"), route("X", direction=None)]
     rides = dict(rows_of(network.fewest_rides(routes(spark, *listed), origin="A")))
     assert rides == {"A": 0, "B": 1, "C": 2, "D": 3, "X": None, "Y": None, "Z": None}
 

@@ -25,7 +25,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark):
         etas = groups[row.grain, row.service_no]
         assert row.observations == len(etas)
         for share, minutes in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-            below, up_to = (find(etas, round(minutes * 100)) for find in (bisect_left, bisect_right))
+            eta = round(minutes * 100)
+            below, up_to = bisect_left(etas, eta), bisect_right(etas, eta)
             assert below < up_to
             assert below / len(etas) - 0.005 <= share <= up_to / len(etas) + 0.005
 

@@ -3,14 +3,20 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbclock.operators.kpis import daily_kpis
+from kerbclock.operators.quality import duplicate_conflicts
+from kerbclock.operators.service_hours import in_service_kpis
+from kerbclock.operators.snapshots import build_snapshots
 from kerbclock.plans.catalog import QUERIES
 from kerbclock.session import session_settings
-from tests.support.builders import record
-from tests.support.comparison import plan_of
+from kerbclock.sources.scratch import materialize
+from tests.support.builders import record, route
+from tests.support.comparison import Result, plan_of
+
+TASKS = 4
 
 SHUFFLES = {
     "dedup_arrivals": 1,
@@ -51,10 +57,42 @@ def _rows_shuffled(result: DataFrame) -> int:
     return total
 
 
+def _many(spark: SparkSession, count: int, row: dict, **varying: str) -> DataFrame:
+    """Copies of a row in which some columns are SQL expressions of a running ``id``.
+
+    They are stored, because the optimizer would fold constant columns out of join keys.
+    """
+    values = {name: F.lit(value) for name, value in row.items()}
+    values |= {name: F.expr(sql).cast("string") for name, sql in varying.items()}
+    return materialize(spark.range(count, numPartitions=TASKS).withColumns(values).drop("id"))
+
+
 def test_copies_of_one_record_are_resolved_before_they_are_shuffled(spark):
-    tasks = 4
-    values = {name: F.lit(value) for name, value in record().items()}
-    values["source_file"] = F.concat(F.col("id").cast("string"), F.lit(".json"))
-    copies = spark.range(100_000, numPartitions=tasks).withColumns(values)
+    copies = _many(spark, 100_000, record(), source_file="id || '.json'")
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        assert 0 < _rows_shuffled(daily_kpis(copies)) <= tasks + 1
+        assert 0 < _rows_shuffled(daily_kpis(copies)) <= TASKS + 1
+
+
+def _splits_a_hot_key(spark: SparkSession, result: DataFrame) -> bool:
+    """Run with the thresholds scaled down, as if nothing were small enough to broadcast."""
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with session_settings(spark, as_if_large):
+        return "skew=true" in Result.of(result).plan
+
+
+def test_an_interchange_is_joined_with_its_hours_in_several_tasks(spark):
+    stop = "if(id % 3 = 0, 0, id % 500)"
+    records = _many(spark, 6000, record(), bus_stop_code=stop, service_no="id")
+    listed = _many(spark, 500, route(), bus_stop_code="id")
+    assert _splits_a_hot_key(spark, in_service_kpis(build_snapshots(records), listed))
+
+
+def test_a_record_with_very_many_copies_is_audited_in_several_tasks(spark):
+    varying = {"service_no": "if(id % 3 = 0, 0, id)", "source_file": "md5(string(id))"}
+    assert _splits_a_hot_key(spark, duplicate_conflicts(_many(spark, 6000, record(), **varying)))

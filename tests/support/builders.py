@@ -40,7 +40,9 @@ def write_rows(path: Path, rows: Iterable[dict], schema: str) -> None:
     pq.write_table(arrow_table(rows, schema), path)
 
 
-def evaluate(spark: SparkSession, result: Column, inputs: Iterable, schema: str = "x string") -> dict:
+def evaluate(
+    spark: SparkSession, result: Column, inputs: Iterable, schema: str = "x string"
+) -> dict:
     """The result of an expression for each input: a value, or a tuple for several columns."""
     inputs = list(inputs)
     rows = frame(spark, [x if isinstance(x, tuple) else (x,) for x in inputs], schema)
@@ -97,7 +99,10 @@ def arrivals(spark: SparkSession, *groups: Iterable[dict]) -> DataFrame:
 
 
 def route(
-    stop: str | None = STOP, first: str | None = "0600", last: str | None = "2300", **changes: object
+    stop: str | None = STOP,
+    first: str | None = "0600",
+    last: str | None = "2300",
+    **changes: object,
 ) -> dict:
     """A row of ``bus_routes`` with the same hours on all days."""
     times = dict(zip(schemas.TIMETABLE_COLUMNS, [first, last] * 3))

@@ -12,7 +12,7 @@ from kerbclock.sources.stored_table import StoredTable
 
 @contextmanager
 def stopped_after_writing(table_name: str) -> Iterator[None]:
-    """Expect the block to be cut short right after it has replaced partitions of the named table."""
+    """Expect the block to be cut short right after it has replaced partitions of a table."""
     replace = StoredTable.replace_partitions
 
     def replace_and_stop(table: StoredTable, rows: DataFrame) -> None:

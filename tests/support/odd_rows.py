@@ -40,7 +40,7 @@ _ODD_ESTIMATES = (
     "1926-03-29T10:15:00.000",
 )
 _ODD_FETCH_TIMES = ("", "soon", "2026-02-30 10:00:00", "2026-03-29T10:00:00", "2026-03-29 10:00:60")
-_ODD_POSITIONS = (None, "", "1e1", "+1.3", ".5", "-0.0001", "0.002", "90.0000001", "-90", "0.0", "NaN")
+_ODD_POSITIONS = (None, "", "1e1", "+1.3", ".5", "-0.0001", "0.002", "90.0001", "-90", "0.0", "NaN")
 _ODD_HOURS = (None, "", "-", "2400", "530", "\t0530 ", "05:30", "0560", "0000", "0015", "٠٥٣٠")
 _ODD_JSON = (
     None,

@@ -56,5 +56,5 @@ def test_a_report_can_be_saved(spark, data_root, output):
 def test_a_missing_key_is_refused_before_any_call(monkeypatch, capsys):
     monkeypatch.delenv("FEED_KEY", raising=False)
     with pytest.raises(SystemExit):
-        cli.parse_arguments(["pull-routes", "--url", "u", "--output", "o", "--header", "K=FEED_KEY"])
+        cli.parse_arguments("pull-routes --url u --output o --header Key=FEED_KEY".split())
     assert "is not set" in capsys.readouterr().err
