@@ -65,8 +65,8 @@ _OPTIONS = {
     "--column": {"default": "landed_at", "help": "time column by which the inbox is ordered"},
     "--until": {"type": datetime.fromisoformat, "help": "local time; by default now"},
     "--save": {"help": "new folder to write the result to as Parquet, instead of showing it"},
-    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
-    "table": {"choices": list(_RECORD_STREAMS)},
+    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of those below"},
+    "table": {"choices": list(_RECORD_STREAMS), "help": "what to keep current"},
 }
 
 
@@ -229,13 +229,24 @@ _COMMANDS = {
 }
 
 
+def _describe_queries() -> str:
+    described = (f"  {name}\n      {QUERIES[name].__doc__}" for name in sorted(QUERIES))
+    return "\n".join(["queries:", *described])
+
+
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     """The options of a command line, with the function to call as ``run``."""
     parser = argparse.ArgumentParser(prog="kerbclock", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command = commands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=_describe_queries() if run is _report else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run)
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])

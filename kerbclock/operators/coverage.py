@@ -1,4 +1,7 @@
-"""What the feed delivered, compared with what the route list promises."""
+"""What the feed delivered, compared with what the route list promises.
+
+A summary of the records that is needed more than once is stored, to spare further scans of them.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from kerbclock.functions.time_parsing import parse_estimate
 from kerbclock.operators.records import distinct_polls, of_ranks, surviving_buses
 from kerbclock.operators.service_hours import OPENING_BUFFER_MINUTES, service_hours, with_stop_hours
 from kerbclock.schemas import SERIES_KEY, STOP_SERVICE_KEY
+from kerbclock.sources.scratch import materialize
 
 _STOP_DAY = ("bus_stop_code", "date")
 _SLOT = clock.POLL_INTERVAL_SECONDS
@@ -24,11 +28,11 @@ def poll_coverage(records: DataFrame, routes: DataFrame) -> DataFrame:
     """
     polls = distinct_polls(of_ranks(records))
     slot = F.floor(clock.second_of_day("fetch_second") / _SLOT)
-    polled = polls.groupBy(*_STOP_DAY).agg(F.collect_set(slot).alias("slots"))
+    polled = materialize(polls.groupBy(*_STOP_DAY).agg(F.collect_set(slot).alias("slots")))
     calendar = (
-        polls.select("bus_stop_code")
+        polled.select("bus_stop_code")
         .distinct()
-        .withColumn("dates", polls.agg(F.collect_set("date")).scalar())
+        .withColumn("dates", polled.agg(F.collect_set("date")).scalar())
         .select("bus_stop_code", F.explode("dates").alias("date"))
     )
     window = {
@@ -101,7 +105,7 @@ def missing_services(records: DataFrame, routes: DataFrame) -> DataFrame:
     the first of them is either the first poll due or comes right after one in which it was seen.
     The lists hold the polls of one series, which the clock limits to 86,400.
     """
-    polls = distinct_polls(of_ranks(records)).select(*_STOP_DAY, "fetch_second")
+    polls = materialize(distinct_polls(of_ranks(records)).select(*_STOP_DAY, "fetch_second"))
     in_order = Window.partitionBy(*_STOP_DAY).orderBy("fetch_second")
     sightings = (
         distinct_polls(of_ranks(records), STOP_SERVICE_KEY)
@@ -154,13 +158,13 @@ def first_bus_punctuality(records: DataFrame, routes: DataFrame) -> DataFrame:
 
 def reconcile_with_routes(records: DataFrame, routes: DataFrame) -> DataFrame:
     """For the polled stops, the services found in the feed, in the route list, or in both."""
-    in_feed = (
+    in_feed = materialize(
         distinct_polls(of_ranks(records), STOP_SERVICE_KEY)
         .groupBy(*STOP_SERVICE_KEY)
         .agg(F.count("*").alias("polls"), F.max("fetch_second").alias("last_second"))
         .withColumn("last_seen", clock.time_text("last_second"))
     )
-    polled_stops = distinct_polls(of_ranks(records)).select("bus_stop_code").distinct()
+    polled_stops = in_feed.select("bus_stop_code").distinct()
     listed = (
         routes.groupBy(*STOP_SERVICE_KEY)
         .agg(F.count("*").alias("route_rows"))

@@ -63,10 +63,10 @@ def answers_to_land(outcomes: DataFrame) -> DataFrame:
     answer = F.struct("run_id", "attempt_id", "finished_at")
     return (
         outcomes.where(F.isnotnull("attempt_id"))
-        .groupBy("bus_stop_code", name.alias("source_file"))
+        .withColumns({"source_file": name, "date": clock.date_text("finished_at")})
+        .groupBy(*ENVELOPE_KEY, "date")
         .agg(F.max_by(answer, landing_precedence()).alias("answer"))
-        .select(*ENVELOPE_KEY, "answer.*")
-        .withColumn("date", clock.date_text("finished_at"))
+        .select(*ENVELOPE_KEY, "date", "answer.*")
     )
 
 

@@ -24,6 +24,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         # No plan here runs long enough to repay the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Hand-made inputs have a handful of rows: spare them most of the tasks and files.
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.ui.showConsoleProgress": "false",
     }
     with build_session("kerbclock-tests", "local[*]", settings) as session:

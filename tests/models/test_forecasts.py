@@ -1,12 +1,14 @@
 """The models on days that they have never seen, against the obvious baselines."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from kerbclock.functions.loads import KNOWN_LOADS
 from kerbclock.models.crowding_forecast import forecast_crowding
 from kerbclock.models.eta_correction import correct_estimates
+from kerbclock.models.holdout import on_latest_dates
 from kerbclock.models.off_time_risk import predict_off_time
 from kerbclock.operators import tracks
 from kerbclock.operators.records import typed_records
@@ -14,8 +16,9 @@ from kerbclock.operators.rollover import score_snapshots
 from kerbclock.operators.snapshots import build_snapshots
 from kerbclock.plans import inputs, predictions
 from kerbclock.plans.statements import statement
-from tests.support.builders import arrivals, poll
+from tests.support.builders import NEXT_DAY, arrivals, poll
 from tests.support.comparison import rows_of, run_sql
+from tests.support.timetabled import watch_stop, with_dirt
 
 FIRST_HELD_OUT_DAY = "2026-04-03"
 
@@ -25,14 +28,14 @@ def recorded(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+def mean_error(waits: pd.DataFrame, column: str) -> float:
+    return (waits[column] - waits.actual_minutes).abs().clip(upper=10).mean(skipna=False)
+
+
 def test_corrected_waits_beat_the_feed(spark, recorded):
     waits = predictions.eta_correction_model(spark, recorded).toPandas()
-    corrected, feed = (
-        (waits[column] - waits.actual_minutes).abs().clip(upper=10).mean(skipna=False)
-        for column in ("predicted_minutes", "feed_minutes")
-    )
     assert waits.fetch_timestamp.min().startswith(FIRST_HELD_OUT_DAY)
-    assert corrected <= 0.97 * feed
+    assert mean_error(waits, "predicted_minutes") <= 0.97 * mean_error(waits, "feed_minutes")
 
 
 def test_the_crowding_forecast_beats_the_overall_shares(spark, recorded):
@@ -57,6 +60,40 @@ def test_risk_ranks_buses_that_were_off_time_higher(spark, recorded):
     assert area_under_curve >= 0.6
 
 
+def test_a_feed_that_always_promises_too_much_is_corrected_even_at_a_new_stop(spark):
+    def optimistic(now: int) -> list[float]:
+        return [now + 0.75 * (arrival - now) for arrival in range(9, 400, 10)]
+
+    history = watch_stop("06:00", 300, optimistic)
+    unseen = watch_stop(f"{NEXT_DAY} 18:00", 60, optimistic, bus_stop_code="new", service_no=None)
+    records = arrivals(spark, with_dirt(history), unseen)
+    sighted = tracks.sightings(tracks.mark_departures(build_snapshots(records)))
+    verified = tracks.verified_sightings(sighted)
+    waits = correct_estimates(verified, on_latest_dates(records, days=1)).toPandas()
+
+    assert set(waits.bus_stop_code) == {"new"}
+    assert mean_error(waits, "predicted_minutes") < 0.6 * mean_error(waits, "feed_minutes")
+
+
+def test_a_crowded_service_is_expected_to_stay_so_whatever_the_held_out_day_shows(spark):
+    def day_of(start: str, **load_of_service: str) -> list[dict]:
+        return [
+            row
+            for name, load in load_of_service.items()
+            for row in watch_stop(start, 60, lambda now: [99], service_no=name, loads=[load])
+        ]
+
+    history = day_of("08:00", full="LSD", empty="SEA")
+    held_out = day_of(f"{NEXT_DAY} 08:00", full="SEA", empty="LSD", new="SDA", unlabelled="?")
+    records = arrivals(spark, with_dirt(history + held_out))
+    forecast = forecast_crowding(typed_records(records, [1]), on_latest_dates(records, days=1))
+
+    odds = {row.service_no: row for row in forecast.collect()}
+    assert set(odds) == {"full", "empty", "new", None}
+    assert odds["full"].p_heavy > 0.9 and odds["empty"].p_light > 0.9
+    assert np.allclose([row.p_light + row.p_medium + row.p_heavy for row in odds.values()], 1)
+
+
 def test_risk_does_not_look_at_the_poll_it_predicts_or_at_later_ones(spark, data_root):
     twins = [
         poll(f"2026-05-01 10:0{2 * n}", *etas, bus_stop_code=stop)

@@ -11,7 +11,7 @@ from kerbclock.operators.snapshots import build_snapshots
 from kerbclock.operators.transfers import transfer_waits
 from tests.support.builders import arrivals, at, line, poll, record, routes
 from tests.support.comparison import assert_same_rows, rows_of
-from tests.support.timetabled import watch_stop
+from tests.support.timetabled import watch_stop, with_dirt
 
 
 def marked(spark, *groups):
@@ -78,7 +78,7 @@ def test_trips_follow_each_vehicle_even_past_a_stop_that_missed_it(spark):
     for stop, calls in zip(stops, zip(*vehicles)):
         records += watch_stop("10:00", polled_for[stop], lambda now: calls, bus_stop_code=stop)
 
-    followed = tracks.summarise_tracks(tracks.sightings(marked(spark, records)))
+    followed = tracks.summarise_tracks(tracks.sightings(marked(spark, with_dirt(records))))
     calls = trips.reconstruct_trips(followed, routes(spark, *line("99", stops)))
     found = {}
     for trip, _, stop, time in rows_of(calls, "trip_id", "call_no", "bus_stop_code", "arrived_at"):

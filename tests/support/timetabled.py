@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from datetime import timedelta
+from itertools import cycle
 
 from tests.support.builders import at, poll
 
@@ -15,3 +16,15 @@ def watch_stop(
         waits = sorted(arrival - now for arrival in announced(now) if arrival > now)
         records += poll(at(start) + timedelta(minutes=now), *waits[:3], **keys)
     return records
+
+
+def with_dirt(records: list[dict]) -> list[dict]:
+    """Add repeats, losing copies, records that can't be used and services without a name."""
+    faults = [
+        {},
+        {"source_file": "copy.json", "estimated_arrival_str": "junk", "load": None},
+        {"fetch_timestamp": "never"},
+        {"bus_rank": 7},
+        {"service_no": None, "operator": None},
+    ]
+    return records + [{**row, **fault} for row, fault in zip(records[::7], cycle(faults))]
