@@ -48,6 +48,7 @@ _OPTIONS = {
     "--day": {"type": date.fromisoformat, "help": "yyyy-mm-dd; by default today, local time"},
     "--legacy-estimates": {"action": "store_true", "help": "only read estimates without a zone"},
     "--stops": {"nargs": "+", "help": "stop codes; by default all stops of the route list"},
+    "--land-only": {"action": "store_true", "help": "leave the KPIs to the refresh command"},
     "--url": {"required": True, "help": "address of the feed"},
     "--district": {"default": "all", "help": "name under which to keep the routes"},
     "--header": {
@@ -100,7 +101,10 @@ def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
         stops = spark.createDataFrame([(code,) for code in args.stops], "bus_stop_code string")
     runs = collection.runs_starting_at(stops, local_now())
     fetch = partial(fetch_arrivals, url=args.url, feed=Feed(dict(args.header)))
-    _show_kpis(collection.run_polling_chain(runs, fetch, routes, args.raw, args.output))
+    if args.land_only:
+        collection.collect_polls(runs, fetch, routes, args.raw, args.output)
+    else:
+        _show_kpis(collection.run_polling_chain(runs, fetch, routes, args.raw, args.output))
 
 
 def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -209,7 +213,7 @@ _PACE = "--trigger --catch-up --files-per-batch"
 _COMMANDS = {
     "pull-routes": (_pull_routes, "--url --header --district --output"),
     "load-routes": (_load_routes, "--data --output"),
-    "poll": (_poll, "--url --header --stops --raw --output"),
+    "poll": (_poll, "--url --header --stops --raw --output --land-only"),
     "chain": (_chain, "--data --raw --output"),
     "gate": (_gate, "--data --output"),
     "land": (_land, "--data --raw --output"),

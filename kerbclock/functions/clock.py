@@ -32,6 +32,7 @@ def exact_seconds_between(start: str, end: str) -> Column:
 
 
 def exact_seconds_of(timestamp: str) -> Column:
+    """The timestamp as seconds, with its fraction."""
     return exact_seconds_between(_EPOCH, timestamp)
 
 
@@ -41,6 +42,7 @@ def seconds_of(timestamp: str) -> Column:
 
 
 def timestamp_of(seconds: Column | str) -> Column:
+    """Seconds as a ``timestamp_ntz``."""
     return F.expr(_EPOCH) + as_column(seconds) * F.expr("INTERVAL 1 SECOND")
 
 
@@ -70,10 +72,12 @@ def midnight_of(date: str) -> Column:
 
 
 def second_of_day(seconds: str) -> Column:
+    """The seconds since midnight, 0 to 86,399."""
     return F.expr(f"int(pmod({seconds}, {SECONDS_PER_DAY}))")
 
 
 def hour_of_day(seconds: str) -> Column:
+    """The hour on the clock, 0 to 23."""
     return F.expr(f"int(pmod({seconds}, {SECONDS_PER_DAY}) div 3600)")
 
 

@@ -28,6 +28,7 @@ def to_hundredths(published: str) -> Column:
 
 
 def from_hundredths(value: Column | str) -> Column:
+    """Hundredths as the double that is published."""
     return as_column(value) / 100.0
 
 

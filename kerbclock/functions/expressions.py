@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 
 def as_column(value: Column | str) -> Column:
+    """A column as it is, or the column of a SQL expression."""
     return F.expr(value) if isinstance(value, str) else value
 
 

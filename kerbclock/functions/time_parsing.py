@@ -5,12 +5,13 @@ the layout, and a cast then rejects days and times that don't exist. Unreadable
 also in ANSI mode. Results are *seconds*, as defined in :mod:`kerbclock.functions.clock`.
 """
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbclock.functions.clock import LOCAL_UTC_OFFSET_SECONDS
+from kerbclock.functions.clock import LOCAL_UTC_OFFSET_SECONDS, LOCAL_ZONE
 from kerbclock.functions.expressions import whole_match
 
 EstimateParser = Callable[[str], Column]
@@ -20,6 +21,7 @@ _TIME = r"\d\d:\d\d:\d\d"
 _HOUR = r"(?:[01][0-9]|2[0-3])"
 _MINUTE = r"[0-5][0-9]"
 _OFFSET_UP_TO_18_HOURS = rf"[+-](?:(?:0\d|1[0-7]):{_MINUTE}|18:00)"
+_LOCAL_OFFSET = str(LOCAL_ZONE).removeprefix("UTC")
 
 
 def _written_seconds(text: str) -> str:
@@ -32,6 +34,7 @@ def _if_written_as(text: str, pattern: str, value: str) -> Column:
 
 
 def is_real_date(text: str) -> Column:
+    """Whether the text is exactly ``yyyy-MM-dd``, and that day exists."""
     return F.expr(f"{whole_match(text, _DATE)} AND try_cast({text} AS date) IS NOT NULL")
 
 
@@ -54,15 +57,14 @@ def parse_file_name_time(name: str) -> Column:
 
 def parse_estimate(text: str) -> Column:
     """Local seconds of an ISO arrival estimate. ``Z`` and offsets are converted; none is local."""
-    pattern = rf"{_DATE}[T ]{_TIME}(?:\.\d{{1,9}})?(?:Z|{_OFFSET_UP_TO_18_HOURS})?"
-    sign, hours, minutes = f"substr({text}, -6, 1)", f"substr({text}, -5, 2)", f"right({text}, 2)"
-    offset = f"(try_cast({hours} AS int) * 3600 + try_cast({minutes} AS int) * 60)"
-    to_local = f"""CASE
-        WHEN endswith({text}, 'Z') THEN {LOCAL_UTC_OFFSET_SECONDS}
-        WHEN contains({text}, '+') THEN {LOCAL_UTC_OFFSET_SECONDS} - {offset}
-        WHEN {sign} = '-' THEN {LOCAL_UTC_OFFSET_SECONDS} + {offset}
-        ELSE 0 END"""
-    return _if_written_as(text, pattern, f"{_written_seconds(text)} + {to_local}")
+    written = rf"{_DATE}[T ]{_TIME}(?:\.\d{{1,9}})?"
+    # Most estimates are in local time, and are spared the costly look-up of a zone.
+    is_local = whole_match(text, f"{written}(?:{re.escape(_LOCAL_OFFSET)})?")
+    is_zoned = whole_match(text, f"{written}(?:Z|{_OFFSET_UP_TO_18_HOURS})")
+    converted = f"unix_seconds(try_cast({text} AS timestamp_ltz)) + {LOCAL_UTC_OFFSET_SECONDS}"
+    return F.expr(
+        f"CASE WHEN {is_local} THEN {_written_seconds(text)} WHEN {is_zoned} THEN {converted} END"
+    )
 
 
 def parse_legacy_estimate(text: str) -> Column:

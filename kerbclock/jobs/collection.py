@@ -23,6 +23,9 @@ from kerbclock.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Is given the runs that are in service, and returns their calls to the feed.
+Fetch = Callable[[DataFrame], DataFrame]
+
 
 def runs_starting_at(stops: DataFrame, time: datetime) -> DataFrame:
     """One polling run for each distinct ``bus_stop_code``, started at a local time."""
@@ -76,22 +79,23 @@ def land_answers(
     return dates
 
 
+def collect_polls(
+    runs: DataFrame, fetch: Fetch, routes: DataFrame, raw_folder: str, output_folder: str
+) -> list[str]:
+    """Gate, fetch and land. Returns the dates on which answers landed; skipped runs land none."""
+    due = check_service_hours(runs, routes, output_folder).where(F.col("decision") == "run")
+    return land_answers(due, fetch(due), raw_folder, output_folder)
+
+
 def run_polling_chain(
-    runs: DataFrame,
-    fetch: Callable[[DataFrame], DataFrame],
-    routes: DataFrame,
-    raw_folder: str,
-    output_folder: str,
+    runs: DataFrame, fetch: Fetch, routes: DataFrame, raw_folder: str, output_folder: str
 ) -> DataFrame:
     """Gate, fetch, land and transform. Returns the KPIs of the dates on which answers landed.
 
-    ``fetch`` is given the runs that are in service and returns their calls to the feed. The dates
-    are computed from all their envelopes, earlier ones included, and written to
+    The dates are computed from all their envelopes, earlier ones included, and written to
     ``daily_kpis.csv``. Each stage can be repeated, so after a failure just run the chain again.
     """
-    decisions = check_service_hours(runs, routes, output_folder)
-    due = decisions.where(F.col("decision") == "run")
-    dates = land_answers(due, fetch(due), raw_folder, output_folder)
+    dates = collect_polls(runs, fetch, routes, raw_folder, output_folder)
     files = envelopes_as_files(landed_envelopes(runs.sparkSession, raw_folder).read(dates))
     with screened_records(files, output_folder) as records:
         kpis = materialize(daily_kpis(records))

@@ -19,6 +19,7 @@ from kerbclock.schemas import BUS_RECORDS, POLL_KEY, RANKS, SNAPSHOT_KEY, column
 
 
 def of_ranks(records: DataFrame, ranks: Sequence[int] = RANKS) -> DataFrame:
+    """The records of the given ranks; by default, of all that the feed announces."""
     return records.where(F.col("bus_rank").isin(*ranks))
 
 

@@ -55,8 +55,8 @@ def match_buses(paired: DataFrame, threshold: int | str = ROLLOVER_THRESHOLD) ->
     ``threshold`` is a number, or the name of a column that holds one for each row.
     """
     expected = [f"{same_bus_before('eta', k)} - elapsed AS expected{k}" for k in SCORED_RANKS]
-    judged = paired.selectExpr("*", f"coalesce(prev_eta1 <= {threshold}, false) AS rolled_over")
-    return judged.selectExpr("*", *expected)
+    decided = paired.selectExpr("*", f"coalesce(prev_eta1 <= {threshold}, false) AS rolled_over")
+    return decided.selectExpr("*", *expected)
 
 
 def score_buses(matched: DataFrame) -> DataFrame:

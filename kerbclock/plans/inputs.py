@@ -9,20 +9,25 @@ from kerbclock.sources.tables import read_table
 
 
 def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat bus records as they landed, copies included."""
     return read_table(spark, data_dir, "arrivals")
 
 
 def routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route list in use."""
     return read_table(spark, data_dir, "bus_routes")
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per poll of a service."""
     return build_snapshots(arrivals(spark, data_dir))
 
 
 def scored_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots matched with their predecessors, with drift, delay and on-time flags."""
     return score_snapshots(snapshots(spark, data_dir))
 
 
 def marked_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots with their stretch of polling and the departures so far."""
     return mark_departures(snapshots(spark, data_dir))

@@ -49,6 +49,7 @@ class Feed:
     transport: Callable[[str, Mapping[str, str], float], Answer] = http_get
 
     def get(self, url: str, query: Mapping[str, object], timeout: float) -> Answer:
+        """Make one call, with the query added to any that the address already has."""
         address = f"{url}{'&' if '?' in url else '?'}{urlencode(query)}"
         return self.transport(address, {"accept": "application/json", **self.headers}, timeout)
 

@@ -10,6 +10,7 @@ _COPY_BUFFER_BYTES = 1 << 20
 
 
 def join_path(folder: str, *names: str) -> str:
+    """A path below a folder. Unlike ``pathlib``, this leaves a ``scheme://`` intact."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 

@@ -1,5 +1,6 @@
 """A partitioned table in a folder, and the ways to change it that are safe to repeat."""
 
+import secrets
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -69,7 +70,10 @@ class StoredTable:
         return writer.partitionBy(*self.partition_by)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").save(str(self.path))
+        """Add the rows as new files."""
+        # A job commits all finished tasks of its attempt number, also those a killed job left.
+        own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows).options(**own_attempt).mode("append").save(str(self.path))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall into, and leave the others unwritten."""

@@ -6,7 +6,7 @@ import pytest
 
 from kerbclock.sources.scratch import materialize, shared_folder
 from kerbclock.sources.stored_table import StoredTable
-from tests.support.builders import DAY, NEXT_DAY, frame
+from tests.support.builders import DAY, NEXT_DAY, frame, write_rows
 from tests.support.comparison import data_files, rows_of
 
 SCHEMA = "date string, name string, value int"
@@ -32,6 +32,14 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, output):
     assert rows_of(table.read()) == [(DAY, "a", 1)]
 
 
+def test_an_append_does_not_adopt_the_tasks_of_a_job_that_was_killed(spark, tmp_path):
+    finished_task = tmp_path / "_temporary" / "0" / "task_1_0001_m_000000" / f"date={DAY}"
+    write_rows(finished_task / "part-0.parquet", [("a", 1)], "name string, value int")
+    table = StoredTable(spark, str(tmp_path), SCHEMA)
+    table.insert_missing(frame(spark, [(DAY, "a", 1)], SCHEMA), ["name"])
+    assert rows_of(table.read()) == [(DAY, "a", 1)]
+
+
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

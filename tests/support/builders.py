@@ -35,7 +35,7 @@ def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: str) -> Dat
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def write_rows(path: Path, rows: Iterable[dict], schema: str) -> None:
+def write_rows(path: Path, rows: Iterable[dict | tuple], schema: str) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(rows, schema), path)
 
