@@ -1,24 +1,29 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the neighbour, or itself, that hashes lowest. The graph shrinks
-by a constant factor per pass whatever its diameter, so a chain of a million nodes takes about
-twenty passes and the total work is a small multiple of the first. A hub is reduced by a partial
-aggregate and never has its neighbours paired or collected.
+In each pass every node points to the neighbour, or itself, that hashes lowest, and merges into
+where that one points. The graph shrinks by a constant factor per pass whatever its diameter, so a
+chain of a million nodes takes about fourteen passes and the total work is a small multiple of the
+first. A hub is reduced by a partial aggregate and never has its neighbours paired or collected.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbclock.frames import reshuffled
 from kerbclock.sources.scratch import materialize
 
+# A hub takes on its lowest neighbour's hash. Only if that is kept do all the others follow at once.
+_PASSES_PER_SEED = 3
+
 
 def _elect_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the ``leader`` among itself and its neighbours."""
+    """For each ``node``, the ``leader`` into which it merges, at most two links away."""
     ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("leader"))
+        F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("node"))
         for end in ("node", "neighbour")
     ]
-    return links.groupBy("node").agg(F.min(F.least(*ranked))["leader"].alias("leader"))
+    pointers = links.groupBy("node").agg(F.min(F.least(*ranked))["node"].alias("lowest"))
+    return pointers.join(reshuffled(pointers.toDF("lowest", "leader")), "lowest").drop("lowest")
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -45,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     merges = []
     while not links.isEmpty():
-        leaders = materialize(_elect_leaders(links, seed=len(merges)))
+        leaders = materialize(_elect_leaders(links, seed=len(merges) // _PASSES_PER_SEED))
         links = materialize(_contract(links, leaders))
         merges.append(leaders)
 
