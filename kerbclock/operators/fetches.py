@@ -6,16 +6,19 @@ Decisions are made on narrow rows. Response bodies are shuffled once, when the a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbclock.frames import histogram, histogram_percentile
-from kerbclock.functions import clock
-from kerbclock.functions.strict_json import is_json_object
+from kerbclock.frames import evaluated_once, histogram, histogram_percentile
+from kerbclock.functions import clock, strict_json
 
 ENVELOPE_KEY = ("bus_stop_code", "source_file")
 
 
+def _has_good_status() -> Column:
+    return F.col("http_status") < 400
+
+
 def is_good_attempt() -> Column:
     """Whether a call ended without an error status and with one JSON object. Never null."""
-    return F.when(F.col("http_status") < 400, is_json_object("body")).otherwise(False)
+    return F.when(_has_good_status(), strict_json.is_json_object("body")).otherwise(False)
 
 
 def run_outcomes(runs: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -120,3 +123,34 @@ def fetch_reliability(runs: DataFrame, attempts: DataFrame) -> DataFrame:
         )
     )
     return by_outcome.join(by_duration, stop_day, "left").fillna({"attempts": 0, "timeouts": 0})
+
+
+def audit_gate(decisions: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per stop and day, the gate's decisions against what the feed had to say at the time.
+
+    An *idle* run polled although the feed listed no service; a *missed* one was skipped although it
+    listed some, as happens when last buses run after midnight. This takes calls that were recorded
+    outside service hours too. A run without a readable answer is neither.
+    """
+    listing = strict_json.parse_framed("body", "Services array<string>")
+    services = F.coalesce(F.array_size(strict_json.document("listing")["Services"]), F.lit(0))
+    listed = (
+        attempts.where(_has_good_status())
+        .select("run_id", evaluated_once(listing).alias("listing"))
+        .where(strict_json.fits("listing"))
+        .groupBy("run_id")
+        .agg(F.max(services).alias("services"))
+    )
+    polled = F.col("decision") == "run"
+    missed = ~polled & (F.col("services") > 0)
+    return (
+        decisions.join(listed, "run_id", "left")
+        .groupBy("bus_stop_code", clock.date_text("started_at").alias("date"))
+        .agg(
+            F.count_if(polled).alias("polled_runs"),
+            F.count_if(polled & (F.col("services") == 0)).alias("idle_runs"),
+            F.count_if(~polled).alias("skipped_runs"),
+            F.count_if(missed).alias("missed_runs"),
+            F.min(F.when(missed, F.col("started_at"))).alias("first_missed"),
+        )
+    )

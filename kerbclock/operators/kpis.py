@@ -14,7 +14,7 @@ from kerbclock.frames import grouping_id_of
 from kerbclock.functions.clock import hour_of_day
 from kerbclock.functions.exact import published_mean, published_percentage
 from kerbclock.functions.time_parsing import EstimateParser, parse_estimate
-from kerbclock.operators.rollover import ON_TIME_BAND, score_snapshots
+from kerbclock.operators.rollover import ON_TIME_BAND, follows_on, score_snapshots
 from kerbclock.operators.snapshots import build_snapshots
 from kerbclock.schemas import DAILY_KPIS, RANKS, SCORED_RANKS, SERIES_KEY, column_names
 
@@ -179,3 +179,22 @@ def measured_punctuality(scored: DataFrame) -> DataFrame:
             published_percentage("on_time_cases", compared).alias("pct_on_time_measured"),
         )
     )
+
+
+def punctuality_by_tracking(scored: DataFrame) -> DataFrame:
+    """Each operator's punctuality among tracked and untracked next buses.
+
+    The drift of a bus that the feed can't see may say more about the feed than about the bus. Only
+    buses compared with a recent poll count. The snapshots must have been built with positions.
+    """
+    tracking = "CASE monitored1 WHEN 1 THEN 'tracked' WHEN 0 THEN 'untracked' ELSE 'unknown' END"
+    return (
+        scored.where(F.isnotnull("drift1") & follows_on())
+        .groupBy("operator", F.expr(tracking).alias("tracking"))
+        .agg(
+            F.count("*").alias("compared_buses"),
+            published_percentage("count_if(on_time1)", "count(*)").alias("pct_on_time"),
+            published_mean("sum(delay1)", "count(*)").alias("avg_delay_minutes"),
+            published_mean("sum(abs(capped1))", "count(*)").alias("avg_abs_drift_minutes"),
+        )
+    )

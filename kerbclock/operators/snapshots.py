@@ -19,7 +19,8 @@ def build_snapshots(
 ) -> DataFrame:
     """Deduplicate flat records and pivot them into snapshots, in one shuffle.
 
-    With ``with_position``, ``positionK`` holds the ``latitude`` and ``longitude`` texts.
+    With ``with_position``, ``positionK`` holds the ``latitude`` and ``longitude`` texts, and
+    ``monitoredK`` the feed's flag for whether the bus is tracked.
     """
     polls = surviving_buses(records, with_position=with_position)
     return snapshots_of_polls(polls, with_position, parser)
@@ -31,6 +32,7 @@ def _cells(rank: int, with_position: bool, parser: EstimateParser) -> dict[str,
     cells = {f"due{rank}": parser(f"estimate{rank}"), f"load{rank}": load_category(f"code{rank}")}
     if with_position:
         cells[f"position{rank}"] = F.struct(f"{bus}.latitude", f"{bus}.longitude")
+        cells[f"monitored{rank}"] = F.col(f"{bus}.monitored")
     return cells
 
 

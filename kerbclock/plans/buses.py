@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbclock.operators import positions, tracks, transfers
 from kerbclock.operators.records import typed_records
-from kerbclock.operators.snapshots import build_snapshots
-from kerbclock.plans.inputs import arrivals, marked_snapshots
+from kerbclock.plans.inputs import arrivals, located_snapshots, marked_snapshots
 
 
 def bus_departures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +40,7 @@ def position_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _speeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positions.measure_speeds(build_snapshots(arrivals(spark, data_dir), with_position=True))
+    return positions.measure_speeds(located_snapshots(spark, data_dir))
 
 
 def bus_speeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,11 @@ def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_snapshots(arrivals(spark, data_dir))
 
 
+def located_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots with each bus's position and tracking flag."""
+    return build_snapshots(arrivals(spark, data_dir), with_position=True)
+
+
 def scored_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots matched with their predecessors, with drift, delay and on-time flags."""
     return score_snapshots(snapshots(spark, data_dir))

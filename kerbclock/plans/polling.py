@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbclock.jobs import collection
 from kerbclock.operators import fetches
+from kerbclock.operators.service_hours import gate_runs
 from kerbclock.plans import inputs
 from kerbclock.sources.raw_folder import landed_envelopes
 from kerbclock.sources.scratch import scratch_folder
@@ -45,3 +46,9 @@ def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stop and day, how often fetching worked at once, later or never, and how slow it was."""
     return fetches.fetch_reliability(*_runs_and_attempts(spark, data_dir))
+
+
+def gate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the gate skipped a run while buses were running, or polled while none were."""
+    runs, attempts = _runs_and_attempts(spark, data_dir)
+    return fetches.audit_gate(gate_runs(runs, inputs.routes(spark, data_dir)), attempts)

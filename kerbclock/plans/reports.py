@@ -6,6 +6,7 @@ from kerbclock.functions.time_parsing import parse_legacy_estimate
 from kerbclock.jobs import restatement
 from kerbclock.operators import crowding, kpi_history, kpis, sketches
 from kerbclock.operators.records import typed_records
+from kerbclock.operators.rollover import score_snapshots
 from kerbclock.plans import inputs
 from kerbclock.sources.kpi_csv import read_kpi_csv, write_kpi_csv
 from kerbclock.sources.scratch import scratch_folder
@@ -66,6 +67,11 @@ def measured_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.measured_punctuality(inputs.scored_snapshots(spark, data_dir))
 
 
+def punctuality_by_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How punctuality differs between the buses that the feed tracks and those it can't see."""
+    return kpis.punctuality_by_tracking(score_snapshots(inputs.located_snapshots(spark, data_dir)))
+
+
 def worst_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most delayed services."""
     return kpi_history.worst_services(network_service_kpis(spark, data_dir))

@@ -3,9 +3,21 @@
 import pytest
 
 from kerbclock.operators import coverage, service_hours
+from kerbclock.operators.fetches import audit_gate
 from kerbclock.operators.snapshots import build_snapshots
-from kerbclock.schemas import POLL_RUNS
-from tests.support.builders import DAY, NEXT_DAY, arrivals, at, frame, record, route, routes, run
+from kerbclock.schemas import FETCH_ATTEMPTS, POLL_RUNS
+from tests.support.builders import (
+    DAY,
+    NEXT_DAY,
+    arrivals,
+    at,
+    attempt,
+    frame,
+    record,
+    route,
+    routes,
+    run,
+)
 from tests.support.comparison import rows_of
 
 
@@ -24,6 +36,16 @@ def test_the_gate_is_open_from_buffer_to_buffer_inclusive(spark):
     ]
 
 
+def test_the_audit_finds_runs_skipped_while_buses_ran_and_runs_that_found_none(spark):
+    some, none, unreadable = '{"Services": [{}]}', '{"Services": []}', '{"Services": 1}'
+    answers = {"00:10": some, "03:00": none, "06:00": none, "12:00": some, "13:00": unreadable}
+    runs = frame(spark, [run(n, time) for n, time in enumerate(answers)], POLL_RUNS)
+    calls = [attempt(n, 1, time, body=answers[time]) for n, time in enumerate(answers)]
+    decisions = service_hours.gate_runs(runs, routes(spark, route()))
+    audit = audit_gate(decisions, frame(spark, calls * 2, FETCH_ATTEMPTS))
+    assert rows_of(audit, *audit.columns[2:]) == [(3, 1, 2, 1, at("00:10"))]
+
+
 def test_only_the_overnight_window_waits_for_a_last_bus_after_midnight(spark):
     listed = routes(spark, route(first="0002", last="2330"), route(last="0015"))
     opens = at("2026-03-28 23:57")

@@ -7,7 +7,7 @@ import pytest
 
 from kerbclock.plans.catalog import QUERIES
 from kerbclock.plans.statements import statement
-from tests.support.comparison import assert_matches_sql
+from tests.support.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.support.concurrent import run_side_by_side
 
 # The queries whose statement goes by another name.
@@ -45,6 +45,13 @@ ESTIMATE_KEYS = {
     "disruption_detection": "started_at first_stop_code",
 }
 
+# The rows that a model must give a prediction for.
+EXAMPLES = {
+    "eta_correction_model": "held_out_waits",
+    "crowding_forecast": "held_out_loads",
+    "off_time_risk_model": "held_out_failures",
+}
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, odd_data) -> Iterator[dict[str, Future]]:
@@ -63,6 +70,14 @@ def test_estimate_has_one_row_per_key(results, name):
     assert len(keys) == len(rows)
 
 
+@pytest.mark.parametrize("name", EXAMPLES)
+def test_model_scores_exactly_the_held_out_examples(results, odd_data, name):
+    columns, examples = run_sql(statement(EXAMPLES[name]), odd_data)
+    scored = [[row[column] for column in columns] for row in results[name].result().rows]
+    assert examples
+    assert_same_rows(scored, examples)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_plan_pairs_up_no_rows_and_calls_no_python_per_row(results, name):
     plan = results[name].result().plan
