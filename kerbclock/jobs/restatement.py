@@ -1,5 +1,7 @@
 """Publishing KPIs at the end of each day, and restating them when late records come in."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,20 +42,28 @@ def _compare_editions(restated: DataFrame, stored: DataFrame) -> DataFrame:
     return compared.withColumn("change_type", change_type)
 
 
+def _of_dates(records: DataFrame, dates: Collection[str]) -> DataFrame:
+    # The bound on the stored column lets the scan skip older files.
+    recent = records.where(F.col("fetch_timestamp") >= min(dates, default=""))
+    dated = recent.withColumn("date", date_text("fetch_timestamp"))
+    return dated.where(F.col("date").isin(*dates))
+
+
 def restate_kpis(records: DataFrame, late: DataFrame, output_folder: str) -> DataFrame:
     """Recompute the series that ``late`` records touch, upsert them and return the whole table.
 
     ``records`` are all records, the late ones included. ``change_type`` tells how a row relates to
     the first edition, and merging the same records again leaves it as it is. Dates without late
-    records are not written.
+    records are not written. One that the table lacks is computed whole, which also restores a date
+    that a failure caught while it was being replaced.
     """
     table = Warehouse(records.sparkSession, output_folder).published_kpis
     touched = materialize(usable_records(late).select("date", key_hash(SERIES_KEY)).distinct())
-    dates = table.partitions_of(touched)
+    dates = set(table.partitions_of(touched))
     if dates:
-        # The bound on the stored column lets the scan skip older files.
-        recent = records.where(F.col("fetch_timestamp") >= dates[0])
-        dated = recent.withColumn("date", date_text("fetch_timestamp"))
-        stale = filter_by_hash(dated.where(F.col("date").isin(dates)), SERIES_KEY, touched)
+        lacking = dates - set(table.stored_partitions())
+        stale = filter_by_hash(_of_dates(records, dates - lacking), SERIES_KEY, touched)
+        if lacking:
+            stale = stale.unionByName(_of_dates(records, lacking))
         table.upsert(_compare_editions(daily_kpis(stale), table.read(dates)), SERIES_KEY)
     return table.read()

@@ -72,7 +72,11 @@ def _pooled_tallies() -> list[Column]:
 
 
 def _distinct_files() -> Column:
-    return F.expr("count(DISTINCT source_file) AS num_snapshots")
+    """The number of files in a series, or in part of one: 720 a day, and bounded by the clock.
+
+    ``count(DISTINCT ...)`` would first aggregate all the tallies per file, which is slower.
+    """
+    return F.expr("bigint(size(collect_set(source_file))) AS num_snapshots")
 
 
 def measures(names: Sequence[str] = MEASURES) -> list[Column]:

@@ -28,3 +28,10 @@ def test_changes_are_told_against_the_first_edition_however_often_merged(spark,
         (NEXT_DAY, "99", "unchanged", 1, 1),
     ]
     assert data_files(f"{output}/published_kpis/date={NEXT_DAY}") == untouched
+
+
+def test_a_date_that_the_table_lacks_is_computed_whole(spark, output):
+    late = record(service_no="late", landed_at=at(f"{NEXT_DAY} 03:00"))
+    records = arrivals(spark, [record(), late])
+    merged = restate_kpis(records, records.where(~landed_on_its_day()), output)
+    assert rows_of(merged, "service_no", "num_snapshots") == [("99", 1), ("late", 1)]
