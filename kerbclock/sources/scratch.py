@@ -9,8 +9,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbclock.session import session_settings
 from kerbclock.sources.storage import Storage, join_path
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -33,11 +36,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage, by way of a Parquet table.
 
     Unlike an RDD checkpoint, this computes them once, lets readers prune columns, and gives the
-    planner their true size, which it checks before it broadcasts them.
+    planner their true size, which it checks before it broadcasts them. The shuffles that led to the
+    table are released as soon as it is written.
     """
     spark = rows.sparkSession
     path = join_path(scratch_folder(spark, "stage"), "rows")
-    rows.write.parquet(path)
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

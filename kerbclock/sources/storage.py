@@ -55,8 +55,16 @@ class Storage:
         """Move a file into a folder, which is created if need be."""
         file_system, source = self._locate(file)
         file_system.mkdirs(self._path(str(folder)))
-        if not file_system.rename(source, self._path(join_path(folder, source.getName()))):
-            raise OSError(f"Could not move {file} into {folder}")
+        self.rename(file, join_path(folder, source.getName()))
+
+    def rename(self, file: str, new_path: str) -> None:
+        file_system, source = self._locate(file)
+        if not file_system.rename(source, self._path(new_path)):
+            raise OSError(f"Could not rename {file} to {new_path}")
+
+    def write(self, target: str, content: bytes) -> None:
+        """Write a small new file."""
+        self.concatenate(content, (), target)
 
     def publish(self, finished_file: str, target: str) -> None:
         """Give a finished file its final name, so that readers never see it half written."""
