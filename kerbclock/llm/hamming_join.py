@@ -113,9 +113,10 @@ class MultiIndex:
             .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
         )
         member = F.struct("block", *postings.drop("key").columns)
-        tile = ["key", F.least("block", "partner"), F.greatest("block", "partner")]
-        tiles = dealt.groupBy(*tile).agg(F.collect_list(member).alias("members"))
-        return tiles.where("size(members) > 1").select("key", "members")
+        sides = [F.expr("least(block, partner) AS low"), F.expr("greatest(block, partner) AS high")]
+        tiles = dealt.groupBy("key", *sides).agg(F.collect_list(member).alias("members"))
+        has_both_sides = "array_min(members.block) = low AND array_max(members.block) = high"
+        return tiles.where(f"size(members) > 1 AND {has_both_sides}").select("key", "members")
 
     def _search_tile(
         self, pattern: int, members: pa.StructArray, screen: Screen | None
