@@ -49,8 +49,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "cast(size(item_ids) AS long) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
-        "longest_match",
-        "word_ranges",
     )
 
 
