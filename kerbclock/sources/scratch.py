@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbclock.session import session_settings
 from kerbclock.sources.storage import Storage, join_path
 
+MAX_LOOKUP_BYTES = 16 << 20
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -46,6 +47,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def lookup_table(rows: DataFrame, max_broadcast_bytes: int = MAX_LOOKUP_BYTES) -> DataFrame:
+    """Materialize rows for a join whose other side is far costlier to shuffle than they are.
+
+    They are broadcast if their files take at most ``max_broadcast_bytes``, and else joined as usual.
+    """
+    stored = materialize(rows)
+    n_bytes = stored._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return stored.hint("broadcast") if n_bytes <= max_broadcast_bytes else stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the several actions of a block. Lost partitions are simply recomputed."""
