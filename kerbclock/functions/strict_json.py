@@ -4,10 +4,12 @@ On its own, ``from_json`` accepts single quotes and ``NaN``, ignores whatever fo
 value, and rewrites ``1.50`` as ``1.5``. To catch trailing text, a document is parsed in a *frame*:
 an array in which an end mark follows it. The mark comes second only if the document was whole and
 alone.
+
+The parser's limits on depth and on the length of numbers and strings are lifted. What it would
+still alter or refuse is rewritten before parsing, in a way that :func:`verbatim` undoes.
 """
 
 import uuid
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,18 +20,32 @@ _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
 # The key of the frame and of its end mark. It is random, so that no document can imitate either.
 _MARK = f"frame_{uuid.uuid4().hex}"
 
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_COLON = r"\s*+:\s*+"
-_SIGNED_OR_FRACTIONAL = r"(?:-|\d++[.eE])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_BEFORE_COLON = r"\s*+:"
+
+# The parser refuses keys of over 50,000 characters, and has no option for that.
+_LONG_KEY_LENGTH = 40_000
+_LONG_KEY = rf'"(?=(?:[^"\\]|\\.){{{_LONG_KEY_LENGTH}}}+){_STRING[1:]}(?={_BEFORE_COLON})'
+_BEFORE_KEY, _AFTER_KEY = f'"{_MARK}<":', f',"{_MARK}>"'
+
+
+def _demote_long_keys(text: Column) -> Column:
+    """Turn ``"key": value`` into two members with short keys, the first with the key as value."""
+    next_long_key = rf'\G((?:[^"]++|(?!{_LONG_KEY}){_STRING})*+)({_STRING})'
+    demoted = F.regexp_replace(text, next_long_key, f"$1{_BEFORE_KEY}$2{_AFTER_KEY}")
+    return F.when(F.octet_length(text) > _LONG_KEY_LENGTH, demoted).otherwise(text)
 
 
 def parse_framed(text: Column | str, *fields: str) -> Column:
     """Parse text as an object with the DDL ``fields``. See :func:`fits` and :func:`document`."""
-    framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+    inside = F.transform(F.array(text), _demote_long_keys)[0]
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), inside, F.lit(f',{{"{_MARK}":true}}]}}'))
     element = ", ".join([*fields, f"{_MARK} boolean"])
     return F.from_json(framed, f"{_MARK} array<struct<{element}>>, unparsed string", _OPTIONS)
 
@@ -53,13 +69,20 @@ def is_json_object(text: str) -> Column:
     return F.exists(F.array(parse_framed(text)), fits)
 
 
-def quote_numbers(text: str, keys: Iterable[str]) -> Column:
-    """Turn the numbers under the given keys into strings, so that they are read as written.
+def quote_numbers(text: str) -> Column:
+    """Turn signed and fractional numbers into marked strings, so that they are read as written.
 
-    Plain integers survive parsing unchanged, so most documents need no rewrite. The pattern starts
-    at a key's closing quote and only looks back at the key once it has seen such a number.
+    Plain integers survive parsing unchanged, so most documents need no rewrite. Each match starts
+    where the last one ended and steps over whole strings, so that nothing inside one is touched.
     """
-    named = "|".join(keys)
-    member = rf'"(?={_COLON}{_SIGNED_OR_FRACTIONAL})(?<="(?:{named})")({_COLON})({_NUMBER})'
-    quoted = f"""regexp_replace({text}, r'{member}', '"$1"$2"')"""
-    return F.expr(f"if({text} RLIKE r'{member}', {quoted}, {text})")
+    before = rf'(?:[^"\d-]++|{_STRING}|\d++(?![.eE]))*+'
+    next_number = rf"\G({before})({_NUMBER})(?!{_BEFORE_COLON})"
+    may_have_one = F.col(text).rlike(r"[-+.eE]\d++\s*+[,}\]]")
+    quoted = F.regexp_replace(text, next_number, f'$1"{_MARK}#$2"')
+    return F.when(may_have_one, quoted).otherwise(F.col(text))
+
+
+def verbatim(leaf: str) -> str:
+    """SQL for a value that was parsed as text, with its numbers and keys as they were written."""
+    rewrites = rf'\A{_MARK}#|"{_MARK}#([^"]*)"|{_BEFORE_KEY}|{_AFTER_KEY}'
+    return f"if(contains({leaf}, '{_MARK}'), regexp_replace({leaf}, r'{rewrites}', '$1'), {leaf})"

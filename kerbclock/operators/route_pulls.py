@@ -92,11 +92,11 @@ def _route_value(column: str) -> str:
     """SQL for a column of the route list, taken from the parsed object ``route``."""
     value = f"route.{_FEED_KEYS[column]}"
     if column not in _NUMBERS:
-        return value
+        return strict_json.verbatim(value)
     # As JSON text a string keeps its quotes, so only true numbers pass the cast.
-    number = f"try_cast(to_json({value}) AS double)"
+    number = f"try_cast({strict_json.verbatim(f'to_json({value})')} AS double)"
     if column not in _WHOLE_NUMBERS:
-        return number
+        return f"if(abs({number}) < double('inf'), {number}, NULL)"
     return f"CASE WHEN {number} % 1 = 0 THEN try_cast({number} AS int) END"
 
 
@@ -107,7 +107,7 @@ def routes_of_pulls(pages: DataFrame, pulls: DataFrame) -> DataFrame:
     """
     texts = [key for column, key in _FEED_KEYS.items() if column not in _NUMBERS]
     fields = [f"{key} {'string' if key in texts else 'variant'}" for key in _FEED_KEYS.values()]
-    as_written = strict_json.quote_numbers("body", texts)
+    as_written = strict_json.quote_numbers("body")
     parsed = strict_json.parse_framed(as_written, f"value array<struct<{', '.join(fields)}>>")
     listed = F.posexplode_outer(strict_json.document(parsed)["value"]).alias("place", "route")
     needed = pulls.selectExpr(*PULL_KEY, "explode(page_ids) AS page_id")

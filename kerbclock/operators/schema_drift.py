@@ -1,68 +1,54 @@
 """A profile of the keys and types in the raw files, to notice when the feed changes."""
 
 import json
+import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbclock.functions.strict_json import is_json_object
+from kerbclock.shipping import ship_library
 from kerbclock.sources.raw_folder import json_files
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+# A value's type by its first character. Any other begins a number.
+_JSON_TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*"'
+# An optional key, and then a value, the start of a container or its end.
+_STEP = re.compile(rf"[\s,]*(?:({_STRING})\s*:\s*)?({_STRING}|[][{{}}]|[\w.+-]+)")
 
 
-def _path_counter() -> Callable[[Column], Column]:
-    """A UDF from a file's bytes to the number of its values per path and type.
+def _paths(content: str) -> Iterator[tuple[str, str]]:
+    """The path and type of each value in a valid JSON object. A stack stands in for recursion."""
+    open_paths = ["$"]
+    for key, value in _STEP.findall(content.strip())[1:]:
+        if value in "]}":
+            open_paths.pop()
+            continue
+        name = json.loads(key).encode(errors="replace").decode() if "\\" in key else key[1:-1]
+        path = f"{open_paths[-1]}.{name}" if key else f"{open_paths[-1]}[]"
+        yield path, _JSON_TYPES.get(value[0], "number")
+        if value in "[{":
+            open_paths.append(path)
 
-    Built-in functions can't recurse to an unknown depth. The helpers are nested so that they
-    travel with the task, and executors don't need this package installed.
-    """
 
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
+def profile_payloads(files: DataFrame) -> DataFrame:
+    """For each JSON path and type: how often and in how many files it occurs, and since when.
 
-    def count_paths(content: bytes) -> list[tuple[str, str, int]]:
-        try:
-            root = json.loads(content.decode(), parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return []
-        seen = []
-        containers = [("$", root)] if isinstance(root, dict) else []
-        for parent, container in containers:
-            if isinstance(container, dict):
-                members = [(f"{parent}.{key}", value) for key, value in container.items()]
-            else:
-                members = [(f"{parent}[]", value) for value in container]
-            seen += [(path, type(value)) for path, value in members]
-            containers += [member for member in members if isinstance(member[1], (dict, list))]
-        return [
-            (path.encode(errors="replace").decode(), _JSON_TYPES[kind], occurrences)
-            for (path, kind), occurrences in Counter(seen).items()
-        ]
+    Built-in functions can't descend to an unknown depth, so valid files are walked in Python.
+    """
+    ship_library(files.sparkSession)
 
     @F.pandas_udf("array<struct<json_path string, json_type string, occurrences bigint>>")
     def path_counts(contents: pd.Series) -> pd.Series:
-        return contents.map(count_paths)
+        return contents.map(lambda text: [(*seen, n) for seen, n in Counter(_paths(text)).items()])
 
-    return path_counts
-
-
-def profile_payloads(files: DataFrame) -> DataFrame:
-    """For each JSON path and type: how often and in how many files it occurs, and since when."""
-    counts = _path_counter()(F.col("content").cast("binary"))
     return (
         json_files(files)
-        .where(F.isnotnull("content"))
-        .select("modified_at", F.inline(counts))
+        .where(is_json_object("content"))
+        .select("modified_at", F.inline(path_counts(F.make_valid_utf8("content"))))
         .groupBy("json_path", "json_type")
         .agg(
             F.sum("occurrences").alias("occurrences"),

@@ -1,9 +1,18 @@
 """JSON is accepted only if it is whole and alone, and its numbers are read as written."""
 
 from kerbclock.functions import strict_json
-from tests.support.builders import evaluate
+from tests.support.builders import evaluate, frame
+from tests.support.comparison import rows_of
 
-OBJECTS = ["{}", ' {"a": [1, {"b": null}]}\n', '{"unparsed": "x"}']
+LONG_KEY = "k" * 60_000
+OBJECTS = [
+    "{}",
+    ' {"a": [1, {"b": null}]}\n',
+    '{"unparsed": "x"}',
+    f'{{"{LONG_KEY}": "{LONG_KEY}", "{LONG_KEY}2": 1}}',
+    f'{{"a": {"[" * 20_000}{"]" * 20_000}}}',
+    f'{{"a": {"9" * 1500}}}',
+]
 
 # Broken on purpose, and made up for the test.
 NOT_OBJECTS = [
@@ -24,6 +33,7 @@ NOT_OBJECTS = [
     '{}],"frame_closed":true}',
     '{}],"other":[1',
     "<html></html>",
+    f'{{"{LONG_KEY}\n": 1}}',
 ]
 
 
@@ -41,6 +51,18 @@ def test_leaves_keep_their_spelling(spark):
         '{"k": true}': "true",
         r'{"k": "says \"k\": 1.50"}': 'says "k": 1.50',
         '{"K": 1}': None,
+        r'{"k": 1.50}': "1.50",
+        '{"k": [1.50, {"k": 1.5}, "2.50]"]}': '[1.50,{"k":1.5},"2.50]"]',
+        f'{{"k": {{"{LONG_KEY}": -1}}}}': f'{{"{LONG_KEY}":-1}}',
     }
-    parsed = strict_json.parse_framed(strict_json.quote_numbers("x", ["k"]), "k string")
-    assert evaluate(spark, strict_json.document(parsed)["k"], expected) == expected
+    parsed = strict_json.parse_framed(strict_json.quote_numbers("x"), "k string")
+    leaves = frame(spark, [(text,) for text in expected], "x string").withColumn(
+        "leaf", strict_json.document(parsed)["k"]
+    )
+    assert dict(rows_of(leaves, "x", strict_json.verbatim("leaf"))) == expected
+
+
+def test_quoting_numbers_never_mends_broken_text(spark):
+    broken = [f'{{"a": 1.5, {rest}}}' for rest in ("1.5: 2", '"b": 01.5', '"b": 1.', '"b": -')]
+    fits = strict_json.fits(strict_json.parse_framed(strict_json.quote_numbers("x"), "a string"))
+    assert evaluate(spark, fits, broken) == dict.fromkeys(broken, False)
