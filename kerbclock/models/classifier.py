@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from kerbclock.sources.scratch import materialize
 
-_MAX_ITERATIONS = 15
+# The optimiser insists on a limit. With this one it stops only when the loss has settled.
+_UNLIMITED_ITERATIONS = 2**31 - 1
 
 
 def with_probabilities(
@@ -27,11 +28,13 @@ def with_probabilities(
     classes: int,
     regularisation: float,
     hashed_features: int = 2**12,
+    tolerance: float = 1e-4,
 ) -> DataFrame:
     """Add to ``rows`` the array ``probabilities`` of the labels 0 to ``classes - 1``.
 
-    Features are text columns. With fewer than two labels in training, no model is fitted and every
-    row gets the smoothed shares of the labels, which are equal when there are no examples at all.
+    Features are text columns, and fitting goes on until it converges within ``tolerance``. With
+    fewer than two labels in training, no model is fitted and every row gets the smoothed shares of
+    the labels, which are equal when there are no examples at all.
     """
     contexts = materialize(training.groupBy(*features, label).agg(F.count("*").alias("examples")))
     counts = dict(contexts.groupBy(label).agg(F.sum("examples")).collect())
@@ -44,7 +47,11 @@ def with_probabilities(
         inputCols=list(features), outputCol="features", numFeatures=hashed_features
     )
     regression = LogisticRegression(
-        labelCol=label, weightCol="examples", regParam=regularisation, maxIter=_MAX_ITERATIONS
+        labelCol=label,
+        weightCol="examples",
+        regParam=regularisation,
+        tol=tolerance,
+        maxIter=_UNLIMITED_ITERATIONS,
     )
     model = Pipeline(stages=[hasher, regression]).fit(contexts)
     predicted = vector_to_array(F.col("probability"))

@@ -24,7 +24,6 @@ FEATURES = (
     "pct_medium_load",
 )
 
-_MAX_ITERATIONS = 100
 _SETTLED_SHARE = 0.02
 
 Centres = list[list[float]]
@@ -90,7 +89,10 @@ def _fresh_seeds(groups: list[Row], clusters: int) -> Centres:
 
 
 def _iterate(points: DataFrame, means: Centres, clusters: int) -> tuple[Centres, Centres]:
-    """Centres that group the rows, and the means of those groups, which hardly any row prefers."""
+    """Centres that group the rows, and the means of those groups, which hardly any row prefers.
+
+    Every pass that moves a row lowers the total scatter, so the passes come to an end.
+    """
     assignments = {"now": _nearest("means", clusters), "before": _nearest("centres", clusters)}
     statistics = (
         *_summary(),
@@ -99,7 +101,7 @@ def _iterate(points: DataFrame, means: Centres, clusters: int) -> tuple[Centres,
         F.array(*(F.max_by(name, "now.squared") for name in FEATURES)).alias("remotest"),
     )
     centres, means_match_centres = [], False
-    for _ in range(_MAX_ITERATIONS):
+    while True:
         groups = sorted(
             points.withColumns({"means": _constant(means), "centres": _constant(centres)})
             .withColumns(assignments)
@@ -109,11 +111,10 @@ def _iterate(points: DataFrame, means: Centres, clusters: int) -> tuple[Centres,
         )
         moved, size = sum(g.moved for g in groups), sum(g.size for g in groups)
         if means_match_centres and moved <= size * _SETTLED_SHARE:
-            break
+            return centres, means
         seeds = _fresh_seeds(groups, clusters)
         means_match_centres = not seeds and len(groups) == len(means)
         centres, means = means, [group.mean for group in groups] + seeds
-    return centres, means
 
 
 def cluster_service_days(daily: DataFrame, clusters: int = 5) -> DataFrame:
