@@ -1,56 +1,52 @@
 """Linking the buses seen at different stops into whole vehicle trips.
 
-A *call* is a bus that was tracked until it reached a stop. Buses have no id, so a call is linked
-to the call at the next polled stop that best fits the timetable's running time, provided that each
-is the other's best fit. Chains of links are trips. Like series, trips end at midnight.
+A *call* is a bus that was tracked until it reached a stop. Buses have no id, so a route's polled
+places are visited in order, and at each the trips so far are matched with its calls: by how well
+these fit the timetable's running time, and without one bus overtaking another. A trip that finds
+no call stays open, so it survives any number of missed stops, and midnight.
 
-Calls are matched by sorting those of one leg on one day, never by pairing them up.
+Each place's matching depends on the one before, which built-in functions can't express. It is done
+in Python for one *spell* of a route at a time: its calls between two breaks of service.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbclock.frames import so_far, throughout
-from kerbclock.functions.clock import MINUTES_PER_DAY, timestamp_of
+from kerbclock.functions.clock import MINUTES_PER_DAY, POLL_INTERVAL_SECONDS, timestamp_of
 from kerbclock.functions.time_parsing import parse_hhmm
-from kerbclock.operators.components import with_component
 from kerbclock.operators.tracks import TRACK_KEY
+from kerbclock.operators.trip_linking import Call, number_trips
 from kerbclock.schemas import ROUTE_KEY, STOP_SERVICE_KEY, TIMETABLE_COLUMNS
+from kerbclock.shipping import ship_library
 from kerbclock.sources.scratch import materialize
 
 # An estimate made this shortly before the arrival is good enough to stand for it.
 _NEAR_SECONDS = 300
-
-# A running time may differ from the timetable's by two minutes plus half of it.
-_SLACK_SECONDS = 120
-_SLACK_SHARE = 0.5
+# If no bus of a route calls at any polled stop for this long, its service has paused.
+_BREAK_SECONDS = 3 * 3600
 
 # What is assumed where the timetable can't be read, and where distances are missing too.
 _FALLBACK_SECONDS_PER_KM = 180
 _FALLBACK_SECONDS_PER_STOP = 90
 
 _ROUTE_DAY = ("date", *ROUTE_KEY)
-_STOP_ON_ROUTE = (*_ROUTE_DAY, "bus_stop_code")
 
 
-def _calls(tracks: DataFrame, routes: DataFrame) -> DataFrame:
-    """Each arrival, placed on every direction that serves its stop: a terminus belongs to both."""
-    times = F.array(*map(parse_hhmm, TIMETABLE_COLUMNS))
-    places = (
-        routes.dropna(subset=["direction", "stop_sequence"])
-        .groupBy(*ROUTE_KEY, "bus_stop_code")
-        .agg(F.min(F.struct("stop_sequence", "distance_km", times.alias("times"))).alias("place"))
-    )
+def _arrivals(tracks: DataFrame) -> DataFrame:
+    """The tracks that reached their stop. Of a bus's two on either side of midnight, the later."""
+    at_stop = Window.partitionBy(*STOP_SERVICE_KEY).orderBy("last_due")
+    nearby = at_stop.rangeBetween(-POLL_INTERVAL_SECONDS // 2, POLL_INTERVAL_SECONDS // 2)
     return (
         tracks.where(f"abs(last_due - last_fetch) <= {_NEAR_SECONDS}")
-        .withColumn("track_id", F.md5(F.to_json(F.struct(*TRACK_KEY))))
-        .join(places, list(STOP_SERVICE_KEY))
+        .withColumn("last_date", F.max("date").over(nearby))
+        .where("date = last_date")
         .select(
-            *_STOP_ON_ROUTE,
-            "place",
+            "date",
+            *STOP_SERVICE_KEY,
             F.col("last_due").alias("arrival"),
-            "track_id",
-            F.concat_ws("-", "track_id", "direction").alias("call_id"),
+            F.md5(F.to_json(F.struct(*TRACK_KEY))).alias("track_id"),
         )
     )
 
@@ -70,67 +66,47 @@ def _scheduled_seconds(origin: str, destination: str) -> Column:
     )
 
 
-def _legs(calls: DataFrame, stride: int) -> DataFrame:
-    """From each stop with calls to the ``stride``-th next one on its route that day."""
-    along = Window.partitionBy(*_ROUTE_DAY).orderBy("place.stop_sequence", "bus_stop_code")
-    onward = {
-        "next_stop": F.lead("bus_stop_code", stride).over(along),
-        "next_place": F.lead("place", stride).over(along),
-    }
-    scheduled = _scheduled_seconds("place", "next_place")
-    return (
-        calls.select(*_STOP_ON_ROUTE, "place")
-        .distinct()
-        .withColumns(onward)
-        .where("next_stop IS NOT NULL")
-        .select(*_STOP_ON_ROUTE, "next_stop", scheduled.alias("scheduled"))
-    )
-
+def _polled_places(routes: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each ``place`` of a route at a polled stop, numbered, with its ``scheduled`` time en route.
 
-def _seconds_to_other_side(order: WindowSpec) -> Column:
-    """How far an origin is from the last destination before it in the order, and vice versa."""
-    last_origin, last_destination = (
-        F.expr(f"last(if({side}, moment, NULL), true)").over(so_far(order))
-        for side in ("is_origin", "NOT is_origin")
+    A stop has several places if it is a terminus of two directions, or if a loop calls there twice.
+    """
+    times = F.array(*map(parse_hhmm, TIMETABLE_COLUMNS)).alias("times")
+    along = Window.partitionBy(*ROUTE_KEY).orderBy("stop_sequence", "bus_stop_code")
+    leg = F.coalesce(_scheduled_seconds("before", "place"), F.lit(0))
+    return (
+        routes.dropna(subset=["direction", "stop_sequence"])
+        .join(arrivals.select(*STOP_SERVICE_KEY).distinct(), list(STOP_SERVICE_KEY))
+        .groupBy(*ROUTE_KEY, "stop_sequence", "bus_stop_code")
+        .agg(F.max(F.struct("stop_sequence", "distance_km", times)).alias("place"))
+        .withColumns({"place_no": F.row_number().over(along), "before": F.lag("place").over(along)})
+        .withColumn("scheduled", F.sum(leg.cast("double")).over(so_far(along)))
+        .drop("stop_sequence", "before")
     )
-    other = F.when(F.col("is_origin"), last_destination).otherwise(last_origin)
-    return F.coalesce(F.abs(F.col("moment") - other), F.lit(float("inf")))
 
 
-def _link(origins: DataFrame, destinations: DataFrame, legs: DataFrame) -> DataFrame:
-    """The pairs of an ``origin`` and a ``destination`` call that are each other's best fit.
+def _in_trips(calls: DataFrame) -> DataFrame:
+    """Add the ``spell`` of its route in which each call lies, and its ``trip`` in that spell."""
+    ship_library(calls.sparkSession)
 
-    Origins are moved forward by the scheduled running time and sorted in among the destinations.
-    Mutual best fits are then always neighbours in that order.
-    """
-    expected = origins.join(legs, list(_STOP_ON_ROUTE)).withColumns(
-        {"bus_stop_code": F.col("next_stop"), "moment": F.expr("arrival + scheduled")}
-    )
-    observed = destinations.withColumn("moment", F.col("arrival"))
-    events = expected.unionByName(observed, allowMissingColumns=True).selectExpr(
-        *_STOP_ON_ROUTE, "call_id", "moment", "scheduled", "scheduled IS NOT NULL AS is_origin"
-    )
+    def link(spell: pd.DataFrame) -> pd.DataFrame:
+        ordered = spell.sort_values(["place_no", "arrival", "track_id"])
+        rows = ordered[list(Call._fields)].itertuples(index=False)
+        return ordered.assign(trip=number_trips([Call(*row) for row in rows]))
 
-    at_stop = Window.partitionBy(*_STOP_ON_ROUTE)
-    forwards = at_stop.orderBy("moment", "call_id")
-    backwards = at_stop.orderBy(F.desc("moment"), F.desc("call_id"))
-    return (
-        events.withColumn("ahead", _seconds_to_other_side(backwards))
-        .withColumn("behind", _seconds_to_other_side(forwards))
-        .withColumn("event", F.struct("call_id", "moment", "scheduled", "is_origin", "behind"))
-        .withColumn("previous", F.lag("event").over(forwards))
-        .withColumn("gap", F.expr("moment - previous.moment"))
-        .where("is_origin != previous.is_origin AND gap < previous.behind AND gap <= ahead")
-        .withColumn("origin", F.expr("if(is_origin, event, previous)"))
-        .withColumn("destination", F.expr("if(is_origin, previous, event)"))
-        .where("destination.moment > origin.moment - origin.scheduled")
-        .where(f"gap <= {_SLACK_SECONDS} + {_SLACK_SHARE} * origin.scheduled")
-        .selectExpr("origin.call_id AS origin", "destination.call_id AS destination")
+    in_time = Window.partitionBy(*ROUTE_KEY).orderBy("arrival")
+    after_break = F.col("arrival") - F.lag("arrival").over(in_time) > _BREAK_SECONDS
+    spells = (
+        calls.withColumns({"km": F.col("place.distance_km"), "after_break": after_break})
+        .withColumn("spell", F.count_if("after_break").over(in_time))
+        .drop("after_break")
     )
+    linked = spells.withColumn("trip", F.lit(0).cast("bigint")).schema.toNullable()
+    return spells.groupBy(*ROUTE_KEY, "spell").applyInPandas(link, linked)
 
 
-def _settle_directions(calls: DataFrame) -> DataFrame:
-    """Keep an arrival in the directions in which it was linked, else in the one that it starts."""
+def _settle_places(calls: DataFrame) -> DataFrame:
+    """Keep an arrival at the places where it was linked, else at the earliest of its places."""
     placings = Window.partitionBy("track_id").orderBy(
         F.desc("is_linked"), "place.stop_sequence", "direction"
     )
@@ -138,31 +114,25 @@ def _settle_directions(calls: DataFrame) -> DataFrame:
     return ranked.where("is_linked OR choice = 1")
 
 
-def reconstruct_trips(tracks: DataFrame, routes: DataFrame, max_missed_stops: int = 1) -> DataFrame:
+def reconstruct_trips(tracks: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per call, in its trip, with the running time from the trip's previous call.
 
-    Calls that find no partner at the next polled stop try the one after, up to
-    ``max_missed_stops`` times, so that a gap in polling needn't cut a trip in two. A call that
-    stays alone is a trip of one call. ``trip_id`` depends only on the trip's first call.
+    An arrival at a terminus can end one trip and begin the next. A call that stays alone is a trip
+    of one call. A trip's ``trip_id`` and ``date`` depend only on its first call.
     """
-    calls = materialize(_calls(tracks, routes))
-    links = materialize(_link(calls, calls, _legs(calls, stride=1)))
-    for missed in range(1, max_missed_stops + 1):
-        origins, destinations = (
-            calls.join(links.select(F.col(end).alias("call_id")), "call_id", "left_anti")
-            for end in ("origin", "destination")
-        )
-        links = links.union(materialize(_link(origins, destinations, _legs(calls, missed + 1))))
-
-    trip = Window.partitionBy("component").orderBy("arrival")
+    arrivals = materialize(_arrivals(tracks))
+    calls = arrivals.join(_polled_places(routes, arrivals), list(STOP_SERVICE_KEY))
+    trip = Window.partitionBy(*ROUTE_KEY, "spell", "trip").orderBy("arrival")
+    call_id = F.concat_ws("-", "track_id", "direction", "place.stop_sequence")
     in_trip = {
-        "trip_id": F.first("call_id").over(so_far(trip)),
+        "trip_id": F.first(call_id).over(so_far(trip)),
+        "date": F.first("date").over(so_far(trip)),
         "call_no": F.row_number().over(trip),
         "previous": F.lag(F.struct("bus_stop_code", "arrival", "place")).over(trip),
         "is_linked": F.count("*").over(throughout(trip)) > 1,
     }
     return (
-        _settle_directions(with_component(calls, "call_id", links).withColumns(in_trip))
+        _settle_places(_in_trips(calls).withColumns(in_trip))
         .withColumn("arrived_at", timestamp_of("arrival"))
         .withColumn("scheduled_seconds", _scheduled_seconds("previous.place", "place"))
         .selectExpr(
