@@ -1,11 +1,11 @@
 """Packing the many small raw files into a few large ones, without losing a byte."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from kerbclock.functions.clock import date_text
 from kerbclock.schemas import FILE_KEY
-from kerbclock.sources.raw_folder import packed_files
+from kerbclock.sources.raw_folder import packed_files, superseded_files
 
 
 class ArchiveMismatch(RuntimeError):
@@ -26,11 +26,18 @@ def archive_files(files: DataFrame, archive_folder: str) -> DataFrame:
     """Add files to the archive, verify it against them, and return the archive's manifest.
 
     Broken files and copies are kept too. The archive is only appended to, and the originals are
-    left alone. It can be read as a raw folder in the ``packed`` layout.
+    left alone. It can be read as a raw folder in the ``packed`` layout, which shows only the latest
+    version of a file that was archived more than once.
     """
     archive = packed_files(files.sparkSession, archive_folder)
     dated = files.withColumn("landing_date", date_text("modified_at"))
     archive.insert_missing(dated, FILE_KEY)
+    versions = archive.read().select(*FILE_KEY).join(files, "file_path", "left_semi")
+    newest = F.max("modified_at").over(Window.partitionBy("file_path"))
+    replaced = versions.withColumn("newest", newest).where("modified_at < newest").drop("newest")
+    superseded = superseded_files(files.sparkSession, archive_folder)
+    if not (unnoted := replaced.subtract(superseded.read())).isEmpty():
+        superseded.append(unnoted)
 
     given = _totals_by_date(dated)
     stored = archive.read([totals.landing_date for totals in given])

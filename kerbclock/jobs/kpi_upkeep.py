@@ -1,29 +1,57 @@
-"""Keeping the stored KPI table equal to the KPIs of all records received so far."""
+"""Keeping the stored KPI table equal to the KPIs of all records received so far.
+
+Records that come in order are added to their series' row in ``kpi_progress``, so a batch costs the
+same at night as in the morning. All records are also logged in ``kpi_inputs``, which is only read
+to match a series anew after a late or repeated poll.
+"""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from kerbclock.frames import filter_by_hash, key_hash, reshuffled
-from kerbclock.operators.kpis import daily_kpis
+from kerbclock.frames import filter_by_hash, key_hash
+from kerbclock.operators.kpi_progress import advance, kpis_so_far, out_of_order
 from kerbclock.operators.records import usable_records
+from kerbclock.operators.snapshots import build_snapshots
 from kerbclock.schemas import SERIES_KEY
+from kerbclock.sources.scratch import cached
 from kerbclock.sources.warehouse import Warehouse
 
 
-def absorb_records(warehouse: Warehouse, records: DataFrame, batch_id: int) -> list[str]:
-    """Log a batch of records and upsert the KPI rows it changes. Returns the dates rewritten.
+def _update_progress(
+    warehouse: Warehouse, batch: DataFrame, continued: set[str], rebuilt: set[str]
+) -> None:
+    log, table = warehouse.kpi_inputs, warehouse.kpi_progress
+    progress = table.read(continued)
+    stale_series = out_of_order(progress, batch).select("date", key_hash(SERIES_KEY))
+    with cached(stale_series) as stale:
+        records = batch.where(batch.date.isin(*continued)).drop("fetch_second")
+        if stale_dates := continued and log.partitions_of(stale):
+            hashes = stale.select("key_hash")
+            progress = filter_by_hash(progress, SERIES_KEY, hashes, "left_anti")
+            records = filter_by_hash(records, SERIES_KEY, hashes, "left_anti")
+            records = records.unionByName(filter_by_hash(log.read(stale_dates), SERIES_KEY, hashes))
+        snapshots = build_snapshots(records.unionByName(log.read(rebuilt)))
+        table.replace_partitions(advance(progress, snapshots), covering=rebuilt)
+
+
+def absorb_records(
+    warehouse: Warehouse, records: DataFrame, withdrawn_from: Collection[str] = ()
+) -> list[str]:
+    """Take a batch of ``KPI_INPUTS`` rows into ``daily_kpis``, and return the dates rewritten.
 
-    Only the series that the batch touches are matched again. A date without stored KPIs is
-    computed whole, which also restores one that a failure caught while it was being replaced.
+    A batch that is repeated after a failure only adds copies, which lose to their originals. Dates
+    whose log has had records ``withdrawn_from`` it are computed whole, and so is a date without
+    progress.
     """
-    log, table = warehouse.kpi_inputs, warehouse.daily_kpis
-    dates = log.put_batch(usable_records(records), batch_id)
-    if not dates:
-        return []
-
-    known = set(dates) & set(table.stored_partitions())
-    touched = reshuffled(log.read_batch(batch_id, known).select(key_hash(SERIES_KEY)).distinct())
-    stale = filter_by_hash(log.read(known), SERIES_KEY, touched)
-    kept = filter_by_hash(table.read(known), SERIES_KEY, touched, "left_anti")
-    changed = daily_kpis(stale.unionByName(log.read(set(dates) - known)))
-    table.replace_partitions(kept.unionByName(changed))
-    return dates
+    log, progress = warehouse.kpi_inputs, warehouse.kpi_progress
+    known = set(progress.stored_partitions())
+    with cached(usable_records(records)) as batch:
+        dates = {*log.partitions_of(batch), *withdrawn_from}
+        if not dates:
+            return []
+        log.extend(batch)
+        continued = (dates & known) - set(withdrawn_from)
+        _update_progress(warehouse, batch, continued, dates - continued)
+    warehouse.daily_kpis.replace_partitions(kpis_so_far(progress.read(dates)), covering=dates)
+    return sorted(dates)

@@ -14,7 +14,8 @@ def check_quality(records: DataFrame, output_folder: str) -> DataFrame:
     """Write the records that fail a check to ``failing_records``; return the report per date."""
     checked = materialize(check_records(records))
     table = Warehouse(records.sparkSession, output_folder).failing_records
-    table.replace_partitions(failing_records(checked))
+    covered = table.partitions_of(checked) if table.exists() else ()
+    table.replace_partitions(failing_records(checked), covered)
     return quality_report(checked)
 
 

@@ -42,6 +42,7 @@ _TALLIES = {
     "heavy_buses": f"sum({_buses_loaded('heavy')})",
     "medium_buses": f"sum({_buses_loaded('medium')})",
 }
+TALLY_NAMES = tuple(_TALLIES)
 
 _ROLLUP_LEVELS = {
     "operator_service": ("operator", "service_no"),
@@ -66,7 +67,7 @@ def tallies() -> list[Column]:
     return [F.expr(f"{aggregate} AS {name}") for name, aggregate in _TALLIES.items()]
 
 
-def _pooled_tallies() -> list[Column]:
+def pooled_tallies() -> list[Column]:
     """Aggregates that add up rows of tallies."""
     return [F.expr(f"sum({name}) AS {name}") for name in _TALLIES]
 
@@ -143,7 +144,7 @@ def network_kpis(scored: DataFrame) -> DataFrame:
         .agg(
             F.count("bus_stop_code").alias("num_stops"),
             F.sum("num_snapshots").alias("num_snapshots"),
-            *_pooled_tallies(),
+            *pooled_tallies(),
         )
         .select(*keys, "num_stops", *measures())
     )
@@ -161,7 +162,7 @@ def operator_rollup(scored: DataFrame) -> DataFrame:
         scored.groupBy(*SERIES_KEY)
         .agg(*tallies())
         .groupingSets([list(level) for level in _ROLLUP_LEVELS.values()], *keys)
-        .agg(F.coalesce(*grains).alias("grain"), *_pooled_tallies())
+        .agg(F.coalesce(*grains).alias("grain"), *pooled_tallies())
         .select("grain", *keys, "snapshot_rows", *measures(shown))
     )
 

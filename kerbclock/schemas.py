@@ -24,6 +24,12 @@ _BUS_RECORD_FIELDS = """
 """
 BUS_RECORDS = f"bus_stop_code string, date string, {_BUS_RECORD_FIELDS}"
 ARRIVALS = f"bus_stop_code string, {_BUS_RECORD_FIELDS}, landed_at timestamp_ntz"
+# What the KPIs need of a record, and the poll file that it came from, if that is known.
+KPI_INPUTS = """
+    bus_stop_code string, date string, fetch_timestamp string, source_file string,
+    service_no string, operator string, bus_rank int, estimated_arrival_str string, load string,
+    file_path string
+"""
 
 POLL_FILES = "file_path string, modified_at timestamp_ntz, content string"
 

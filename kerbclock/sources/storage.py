@@ -33,6 +33,11 @@ class Storage:
         file_system, location = self._locate(path)
         return file_system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        file_system, location = self._locate(path)
+        return file_system.makeQualified(location).toString()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern. Only the folders along the pattern are listed."""
         file_system, location = self._locate(pattern)
@@ -43,14 +48,6 @@ class Storage:
         parts = self.glob(join_path(folder, "part-*"))
         return sorted(parts, key=lambda path: (int(path.split("/")[-1].split("-")[1]), path))
 
-    def modified_millis(self, path: str) -> int:
-        file_system, location = self._locate(path)
-        return file_system.getFileStatus(location).getModificationTime()
-
-    def set_modified_millis(self, path: str, millis: int) -> None:
-        file_system, location = self._locate(path)
-        file_system.setTimes(location, millis, -1)
-
     def move_into(self, file: str, folder: str) -> None:
         """Move a file into a folder, which is created if need be."""
         file_system, source = self._locate(file)

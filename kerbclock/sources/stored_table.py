@@ -2,12 +2,14 @@
 
 import secrets
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from kerbclock.frames import empty_frame, join_null_safe
+from kerbclock.functions.clock import LOCAL_ZONE
 from kerbclock.schemas import column_names
 from kerbclock.sources.scratch import cached
 from kerbclock.sources.storage import Storage, join_path
@@ -16,6 +18,12 @@ from kerbclock.sources.storage import Storage, join_path
 _SINK_LOG = "_spark_metadata"
 
 
+def modified_since(moment: datetime) -> dict[str, str]:
+    """The options with which a reader skips the files last written before a local time."""
+    just_before = (moment - timedelta(seconds=1)).isoformat(timespec="seconds")
+    return {"modifiedAfter": just_before, "timeZone": str(LOCAL_ZONE)}
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """Files with a fixed schema, partitioned first by a date or by a fixed number of buckets.
@@ -53,6 +61,10 @@ class StoredTable:
             return self.read().where(F.col(self.partition_by[0]).isin(*partitions))
         return self._load(list(filter(storage.exists, map(self._folder_of, partitions))))
 
+    def stored_since(self, moment: datetime) -> "StoredTable":
+        """A view for reading that leaves out the files written before a local time."""
+        return replace(self, options={**self.options, **modified_since(moment)})
+
     def stored_partitions(self, *below: str) -> list[str]:
         """The dates or buckets that have a folder, or that have the folder ``below`` in theirs."""
         paths = Storage(self.spark).glob(self._folder_of("*", *below))
@@ -75,10 +87,19 @@ class StoredTable:
         own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         self._writer(rows).options(**own_attempt).mode("append").save(str(self.path))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall into, and leave the others unwritten."""
+    def replace_partitions(self, rows: DataFrame, covering: Collection[str] = ()) -> None:
+        """Replace the partitions that the rows fall into, and leave the others unwritten.
+
+        A partition in ``covering`` is replaced even if no row falls into it, and is then empty.
+        """
+        storage = Storage(self.spark)
+        before = {folder: storage.part_files(folder) for folder in map(self._folder_of, covering)}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(str(self.path))
+        for folder, files in before.items():
+            if files and storage.exists(files[0]):
+                nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
+                nothing.write.save(folder, self.format, "overwrite", **self.options)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key their partition doesn't hold yet. No file is rewritten."""
@@ -101,6 +122,40 @@ class StoredTable:
                 kept = join_null_safe(self.read(touched), changed_keys, key, "left_anti")
                 self.replace_partitions(kept.unionByName(changes))
 
+    def record(self, rows: DataFrame, key: Sequence[str], time: str) -> None:
+        """Like :meth:`upsert`, for a log in which each key has a fixed ``time``.
+
+        Only the rows' own period is read, and no file is rewritten unless a stored row changes.
+        """
+        if not self.exists():
+            self.append(rows)
+            return
+        first, last = rows.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
+        stored = self.read(self.partitions_of(rows)).where(F.col(time).between(first, last))
+        with cached(rows.selectExpr(*column_names(self.schema)).subtract(stored)) as news:
+            if not join_null_safe(news, stored.select(*key), key, "left_semi").isEmpty():
+                self.upsert(rows, key)
+            elif not news.isEmpty():
+                self.append(news)
+
+    def remove(self, keys: DataFrame, partitions: Collection[str]) -> None:
+        """Rewrite some partitions without the rows that equal one of ``keys`` in all its columns."""
+        if partitions:
+            kept = join_null_safe(self.read(partitions), keys, keys.columns, "left_anti")
+            self.replace_partitions(kept, covering=partitions)
+
+    def extend(self, rows: DataFrame) -> None:
+        """Append to a table that grows date by date, and in which repeated rows mean nothing.
+
+        When a date begins, the many small files of the one before it are rewritten as a few.
+        """
+        known = self.stored_partitions()
+        self.append(rows)
+        begun = set(self.stored_partitions()) - set(known)
+        earlier = ([date for date in known if date < new] for new in begun)
+        if closed := {max(dates) for dates in earlier if dates}:
+            self.replace_partitions(self.read(closed).distinct())
+
 
 @dataclass(frozen=True)
 class BatchLog(StoredTable):

@@ -6,6 +6,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from kerbclock import schemas
+from kerbclock.operators.kpi_progress import LAST_SNAPSHOT
+from kerbclock.operators.kpis import TALLY_NAMES
 from kerbclock.sources.storage import join_path
 from kerbclock.sources.stored_table import BatchLog, StoredTable
 
@@ -56,22 +58,42 @@ class Warehouse:
             by=["landing_date"],
         )
         self.processed_files = table(
-            "processed_files",
-            "file_path string, modified_at timestamp_ntz, batch_id bigint",
-            by=["batch_id"],
+            "processed_files", "location string, stored_at timestamp_ntz, date string"
+        )
+        self.file_dates = table(
+            "file_dates",
+            "file_path string, source_file string, date string, name_day string",
+            by=["name_day"],
         )
         self.bus_records = batch_log("bus_records", schemas.BUS_RECORDS)
         self.failing_records = table(
             "failing_records", f"{schemas.BUS_RECORDS}, failed_checks array<string>"
         )
-        self.kpi_inputs = batch_log(
-            "kpi_inputs", f"{_SNAPSHOT}, bus_rank int, estimated_arrival_str string, load string"
+        self.kpi_inputs = table("kpi_inputs", schemas.KPI_INPUTS)
+        self.kpi_progress = table(
+            "kpi_progress",
+            f"""bus_stop_code string, date string, service_no string, operator string,
+            {", ".join(f"{name} bigint" for name in (*TALLY_NAMES, *LAST_SNAPSHOT))},
+            closed_files bigint, open_files array<string>""",
         )
         self.daily_kpis = table("daily_kpis", schemas.DAILY_KPIS)
         self.published_kpis = table(
             "published_kpis",
             f"{schemas.DAILY_KPIS}, change_type string, published_num_snapshots bigint",
         )
+        self.dim_stop = table("dim_stop", "stop_key bigint, bus_stop_code string", by=())
+        self.dim_service = table(
+            "dim_service", "service_key bigint, service_no string, operator string", by=()
+        )
+        self.dim_date = table("dim_date", "date_key bigint, date string, day_type string", by=())
+        self.fact_service_day = table(
+            "fact_service_day",
+            """stop_key bigint, service_key bigint, date_key bigint, snapshot_rows bigint,
+            bus1_eta_count bigint, bus1_eta_sum double, bus2_eta_count bigint, bus2_eta_sum double,
+            delay_minutes_sum double, on_time_buses bigint, heavy_buses bigint,
+            medium_buses bigint""",
+            by=["date_key"],
+        )
         self.poll_sketches = table(
             "poll_sketches",
             "operator string, date string, records bigint, polls binary, stops binary, day string",
@@ -89,6 +111,12 @@ class Warehouse:
             {schemas.BUS_ROUTES}, bucket int""",
             by=["bucket"],
         )
+        self.stop_hours = table(
+            "stop_hours",
+            """bus_stop_code string, day_type string, route_rows bigint, opens int, closes int,
+            failed_district string""",
+            by=["day_type"],
+        )
         self.route_history = table(
             "route_history",
             f"""district string, service_no string, operator string, direction int,
@@ -129,6 +157,7 @@ class Warehouse:
         self.poll_sessions = table(
             "poll_sessions",
             """bus_stop_code string, session_start timestamp_ntz, session_end timestamp_ntz,
-            polls bigint, piece_start bigint, piece_end bigint, piece_polls bigint, date string""",
+            polls bigint, batch_id bigint, end_date string""",
+            by=["end_date"],
         )
         self.unanswered_runs = table("unanswered_runs", f"{_RUN}, failed_attempts bigint")

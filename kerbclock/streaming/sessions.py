@@ -1,14 +1,14 @@
 """Each stop's unbroken periods of polling. Outages show as the gaps between them.
 
 A poll that is days late can still join two sessions, which rules out session windows with a
-watermark. Sessions are stored cut into *pieces* at midnight, each piece carrying the extent of its
-whole session. A batch then recomputes only the dates it touches and stitches them to their
-neighbours, and no group is larger than one stop's day, however long a session runs.
+watermark. Sessions only ever grow and merge, so a batch's new polls are merged into the stored ones.
+These are kept under the date on which they end: however long a session has run, a poll that extends
+it rewrites that one date, or two across midnight.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,90 +16,70 @@ from kerbclock.frames import so_far
 from kerbclock.functions.clock import SECONDS_PER_DAY, date_text, timestamp_of
 from kerbclock.operators.records import distinct_polls
 from kerbclock.schemas import ARRIVALS
-from kerbclock.sources.stored_table import StoredTable
+from kerbclock.sources.scratch import cached
+from kerbclock.sources.stored_table import BatchLog
 from kerbclock.sources.warehouse import Warehouse
 from kerbclock.streaming.inbox import POLL_TRIGGER, Inbox, checkpoint_of, start
 
 SESSION_GAP_SECONDS = 300
 
-_PIECE = ("bus_stop_code", "date", "piece_start", "piece_end", "piece_polls")
 
-
-def _number_runs(rows: DataFrame, keys: list[str], begins: str, ends: str, gap: int) -> DataFrame:
-    """Give the same ``run_no`` to periods that follow each other within the gap."""
-    in_order = Window.partitionBy(*keys).orderBy(begins)
-    after_gap = F.col(begins) - F.lag(ends).over(in_order) > gap
-    return rows.withColumn("after_gap", after_gap).withColumn(
-        "run_no", F.count_if("after_gap").over(so_far(in_order))
-    )
-
-
-def _pieces(polls: DataFrame, gap: int) -> DataFrame:
-    stop_day = ["bus_stop_code", "date"]
-    once_each = polls.select(*stop_day, "fetch_second").distinct()
+def _runs(periods: DataFrame, keys: list[str], gap: int) -> GroupedData:
+    """Group the periods that overlap, or follow each other within the gap."""
+    in_order = Window.partitionBy(*keys).orderBy("session_start")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_gap = F.col("session_start") - reached > F.expr(f"INTERVAL {gap} SECONDS")
     return (
-        _number_runs(once_each, stop_day, "fetch_second", "fetch_second", gap)
-        .groupBy(*stop_day, "run_no")
-        .agg(
-            F.min("fetch_second").alias("piece_start"),
-            F.max("fetch_second").alias("piece_end"),
-            F.count("*").alias("piece_polls"),
-        )
-        .select(*_PIECE)
+        periods.withColumn("after_gap", after_gap)
+        .withColumn("run_no", F.count_if("after_gap").over(so_far(in_order)))
+        .groupBy(*keys, "run_no")
     )
 
 
-def _stitch(pieces: DataFrame, gap: int) -> DataFrame:
-    session = Window.partitionBy("bus_stop_code", "run_no")
-    return _number_runs(pieces, ["bus_stop_code"], "piece_start", "piece_end", gap).select(
-        *_PIECE,
-        timestamp_of(F.min("piece_start").over(session)).alias("session_start"),
-        timestamp_of(F.max("piece_end").over(session)).alias("session_end"),
-        F.sum("piece_polls").over(session).alias("polls"),
-    )
+def _extent() -> list[Column]:
+    return [F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")]
 
 
-def _reaches(dates: list[str], gap: int) -> Column:
-    """Whether a piece's session comes within the gap of one of the dates."""
-    first = date_text(f"session_start - INTERVAL {gap} SECONDS")
-    last = date_text(f"session_end + INTERVAL {gap} SECONDS")
-    return F.exists(F.lit(dates), lambda day: day.between(first, last))
+def _new_pieces(log: BatchLog, batch_id: int, dates: list[str], gap: int) -> DataFrame:
+    """The polls that no earlier batch had, merged within each stop and day."""
+    earlier = log.read(dates).where(F.col("batch_id") < batch_id)
+    polls = log.read_batch(batch_id, dates).join(earlier, ["bus_stop_code", "fetch_second"], "anti")
+    instants = dict.fromkeys(["session_start", "session_end"], timestamp_of("fetch_second"))
+    runs = _runs(polls.withColumns(instants), ["bus_stop_code", "date"], gap)
+    return runs.agg(*_extent(), F.count("*").alias("polls")).drop("date", "run_no")
 
 
-def _linked_dates(table: StoredTable, dates: list[str], gap: int) -> set[str]:
-    """The other dates that hold pieces of sessions reaching the given ones.
+def absorb_polls(warehouse: Warehouse, records: DataFrame, batch_id: int, gap: int) -> None:
+    """Log a batch's polls, and rewrite the dates on which a session that they change ends or ended.
 
-    Such a session has a piece on an adjacent date, so older history needn't be read to find them.
+    A session bears the number of the last batch that changed it. If that batch is repeated after a
+    failure, the session already holds its polls and keeps its count.
     """
-    day_numbers = {date.fromisoformat(day).toordinal() for day in dates}
-    adjacent = {number + step for number in day_numbers for step in (-1, 1)} - day_numbers
-    stored = table.stored_partitions()
-    nearby = [day for day in stored if date.fromisoformat(day).toordinal() in adjacent]
-    if not nearby:
-        return set()
-    spanned = "cast(sequence(date(session_start), date(session_end)) AS array<string>)"
-    linked = table.read(nearby).where(_reaches(dates, gap))
-    return set(table.partitions_of(linked.selectExpr(f"explode({spanned}) AS date"))) - set(dates)
-
-
-def absorb_polls(warehouse: Warehouse, records: DataFrame, batch_id: int, gap: int) -> None:
-    """Log a batch's polls and rebuild the sessions that lie on, or reach, its dates."""
     log, table = warehouse.polls, warehouse.poll_sessions
     dates = log.put_batch(distinct_polls(records), batch_id)
     if not dates:
         return
-    neighbours, is_linked = table.read(_linked_dates(table, dates, gap)), _reaches(dates, gap)
-    pieces = _pieces(log.read(dates), gap).union(neighbours.where(is_linked).select(*_PIECE))
-    table.replace_partitions(_stitch(pieces, gap).unionByName(neighbours.where(~is_linked)))
+    eve = date.fromisoformat(min(dates)).toordinal() - 1
+    reachable = [day for day in table.stored_partitions() if date.fromisoformat(day).toordinal() >= eve]
+    pieces = _new_pieces(log, batch_id, dates, gap)
+    periods = table.read(reachable).unionByName(pieces, allowMissingColumns=True)
+    has_news = F.count_if(F.isnull("batch_id")) > 0
+    merged = _runs(periods, ["bus_stop_code"], gap).agg(
+        *_extent(),
+        F.expr(f"coalesce(max(polls) FILTER (WHERE batch_id = {batch_id}), sum(polls)) AS polls"),
+        F.when(has_news, batch_id).otherwise(F.max("batch_id")).alias("batch_id"),
+        F.collect_set("end_date").alias("ended_before"),
+    )
+    with cached(merged.withColumn("end_date", date_text("session_end"))) as sessions:
+        changed = sessions.where(F.col("batch_id") == batch_id)
+        ends = changed.selectExpr("explode(array_append(ended_before, end_date)) AS end_date")
+        if touched := table.partitions_of(ends):
+            table.replace_partitions(sessions.where(F.col("end_date").isin(touched)), touched)
 
 
 def stored_sessions(warehouse: Warehouse) -> DataFrame:
-    """One row per session, open ones included: the piece with which it begins."""
-    return (
-        warehouse.poll_sessions.read()
-        .where(timestamp_of("piece_start") == F.col("session_start"))
-        .select("bus_stop_code", "session_start", "session_end", "polls")
-    )
+    """One row per session, open ones included."""
+    return warehouse.poll_sessions.read().drop("batch_id", "end_date")
 
 
 def start_poll_sessions(

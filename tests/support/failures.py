@@ -1,27 +1,26 @@
 """Stopping a job or a stream in the middle of its work."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame
 
 from kerbclock.sources.stored_table import StoredTable
 
 
 @contextmanager
 def stopped_after_writing(table_name: str) -> Iterator[None]:
-    """Expect the block to be cut short right after it has replaced partitions of a table."""
-    replace = StoredTable.replace_partitions
-
-    def replace_and_stop(table: StoredTable, rows: DataFrame) -> None:
-        replace(table, rows)
-        if table.path.endswith(f"/{table_name}"):
-            raise RuntimeError("stopped on purpose")
-
-    with (
-        patch.object(StoredTable, "replace_partitions", replace_and_stop),
-        pytest.raises(Exception, match="stopped on purpose"),
-    ):
+    """Expect the block to be cut short right after it has written to a table."""
+
+    def stopping(write: Callable) -> Callable:
+        def write_and_stop(table: StoredTable, *arguments: object, **options: object) -> None:
+            write(table, *arguments, **options)
+            if table.path.endswith(f"/{table_name}"):
+                raise RuntimeError("stopped on purpose")
+
+        return write_and_stop
+
+    writes = {name: stopping(getattr(StoredTable, name)) for name in ("append", "replace_partitions")}
+    with patch.multiple(StoredTable, **writes), pytest.raises(Exception, match="stopped on purpose"):
         yield
