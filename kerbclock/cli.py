@@ -1,18 +1,26 @@
 """The command line: one command per job, for a scheduler to call."""
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbclock.functions.clock import local_now
+from kerbclock.functions.clock import POLL_INTERVAL_SECONDS, local_now
 from kerbclock.functions.time_parsing import parse_estimate, parse_legacy_estimate
-from kerbclock.jobs import archive, collection, monitoring, restatement, route_list, transform
+from kerbclock.jobs import (
+    archive,
+    collection,
+    monitoring,
+    restatement,
+    route_list,
+    star_schema,
+    transform,
+)
 from kerbclock.operators.kpi_history import preview
 from kerbclock.plans.catalog import QUERIES
 from kerbclock.session import build_session
@@ -31,6 +39,7 @@ _RECORD_STREAMS = {
     "live-board": live_board.start_live_board,
     "poll-sessions": sessions.start_poll_sessions,
 }
+_QUERY_PARAMETERS = ("first_date", "last_date", "origin")
 
 
 def _header_from_environment(text: str) -> tuple[str, str]:
@@ -49,6 +58,11 @@ _OPTIONS = {
     "--legacy-estimates": {"action": "store_true", "help": "only read estimates without a zone"},
     "--stops": {"nargs": "+", "help": "stop codes; by default all stops of the route list"},
     "--land-only": {"action": "store_true", "help": "leave the KPIs to the refresh command"},
+    "--retry-after": {
+        "type": float,
+        "default": POLL_INTERVAL_SECONDS,
+        "help": "seconds before unanswered stops get their second try (%(default)s)",
+    },
     "--url": {"required": True, "help": "address of the feed"},
     "--district": {"default": "all", "help": "name under which to keep the routes"},
     "--header": {
@@ -61,11 +75,15 @@ _OPTIONS = {
     "--inbox": {"required": True, "help": "folder that the stream follows"},
     "--calls-inbox": {"required": True, "help": "folder that receives the calls to the feed"},
     "--files-per-batch": {"type": int, "help": "most files to take in one batch"},
+    "--max-file-age": {"type": int, "help": "days after which to forget, and to skip, a file"},
     "--trigger": {"default": POLL_TRIGGER, "help": "time between batches (%(default)s)"},
     "--catch-up": {"action": "store_true", "help": "end once the inbox is exhausted"},
     "--column": {"default": "landed_at", "help": "time column by which the inbox is ordered"},
     "--until": {"type": datetime.fromisoformat, "help": "local time; by default now"},
     "--save": {"help": "new folder to write the result to as Parquet, instead of showing it"},
+    "--first-date": {"type": date.fromisoformat, "help": "start of a calendar of windows"},
+    "--last-date": {"type": date.fromisoformat, "help": "end of a calendar of windows"},
+    "--origin": {"help": "stop from which rides are counted"},
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of those below"},
     "table": {"choices": list(_RECORD_STREAMS), "help": "what to keep current"},
 }
@@ -79,10 +97,16 @@ def _trigger(args: argparse.Namespace) -> str | None:
     return None if args.catch_up else args.trigger
 
 
+def _inbox(folder: str, args: argparse.Namespace) -> Inbox:
+    return Inbox(folder, args.files_per_batch, args.max_file_age)
+
+
 def _pull_routes(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Pull the route list from the feed, and update the stored list and its history."""
+    """Pull the route list and update the stored one and its history. Fails if a page is lacking."""
     districts = spark.createDataFrame([(args.district, args.url)], "district string, url string")
-    route_list.update_routes(pull_route_pages(districts, Feed(dict(args.header))), args.output)
+    pages = pull_route_pages(districts, Feed(dict(args.header)))
+    route_list.update_routes(pages, args.output)
+    route_list.require_complete(pages)
 
 
 def _load_routes(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,19 +116,20 @@ def _load_routes(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
     """Poll the stops that are in service now, land the answers and publish today's KPIs."""
-    warehouse = Warehouse(spark, args.output)
-    if not warehouse.routes.exists():
+    hours = Warehouse(spark, args.output).stop_hours
+    if not hours.stored_partitions():
         raise SystemExit(f"{args.output} has no route list: run pull-routes or load-routes first")
-    routes = route_list.current_routes(warehouse)
-    stops = routes
+    stops = hours.read()
     if args.stops:
         stops = spark.createDataFrame([(code,) for code in args.stops], "bus_stop_code string")
+
+    def fetch(runs: DataFrame, task_try: int) -> DataFrame:
+        return fetch_arrivals(runs, args.url, Feed(dict(args.header)), task_try)
+
     runs = collection.runs_starting_at(stops, local_now())
-    fetch = partial(fetch_arrivals, url=args.url, feed=Feed(dict(args.header)))
-    if args.land_only:
-        collection.collect_polls(runs, fetch, routes, args.raw, args.output)
-    else:
-        _show_kpis(collection.run_polling_chain(runs, fetch, routes, args.raw, args.output))
+    dates = collection.run_cycle(runs, fetch, args.raw, args.output, args.retry_after)
+    if dates and not args.land_only:
+        _show_kpis(collection.publish_landed(spark, args.raw, args.output, dates))
 
 
 def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,8 +137,7 @@ def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
     runs, attempts, routes = (
         read_table(spark, args.data, name) for name in ("poll_runs", "fetch_attempts", "bus_routes")
     )
-    kpis = collection.run_polling_chain(runs, lambda due: attempts, routes, args.raw, args.output)
-    _show_kpis(kpis)
+    _show_kpis(collection.run_polling_chain(runs, attempts, routes, args.raw, args.output))
 
 
 def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -168,6 +192,11 @@ def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
     restatement.restate_kpis(records, late, args.output).groupBy("change_type").count().show()
 
 
+def _load_facts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the recorded dates into the star schema for dashboards."""
+    star_schema.load_dates(read_table(spark, args.data, "arrivals"), args.output)
+
+
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store daily sketches and failing records, and show the quality checks that don't pass."""
     records = read_table(spark, args.data, "arrivals")
@@ -178,19 +207,19 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream newly landed raw files into the table of bus records."""
-    inbox = Inbox(args.raw, args.files_per_batch)
+    inbox = _inbox(args.raw, args)
     await_all(ingest.start_ingest(spark, inbox, args.output, _trigger(args), args.layout))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from an inbox of bus records."""
-    inbox = Inbox(args.inbox, args.files_per_batch)
+    inbox = _inbox(args.inbox, args)
     await_all(_RECORD_STREAMS[args.table](spark, inbox, args.output, _trigger(args)))
 
 
 def _watch_runs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report the runs in an inbox that get no good answer in time."""
-    runs, calls = (Inbox(folder, args.files_per_batch) for folder in (args.inbox, args.calls_inbox))
+    runs, calls = (_inbox(folder, args) for folder in (args.inbox, args.calls_inbox))
     await_all(unanswered.start_unanswered_runs(spark, runs, calls, args.output, _trigger(args)))
 
 
@@ -201,7 +230,11 @@ def _heartbeat(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over recorded tables."""
-    result = QUERIES[args.query](spark, args.data)
+    query = QUERIES[args.query]
+    given = {name: str(value) for name in _QUERY_PARAMETERS if (value := getattr(args, name))}
+    if unused := given.keys() - inspect.signature(query).parameters:
+        raise SystemExit(f"{args.query} takes no {' or '.join(sorted(unused))}")
+    result = query(spark, args.data, **given)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -209,11 +242,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _RAW_JOB = "--raw --output --layout"
-_PACE = "--trigger --catch-up --files-per-batch"
+_PACE = "--trigger --catch-up --files-per-batch --max-file-age"
 _COMMANDS = {
     "pull-routes": (_pull_routes, "--url --header --district --output"),
     "load-routes": (_load_routes, "--data --output"),
-    "poll": (_poll, "--url --header --stops --raw --output --land-only"),
+    "poll": (_poll, "--url --header --stops --raw --output --land-only --retry-after"),
     "chain": (_chain, "--data --raw --output"),
     "gate": (_gate, "--data --output"),
     "land": (_land, "--data --raw --output"),
@@ -224,12 +257,13 @@ _COMMANDS = {
     "archive": (_archive, _RAW_JOB),
     "publish": (_publish, "--data --output"),
     "restate": (_restate, "--data --output"),
+    "load-facts": (_load_facts, "--data --output"),
     "monitor": (_monitor, "--data --output"),
     "ingest": (_ingest, f"{_RAW_JOB} {_PACE}"),
     "stream": (_stream, f"table --inbox --output {_PACE}"),
     "watch-runs": (_watch_runs, f"--inbox --calls-inbox --output {_PACE}"),
     "heartbeat": (_heartbeat, "--inbox --column --until"),
-    "report": (_report, "query --data --save"),
+    "report": (_report, "query --data --save --first-date --last-date --origin"),
 }
 
 
@@ -257,9 +291,18 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     return parser.parse_args(argv)
 
 
+def run_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a parsed command. If collecting fails, exit with the reason and a non-zero status."""
+    try:
+        args.run(spark, args)
+    except (collection.CycleFailed, route_list.IncompletePull) as failure:
+        logging.getLogger(__name__).error("%s", failure)
+        raise SystemExit(str(failure)) from failure
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("kerbclock").setLevel(logging.INFO)
     with build_session(master=args.master) as spark:
-        args.run(spark, args)
+        run_command(spark, args)

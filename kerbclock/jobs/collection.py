@@ -5,39 +5,51 @@ or were recorded by other collectors.
 """
 
 import logging
+import time
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbclock.functions.clock import date_text
-from kerbclock.jobs.transform import screened_records
+from kerbclock.functions.clock import POLL_INTERVAL_SECONDS, date_text, local_now
+from kerbclock.jobs.transform import refresh_kpis
 from kerbclock.operators import fetches
-from kerbclock.operators.kpis import daily_kpis
-from kerbclock.operators.service_hours import gate_runs, unreadable_times
+from kerbclock.operators.cycles import summarise_cycles
+from kerbclock.operators.service_hours import gate_by_hours, gate_runs, unreadable_times
 from kerbclock.sources.kpi_csv import write_kpi_csv
-from kerbclock.sources.raw_folder import envelopes_as_files, landed_envelopes
+from kerbclock.sources.raw_folder import landed_envelopes
 from kerbclock.sources.scratch import materialize
 from kerbclock.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Is given the runs that are in service, and returns their calls to the feed.
-Fetch = Callable[[DataFrame], DataFrame]
+# Is given some runs and the number of the try, and returns their calls to the feed.
+Fetch = Callable[[DataFrame, int], DataFrame]
+# How far the clock of the storage may lag behind a collector's.
+CLOCK_TOLERANCE = timedelta(minutes=15)
 
 
-def runs_starting_at(stops: DataFrame, time: datetime) -> DataFrame:
+class CycleFailed(RuntimeError):
+    """A cycle collected nothing although it should have."""
+
+
+def runs_starting_at(stops: DataFrame, moment: datetime) -> DataFrame:
     """One polling run for each distinct ``bus_stop_code``, started at a local time."""
     return (
         stops.select("bus_stop_code")
         .dropna()
         .distinct()
-        .withColumn("started_at", F.lit(time.isoformat()).cast("timestamp_ntz"))
+        .withColumn("started_at", F.lit(moment.isoformat()).cast("timestamp_ntz"))
         .withColumn("run_id", F.xxhash64("bus_stop_code", "started_at"))
     )
 
 
+def log_decisions(decisions: DataFrame, warehouse: Warehouse) -> None:
+    dated = decisions.withColumn("date", date_text("started_at"))
+    warehouse.gate_log.record(dated, ["run_id"], "started_at")
+
+
 def check_service_hours(runs: DataFrame, routes: DataFrame, output_folder: str) -> DataFrame:
     """Decide whether each run should poll, and return the decisions.
 
@@ -47,8 +59,7 @@ def check_service_hours(runs: DataFrame, routes: DataFrame, output_folder: str)
     warehouse = Warehouse(runs.sparkSession, output_folder)
     warehouse.unreadable_times.replace_partitions(unreadable_times(routes))
     decisions = materialize(gate_runs(runs, routes))
-    dated = decisions.withColumn("date", date_text("started_at"))
-    warehouse.gate_log.upsert(dated, ["run_id"])
+    log_decisions(decisions, warehouse)
     return decisions
 
 
@@ -62,13 +73,17 @@ def land_answers(
     """
     spark = runs.sparkSession
     outcomes = materialize(fetches.run_outcomes(runs, attempts))
-    Warehouse(spark, output_folder).run_outcomes.upsert(outcomes, ["run_id"])
+    Warehouse(spark, output_folder).run_outcomes.record(outcomes, ["run_id"], "started_at")
 
     raw = landed_envelopes(spark, raw_folder)
     answers = fetches.answers_to_land(outcomes)
-    dates = raw.partitions_of(answers)
+    dates, earliest = answers.agg(F.sort_array(F.collect_set("date")), F.min("finished_at")).first()
+    if not dates:
+        return []
     key, precedence = list(fetches.ENVELOPE_KEY), fetches.landing_precedence()
-    stored, landed = raw.read(dates).select(*key, precedence.alias("landed")), F.col("landed")
+    # An envelope can't have been stored before it was answered, so older files aren't opened.
+    recent = raw.stored_since(min(earliest, local_now()) - CLOCK_TOLERANCE).read(dates)
+    stored, landed = recent.select(*key, precedence.alias("landed")), F.col("landed")
     news = answers.join(stored, key, "left").where(landed.isNull() | (precedence > landed))
     envelopes = fetches.wrap_answers(news, attempts)
     if news.where(landed.isNotNull()).isEmpty():
@@ -79,25 +94,71 @@ def land_answers(
     return dates
 
 
-def collect_polls(
-    runs: DataFrame, fetch: Fetch, routes: DataFrame, raw_folder: str, output_folder: str
-) -> list[str]:
-    """Gate, fetch and land. Returns the dates on which answers landed; skipped runs land none."""
-    due = check_service_hours(runs, routes, output_folder).where(F.col("decision") == "run")
-    return land_answers(due, fetch(due), raw_folder, output_folder)
+def publish_landed(
+    spark: SparkSession, raw_folder: str, output_folder: str, dates: list[str]
+) -> DataFrame:
+    """Add the new envelopes to ``daily_kpis``, and write some of its dates to ``daily_kpis.csv``."""
+    refresh_kpis(spark, raw_folder, output_folder, layout="landed")
+    kpis = Warehouse(spark, output_folder).daily_kpis.read(dates)
+    write_kpi_csv(kpis, output_folder)
+    return kpis
 
 
 def run_polling_chain(
-    runs: DataFrame, fetch: Fetch, routes: DataFrame, raw_folder: str, output_folder: str
+    runs: DataFrame, attempts: DataFrame, routes: DataFrame, raw_folder: str, output_folder: str
 ) -> DataFrame:
-    """Gate, fetch, land and transform. Returns the KPIs of the dates on which answers landed.
+    """Gate, land and transform recorded runs. Returns the KPIs of the dates of their answers.
 
-    The dates are computed from all their envelopes, earlier ones included, and written to
-    ``daily_kpis.csv``. Each stage can be repeated, so after a failure just run the chain again.
+    Skipped runs land nothing. Each stage can be repeated, so after a failure just run it again.
     """
-    dates = collect_polls(runs, fetch, routes, raw_folder, output_folder)
-    files = envelopes_as_files(landed_envelopes(runs.sparkSession, raw_folder).read(dates))
-    with screened_records(files, output_folder) as records:
-        kpis = materialize(daily_kpis(records))
-    write_kpi_csv(kpis, output_folder)
-    return kpis
+    due = check_service_hours(runs, routes, output_folder).where(F.col("decision") == "run")
+    dates = land_answers(due, attempts, raw_folder, output_folder)
+    return publish_landed(runs.sparkSession, raw_folder, output_folder, dates)
+
+
+def _last_error(attempts: DataFrame) -> str:
+    (status,) = attempts.agg(F.max_by("http_status", "finished_at")).first()
+    if status is None:
+        return "no answer"
+    return f"HTTP {status}" if status >= 400 else f"HTTP {status} with an unreadable body"
+
+
+def run_cycle(
+    runs: DataFrame,
+    fetch: Fetch,
+    raw_folder: str,
+    output_folder: str,
+    retry_after_seconds: float = POLL_INTERVAL_SECONDS,
+) -> list[str]:
+    """One live cycle: gate by the stored hours, fetch and land. Returns the dates of the answers.
+
+    The first try's answers land at once, and the other runs get a second try after a wait. Once
+    every run's outcome is recorded, :class:`CycleFailed` is raised if no due run was answered, or
+    if none was due because a pull of the route list had failed. A partial failure is only logged.
+    """
+    warehouse = Warehouse(runs.sparkSession, output_folder)
+    decisions = materialize(gate_by_hours(runs, warehouse.stop_hours.read()))
+    log_decisions(decisions, warehouse)
+    due = decisions.where(F.col("decision") == "run")
+    (failed_district,) = decisions.agg(F.min("failed_district")).first()
+    if failed_district is not None:
+        log.error("The last pull of %s is incomplete: its stops aren't polled", failed_district)
+    if due.isEmpty():
+        if failed_district is not None:
+            raise CycleFailed(f"The last pull of district {failed_district} is incomplete")
+        return []
+
+    attempts = fetch(due, 1)
+    good = attempts.where(fetches.is_good_attempt())
+    answered, unanswered = (materialize(due.join(good, "run_id", how)) for how in ("semi", "anti"))
+    dates = land_answers(answered, attempts, raw_folder, output_folder)
+    if not unanswered.isEmpty():
+        time.sleep(retry_after_seconds)
+        attempts = attempts.union(fetch(unanswered, 2))
+        dates += land_answers(unanswered, attempts, raw_folder, output_folder)
+
+    cycle = summarise_cycles(decisions.withColumn("scheduled_at", F.lit("now")), attempts).first()
+    log.info("Cycle %s: %d of %d due runs answered", cycle.status, cycle.answered_runs, cycle.due_runs)
+    if cycle.status == "failed":
+        raise CycleFailed(f"None of {cycle.due_runs} due runs was answered: {_last_error(attempts)}")
+    return sorted(set(dates))

@@ -5,18 +5,31 @@ from pyspark.sql import functions as F
 
 from kerbclock.frames import reshuffled
 from kerbclock.functions.clock import date_text
+from kerbclock.jobs.collection import log_decisions
+from kerbclock.operators.known_hours import gate_by_pulls
 from kerbclock.operators.route_history import extend_history, merged_through
 from kerbclock.operators.route_pulls import audit_pulls, newest_complete, routes_of_pulls
+from kerbclock.operators.service_hours import stop_hours, unreadable_times
 from kerbclock.schemas import PULL_KEY
 from kerbclock.sources.scratch import materialize
 from kerbclock.sources.warehouse import Warehouse, bucket_of
 
 
+class IncompletePull(RuntimeError):
+    """A pull of the route list lacks a page."""
+
+
 def current_routes(warehouse: Warehouse) -> DataFrame:
     """The stored route list, without the rows that only stand for an empty page."""
     return warehouse.routes.read().where(F.isnotnull("list_position")).drop("bucket")
 
 
+def _audit_and_report(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
+    pulls = materialize(audit_pulls(pages))
+    warehouse.route_pulls.upsert(pulls.withColumn("date", date_text("pulled_at")), PULL_KEY)
+    return pulls
+
+
 def load_route_list(pages: DataFrame, output_folder: str) -> DataFrame:
     """Replace each district's ``routes`` with its newest complete pull; return the whole list.
 
@@ -24,9 +37,7 @@ def load_route_list(pages: DataFrame, output_folder: str) -> DataFrame:
     Neither an incomplete nor an older pull ever replaces what is stored.
     """
     warehouse = Warehouse(pages.sparkSession, output_folder)
-    pulls = materialize(audit_pulls(pages))
-    warehouse.route_pulls.upsert(pulls.withColumn("date", date_text("pulled_at")), PULL_KEY)
-
+    pulls = _audit_and_report(pages, warehouse)
     stored = warehouse.routes.read().groupBy("district").agg(F.max("pulled_at").alias("stored"))
     candidates = newest_complete(pulls).join(stored, "district", "left")
     routes = routes_of_pulls(pages, candidates.where("stored IS NULL OR pulled_at >= stored"))
@@ -52,7 +63,42 @@ def merge_route_history(pages: DataFrame, output_folder: str) -> DataFrame:
     return table.read().drop("confirmed_at", "bucket")
 
 
+def _store_hours(warehouse: Warehouse) -> None:
+    """Work out the stops' hours once, so that no poll has to go through the route list."""
+    routes = current_routes(warehouse)
+    warehouse.unreadable_times.replace_partitions(unreadable_times(routes))
+    latest = warehouse.route_pulls.read().groupBy("district").agg(
+        F.max_by("is_complete", "pulled_at").alias("is_complete")
+    )
+    in_doubt = routes.join(reshuffled(latest.where("NOT is_complete")), "district")
+    failures = in_doubt.groupBy("bus_stop_code").agg(F.min("district").alias("failed_district"))
+    hours = stop_hours(routes).join(failures, "bus_stop_code", "left")
+    warehouse.stop_hours.replace_partitions(hours, warehouse.stop_hours.stored_partitions())
+
+
 def update_routes(pages: DataFrame, output_folder: str) -> None:
-    """Bring both the route list and its history up to date with some pulls."""
+    """Bring the route list, its ``stop_hours`` and its history up to date with some pulls."""
     load_route_list(pages, output_folder)
+    _store_hours(Warehouse(pages.sparkSession, output_folder))
     merge_route_history(pages, output_folder)
+
+
+def require_complete(pages: DataFrame) -> None:
+    """Raise :class:`IncompletePull` unless every pull among the pages is complete."""
+    if pull := audit_pulls(pages).where("NOT is_complete").first():
+        raise IncompletePull(
+            f"The pull of district {pull.district} lacks the page at {pull.first_lacking_offset}"
+        )
+
+
+def pull_and_gate(runs: DataFrame, pages: DataFrame, output_folder: str) -> DataFrame:
+    """Decide on each run by the pulls made before it, and return the decisions.
+
+    They go to ``gate_log``, and every pull to ``route_pulls``. Later pulls change no decision.
+    """
+    warehouse = Warehouse(pages.sparkSession, output_folder)
+    pulls = _audit_and_report(pages, warehouse)
+    routes = materialize(routes_of_pulls(pages, pulls.where("is_complete")))
+    decisions = materialize(gate_by_pulls(runs, pulls, routes))
+    log_decisions(decisions, warehouse)
+    return decisions

@@ -37,7 +37,7 @@ def unreadable_times(routes: DataFrame) -> DataFrame:
     )
 
 
-def _timetables(routes: DataFrame) -> DataFrame:
+def _timetables(routes: DataFrame, *also: str) -> DataFrame:
     """Each route row once per day type, with ``first_bus`` and ``last_bus`` in minutes.
 
     ``last_overnight`` is the last bus moved to the next day if it would precede the first.
@@ -49,7 +49,7 @@ def _timetables(routes: DataFrame) -> DataFrame:
     ) AS (day_type, first_text, last_text)"""
     overnight = f"last_bus + if(last_bus < first_bus, {clock.MINUTES_PER_DAY}, 0)"
     return (
-        routes.selectExpr(*STOP_SERVICE_KEY, by_day_type)
+        routes.selectExpr(*STOP_SERVICE_KEY, *also, by_day_type)
         .withColumns({"first_bus": parse_hhmm("first_text"), "last_bus": parse_hhmm("last_text")})
         .withColumn("last_overnight", F.expr(overnight))
     )
@@ -70,8 +70,8 @@ def service_hours(routes: DataFrame) -> DataFrame:
     )
 
 
-def stop_hours(routes: DataFrame) -> DataFrame:
-    """Each stop's buffered window per day type, in seconds after midnight.
+def stop_hours(routes: DataFrame, *per: str) -> DataFrame:
+    """Each stop's buffered window per day type, and ``per`` other keys, in seconds after midnight.
 
     ``closes`` takes the times as written, so a last bus at 0015 counts as early in the morning;
     ``closes_overnight`` moves it to the next day. All are null without a first and a last bus.
@@ -83,8 +83,8 @@ def stop_hours(routes: DataFrame) -> DataFrame:
         "closes_overnight": F.max("last_overnight") + CLOSING_BUFFER_MINUTES,
     }
     return (
-        _timetables(routes.where("bus_stop_code IS NOT NULL"))
-        .groupBy("bus_stop_code", "day_type")
+        _timetables(routes.where("bus_stop_code IS NOT NULL"), *per)
+        .groupBy("bus_stop_code", "day_type", *per)
         .agg(
             F.count("*").alias("route_rows"),
             *(F.when(has_window, minute * 60).alias(name) for name, minute in bounds.items()),
@@ -135,15 +135,24 @@ def overnight_windows(routes: DataFrame, first_date: str, last_date: str) -> Dat
     )
 
 
-def gate_runs(runs: DataFrame, routes: DataFrame) -> DataFrame:
-    """Decide whether each polling run is to ``run``, lies ``outside``, or has ``no_window``."""
+def gate_by_hours(runs: DataFrame, hours: DataFrame, *per: str) -> DataFrame:
+    """Decide whether each polling run is to ``run``, lies ``outside``, or has ``no_window``.
+
+    ``hours`` are :func:`stop_hours` with a ``failed_district``. Where that is set, the hours are in
+    doubt: they aren't used, and the decision is ``pull_failed``.
+    """
     decision = """CASE
+        WHEN failed_district IS NOT NULL THEN 'pull_failed'
         WHEN window_start IS NULL THEN 'no_window'
         WHEN started_at BETWEEN window_start AND window_end THEN 'run'
         ELSE 'outside' END"""
+    is_trusted = F.isnull("failed_district")
+    window = {"window_start": _on_date("opens"), "window_end": _on_date("closes")}
     return (
-        with_stop_hours(runs.withColumn("date", clock.date_text("started_at")), routes)
-        .withColumns({"window_start": _on_date("opens"), "window_end": _on_date("closes")})
+        runs.withColumn("date", clock.date_text("started_at"))
+        .withColumn("day_type", clock.day_type("date"))
+        .join(hours, ["bus_stop_code", "day_type", *per], "left")
+        .withColumns({name: F.when(is_trusted, time) for name, time in window.items()})
         .selectExpr(
             "run_id",
             "bus_stop_code",
@@ -152,10 +161,17 @@ def gate_runs(runs: DataFrame, routes: DataFrame) -> DataFrame:
             "window_start",
             "window_end",
             f"{decision} AS decision",
+            "failed_district",
         )
     )
 
 
+def gate_runs(runs: DataFrame, routes: DataFrame) -> DataFrame:
+    """The decisions of :func:`gate_by_hours` under a route list that is taken as complete."""
+    hours = stop_hours(routes).withColumn("failed_district", F.lit(None).cast("string"))
+    return gate_by_hours(runs, reshuffled(hours)).drop("failed_district")
+
+
 def _flag_in_service(snapshots: DataFrame, routes: DataFrame) -> DataFrame:
     in_window = clock.second_of_day("fetch_second").between(F.col("opens"), F.col("closes"))
     return with_stop_hours(snapshots, routes).withColumn("in_service", in_window.eqNullSafe(True))

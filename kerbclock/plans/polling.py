@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbclock.jobs import collection
+from kerbclock.frames import spread
+from kerbclock.jobs import collection, route_list
 from kerbclock.operators import fetches
+from kerbclock.operators.cycles import summarise_cycles
 from kerbclock.operators.service_hours import gate_runs
 from kerbclock.plans import inputs
 from kerbclock.sources.raw_folder import landed_envelopes
@@ -35,7 +37,24 @@ def scheduled_poll_job(spark: SparkSession, data_dir: str) -> DataFrame:
     runs, attempts = _runs_and_attempts(spark, data_dir)
     routes, output = inputs.routes(spark, data_dir), scratch_folder(spark, "polling")
     raw = join_path(output, "raw")
-    return collection.run_polling_chain(runs, lambda due: attempts, routes, raw, output)
+    return collection.run_polling_chain(runs, attempts, routes, raw, output)
+
+
+def poll_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay every collection cycle through gate and landing, and tell how each one ended."""
+    runs, attempts = _runs_and_attempts(spark, data_dir)
+    output = scratch_folder(spark, "cycles")
+    decisions = collection.check_service_hours(runs, inputs.routes(spark, data_dir), output)
+    due = decisions.where("decision = 'run'")
+    collection.land_answers(due, attempts, join_path(output, "raw"), output)
+    return summarise_cycles(decisions.join(runs.select("run_id", "scheduled_at"), "run_id"), attempts)
+
+
+def pull_and_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate every run by the pulls known at its start, failing it if the last one was incomplete."""
+    runs = read_table(spark, data_dir, "poll_runs")
+    pages = spread(read_table(spark, data_dir, "route_pages"), "page_id")
+    return route_list.pull_and_gate(runs, pages, scratch_folder(spark, "gate")).drop("route_rows")
 
 
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """KPI reports for dashboards."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kerbclock.functions.clock import date_text
 from kerbclock.functions.time_parsing import parse_legacy_estimate
-from kerbclock.jobs import restatement
-from kerbclock.operators import crowding, kpi_history, kpis, sketches
-from kerbclock.operators.records import typed_records
+from kerbclock.jobs import restatement, star_schema
+from kerbclock.operators import crowding, kpi_history, kpis, punctuality_change, sketches, timeline
+from kerbclock.operators.records import typed_records, usable_records
 from kerbclock.operators.rollover import score_snapshots
 from kerbclock.plans import inputs
 from kerbclock.sources.kpi_csv import read_kpi_csv, write_kpi_csv
 from kerbclock.sources.scratch import scratch_folder
+from kerbclock.sources.warehouse import Warehouse
 
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +108,23 @@ def approx_crowding_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of the wait for the next bus, per service and operator."""
     return sketches.wait_quantiles(typed_records(inputs.arrivals(spark, data_dir), ranks=[1]))
+
+
+def wait_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wait for each service's next bus every two minutes, with missed polls bridged."""
+    return timeline.wait_timeline(inputs.snapshots(spark, data_dir))
+
+
+def punctuality_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's part in the day's change of punctuality: by its rate, and by its share."""
+    return punctuality_change.explain_changes(inputs.scored_snapshots(spark, data_dir))
+
+
+def kpi_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star schema with all earlier dates and then the latest, and read its facts back."""
+    records, output = inputs.arrivals(spark, data_dir), scratch_folder(spark, "star")
+    (latest,) = usable_records(records).agg(F.max("date")).first()
+    is_latest = date_text("fetch_timestamp") == F.lit(latest)
+    for load in (records.where(~is_latest), records.where(is_latest)):
+        star_schema.load_dates(load, output)
+    return star_schema.described_facts(Warehouse(spark, output))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbclock.frames import spread
 from kerbclock.jobs import route_list
-from kerbclock.operators import network, route_pulls, service_hours
+from kerbclock.operators import network, route_integrity, route_pulls, service_hours
 from kerbclock.plans import inputs
 from kerbclock.sources.scratch import scratch_folder
 from kerbclock.sources.tables import read_table
@@ -40,6 +40,11 @@ def unreadable_route_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_hours.unreadable_times(inputs.routes(spark, data_dir))
 
 
+def route_list_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's missing, conflicting and backward calls."""
+    return route_integrity.check_routes(inputs.routes(spark, data_dir))
+
+
 def route_service_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's operating minutes per stop and day type."""
     return service_hours.service_hours(inputs.routes(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Calling the feed over HTTP, from the executors, which need this package installed.
+"""Calling the feed over HTTP, from the executors.
 
 Every call becomes a row, failed ones included, in the schema of the recorded tables; what to make
 of the answers is decided afterwards. The feed never answers the same twice, so the rows are stored
@@ -7,6 +7,7 @@ at once, and losing an executor later doesn't poll again.
 
 import json
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from http.client import HTTPException
 from itertools import count
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from kerbclock.functions.clock import local_now
 from kerbclock.schemas import ROUTE_PAGE_SIZE, column_names
+from kerbclock.shipping import ship_library
 from kerbclock.sources.scratch import materialize
 
 # A poll makes up to 3 calls of at most 30 seconds each; a page of routes may take 60 seconds.
@@ -43,10 +45,14 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Answer:
 
 @dataclass(frozen=True)
 class Feed:
-    """How to reach the feed. ``headers`` carry the account key, and are never stored or logged."""
+    """How to reach the feed. ``headers`` carry the account key, and are never stored or logged.
+
+    With ``calls_per_core`` under way at once, a stop that never answers doesn't hold up the others.
+    """
 
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     transport: Callable[[str, Mapping[str, str], float], Answer] = http_get
+    calls_per_core: int = 16
 
     def get(self, url: str, query: Mapping[str, object], timeout: float) -> Answer:
         """Make one call, with the query added to any that the address already has."""
@@ -55,25 +61,30 @@ class Feed:
 
 
 def _payload(status: int | None, body: str | None) -> dict | None:
-    """The JSON object of a good answer, else None."""
+    """The JSON object of a good answer, else None. This only decides whether to call again."""
     if status is None or status >= 400 or body is None:
         return None
     try:
-        value = json.loads(body)
-    except ValueError:
+        value = json.loads(body, parse_int=str, parse_constant=int)
+    except (ValueError, RecursionError):
         return None
     return value if isinstance(value, dict) else None
 
 
-def _for_each(requests: DataFrame, call: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
-    """The rows that ``call`` yields for each request, with the requests shared among the cores."""
+def _for_each(
+    requests: DataFrame, call: Callable[..., Iterator[tuple]], schema: str, at_once: int
+) -> DataFrame:
+    """The rows that ``call`` yields for each request. Each core has several requests under way."""
+    ship_library(requests.sparkSession)
     columns = column_names(schema)
 
+    def rows_for(request: tuple) -> pd.DataFrame:
+        return pd.DataFrame(list(call(*request)), columns=columns, dtype=object)
+
     def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for request in batch.itertuples(index=False):
-                for row in call(*request):
-                    yield pd.DataFrame([row], columns=columns)
+        with ThreadPoolExecutor(at_once) as pool:
+            for batch in batches:
+                yield from pool.map(rows_for, batch.itertuples(index=False))
 
     cores = requests.sparkSession.sparkContext.defaultParallelism
     return requests.repartition(cores, *requests.columns).mapInPandas(call_all, schema)
@@ -94,6 +105,7 @@ def fetch_arrivals(runs: DataFrame, url: str, feed: Feed, task_try: int = 1) ->
         runs.select("run_id", "bus_stop_code"),
         call,
         "run_id long, attempt_no int, began string, ended string, http_status int, body string",
+        feed.calls_per_core,
     )
     return materialize(
         calls.withColumn("task_try", F.lit(task_try)).selectExpr(
@@ -127,6 +139,6 @@ def pull_route_pages(districts: DataFrame, feed: Feed) -> DataFrame:
             offset += len(routes)
 
     schema = "page_id long, district string, skip_rows int, body string"
-    pages = _for_each(districts.select("district", "url"), pull, schema)
+    pages = _for_each(districts.select("district", "url"), pull, schema, feed.calls_per_core)
     pulled_at = F.lit(local_now().isoformat()).cast("timestamp_ntz").alias("pulled_at")
     return materialize(pages.select("page_id", "district", pulled_at, "skip_rows", "body"))

@@ -15,6 +15,8 @@ STATEMENTS = {
     "service_gate_job": "gate_decisions",
     "fetch_and_land_job": "landed_envelopes",
     "scheduled_poll_job": "polling_chain_kpis",
+    "poll_cycle_job": "poll_cycles",
+    "pull_and_gate_job": "decisions_by_known_pulls",
     "raw_file_quarantine": "rejected_files",
     "daily_kpi_job": "latest_day_kpis",
     "kpi_backfill_job": "raw_folder_kpis",
@@ -32,7 +34,7 @@ STATEMENTS = {
     "stream_unanswered_runs": "unanswered_runs",
 }
 
-# Sketches and models have no one right result, only a key. Their accuracy is tested elsewhere.
+# Sketches, models and numberings have no one right result, only a key. The rest is tested elsewhere.
 ESTIMATE_KEYS = {
     "approx_wait_quantiles": "grain operator service_no",
     "approx_distinct_polls": "grain operator date",
@@ -43,13 +45,15 @@ ESTIMATE_KEYS = {
     "vehicle_trip_reconstruction": "trip_id call_no",
     "leg_running_times": "service_no operator direction from_stop_code to_stop_code",
     "disruption_detection": "started_at first_stop_code",
+    "kpi_warehouse_load": "stop_key service_key date_key",
 }
 
-# The rows that a model must give a prediction for.
+# The part of such a result that is exact: the rows that a model must score, or the facts.
 EXAMPLES = {
     "eta_correction_model": "held_out_waits",
     "crowding_forecast": "held_out_loads",
     "off_time_risk_model": "held_out_failures",
+    "kpi_warehouse_load": "daily_facts",
 }
 
 
@@ -71,7 +75,7 @@ def test_estimate_has_one_row_per_key(results, name):
 
 
 @pytest.mark.parametrize("name", EXAMPLES)
-def test_model_scores_exactly_the_held_out_examples(results, odd_data, name):
+def test_the_exact_columns_equal_their_statement(results, odd_data, name):
     columns, examples = run_sql(statement(EXAMPLES[name]), odd_data)
     scored = [[row[column] for column in columns] for row in results[name].result().rows]
     assert examples

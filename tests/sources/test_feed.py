@@ -1,6 +1,7 @@
 """Calls to the feed, answered by stand-ins. Nothing here touches a network."""
 
 import json
+import time
 from urllib.parse import parse_qs, urlsplit
 
 from kerbclock.operators.route_pulls import audit_pulls
@@ -33,6 +34,18 @@ def test_a_poll_is_retried_until_an_answer_is_good_but_three_times_at_most(spark
     ]
 
 
+def test_slow_stops_do_not_wait_for_each_other(spark):
+    def transport(url, headers, timeout):
+        time.sleep(1)
+        return 200, "{}"
+
+    cores = spark.sparkContext.defaultParallelism
+    runs = frame(spark, [run(n, "10:00", str(n)) for n in range(4 * cores)], POLL_RUNS)
+    calls = fetch_arrivals(runs, "https://feed.invalid", Feed({}, transport)).collect()
+    under_way = [sum(a.requested_at <= b.requested_at < a.finished_at for a in calls) for b in calls]
+    assert max(under_way) > cores
+
+
 def test_a_pull_pages_on_to_the_first_short_page(spark):
     def transport(url, headers, timeout):
         query = {name: int(value) for name, (value,) in parse_qs(urlsplit(url).query).items()}

@@ -14,7 +14,7 @@ from tests.support.builders import DAY, envelope, file_name, payload, write_file
 
 def call(spark, *arguments):
     args = cli.parse_arguments([str(argument) for argument in arguments])
-    args.run(spark, args)
+    cli.run_command(spark, args)
 
 
 def report_in(folder):
@@ -47,10 +47,21 @@ def test_polling_calls_the_feed_only_for_stops_in_service(spark, tmp_path, outpu
         call(spark, "poll", "--raw", tmp_path / "raw", *options)
     assert [row["bus_stop_code"] for row in report_in(output)] == ["open"]
 
-
-def test_a_report_can_be_saved(spark, data_root, output):
-    call(spark, "report", "service_windows", "--data", data_root / "sf0.001", "--save", output)
-    assert "window_start" in spark.read.parquet(output).columns
+    with patch.object(cli, "Feed", return_value=Feed(transport=lambda *call: (401, None))):
+        with pytest.raises(SystemExit, match="HTTP 401"):
+            call(spark, "poll", "--raw", tmp_path / "raw", "--retry-after", 0, *options)
+        with pytest.raises(SystemExit, match="lacks the page at 0"):
+            call(spark, "pull-routes", *options)
+
+
+def test_a_report_takes_its_dates_and_can_be_saved(spark, data_root, output):
+    options = ("--data", data_root / "sf0.001", "--save", output, "--first-date", "2031-01-01")
+    with pytest.raises(SystemExit, match="takes no first_date"):
+        call(spark, "report", "daily_kpis", *options)
+    call(spark, "report", "service_windows", *options, "--last-date", "2031-01-01")
+    saved = spark.read.parquet(output)
+    assert "window_start" in saved.columns
+    assert {row.date for row in saved.collect()} == {"2031-01-01"}
 
 
 def test_a_missing_key_is_refused_before_any_call(monkeypatch, capsys):
