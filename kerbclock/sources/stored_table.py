@@ -48,8 +48,8 @@ class StoredTable:
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, self.schema)
-        options = {"basePath": str(self.path), **self.options}
-        rows = self.spark.read.load(folders, self.format, self.schema, **options)
+        base = {} if folders == [str(self.path)] else {"basePath": str(self.path)}
+        rows = self.spark.read.load(folders, self.format, self.schema, **base, **self.options)
         return rows.selectExpr(*column_names(self.schema))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
