@@ -3,6 +3,7 @@
 import io
 import zipfile
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 from pyspark import SparkContext
@@ -11,22 +12,26 @@ from pyspark.sql import SparkSession
 from kerbclock.sources.scratch import scratch_folder
 from kerbclock.sources.storage import Storage, join_path
 
+_PACKAGE = Path(__file__).parent
 _supplied: WeakSet[SparkContext] = WeakSet()
+_one_at_a_time = Lock()
+
+
+def _zipped_package() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in _PACKAGE.rglob("*.py"):
+            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+    return content.getvalue()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, present and future, once per application."""
     context = spark.sparkContext
-    if context in _supplied:
-        return
-    package = Path(__file__).parent
-    # Imported from an archive, as under --py-files, the package has been sent already.
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = join_path(scratch_folder(spark, "code"), f"{package.name}.zip")
-        Storage(spark).write(path, content.getvalue())
-        context.addPyFile(path)
-    _supplied.add(context)
+    with _one_at_a_time:
+        # Imported from an archive, as under --py-files, the package has been sent already.
+        if context not in _supplied and _PACKAGE.is_dir():
+            path = join_path(scratch_folder(spark, "code"), f"{_PACKAGE.name}.zip")
+            Storage(spark).write(path, _zipped_package())
+            context.addPyFile(path)
+            _supplied.add(context)
