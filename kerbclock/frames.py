@@ -32,6 +32,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def stored_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a plain file scan."""
+    return scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+
+
 def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     """Share a file scan among the cores if it would leave most of them idle.
 

@@ -97,7 +97,7 @@ def land_answers(
 def publish_landed(
     spark: SparkSession, raw_folder: str, output_folder: str, dates: list[str]
 ) -> DataFrame:
-    """Add the new envelopes to ``daily_kpis``, and write some of its dates to ``daily_kpis.csv``."""
+    """Add the new envelopes to ``daily_kpis``, and write the given dates to ``daily_kpis.csv``."""
     refresh_kpis(spark, raw_folder, output_folder, layout="landed")
     kpis = Warehouse(spark, output_folder).daily_kpis.read(dates)
     write_kpi_csv(kpis, output_folder)
@@ -158,7 +158,8 @@ def run_cycle(
         dates += land_answers(unanswered, attempts, raw_folder, output_folder)
 
     cycle = summarise_cycles(decisions.withColumn("scheduled_at", F.lit("now")), attempts).first()
-    log.info("Cycle %s: %d of %d due runs answered", cycle.status, cycle.answered_runs, cycle.due_runs)
+    log.info("%d of %d due runs were answered", cycle.answered_runs, cycle.due_runs)
     if cycle.status == "failed":
-        raise CycleFailed(f"None of {cycle.due_runs} due runs was answered: {_last_error(attempts)}")
+        error = _last_error(attempts)
+        raise CycleFailed(f"None of {cycle.due_runs} due runs was answered: {error}")
     return sorted(set(dates))

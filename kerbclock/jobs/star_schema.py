@@ -23,7 +23,9 @@ _KEYS = ("stop_key", "service_key", "date_key")
 _LANES = 64
 
 
-def _with_keys(rows: DataFrame, dimension: StoredTable, key: str, natural: Sequence[str]) -> DataFrame:
+def _with_keys(
+    rows: DataFrame, dimension: StoredTable, key: str, natural: Sequence[str]
+) -> DataFrame:
     """Add each row's ``key``, after giving new members the numbers above all earlier ones."""
     stored = dimension.read()
     highest = stored.agg(F.max(key)).first()[0] or 0
@@ -65,6 +67,7 @@ def load_dates(records: DataFrame, output_folder: str) -> None:
 def described_facts(warehouse: Warehouse) -> DataFrame:
     """The stored facts joined to their three dimensions."""
     facts = joined = warehouse.fact_service_day.read()
-    for key, dimension in zip(_KEYS, (warehouse.dim_stop, warehouse.dim_service, warehouse.dim_date)):
+    dimensions = (warehouse.dim_stop, warehouse.dim_service, warehouse.dim_date)
+    for key, dimension in zip(_KEYS, dimensions):
         joined = joined.join(dimension.read(), key)
     return joined.select(*_KEYS, *SERIES_KEY, "day_type", *facts.drop(*_KEYS).columns)

@@ -14,7 +14,7 @@ from kerbclock.sources.scratch import materialize
 
 
 def _listings(pulls: DataFrame, routes: DataFrame) -> DataFrame:
-    """For each pull, the stops of its district's latest complete one, and ``until`` when it held."""
+    """For each pull, the stops of its district's latest complete one, and ``until`` the next."""
     in_order = Window.partitionBy("district").orderBy("pulled_at")
     periods = pulls.select(
         "district",
@@ -36,10 +36,12 @@ def gate_by_pulls(runs: DataFrame, pulls: DataFrame, routes: DataFrame) -> DataF
     listings = materialize(_listings(pulls, routes))
     # A stop has one moment for each pull of its districts, so this list grows with the calendar.
     moments = listings.selectExpr("bus_stop_code", "explode(array(since, until)) AS edition")
-    editions = reshuffled(moments.groupBy("bus_stop_code").agg(F.collect_set("edition").alias("all")))
+    per_stop = moments.groupBy("bus_stop_code").agg(F.collect_set("edition").alias("all"))
+    editions = reshuffled(per_stop)
 
     in_force = "filter(all, moment -> moment >= since AND coalesce(moment < until, true))"
-    known = listings.join(editions, "bus_stop_code").withColumn("edition", F.expr(f"explode({in_force})"))
+    each_edition = F.expr(f"explode({in_force}) AS edition")
+    known = listings.join(editions, "bus_stop_code").select("*", each_edition)
     failures = known.groupBy("bus_stop_code", "edition").agg(
         F.expr("min(if(is_complete, NULL, district)) AS failed_district")
     )

@@ -27,8 +27,8 @@ def explain_changes(scored: DataFrame) -> DataFrame:
     )"""
     services = (
         scored.groupBy(*_SERVICE_DAY)
-        .agg(F.expr("count(*) AS snapshots"), F.expr("sum(int(on_time1) + int(on_time2)) AS on_time"))
-        .selectExpr("service_no", "operator", f"{as_today_and_yesterday} AS (date, {', '.join(_COUNTS)})")
+        .agg(F.expr("count(*) snapshots"), F.expr("sum(int(on_time1) + int(on_time2)) on_time"))
+        .select("service_no", "operator", F.expr(as_today_and_yesterday).alias("date", *_COUNTS))
         .groupBy(*_SERVICE_DAY)
         .agg(*(F.sum(name).alias(name) for name in _COUNTS))
     )

@@ -17,13 +17,15 @@ def check_routes(routes: DataFrame) -> DataFrame:
     """
     place = F.expr("if(bus_stop_code IS NOT NULL AND stop_sequence >= 1, stop_sequence, NULL)")
     values = F.struct("bus_stop_code", "distance_km", *TIMETABLE_COLUMNS)
+    finite_km = F.expr("if(abs(distance_km) < double('inf'), distance_km, NULL)")
     is_placed = place.isNotNull()
     calls = routes.groupBy(*ROUTE_KEY, place.alias("place")).agg(
         F.count_if(~is_placed).alias("unplaced"),
         (F.min(values) != F.max(values)).alias("differs"),
-        F.min(F.when(is_placed & (F.abs("distance_km") < float("inf")), F.col("distance_km"))).alias("km"),
+        F.min(F.when(is_placed, finite_km)).alias("km"),
     )
-    earlier = Window.partitionBy(*ROUTE_KEY).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    along = Window.partitionBy(*ROUTE_KEY).orderBy("place")
+    earlier = along.rowsBetween(Window.unboundedPreceding, -1)
     faultless = [f"{name} = 0" for name in _FAULTS] + [f"{key} IS NOT NULL" for key in ROUTE_KEY]
     return (
         calls.withColumn("km_before", F.last("km", ignorenulls=True).over(earlier))

@@ -14,7 +14,14 @@ from kerbclock.shipping import ship_library
 from kerbclock.sources.raw_folder import json_files
 
 # A value's type by its first character. Any other begins a number.
-_JSON_TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+_JSON_TYPES = {
+    "{": "object",
+    "[": "array",
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*"'
 # An optional key, and then a value, the start of a container or its end.
 _STEP = re.compile(rf"[\s,]*(?:({_STRING})\s*:\s*)?({_STRING}|[][{{}}]|[\w.+-]+)")

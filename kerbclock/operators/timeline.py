@@ -13,7 +13,7 @@ def wait_timeline(snapshots: DataFrame, max_age_seconds: int = 300) -> DataFrame
     """One row per series and slot, from its first snapshot to its last.
 
     A slot rests on the last snapshot before it ends. It is ``observed`` if that lies in the slot,
-    ``filled`` if it is at most ``max_age_seconds`` older, and else a ``gap``, which has no wait. The
+    ``filled`` if it is at most ``max_age_seconds`` older, and else a ``gap``, without a wait. The
     wait runs from the start of the slot to the earliest estimate that hasn't passed by then.
 
     Each snapshot generates the slots up to the next one's, so the grid needs no join.
@@ -22,7 +22,7 @@ def wait_timeline(snapshots: DataFrame, max_age_seconds: int = 300) -> DataFrame
     last_slot = F.coalesce(F.lead(own_slot).over(series_order()) - SLOT, own_slot)
     state = f"""CASE WHEN slot <= fetch_second THEN 'observed'
         WHEN slot - fetch_second <= {max_age_seconds} THEN 'filled' ELSE 'gap' END"""
-    coming = (f"if(due{k} >= slot, struct(due{k} due, {k} rank, load{k} load), NULL)" for k in RANKS)
+    coming = (f"if(due{k} >= slot, struct(due{k} due, {k} k, load{k} load), NULL)" for k in RANKS)
     return (
         snapshots.withColumn("last_slot", last_slot)
         .where(own_slot <= F.col("last_slot"))

@@ -47,7 +47,8 @@ def poll_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     decisions = collection.check_service_hours(runs, inputs.routes(spark, data_dir), output)
     due = decisions.where("decision = 'run'")
     collection.land_answers(due, attempts, join_path(output, "raw"), output)
-    return summarise_cycles(decisions.join(runs.select("run_id", "scheduled_at"), "run_id"), attempts)
+    slotted = decisions.join(runs.select("run_id", "scheduled_at"), "run_id")
+    return summarise_cycles(slotted, attempts)
 
 
 def pull_and_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:

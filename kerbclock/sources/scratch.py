@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbclock.frames import stored_bytes
 from kerbclock.session import session_settings
 from kerbclock.sources.storage import Storage, join_path
 
@@ -50,11 +51,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 def lookup_table(rows: DataFrame, max_broadcast_bytes: int = MAX_LOOKUP_BYTES) -> DataFrame:
     """Materialize rows for a join whose other side is far costlier to shuffle than they are.
 
-    They are broadcast if their files take at most ``max_broadcast_bytes``, and else joined as usual.
+    They are broadcast if their files take at most ``max_broadcast_bytes``, else joined as usual.
     """
     stored = materialize(rows)
-    n_bytes = stored._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return stored.hint("broadcast") if n_bytes <= max_broadcast_bytes else stored
+    return stored.hint("broadcast") if stored_bytes(stored) <= max_broadcast_bytes else stored
 
 
 @contextmanager

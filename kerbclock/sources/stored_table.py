@@ -139,7 +139,7 @@ class StoredTable:
                 self.append(news)
 
     def remove(self, keys: DataFrame, partitions: Collection[str]) -> None:
-        """Rewrite some partitions without the rows that equal one of ``keys`` in all its columns."""
+        """Rewrite some partitions without the rows that agree with one of the rows of ``keys``."""
         if partitions:
             kept = join_null_safe(self.read(partitions), keys, keys.columns, "left_anti")
             self.replace_partitions(kept, covering=partitions)

@@ -1,7 +1,7 @@
 """Each stop's unbroken periods of polling. Outages show as the gaps between them.
 
 A poll that is days late can still join two sessions, which rules out session windows with a
-watermark. Sessions only ever grow and merge, so a batch's new polls are merged into the stored ones.
+watermark. Sessions only ever grow and merge, so a batch's new polls are merged into stored ones.
 These are kept under the date on which they end: however long a session has run, a poll that extends
 it rewrites that one date, or two across midnight.
 """
@@ -37,7 +37,7 @@ def _runs(periods: DataFrame, keys: list[str], gap: int) -> GroupedData:
 
 
 def _extent() -> list[Column]:
-    return [F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")]
+    return [F.expr("min(session_start) session_start"), F.expr("max(session_end) session_end")]
 
 
 def _new_pieces(log: BatchLog, batch_id: int, dates: list[str], gap: int) -> DataFrame:
@@ -60,7 +60,8 @@ def absorb_polls(warehouse: Warehouse, records: DataFrame, batch_id: int, gap: i
     if not dates:
         return
     eve = date.fromisoformat(min(dates)).toordinal() - 1
-    reachable = [day for day in table.stored_partitions() if date.fromisoformat(day).toordinal() >= eve]
+    stored = table.stored_partitions()
+    reachable = [day for day in stored if date.fromisoformat(day).toordinal() >= eve]
     pieces = _new_pieces(log, batch_id, dates, gap)
     periods = table.read(reachable).unionByName(pieces, allowMissingColumns=True)
     has_news = F.count_if(F.isnull("batch_id")) > 0

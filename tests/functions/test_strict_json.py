@@ -51,7 +51,7 @@ def test_leaves_keep_their_spelling(spark):
         '{"k": true}': "true",
         r'{"k": "says \"k\": 1.50"}': 'says "k": 1.50',
         '{"K": 1}': None,
-        r'{"k": 1.50}': "1.50",
+        r'{"\u006b": 1.50}': "1.50",
         '{"k": [1.50, {"k": 1.5}, "2.50]"]}': '[1.50,{"k":1.5},"2.50]"]',
         f'{{"k": {{"{LONG_KEY}": -1}}}}': f'{{"{LONG_KEY}":-1}}',
     }

@@ -64,7 +64,7 @@ def test_after_an_incomplete_pull_a_cycle_fails_without_calling(spark, tmp_path,
 
 def test_cycles_are_told_apart_by_their_slot_and_manual_runs_by_themselves(spark):
     slots = {1: "10:00", 2: "10:00", 3: "10:00", 4: "10:02", 5: None, 6: None}
-    runs = [(n, slot and at(slot), "outside" if n in (3, 6) else "run") for n, slot in slots.items()]
+    runs = [(n, slot and at(slot), "run" if n % 3 else "outside") for n, slot in slots.items()]
     calls = [attempt(1, 1, "10:00"), attempt(3, 1, "10:00"), attempt(4, 1, "10:02", body="[]")]
     calls += [{**attempt(5, 1, "11:00"), "task_try": 2}]
     cycles = summarise_cycles(

@@ -29,7 +29,7 @@ def true_calls(service):
     (outward, *back), departures = SERVICES[service]
     stops, jitter = outward + "".join(rest[1:] for rest in back), random.Random(service)
     return [
-        [(stop, start + 5 * place + jitter.choice([0.25, 0.5, 1])) for place, stop in enumerate(stops)]
+        [(stop, start + 5 * n + jitter.choice([0.25, 0.5, 1])) for n, stop in enumerate(stops)]
         for start in departures
     ]
 
@@ -56,7 +56,7 @@ def reconstructed(spark):
 
 @pytest.mark.parametrize("service", SERVICES)
 def test_every_true_link_is_found_and_no_other(reconstructed, service):
-    watched = [[call for call in calls if was_watched(service, *call)] for calls in true_calls(service)]
+    watched = [[c for c in calls if was_watched(service, *c)] for calls in true_calls(service)]
     rows = [row for row in reconstructed if row.service_no == service]
     links = set()
     for row in rows:

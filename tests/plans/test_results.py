@@ -34,7 +34,7 @@ STATEMENTS = {
     "stream_unanswered_runs": "unanswered_runs",
 }
 
-# Sketches, models and numberings have no one right result, only a key. The rest is tested elsewhere.
+# Sketches, models and numberings have no one right result, only a key. Other tests cover the rest.
 ESTIMATE_KEYS = {
     "approx_wait_quantiles": "grain operator service_no",
     "approx_distinct_polls": "grain operator date",

@@ -100,7 +100,8 @@ def test_two_minutes_of_drift_are_on_time_and_a_second_more_is_not(answer):
     records = [row for n, both in enumerate(etas) for row in poll(minutes_on(2 * n), *both)]
     columns = "unmatched_cases vanished_cases early_cases on_time_cases late_cases"
     columns += " pct_on_time pct_on_time_measured"
-    assert answer("measured_punctuality", columns, arrivals=records) == [(2, 1, 1, 3, 1, 62.5, 60.0)]
+    cases = answer("measured_punctuality", columns, arrivals=records)
+    assert cases == [(2, 1, 1, 3, 1, 62.5, 60.0)]
 
 
 def test_tracking_is_judged_only_on_polls_within_five_minutes(answer):
@@ -129,7 +130,8 @@ def test_reliability_counts_a_repeated_call_once_and_ignores_orphans(answer):
     calls = [attempt(1, 1, "10:00"), slow, slow, attempt(2, 2, "10:03"), attempt(9, 1, "10:00")]
     calls.append(attempt(3, 1, "10:04", body=json.dumps([])))
     runs = [*(run(n, "10:00") for n in (1, 2, 3)), run(4, f"{NEXT_DAY} 00:00")]
-    columns = "runs silent_runs first_call_runs recovered_runs failed_runs attempts timeouts p95_millis"
+    columns = "runs silent_runs first_call_runs recovered_runs failed_runs"
+    columns += " attempts timeouts p95_millis"
     assert answer("fetch_reliability", columns, poll_runs=runs, fetch_attempts=calls) == [
         (1, 1, 0, 0, 0, 0, 0, None),
         (3, 0, 1, 1, 1, 4, 1, 29_999),
@@ -149,7 +151,8 @@ def test_the_earliest_of_equally_crowded_hours_is_the_peak(answer):
 
 def test_an_episode_survives_a_gap_of_five_minutes_but_no_more(answer):
     behind = {0: "SEA", 5: "LSD", 7: "SDA", 12.1: "SEA", 14: "SEA"}
-    records = [r for m, code in behind.items() for r in poll(minutes_on(m), 5, 9, loads=["LSD", code])]
+    polls = (poll(minutes_on(m), 5, 9, loads=["LSD", code]) for m, code in behind.items())
+    records = [row for rows in polls for row in rows]
     columns = "episode_no last_fetch snapshot_rows relief_snapshots"
     assert answer("crowding_episodes", columns, arrivals=records) == [(1, str(at("10:07")), 3, 2)]
 
@@ -157,14 +160,16 @@ def test_an_episode_survives_a_gap_of_five_minutes_but_no_more(answer):
 def test_crowding_leaders_count_survivors_and_tie_by_name(answer):
     heavy = [record(service_no=name, load="LSD") for name in ("9", "10", None)]
     records = [*SLIPPING, *heavy, *heavy, record(service_no="8", load="lsd")]
-    leaders = answer("approx_crowding_leaders", "leader_rank service_no approx_reports", arrivals=records)
+    columns = "leader_rank service_no approx_reports"
+    leaders = answer("approx_crowding_leaders", columns, arrivals=records)
     assert leaders == [(1, "99", 3), (2, "10", 1), (3, "9", 1)]
 
 
 def test_hours_come_from_rows_with_both_times_and_the_rest_is_reported(answer):
     listed = [route(first="\t0600 ", last="0015"), *[route(first="0500", last="2400")] * 2]
     listed.append(route(first="-", last="", operator=None))
-    hours = answer("route_service_hours", "operator first_minute last_minute bad_times", bus_routes=listed)
+    columns = "operator first_minute last_minute bad_times"
+    hours = answer("route_service_hours", columns, bus_routes=listed)
     assert hours == [(None, None, None, 0)] * 3 + [("NORTH", 360, 1455, 2)] * 3
     assert answer("unreadable_route_times", "time_column time_text route_rows") == [
         (f"{days}_last_bus", "2400", 2) for days in ("sat", "sun", "wd")
@@ -201,7 +206,8 @@ def test_delay_along_a_loop_skips_unpolled_stops_and_the_second_call(answer):
 def test_a_bus_departs_when_the_wait_jumps_but_not_across_a_gap(answer):
     waits = {0: 2, 1: 1, 6: 2, 11.1: 9}
     records = [record(minutes_on(minute), eta) for minute, eta in waits.items()]
-    departures = answer("bus_departures", "fetch_timestamp stretch_no departed_at", arrivals=records)
+    columns = "fetch_timestamp stretch_no departed_at"
+    departures = answer("bus_departures", columns, arrivals=records)
     assert departures == [(str(at("10:06")), 1, at("10:02"))]
 
 
@@ -251,7 +257,8 @@ def test_copies_are_repeated_copied_or_in_conflict(answer):
     twins = {None: {}, "copy": {"source_file": "0.json"}, "clash": {"load": None}}
     records = [record(), *(record(service_no=name) for name in twins)]
     records += [record(service_no=name, **change) for name, change in twins.items()]
-    assert answer("duplicate_conflicts", "service_no copies files variants kind", arrivals=records) == [
+    columns = "service_no copies files variants kind"
+    assert answer("duplicate_conflicts", columns, arrivals=records) == [
         (None, 2, 1, 1, "repeated"),
         ("clash", 2, 1, 2, "conflict"),
         ("copy", 2, 2, 1, "copied"),
@@ -280,7 +287,8 @@ def test_a_file_lands_with_its_first_row_and_is_late_after_120_seconds(answer):
 
 def test_the_timeline_fills_five_minutes_and_then_shows_a_gap(answer):
     records = poll("10:00", 30) + poll("10:01", 9, 1, loads=["LSD", "SEA"]) + poll("10:11", -2)
-    assert answer("wait_timeline", "slot_start slot_state wait_seconds load_category", arrivals=records) == [
+    columns = "slot_start slot_state wait_seconds load_category"
+    assert answer("wait_timeline", columns, arrivals=records) == [
         (at("10:00"), "observed", 120, "light"),
         (at("10:02"), "filled", 0, "light"),
         (at("10:04"), "filled", 360, "heavy"),
@@ -301,9 +309,10 @@ def test_rate_and_mix_effects_add_up_to_the_networks_change(answer):
 
 
 def test_each_fault_of_a_route_is_counted_and_repeats_are_none(answer):
-    calls = [(1, 5.0), (2, float("nan")), (2, float("nan")), (4, 6.0), (4, 4.0), (0, 0.0), (None, 0.0)]
+    calls = [(1, 5.0), *[(2, float("nan"))] * 2, (4, 6.0), (4, 4.0), (0, 0.0), (None, 0.0)]
     faulty = [route(service_no="bad", stop_sequence=place, distance_km=km) for place, km in calls]
-    listed = [*faulty, *line("loop", "ABA") * 2, route(service_no=None), route(None, service_no="void")]
+    listed = [*faulty, *line("loop", "ABA") * 2]
+    listed += [route(service_no=None), route(None, service_no="void")]
     columns = "service_no calls unplaced_rows missing_calls conflicting_calls backward_calls sound"
     assert answer("route_list_integrity", columns, bus_routes=listed) == [
         (None, 1, 0, 0, 0, 0, False),

@@ -42,7 +42,8 @@ def test_slow_stops_do_not_wait_for_each_other(spark):
     cores = spark.sparkContext.defaultParallelism
     runs = frame(spark, [run(n, "10:00", str(n)) for n in range(4 * cores)], POLL_RUNS)
     calls = fetch_arrivals(runs, "https://feed.invalid", Feed({}, transport)).collect()
-    under_way = [sum(a.requested_at <= b.requested_at < a.finished_at for a in calls) for b in calls]
+    starts = [call.requested_at for call in calls]
+    under_way = [sum(c.requested_at <= start < c.finished_at for c in calls) for start in starts]
     assert max(under_way) > cores
 
 

@@ -21,6 +21,10 @@ def stopped_after_writing(table_name: str) -> Iterator[None]:
 
         return write_and_stop
 
-    writes = {name: stopping(getattr(StoredTable, name)) for name in ("append", "replace_partitions")}
-    with patch.multiple(StoredTable, **writes), pytest.raises(Exception, match="stopped on purpose"):
+    names = ("append", "replace_partitions")
+    writes = {name: stopping(getattr(StoredTable, name)) for name in names}
+    with (
+        patch.multiple(StoredTable, **writes),
+        pytest.raises(Exception, match="stopped on purpose"),
+    ):
         yield
