@@ -14,7 +14,7 @@ from kerbclock.llm.personal_data import find_personal_data, train_tagger, weakly
 from kerbclock.llm.personal_patterns import PATTERN_KINDS
 from kerbclock.llm.quality import judge_quality
 from kerbclock.llm.sentence_pieces import SentencePieces, encode_documents
-from kerbclock.llm.tables import read_corpus_table
+from kerbclock.llm.tables import read_corpus_table, read_documents
 from kerbclock.llm.token_counts import count_tokens
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -27,13 +27,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "documents")
-
-
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document is under a model of the corpus, with a seventh held out."""
-    docs = _documents(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     held_out = F.expr("crc32(cast(doc_id AS string)) % 7 <=> 2")
     scores = score_documents(docs, train_language_model(docs.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
@@ -42,7 +38,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each document that lie in passages of benchmark items, and which items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
-    return find_contamination(_documents(spark, data_dir), benchmark).selectExpr(
+    return find_contamination(read_documents(spark, data_dir), benchmark).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
@@ -54,14 +50,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's length in tokens, and whether it overflows one context."""
-    counted = count_tokens(_documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER))
+    counted = count_tokens(read_documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER))
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines whose template recurs across the corpus."""
-    return drop_recurring_lines(_documents(spark, data_dir)).selectExpr(
+    return drop_recurring_lines(read_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "n_lines",
         "cast(size(dropped_lines) AS long) AS n_dropped",
@@ -71,14 +67,14 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of near duplicates that each document belongs to, and whether it is the one kept."""
-    return group_near_duplicates(_documents(spark, data_dir)).drop("document")
+    """Each document's group of near duplicates, and whether it is the one kept."""
+    return group_near_duplicates(read_documents(spark, data_dir)).drop("document")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of quality, and whether it is fit to keep."""
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    return judge_quality(_documents(spark, data_dir)).select(
+    return judge_quality(read_documents(spark, data_dir)).select(
         "doc_id", *base, "kept", "reason", "class_distance", "word_distance"
     )
 
@@ -87,17 +83,18 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ids under merge-dropout, and whether they decode to its text."""
     pieces = SentencePieces(spark, tokenizer_file(PIECE_MODEL))
     lossless = pieces.decode(F.col("token_ids")).eqNullSafe(F.col("text"))
-    encoded = encode_documents(_documents(spark, data_dir), pieces)
+    encoded = encode_documents(read_documents(spark, data_dir), pieces)
     return encoded.select("doc_id", "n_tokens", "token_ids", lossless.alias("lossless"))
 
 
 def _listed(spans: str) -> Column:
-    return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+    spelt = F.expr(f"transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end))")
+    return F.array_join(spelt, ",")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, by patterns and by a field trained on the corpus."""
-    docs = _documents(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     found = find_personal_data(docs, train_tagger(weakly_labelled(docs)))
     counts = [
         F.expr(f"cast(size(filter(pattern_spans, s -> s.kind = '{kind}')) AS long) AS n_{kind}")
@@ -109,5 +106,5 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states."""
-    scanned = scan_licences(_documents(spark, data_dir))
+    scanned = scan_licences(read_documents(spark, data_dir))
     return scanned.select("doc_id", "licence", "dice", "licences", "matches")

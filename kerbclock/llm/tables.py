@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbclock.frames import stored_bytes
 from kerbclock.sources.tables import table_path
 
 CORPUS_TABLES = {
@@ -9,7 +10,15 @@ CORPUS_TABLES = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
 }
+_SMALL_BYTES_PER_CORE = 4 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(CORPUS_TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A small table is dealt out to the cores, as it may be a single row group."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    cores = spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if stored_bytes(docs) < cores * _SMALL_BYTES_PER_CORE else docs
