@@ -53,7 +53,8 @@ def _parse(stream: BinaryIO) -> Iterator[dict]:
             if value != b"-"
         }
         fault = "truncated" if len(content) < int(fields.pop("length")) else None
-        yield {"offset": offset, "version": version, "fault": fault, **fields, **split_http(content)}
+        record = {"offset": offset, "version": version, "fault": fault}
+        yield record | fields | split_http(content)
 
 
 def read_arc(files: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ class MultiIndex:
         return np.array([kept for chunk in chunks for kept in combinations(chunk, n_kept)])
 
     def shared_keys(self, signatures: DataFrame) -> DataFrame:
-        """Each ``id`` that shares a bucket, the ``keys`` of those, and their summed size ``crowd``."""
+        """Each ``id`` that shares buckets, their ``keys``, and their summed size as ``crowd``."""
         listed = ", ".join(f"array({', '.join(map(str, places))})" for places in self.patterns)
         entries = signatures.selectExpr(
             "id", "signature", f"posexplode(array({listed})) AS (pattern, places)"

@@ -89,7 +89,7 @@ def _best_match(bigrams: Column, catalogue: list[dict], min_dice: float) -> Colu
 def scan_licences(
     docs: DataFrame, templates: Sequence[Template] = BUILT_IN_TEMPLATES, min_dice: float = 0.85
 ) -> DataFrame:
-    """Add each document's ``matches``, its sorted ``licences``, and the best ``licence`` and ``dice``.
+    """Add each document's ``matches``, sorted ``licences``, and best ``licence`` and ``dice``.
 
     A match is a distinct normalised ``passage`` with the ``licence`` and ``dice`` of its closest
     template, if that reaches ``min_dice``. Matches are ordered best first, and ties go to the

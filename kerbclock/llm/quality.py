@@ -60,7 +60,7 @@ def _shares(counts: Column) -> Column:
     """A histogram scaled to add up to 1. Its shares are null if it is all zeros."""
 
     def scaled(values: Column) -> Column:
-        return let(_total(values), lambda total: F.transform(values, lambda v: F.try_divide(v, total)))
+        return let(_total(values), lambda n: F.transform(values, lambda v: F.try_divide(v, n)))
 
     return let(counts, scaled)
 
@@ -172,7 +172,7 @@ def language_references(
     shares = texts.select("lang", evaluated_once(_shares(_class_counts(F.col("text")))).alias("of"))
     # Rounded, a share takes few values, which bounds the state of its exact median.
     medians = [F.median(F.round(F.col("of")[at], 4)) for at in range(len(CHARACTER_CLASSES))]
-    classes = shares.groupBy("lang").agg(F.array(*medians).alias("medians"), F.count("*").alias("n"))
+    classes = shares.groupBy("lang").agg(F.array(medians).alias("medians"), F.count("*").alias("n"))
 
     counts = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
     counts = materialize(counts.groupBy("lang", "word").count())

@@ -83,7 +83,7 @@ class SkipChainCrf:
         return self._propagate(graph)[0]
 
     def _gradient(self, graph: Graph, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Observed less expected counts: the features used, their gradient, and that of the edges."""
+        """Observed less expected counts: the features used, their gradient, and the edges'."""
         beliefs, inbox = self._propagate(graph)
         observed = np.eye(beliefs.shape[1], dtype=np.float32)[labels]
         used, slots = np.unique(graph.features.ravel(), return_inverse=True)

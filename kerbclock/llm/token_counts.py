@@ -21,7 +21,7 @@ from kerbclock.llm.columns import text_or_empty
 from kerbclock.shipping import ship_library
 
 # The characters with Unicode's White_Space property.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _MEMO_ENTRIES = 400_000
 _MEMO_KEY_LENGTH = 64
@@ -77,7 +77,7 @@ class TokenCounter:
 
     def _splits_before_space(self) -> bool:
         """Whether white space ends a pre-token whatever kinds of characters surround it."""
-        kinds, gaps = ["a", "Σ", "7", ".", "'s", "́"], [" ", "  ", "\n", " \n", "\t", "\xa0"]
+        kinds, gaps = ["a", "Σ", "7", ".", "'s", "\u0301"], [" ", "  ", "\n", " \n", "\t", "\xa0"]
         return all(
             self._pre_tokens(left + gap + right)
             == self._pre_tokens(left) + self._pre_tokens(gap + right)

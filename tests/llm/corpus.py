@@ -39,7 +39,8 @@ def prose(seed: object, n_words: int, lang: str = "en") -> str:
         else "".join(draw.choices(_SYLLABLES, k=draw.randint(2, 4)))
         for _ in range(n_words)
     ]
-    return " ".join(" ".join(words[at : at + 12]).capitalize() + "." for at in range(0, n_words, 12))
+    sentences = (" ".join(words[at : at + 12]) for at in range(0, n_words, 12))
+    return " ".join(f"{sentence.capitalize()}." for sentence in sentences)
 
 
 def mutated(text: str, seed: object, n_changes: int) -> str:

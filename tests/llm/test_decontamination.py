@@ -52,7 +52,8 @@ def test_ten_words_or_a_whole_short_item_are_cut_whatever_their_case_and_punctua
     items = benchmark(spark, (2, TWELVE), (10, TWELVE), (7, "short item"), (8, None), (9, "?!"))
     found = by_id(find_contamination(documents(spark, texts), items))
     assert found[0].clean_text == f"Zéro: {CUT_MARK}! The end."
-    assert (found[0].n_words, found[0].word_ranges, found[0].item_ids) == (13, [[1, 11]], ["10", "2"])
+    assert (found[0].n_words, found[0].word_ranges) == (13, [[1, 11]])
+    assert found[0].item_ids == ["10", "2"]
     assert (found[1].n_hit, found[1].longest_match) == (0, 9)
     assert (found[2].n_hit, found[2].clean_text) == (4, f"A {CUT_MARK}, and a {CUT_MARK}.")
     assert [found[n].clean_text for n in (1, 3, 4)] == [texts[1], texts[3], None]

@@ -37,7 +37,8 @@ def plain_score(text, training, smoothing, design):
         for width in range(2, min(smoothing.order, end) + 1):
             context = stored(tokens[end - width : end - 1])
             novel = smoothing.novelty * max(context, 1) ** smoothing.novelty_growth
-            probability = (stored(tokens[end - width : end]) + novel * probability) / (context + novel)
+            count = stored(tokens[end - width : end])
+            probability = (count + novel * probability) / (context + novel)
         score += math.log10(probability)
     return score
 

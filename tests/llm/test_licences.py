@@ -21,7 +21,7 @@ def test_notices_are_found_despite_case_wrapping_comments_and_copyright_lines(sp
     commented = textwrap.indent(textwrap.fill(grant.replace("merge", "blend"), 50), " * ")
     cases = [
         (f"{prose(1, 50)}\nRELEASED  under the MIT Licence!\n{prose(2, 50)}", ["MIT"]),
-        (f"/*\n * Copyright (c) 2020 Someone Made Up\n{commented}\n *\n */\n{prose(3, 99)}", ["MIT"]),
+        (f"/*\n * Copyright (c) 2020 Made Up\n{commented}\n *\n */\n{prose(3, 99)}", ["MIT"]),
         (f"{prose(4, 100_000)}\n// SPDX-License-Identifier: GPL-2.0", ["GPL-2.0"]),
         ("Licensed under CC BY-NC 4.0.\nLicensed under CC BY 4.0", ["CC-BY-4.0", "CC-BY-NC-4.0"]),
         ("Copyright © 1999 Made Up Ltd. All rights reserved.", ["LicenseRef-All-Rights-Reserved"]),
@@ -53,7 +53,8 @@ def test_pruning_by_size_loses_nothing_that_comparing_all_templates_finds(spark)
 def test_the_threshold_is_inclusive_and_a_tie_goes_to_the_first_name(spark, tmp_path):
     for name, text in {"Zed": "a b c d", "Abe": "a b c d", "Blank": ""}.items():
         (tmp_path / f"{name}.txt").write_text(text)
-    scanned = by_id(scan_licences(documents(spark, ["a b c", "a b"]), read_templates(tmp_path), 0.8))
+    docs = documents(spark, ["a b c", "a b"])
+    scanned = by_id(scan_licences(docs, read_templates(tmp_path), min_dice=0.8))
     assert [(scanned[n].licence, scanned[n].dice) for n in (0, 1)] == [("Abe", 0.8), (None, None)]
 
 

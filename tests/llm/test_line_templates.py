@@ -14,12 +14,13 @@ def plain_dropped_lines(texts, rules=TemplateRules()):
             tokens = re.findall(r"[^\x20\x09-\x0D]+", line)
             masked = ["<*>" if re.search("[0-9@]|://", token) else token for token in tokens]
             if tokens:
-                shapes[doc_id, number] = masked if any(map(str.isalpha, "".join(masked))) else tokens
+                has_word = any(map(str.isalpha, "".join(masked)))
+                shapes[doc_id, number] = masked if has_word else tokens
 
     def leaf(shape):
         return len(shape), *shape[: rules.leading_tokens]
 
-    votes = Counter((leaf(shape), *token) for shape in shapes.values() for token in enumerate(shape))
+    votes = Counter((leaf(shape), *t) for shape in shapes.values() for t in enumerate(shape))
     users = defaultdict(list)
     for place, shape in shapes.items():
         fixed = [t for t in enumerate(shape) if votes[leaf(shape), *t] >= rules.min_documents]
@@ -74,7 +75,8 @@ def test_repeated_rows_are_one_document_and_rows_without_an_id_rank_last(spark):
 
 
 def test_the_query_drops_what_a_plain_reading_of_the_rules_does(spark, corpus_dir, corpus_texts):
-    expected, result = plain_dropped_lines(corpus_texts), by_id(deduplicated_lines(spark, corpus_dir))
+    expected = plain_dropped_lines(corpus_texts)
+    result = by_id(deduplicated_lines(spark, corpus_dir))
     assert expected
     for doc_id, text in corpus_texts.items():
         lines = text.split("\n")

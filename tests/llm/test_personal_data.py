@@ -62,7 +62,8 @@ def story(seed):
 
 @pytest.fixture(scope="module")
 def field(spark):
-    return train_tagger(spark.createDataFrame(map(story, range(300)), f"text string, spans {SPANS}"))
+    stories = spark.createDataFrame(map(story, range(300)), f"text string, spans {SPANS}")
+    return train_tagger(stories)
 
 
 def found_spans(spark, texts, field):

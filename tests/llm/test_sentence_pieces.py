@@ -90,10 +90,10 @@ def test_odd_and_very_long_texts_survive_the_round_trip(spark, pieces):
 def test_ids_that_no_encoder_made(codec, library):
     hello, stray_byte = library.encode("hello"), library.piece_to_id("<0xFF>")
     encoded = pa.array([[1, *hello, 2], [stray_byte], [99_999], [-1], [None]], pa.list_(pa.int32()))
-    assert codec.decode(encoded).to_pylist() == ["hello", "�", None, None, None]
+    assert codec.decode(encoded).to_pylist() == ["hello", "\ufffd", None, None, None]
 
 
 def test_the_query_gives_ids_that_the_library_decodes(spark, library, corpus_dir, corpus_texts):
     encoded = by_id(sampled_segmentations(spark, corpus_dir))
-    assert {doc_id: library.decode(row.token_ids) for doc_id, row in encoded.items()} == corpus_texts
+    assert {row.doc_id: library.decode(row.token_ids) for row in encoded.values()} == corpus_texts
     assert all(row.lossless and row.n_tokens == len(row.token_ids) for row in encoded.values())

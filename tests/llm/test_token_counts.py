@@ -8,8 +8,9 @@ from kerbclock.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 FRAGMENTS = [
-    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "'s", "'LL", "the", "Σ", "İ", "12"),
-    *(" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "​", "́", "̸", "."),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|"),
+    *("'s", "'LL", "the", "Σ", "İ", "12"),
+    *(" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "\u200b", "\u0301", "\u0338", "."),
 ]
 
 

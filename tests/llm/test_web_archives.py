@@ -78,7 +78,8 @@ def test_damage_is_reported_and_reading_goes_on(spark):
 
 
 def test_ids_dates_types_and_digests_are_synthesised(spark):
-    records = converted(spark, record("http://a.example/x y", HEAD + b"hi"), record("ftp://b/", b"f"))
+    page, download = record("http://a.example/x y", HEAD + b"hi"), record("ftp://b/", b"f")
+    records = converted(spark, page, download)
     by_type = {row.record_type: row for row in records.collect()}
     name = f"0.arc {len(description())} http://a.example/x y 19961104142103"
     assert by_type.keys() == {"warcinfo", "response", "resource"}
@@ -99,10 +100,11 @@ def test_large_equal_payloads_revisit_the_earliest_or_the_preferred_capture(spar
     captures = {"a": (large, 1999), "b": (large, 1997), "c": (large, 1998), "d": (small, 1997)}
     captures["e"] = captures["d"]
     records = converted(
-        spark, *(record(f"http:{u}", c, date=f"{year}01010000") for u, (c, year) in captures.items())
+        spark, *(record(f"http:{u}", c, date=f"{y}01010000") for u, (c, y) in captures.items())
     )
     for precedence, first in ((None, "b"), (F.col("target_uri"), "c")):
-        marked = with_originals(mark_revisits(with_clashing_columns(records), precedence), "target_uri")
+        marked = mark_revisits(with_clashing_columns(records), precedence)
+        marked = with_originals(marked, "target_uri")
         revisits = marked.where("record_type = 'revisit'")
         assert rows_of(revisits, "target_uri", "original.target_uri", "http_head", "payload") == [
             (f"http:{url}", f"http:{first}", HEAD, b"") for url in "abc" if url != first
@@ -131,7 +133,8 @@ def test_files_are_standard_gzip_members_and_read_back_whole(spark, output):
     digest = base64.b32encode(hashlib.sha1(DECOY).digest())
     assert decoy.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
     assert b"WARC-Payload-Digest: sha1:%s\r\n" % digest in decoy
-    assert decoy.endswith(b"Content-Length: %d\r\n\r\n%s\r\n\r\n" % (len(HEAD + DECOY), HEAD + DECOY))
+    block = HEAD + DECOY
+    assert decoy.endswith(b"Content-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block))
 
     stored = read_warc(archive_files(spark, output))
     compared = [*records.drop("payload").columns, "sha1(payload)"]
@@ -140,8 +143,9 @@ def test_files_are_standard_gzip_members_and_read_back_whole(spark, output):
 
 
 def test_damaged_warc_records_are_reported(spark):
-    wrong = b"WARC/1.0\r\nWARC-Block-Digest: sha1:%s\r\nContent-Length: 1\r\n\r\nx\r\n\r\n" % (b"A" * 32)
-    content = b"junk\n" + wrong + b"WARC/1.0\r\nWARC-Type:\r\n resource\r\ncontent-length: 9\r\n\r\nx"
+    digest = b"WARC-Block-Digest: sha1:" + b"A" * 32
+    wrong = b"WARC/1.0\r\n%s\r\nContent-Length: 1\r\n\r\nx\r\n\r\n" % digest
+    content = b"junk\n%sWARC/1.0\r\nWARC-Type:\r\n resource\r\ncontent-length: 9\r\n\r\nx" % wrong
     assert rows_of(read_warc(files(spark, content)), "offset", "record_type", "fault") == [
         (0, None, "bad_header"),
         (5, None, "bad_digest"),
