@@ -13,7 +13,7 @@ from kerbclock.llm.near_duplicates import drop_near_duplicates, group_near_dupli
 from kerbclock.llm.quality import judge_quality
 from kerbclock.llm.queries import PIECE_MODEL, tokenizer_file
 from kerbclock.llm.sentence_pieces import SentencePieces, encode_documents
-from kerbclock.llm.tables import read_corpus_table
+from kerbclock.llm.tables import read_corpus_table, read_documents
 from kerbclock.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -69,7 +69,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents, handing them on as Parquet in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
