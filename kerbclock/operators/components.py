@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbclock.frames import reshuffled
-from kerbclock.sources.scratch import materialize
+from kerbclock.sources.scratch import materialize, working_folder
 
 # A hub takes on its lowest neighbour's hash. Only if that is kept do all the others follow at once.
 _PASSES_PER_SEED = 3
@@ -34,6 +34,22 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return links.where(F.col("node") != F.col("neighbour")).distinct()
 
 
+def _label(links: DataFrame, folder: str) -> DataFrame:
+    """Contract until no link is left, storing each pass in the folder, and hand the labels back."""
+    links, merges = materialize(links, folder), []
+    while not links.isEmpty():
+        leaders = materialize(_elect_leaders(links, seed=len(merges) // _PASSES_PER_SEED), folder)
+        links = materialize(_contract(links, leaders), folder)
+        merges.append(leaders)
+
+    labels = links.toDF("node", "component").limit(0)
+    for leaders in reversed(merges):
+        labels = leaders.join(labels.toDF("leader", "component"), "leader", "left").select(
+            "node", F.coalesce("component", "leader").alias("component")
+        )
+    return labels
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns of one orderable type.
 
@@ -46,20 +62,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for start, end in ((one, other), (other, one))
     ]
     proper = edges.where(F.col(one) != F.col(other))
-    links = materialize(proper.select(F.inline(F.array(*both_ways))).distinct())
-
-    merges = []
-    while not links.isEmpty():
-        leaders = materialize(_elect_leaders(links, seed=len(merges) // _PASSES_PER_SEED))
-        links = materialize(_contract(links, leaders))
-        merges.append(leaders)
-
-    labels = links.toDF("node", "component").limit(0)
-    for leaders in reversed(merges):
-        labels = leaders.join(labels.toDF("leader", "component"), "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return labels
+    links = proper.select(F.inline(F.array(*both_ways))).distinct()
+    with working_folder(edges.sparkSession) as passes:
+        return materialize(_label(links, passes))
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:

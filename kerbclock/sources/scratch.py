@@ -4,8 +4,9 @@ Everything goes to the shared folder that the cluster names in ``spark.checkpoin
 """
 
 import tempfile
+import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,15 +35,20 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Storage(spark).new_folder(shared_folder(spark), label)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def working_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new shared folder that lasts as long as a block, for the passes of a loop."""
+    return Storage(spark).staging_folder(shared_folder(spark))
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows now and cut their lineage, by way of a Parquet table.
 
     Unlike an RDD checkpoint, this computes them once, lets readers prune columns, and gives the
     planner their true size, which it checks before it broadcasts them. The shuffles that led to the
-    table are released as soon as it is written.
+    table are released as soon as it is written. Without a ``folder`` it gets a scratch folder.
     """
     spark = rows.sparkSession
-    path = join_path(scratch_folder(spark, "stage"), "rows")
+    path = join_path(folder or scratch_folder(spark, "stage"), uuid.uuid4().hex)
     with session_settings(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
