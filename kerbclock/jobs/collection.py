@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbclock.functions.clock import POLL_INTERVAL_SECONDS, date_text, local_now
+from kerbclock.functions.clock import POLL_INTERVAL_SECONDS, date_text
 from kerbclock.jobs.transform import refresh_kpis
 from kerbclock.operators import fetches
 from kerbclock.operators.cycles import summarise_cycles
@@ -64,12 +64,13 @@ def check_service_hours(runs: DataFrame, routes: DataFrame, output_folder: str)
 
 
 def land_answers(
-    runs: DataFrame, attempts: DataFrame, raw_folder: str, output_folder: str
+    runs: DataFrame, attempts: DataFrame, raw_folder: str, output_folder: str, live: bool = False
 ) -> list[str]:
     """Add each run's first good answer to the raw folder, and return the dates they fall on.
 
     ``run_outcomes`` records how every run ended, with its last status. Envelopes that have landed
     before are skipped, and a date is only rewritten if a later answer takes an earlier one's name.
+    Answers that were fetched ``live`` can only clash with recent files, so no others are opened.
     """
     spark = runs.sparkSession
     outcomes = materialize(fetches.run_outcomes(runs, attempts))
@@ -81,9 +82,8 @@ def land_answers(
     if not dates:
         return []
     key, precedence = list(fetches.ENVELOPE_KEY), fetches.landing_precedence()
-    # An envelope can't have been stored before it was answered, so older files aren't opened.
-    recent = raw.stored_since(min(earliest, local_now()) - CLOCK_TOLERANCE).read(dates)
-    stored, landed = recent.select(*key, precedence.alias("landed")), F.col("landed")
+    rivals = (raw.stored_since(earliest - CLOCK_TOLERANCE) if live else raw).read(dates)
+    stored, landed = rivals.select(*key, precedence.alias("landed")), F.col("landed")
     news = answers.join(stored, key, "left").where(landed.isNull() | (precedence > landed))
     envelopes = fetches.wrap_answers(news, attempts)
     if news.where(landed.isNotNull()).isEmpty():
@@ -151,11 +151,11 @@ def run_cycle(
     attempts = fetch(due, 1)
     good = attempts.where(fetches.is_good_attempt())
     answered, unanswered = (materialize(due.join(good, "run_id", how)) for how in ("semi", "anti"))
-    dates = land_answers(answered, attempts, raw_folder, output_folder)
+    dates = land_answers(answered, attempts, raw_folder, output_folder, live=True)
     if not unanswered.isEmpty():
         time.sleep(retry_after_seconds)
         attempts = attempts.union(fetch(unanswered, 2))
-        dates += land_answers(unanswered, attempts, raw_folder, output_folder)
+        dates += land_answers(unanswered, attempts, raw_folder, output_folder, live=True)
 
     cycle = summarise_cycles(decisions.withColumn("scheduled_at", F.lit("now")), attempts).first()
     log.info("%d of %d due runs were answered", cycle.answered_runs, cycle.due_runs)
