@@ -2,19 +2,22 @@
 
 Both sides are normalised alike: A-Z to lower case, and words split at every other ASCII character
 but letters and digits. The automaton is broadcast and the documents stream through it where they
-lie. A benchmark too large for one automaton is taken in blocks, one scan of the corpus each.
+lie. A benchmark too large for one automaton is taken in blocks, one scan of the corpus each, and
+only their findings are joined to the documents.
 """
 
 import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbclock.frames import reshuffled
 from kerbclock.llm.batches import slices, utf8_texts, word_table
 from kerbclock.llm.columns import document_key, spare_name, with_fields
 from kerbclock.llm.suffix_automaton import Item, SuffixAutomaton, merge_ranges
@@ -109,9 +112,20 @@ def _scan(docs: DataFrame, automaton: Broadcast, earlier: DataFrame | None) -> D
     return with_fields(primed, scan_texts("text", found)).drop(key, found)
 
 
-def _findings() -> list[Column]:
-    found = F.struct("longest_match", "word_ranges", "item_ids")
-    return [document_key().alias("key"), found.alias("found")]
+def _findings(docs: DataFrame, blocks: Iterator[list[Item]]) -> DataFrame | None:
+    """What the blocks, if there are any, find in each document. One is broadcast at a time."""
+    tables = []
+    for block in blocks:
+        automaton = docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(block))
+        scanned = _scan(docs, automaton, None).withColumn("key", document_key())
+        narrow = scanned.select("key", "longest_match", "word_ranges", "item_ids")
+        tables.append(materialize(narrow))
+        automaton.destroy()
+    if not tables:
+        return None
+    pooled = (F.flatten(F.collect_set(name)).alias(name) for name in ("word_ranges", "item_ids"))
+    found = F.struct(F.max("longest_match").alias("longest_match"), *pooled)
+    return reshuffled(reduce(DataFrame.union, tables).groupBy("key").agg(found))
 
 
 def find_contamination(
@@ -132,13 +146,7 @@ def find_contamination(
     items that share an id are listed once.
     """
     ship_library(docs.sparkSession)
-    broadcast = docs.sparkSession.sparkContext.broadcast
     blocks = _item_blocks(benchmark, limits, block_words)
-    automaton = broadcast(SuffixAutomaton(next(blocks)))
-    scanned = _scan(docs, automaton, None)
-    for block in blocks:
-        earlier = materialize(scanned.select(*_findings()).distinct())
-        automaton.destroy()
-        automaton = broadcast(SuffixAutomaton(block))
-        scanned = _scan(docs, automaton, earlier)
+    first = docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(next(blocks)))
+    scanned = _scan(docs, first, _findings(docs, blocks))
     return scanned.withColumn("clean_text", F.coalesce("clean_text", "text"))
