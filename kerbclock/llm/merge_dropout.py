@@ -18,6 +18,7 @@ ABSORBED = -1
 UNKNOWN = -2
 _NO_MERGE = np.iinfo(np.int64).max
 _WIDTHS = (3, 5, 7, 9, 12, 16, 24, 40, 64, 128)
+_CELLS = 1 << 18
 # An agenda entry orders by the piece's rank, then by its place in the word, and carries the piece.
 _PIECE_BITS, _PLACE_BITS = 24, 8
 _PIECE_MASK = (1 << _PIECE_BITS) - 1
@@ -102,8 +103,8 @@ def merge_words(
     """
     lengths = np.diff(starts, append=len(symbols))
     for shorter, width in zip((1, *_WIDTHS), _WIDTHS):
-        chosen = np.flatnonzero((lengths > shorter) & (lengths <= width))
-        if len(chosen):
+        fitting, n_rows = np.flatnonzero((lengths > shorter) & (lengths <= width)), _CELLS // width
+        for chosen in (fitting[first : first + n_rows] for first in range(0, len(fitting), n_rows)):
             cells = starts[chosen, None] + np.arange(width + 1)
             inside = np.arange(width + 1) < lengths[chosen, None]
             words = np.where(inside, symbols.take(cells, mode="clip"), UNKNOWN)

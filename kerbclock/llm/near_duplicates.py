@@ -100,7 +100,7 @@ def group_near_duplicates(
         .select("set_id", "n_shingles", "signature", "parity", "first.*")
     )
     links = _links(materialize(_suspects(docs, sets, index)), similarity, index)
-    labels = materialize(connected_components(links))
+    labels = connected_components(links)
     groups = with_group_totals(labels, "component", F.min("node").alias("smallest"))
     placed = sets.join(groups, F.col("id") == F.col("node"), "left").select(
         "set_id", F.coalesce("smallest", "id").alias("smallest")

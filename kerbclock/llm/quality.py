@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbclock.frames import evaluated_once
 from kerbclock.llm.columns import let, spare_name, text_or_empty, with_fields, words_of
-from kerbclock.sources.scratch import materialize
+from kerbclock.sources.scratch import lookup_table, materialize
 
 REPEAT_WINDOW = 8
 # Besides lower-case letters and white space, which make up most of a text.
@@ -190,7 +190,7 @@ def language_references(
         F.col("ranked.word").alias("words"),
         _shares(F.concat("ranked.count", F.array(other_words))).alias("word_shares"),
     )
-    return materialize(references.hint("rebalance"))
+    return lookup_table(references.hint("rebalance"))
 
 
 def _measures(text: Column, reference: Column) -> Column:
