@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kerbclock.frames import evaluated_once, reshuffled
 from kerbclock.llm.columns import document_key, let, spare_name, with_fields
-from kerbclock.sources.scratch import materialize
+from kerbclock.sources.scratch import lookup_table, materialize
 
 WILDCARD = "<*>"
 # A token with a digit, an at sign or a URL scheme in it is taken for a value.
@@ -92,7 +92,7 @@ def _contested_tokens(docs: DataFrame, lines: DataFrame, rules: TemplateRules) -
         return F.transform("wanted", lambda shape: shape.withField("tokens", tokens(shape)))
 
     texts = docs.select(document_key().alias("document"), "text").join(
-        materialize(wanted), "document"
+        lookup_table(wanted), "document"
     )
     return texts.select(F.inline(let(F.split("text", "\n"), with_tokens))).distinct()
 
@@ -114,14 +114,14 @@ def _generalised(contested: DataFrame, rules: TemplateRules) -> DataFrame:
 
 
 def parse_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """Each line that isn't blank: ``doc_id``, ``line_no`` from 0, and its ``leaf`` and ``template``.
+    """Each line that isn't blank: ``doc_id``, ``line_no`` from 0, ``leaf`` and ``template``.
 
     Lines have the same template if they agree in both these hashes. ``document`` tells apart the
     texts of one id.
     """
     lines = materialize(_line_shapes(docs, rules).distinct())
     contested = materialize(_contested_tokens(docs, lines, rules))
-    parsed = lines.join(materialize(_generalised(contested, rules)), _SHAPE, "left")
+    parsed = lines.join(lookup_table(_generalised(contested, rules)), _SHAPE, "left")
     template = F.coalesce("template", "shape").alias("template")
     return parsed.select("doc_id", "document", "line_no", "leaf", template)
 
@@ -157,7 +157,7 @@ def drop_recurring_lines(
     the same result. Lines and texts may have any length.
     """
     key, numbers = spare_name(docs, "key"), spare_name(docs, "numbers")
-    losses = materialize(_recurring_lines(parse_lines(docs, rules), rules, keep_first))
+    losses = lookup_table(_recurring_lines(parse_lines(docs, rules), rules, keep_first))
     marked = docs.join(losses.toDF(key, numbers), document_key() == F.col(key), "left")
 
     def rewrite(lines: Column) -> Column:
