@@ -1,8 +1,8 @@
 """Recognising licences by the Dice coefficient over word bigrams, with built-in functions only.
 
 A licence may be a whole document or a notice inside one, so the passages compared are the whole
-text, each paragraph and each line. Sets of sizes a and b reach a Dice coefficient of at most
-2 * min(a, b) / (a + b), which rules out most templates by size alone, and often all of them.
+text and each paragraph, line and sentence. Sets of sizes a and b reach a Dice coefficient of at
+most 2 * min(a, b) / (a + b), which rules out most templates by size alone, and often all of them.
 
 The templates are part of the plan, and everything happens within the row: nothing is shuffled.
 """
@@ -19,6 +19,7 @@ from kerbclock.llm.licence_templates import BUILT_IN_TEMPLATES, Template
 # Names and years differ between copies of a licence, so a copyright statement is left out.
 _COPYRIGHT = r"copyright\W{1,4}(?:c\W{1,3})?[0-9]{4}[^\n]*?(?=all rights reserved|\n|$)"
 _PARAGRAPH_BREAK = r"\n ?\n"
+_SENTENCE_BREAK = r"[.!?]\s+(?=\p{Lu})"
 _CATALOGUE = "array<struct<licence string, bigrams array<string>>>"
 
 
@@ -99,7 +100,9 @@ def scan_licences(
     catalogue = _catalogue(docs.sparkSession, templates)
 
     def passages(text: Column) -> Column:
-        parts = F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n"))
+        paragraphs, lines = F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n")
+        sentences = F.transform(F.split(text_or_empty(), _SENTENCE_BREAK), normalised)
+        parts = F.concat(F.array(text), paragraphs, lines, sentences)
         return F.array_distinct(F.transform(parts, lambda part: F.btrim(part, F.lit(" \n"))))
 
     def match(passage: Column) -> Column:

@@ -27,6 +27,7 @@ def test_notices_are_found_despite_case_wrapping_comments_and_copyright_lines(sp
         ("Copyright © 1999 Made Up Ltd. All rights reserved.", ["LicenseRef-All-Rights-Reserved"]),
         ("This work is licensed under the Imaginary License", []),
         ("A driving licence is released under the terms of the law.", []),
+        (f"{prose(5, 40)} Released under the MIT\nLicense. {prose(6, 40)}", ["MIT"]),
         *((text, []) for text in ODD_TEXTS),
     ]
     scanned = by_id(scan_licences(documents(spark, [text for text, _ in cases])))
@@ -44,7 +45,8 @@ def test_pruning_by_size_loses_nothing_that_comparing_all_templates_finds(spark)
         texts.append(" ".join([*kept, *prose(seed - 999, draw.choice([0, 2, 9, 40])).split()]))
     scanned = by_id(scan_licences(documents(spark, texts), templates, min_dice=0.7))
     for doc_id, text in enumerate(texts):
-        best, licence = max((dice(text, template.text), template.licence) for template in templates)
+        passages = [text, *re.split(r"\. (?=[A-Z])", text)]
+        best, licence = max((dice(p, t.text), t.licence) for t in templates for p in passages)
         wanted = (licence, pytest.approx(best)) if best >= 0.7 else (None, None)
         assert (scanned[doc_id].licence, scanned[doc_id].dice) == wanted
     assert 30 < sum(row.licence is not None for row in scanned.values()) < 170
