@@ -98,7 +98,7 @@ def pull_and_gate(runs: DataFrame, pages: DataFrame, output_folder: str) -> Data
     """
     warehouse = Warehouse(pages.sparkSession, output_folder)
     pulls = _audit_and_report(pages, warehouse)
-    routes = materialize(routes_of_pulls(pages, pulls.where("is_complete")))
+    routes = routes_of_pulls(pages, pulls.where("is_complete"))
     decisions = materialize(gate_by_pulls(runs, pulls, routes))
     log_decisions(decisions, warehouse)
     return decisions

@@ -2,29 +2,79 @@
 
 A stop's hours are worked out once per *edition*: each moment at which a district that lists it, or
 has just stopped listing it, was pulled. A run then only has to find its stop's latest edition.
+
+What one pull says holds for a range of editions. An interchange has both many districts and many
+editions, so the two are never paired. Each range is cut into aligned *blocks* of 1, 2, 4 or more
+editions, and each edition combines the one block of every size that it lies in.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbclock.frames import reshuffled, so_far
-from kerbclock.operators.service_hours import gate_by_hours, stop_hours
+from kerbclock.frames import reshuffled, so_far, throughout
+from kerbclock.operators.service_hours import as_hours, gate_by_hours, pooled_times, stop_times
 from kerbclock.schemas import PULL_KEY
 from kerbclock.sources.scratch import materialize
 
+_BLOCK = ["bus_stop_code", "level", "block"]
+
 
 def _listings(pulls: DataFrame, routes: DataFrame) -> DataFrame:
-    """For each pull, the stops of its district's latest complete one, and ``until`` the next."""
+    """From each pull ``until`` the next, the stop times of its district's latest complete one."""
     in_order = Window.partitionBy("district").orderBy("pulled_at")
     periods = pulls.select(
         "district",
         F.expr("max(if(is_complete, pulled_at, NULL))").over(so_far(in_order)).alias("pulled_at"),
         F.col("pulled_at").alias("since"),
         F.lead("pulled_at").over(in_order).alias("until"),
-        "is_complete",
+        F.expr("if(is_complete, NULL, district) AS failed_district"),
     )
-    listed = routes.select(*PULL_KEY, "bus_stop_code").dropna().distinct()
-    return listed.join(reshuffled(periods), list(PULL_KEY))
+    return stop_times(routes, *PULL_KEY).join(reshuffled(periods), list(PULL_KEY))
+
+
+def _editions(listings: DataFrame) -> DataFrame:
+    """Each stop's ``edition`` numbers, from 0, with their ``moment`` and their total."""
+    in_order = Window.partitionBy("bus_stop_code").orderBy("moment")
+    moments = listings.selectExpr("bus_stop_code", "explode(array(since, until)) AS moment")
+    numbers = {
+        "edition": F.row_number().over(in_order) - 1,
+        "editions": F.count("*").over(throughout(in_order)),
+    }
+    return moments.dropna().distinct().withColumns(numbers)
+
+
+def _hours_by_edition(listings: DataFrame, editions: DataFrame) -> DataFrame:
+    begins = editions.toDF("bus_stop_code", "since", "first", "editions")
+    ends = editions.drop("editions").toDF("bus_stop_code", "until", "end")
+    levels = F.expr("explode(sequence(0, length(bin(editions)) - 1)) AS level")
+    # The blocks low up to high lie in the range. Only an odd end isn't covered at the next level.
+    bounds = {
+        "low": F.expr("-shiftright(-first, level)"),
+        "high": F.expr("shiftright(coalesce(end, editions), level)"),
+    }
+    odd_ends = "array_compact(array(if(low % 2 = 1, low, NULL), if(high % 2 = 1, high - 1, NULL)))"
+    pooled = [*pooled_times(), F.min("failed_district").alias("failed_district")]
+    blocks = (
+        listings.join(begins, ["bus_stop_code", "since"])
+        .join(ends, ["bus_stop_code", "until"], "left")
+        .select("*", levels)
+        .withColumns(bounds)
+        .where("low < high")
+        .withColumn("block", F.expr(f"explode({odd_ends})"))
+        .groupBy(*_BLOCK, "day_type")
+        .agg(*pooled)
+    )
+    lies_in = editions.select("*", levels).withColumn("block", F.expr("shiftright(edition, level)"))
+    combined = lies_in.join(blocks, _BLOCK).groupBy("bus_stop_code", "day_type", "edition")
+    return as_hours(combined.agg(*pooled))
+
+
+def _with_edition(runs: DataFrame, editions: DataFrame) -> DataFrame:
+    """Sort each stop's runs, of which the clock allows only so many, in among its editions."""
+    in_order = Window.partitionBy("bus_stop_code").orderBy("started_at")
+    published = editions.select("bus_stop_code", F.col("moment").alias("started_at"), "edition")
+    together = runs.unionByName(published, allowMissingColumns=True)
+    return together.withColumn("edition", F.max("edition").over(in_order)).dropna(subset="run_id")
 
 
 def gate_by_pulls(runs: DataFrame, pulls: DataFrame, routes: DataFrame) -> DataFrame:
@@ -34,19 +84,6 @@ def gate_by_pulls(runs: DataFrame, pulls: DataFrame, routes: DataFrame) -> DataF
     of one of them is incomplete, the run fails, and ``failed_district`` names the smallest such.
     """
     listings = materialize(_listings(pulls, routes))
-    # A stop has one moment for each pull of its districts, so this list grows with the calendar.
-    moments = listings.selectExpr("bus_stop_code", "explode(array(since, until)) AS edition")
-    per_stop = moments.groupBy("bus_stop_code").agg(F.collect_set("edition").alias("all"))
-    editions = reshuffled(per_stop)
-
-    in_force = "filter(all, moment -> moment >= since AND coalesce(moment < until, true))"
-    each_edition = F.expr(f"explode({in_force}) AS edition")
-    known = listings.join(editions, "bus_stop_code").select("*", each_edition)
-    failures = known.groupBy("bus_stop_code", "edition").agg(
-        F.expr("min(if(is_complete, NULL, district)) AS failed_district")
-    )
-    hours = stop_hours(routes.join(known, [*PULL_KEY, "bus_stop_code"]), "edition")
-
-    latest = F.expr("array_max(filter(all, moment -> moment <= started_at))")
-    placed = runs.join(editions, "bus_stop_code", "left").withColumn("edition", latest)
-    return gate_by_hours(placed, hours.join(failures, ["bus_stop_code", "edition"]), "edition")
+    editions = materialize(_editions(listings))
+    hours = _hours_by_edition(listings, editions)
+    return gate_by_hours(_with_edition(runs, editions), reshuffled(hours), "edition")

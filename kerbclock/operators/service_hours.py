@@ -70,26 +70,41 @@ def service_hours(routes: DataFrame) -> DataFrame:
     )
 
 
-def stop_hours(routes: DataFrame, *per: str) -> DataFrame:
-    """Each stop's buffered window per day type, and ``per`` other keys, in seconds after midnight.
+def pooled_times() -> list[Column]:
+    """Aggregates that combine rows of :func:`stop_times` into one such row."""
+    return [
+        F.sum("route_rows").alias("route_rows"),
+        F.min("first_bus").alias("first_bus"),
+        *(F.max(name).alias(name) for name in ("last_bus", "last_overnight")),
+    ]
+
+
+def stop_times(routes: DataFrame, *per: str) -> DataFrame:
+    """The earliest first and the latest last bus per stop, day type and any other keys."""
+    listed = _timetables(routes.where("bus_stop_code IS NOT NULL"), *per)
+    counted = listed.withColumn("route_rows", F.lit(1))
+    return counted.groupBy("bus_stop_code", "day_type", *per).agg(*pooled_times())
+
+
+def as_hours(times: DataFrame) -> DataFrame:
+    """Turn :func:`stop_times` into the buffered window, in seconds after midnight.
 
     ``closes`` takes the times as written, so a last bus at 0015 counts as early in the morning;
     ``closes_overnight`` moves it to the next day. All are null without a first and a last bus.
     """
-    has_window = F.expr("count(first_bus) > 0 AND count(last_bus) > 0")
+    has_window = F.expr("first_bus IS NOT NULL AND last_bus IS NOT NULL")
     bounds = {
-        "opens": F.min("first_bus") - OPENING_BUFFER_MINUTES,
-        "closes": F.max("last_bus") + CLOSING_BUFFER_MINUTES,
-        "closes_overnight": F.max("last_overnight") + CLOSING_BUFFER_MINUTES,
+        "opens": F.col("first_bus") - OPENING_BUFFER_MINUTES,
+        "closes": F.col("last_bus") + CLOSING_BUFFER_MINUTES,
+        "closes_overnight": F.col("last_overnight") + CLOSING_BUFFER_MINUTES,
     }
-    return (
-        _timetables(routes.where("bus_stop_code IS NOT NULL"), *per)
-        .groupBy("bus_stop_code", "day_type", *per)
-        .agg(
-            F.count("*").alias("route_rows"),
-            *(F.when(has_window, minute * 60).alias(name) for name, minute in bounds.items()),
-        )
-    )
+    seconds = {name: F.when(has_window, minute * 60) for name, minute in bounds.items()}
+    return times.withColumns(seconds).drop("first_bus", "last_bus", "last_overnight")
+
+
+def stop_hours(routes: DataFrame) -> DataFrame:
+    """Each stop's window per day type; see :func:`as_hours`."""
+    return as_hours(stop_times(routes))
 
 
 def with_stop_hours(rows: DataFrame, routes: DataFrame) -> DataFrame:

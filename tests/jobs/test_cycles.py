@@ -1,15 +1,19 @@
 """Live and replayed collection cycles, and gating by the pulls known at the time."""
 
 import json
+import random
+from datetime import timedelta
 
 import pytest
 
 from kerbclock.jobs import collection, route_list
 from kerbclock.operators.cycles import summarise_cycles
+from kerbclock.plans.polling import pull_and_gate_job
+from kerbclock.plans.statements import statement
 from kerbclock.schemas import FETCH_ATTEMPTS, POLL_RUNS, ROUTE_PAGES
 from kerbclock.sources.warehouse import Warehouse
-from tests.support.builders import DAY, at, attempt, frame, page, payload, run
-from tests.support.comparison import data_files, rows_of
+from tests.support.builders import DAY, at, attempt, frame, page, payload, run, write_rows
+from tests.support.comparison import Result, assert_matches_sql, data_files, rows_of
 
 
 def listed(stop, first="0600", last="2200"):
@@ -101,3 +105,17 @@ def test_a_run_is_gated_by_the_pulls_up_to_its_own_start(spark, output):
         (6, "pull_failed", None, "west"),
         (7, "no_window", None, None),
     ]
+
+
+def test_an_interchange_of_many_districts_is_gated_as_pull_by_pull(spark, tmp_path):
+    draw, pages = random.Random(4), []
+    for page_id, minute in enumerate(draw.sample(range(1440), 90)):
+        hours = (f"{draw.randrange(*span):02}00" for span in ((0, 12), (12, 24)))
+        body = draw.choices([[listed("A", *hours)], [], "cut off"], [16, 4, 1])[0]
+        time = at("00:00") + timedelta(minutes=minute)
+        pages.append(page(page_id, time, 0, body, district=draw.choice("klmnopq")))
+    runs = [run(n, at("00:00") + timedelta(minutes=n), "A") for n in range(0, 1440, 3)]
+    write_rows(tmp_path / "route_pages.parquet", pages, ROUTE_PAGES)
+    write_rows(tmp_path / "poll_runs.parquet", runs, POLL_RUNS)
+    decisions = Result.of(pull_and_gate_job(spark, str(tmp_path)))
+    assert_matches_sql(decisions, statement("decisions_by_known_pulls"), str(tmp_path))
