@@ -6,6 +6,7 @@ never read too low, and the chance of reading it d too high falls exponentially
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -36,9 +37,14 @@ class FilterDesign:
         middles = (self._floors[:-1] + self._floors[1:] - 1) / 2
         return np.concatenate([[0], middles, self._floors[-1:]])[levels]
 
-    def _bit_of(self, keys: np.ndarray, level: int, turn: int, n_bits: np.ndarray) -> np.ndarray:
-        salt = (level * self.hashes + turn) * 0x9E3779B97F4A7C15 % 2**64
-        return (((scramble(keys + salt) >> 32) * n_bits) >> 32).view(np.int64)
+    def _bits_of(self, keys: np.ndarray, level: int, n_bits: np.ndarray) -> Iterator[np.ndarray]:
+        """The bits of the members (key, level), all from the two halves of one hash."""
+        salt = level * 0x9E3779B97F4A7C15 % 2**64
+        point, step = scramble(keys + salt).view(np.uint32).reshape(-1, 2).T.copy()
+        for _ in range(self.hashes):
+            yield ((point * n_bits) >> 32).view(np.int64)
+            point += step
+            step *= 0x9E3779B1
 
     def build(self, keys: np.ndarray, counts: np.ndarray) -> bytes:
         """A filter of just the size that these distinct keys need."""
@@ -46,8 +52,8 @@ class FilterDesign:
         bits = np.zeros(8 * (int(levels.sum()) * self.bits_per_member // 8 + 8), bool)
         for level in range(1, int(levels.max(initial=0)) + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
-            for turn in range(self.hashes):
-                bits[self._bit_of(keys, level, turn, np.uint64(len(bits)))] = True
+            for bit in self._bits_of(keys, level, np.uint64(len(bits))):
+                bits[bit] = True
         return np.packbits(bits, bitorder="little").tobytes()
 
     def probe(
@@ -58,9 +64,10 @@ class FilterDesign:
         n_bits = (8 * (ends - starts)).astype(np.uint64)
         present = np.flatnonzero(n_bits)
         for level in range(1, len(self._floors) + 1):
-            for turn in range(self.hashes):
-                bit = self._bit_of(keys[present], level, turn, n_bits[present])
-                present = present[(filters[starts[present] + (bit >> 3)] >> (bit & 7)) & 1 == 1]
+            first_bytes, all_set = starts[present], np.ones(len(present), np.uint8)
+            for bit in self._bits_of(keys[present], level, n_bits[present]):
+                all_set &= filters.take(first_bytes + (bit >> 3)) >> (bit.astype(np.uint8) & 7)
+            present = present.compress(all_set.view(bool))
             if not len(present):
                 break
             levels[present] = level

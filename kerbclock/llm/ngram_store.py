@@ -5,7 +5,7 @@ cut into shards, as many as keep each one small. A shard holds the filter of its
 exact counts of its single words.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -21,7 +21,7 @@ from kerbclock.llm.bloom_filter import FilterDesign
 from kerbclock.sources.scratch import materialize
 
 TEXT_BYTES_PER_SHARD = 1 << 22
-_COUNTING_SLICE_BYTES = 1 << 23
+_COUNTING_SLICE_BYTES = 1 << 22
 _SHARD = "shard int, filter binary, words binary, counts binary, n_words long, n_tokens long"
 
 
@@ -43,17 +43,23 @@ def by_shard(sorted_keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.nda
 
 
 class LoadedShards:
-    """Consecutive shards in memory. A shard that no key fell into has no row."""
+    """Consecutive shards in memory, from their rows in order. A shard without keys has no row."""
 
-    def __init__(self, design: FilterDesign, n_shards: int, numbers: range, rows: Iterable[dict]):
+    def __init__(
+        self, design: FilterDesign, n_shards: int, numbers: range, rows: Iterable[Mapping]
+    ):
         self._design, self._n_shards, self._first = design, n_shards, numbers.start
-        rows = sorted(rows, key=lambda row: row["shard"])
-        self._filters, self._words, self._counts = (
-            np.frombuffer(b"".join(row[name] for row in rows), dtype)
-            for name, dtype in (("filter", np.uint8), ("words", np.uint64), ("counts", np.int64))
-        )
-        sizes = {row["shard"]: len(row["filter"]) for row in rows}
+        filters, words, counts, sizes = bytearray(), bytearray(), bytearray(), {}
+        for row in rows:
+            filters += row["filter"]
+            words += row["words"]
+            counts += row["counts"]
+            sizes[row["shard"]] = len(row["filter"])
         self._offsets = offsets_of([sizes.get(number, 0) for number in numbers])
+        self._filters = np.frombuffer(filters, np.uint8)
+        self._words = np.frombuffer(words, np.uint64)
+        wide = np.frombuffer(counts, np.int64)
+        self._counts = wide.astype(np.min_scalar_type(wide.max(initial=0)))
 
     def look_up(self, keys: np.ndarray) -> Counts:
         shards = shard_of(keys, self._n_shards) - self._first
@@ -78,7 +84,7 @@ class NgramStore:
 
     def broadcast(self) -> Broadcast:
         """All shards as one :class:`LoadedShards`. The caller checks ``n_bytes`` first."""
-        rows = (row.asDict() for row in self.shards.toLocalIterator(prefetchPartitions=True))
+        rows = self.shards.sort("shard").toLocalIterator()
         loaded = LoadedShards(self.design, self.n_shards, range(self.n_shards), rows)
         return self.shards.sparkSession.sparkContext.broadcast(loaded)
 
@@ -133,7 +139,8 @@ def build_store(
     one entry per slice of text, and a task holds no more than its shard's distinct keys.
     """
     texts = docs.select("text")
-    n_shards = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // text_bytes_per_shard
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_shards = 1 + text_bytes // text_bytes_per_shard
 
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
