@@ -31,7 +31,7 @@ _TOKENS = batches.word_table(batches.WHITE_SPACE + b"\"',:;<=>[]{}()", fold_case
 _TRAILING_MARKS = b".!?"
 # A token's shape: a for a lower-case or non-ASCII letter, A for a capital and 9 for a digit.
 _SHAPES = bytes(
-    ord("a" if c.islower() or not c.isascii() else "A" if c.isupper() else "9" if c.isdigit() else c)
+    ord("a" if c.islower() or c > "\x7f" else "A" if c.isupper() else "9" if c.isdigit() else c)
     for c in map(chr, range(256))
 )
 # Tokens whose mentions are joined: capitalised words, and longer ones with a digit or an at sign.
@@ -49,7 +49,7 @@ class _Tokens(NamedTuple):
 
 @lru_cache(maxsize=1 << 12)
 def _brief_shape(shape: bytes) -> bytes:
-    """A shape with its runs shortened, or just its signs if it is a jumble, and its rough length."""
+    """A shape with its runs shortened, or just the signs of a jumble, and its rough length."""
     runs = _RUN.sub(rb"\1", shape)
     outline = runs if len(runs) <= 4 else b"~" + bytes(sorted(set(runs)))
     return outline + bytes([(len(shape) // 4).bit_length()] if b"9" in shape else [])
@@ -117,7 +117,7 @@ def _tokenise(texts: Sequence[str], matches: Sequence[Sequence[Span]]) -> _Token
     closing = shapes + (marks > 0)
     contexts = [words, shapes, beside(words, before), beside(words, after), beside(closing, before)]
     # Context only counts together with the token's own shape.
-    slots = [batches.extend(shapes + n, values) % FEATURE_SLOTS for n, values in enumerate(contexts)]
+    slots = [batches.extend(shapes + n, each) % FEATURE_SLOTS for n, each in enumerate(contexts)]
     features = np.stack([np.full(len(owner), _BIAS_SLOT), *(row.view(np.int64) for row in slots)])
     return _Tokens(Graph(features, np.concatenate([chain, skips])), edges, text_starts)
 
@@ -161,13 +161,16 @@ def train_tagger(
 ) -> SkipChainCrf:
     """Fit the field to rows of ``text`` and ``spans``, whose kinds are among ``KINDS``.
 
-    The sample is bounded: of the texts with at most ``max_chars`` characters, the
-    ``max_documents`` with the lowest hashes. Rows with a null are passed over. Without any example
+    The sample is bounded: of the texts with at most ``max_chars`` characters, at most
+    ``max_documents`` are drawn by hash. Rows with a null are passed over. Without any example
     the field adds nothing to the patterns.
     """
-    usable = labelled.select("text", "spans").where(F.length("text") <= max_chars)
-    sample = usable.orderBy(F.xxhash64("text")).limit(max_documents).collect()
-    examples = list({text: spans for text, spans in sample if spans is not None}.items())
+    usable = labelled.where((F.length("text") <= max_chars) & F.isnotnull("spans"))
+    # One text wins each of a fixed number of lots, so that more partitions don't send more rows.
+    lots = usable.groupBy(F.pmod(F.xxhash64("text"), F.lit(2 * max_documents)).alias("lot"))
+    winners = lots.agg(F.min(F.struct(F.xxhash64("text"), "text", "spans")).alias("winner"))
+    sample = winners.orderBy("lot").limit(max_documents)
+    examples = sample.select("winner.text", "winner.spans").collect()
     minibatches = []
     for first in range(0, len(examples), 8):
         texts, spans = zip(*examples[first : first + 8])
@@ -180,7 +183,7 @@ def train_tagger(
 
 
 def redact(text: str, spans: Sequence[Span]) -> str:
-    """Replace each span by its kind in brackets. Of spans that overlap, the first gives the kind."""
+    """Replace each span by its kind in brackets. Spans that overlap take the first one's kind."""
     parts, done = [], 0
     for kind, start, end in spans:
         if start >= done:
