@@ -8,7 +8,6 @@ is announced once is also found where it stands alone.
 
 import re
 from collections.abc import Sequence
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +35,6 @@ _SHAPES = bytes(
 )
 # Tokens whose mentions are joined: capitalised words, and longer ones with a digit or an at sign.
 _NOTABLE_SHAPE = re.compile(rb"A.{2}|(?=.{6}).*[9@]")
-_RUN = re.compile(rb"(.)\1+")
 _BIAS_SLOT = 0
 _PRIOR_LOG_ODDS = -4.0
 
@@ -47,12 +45,11 @@ class _Tokens(NamedTuple):
     text_starts: np.ndarray
 
 
-@lru_cache(maxsize=1 << 12)
 def _brief_shape(shape: bytes) -> bytes:
-    """A shape with its runs shortened, or just the signs of a jumble, and its rough length."""
-    runs = _RUN.sub(rb"\1", shape)
-    outline = runs if len(runs) <= 4 else b"~" + bytes(sorted(set(runs)))
-    return outline + bytes([(len(shape) // 4).bit_length()] if b"9" in shape else [])
+    """How a word begins. With a digit: which signs the token has, and its rough length."""
+    if b"9" not in shape:
+        return shape[:1]
+    return bytes([*sorted(set(shape)), (len(shape) // 4).bit_length()])
 
 
 def _token_types(distinct: list[bytes]) -> tuple[np.ndarray, ...]:
