@@ -9,7 +9,7 @@ Each place's matching depends on the one before, which built-in functions can't
 in Python for one *spell* of a route at a time: its calls between two breaks of service.
 """
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,20 +89,25 @@ def _in_trips(calls: DataFrame) -> DataFrame:
     """Add the ``spell`` of its route in which each call lies, and its ``trip`` in that spell."""
     ship_library(calls.sparkSession)
 
-    def link(spell: pd.DataFrame) -> pd.DataFrame:
-        ordered = spell.sort_values(["place_no", "arrival", "track_id"])
-        rows = ordered[list(Call._fields)].itertuples(index=False)
-        return ordered.assign(trip=number_trips([Call(*row) for row in rows]))
+    @F.arrow_udf("array<bigint>")
+    def trip_numbers(spells: pa.Array) -> pa.Array:
+        numbered = (number_trips([Call(**call) for call in spell.as_py()]) for spell in spells)
+        return pa.array(numbered, pa.list_(pa.int64()))
 
     in_time = Window.partitionBy(*ROUTE_KEY).orderBy("arrival")
     after_break = F.col("arrival") - F.lag("arrival").over(in_time) > _BREAK_SECONDS
-    spells = (
-        calls.withColumns({"km": F.col("place.distance_km"), "after_break": after_break})
+    km = F.coalesce("place.distance_km", F.lit(float("nan")))
+    timing = F.struct(*Call._fields).alias("timing")
+    call = F.struct(timing, "track_id", "date", "bus_stop_code", "place")
+    return (
+        calls.withColumns({"km": km, "after_break": after_break})
         .withColumn("spell", F.count_if("after_break").over(in_time))
-        .drop("after_break")
+        .groupBy(*ROUTE_KEY, "spell")
+        .agg(F.sort_array(F.collect_list(call)).alias("call"))
+        .withColumn("trip", trip_numbers("call.timing"))
+        .select(*ROUTE_KEY, "spell", F.inline(F.arrays_zip("call", "trip")))
+        .select(*ROUTE_KEY, "spell", "trip", "call.*", "call.timing.arrival")
     )
-    linked = spells.withColumn("trip", F.lit(0).cast("bigint")).schema.toNullable()
-    return spells.groupBy(*ROUTE_KEY, "spell").applyInPandas(link, linked)
 
 
 def _settle_places(calls: DataFrame) -> DataFrame:
