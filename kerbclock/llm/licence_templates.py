@@ -1,5 +1,6 @@
 """The built-in licence templates: one-line notices, standard headers and short licences in full."""
 
+from collections.abc import Iterator
 from itertools import product
 from pathlib import Path
 from typing import NamedTuple
@@ -10,6 +11,22 @@ class Template(NamedTuple):
     text: str
 
 
+def _creative_commons_names() -> Iterator[tuple[str, list[str]]]:
+    """Every combination of conditions, since one left out would pass for its nearest relative."""
+    editions = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
+    codes = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+    for code, version in product(codes, editions):
+        conditions = {
+            "BY": "Attribution",
+            "NC": "NonCommercial",
+            "ND": "NoDerivatives" if version == "4.0" else "NoDerivs",
+            "SA": "ShareAlike",
+        }
+        title = "-".join(conditions[part] for part in code.split("-"))
+        in_full = f"a Creative Commons {title} {version} {editions[version]} License"
+        yield f"CC-{code}-{version}", [f"CC {code} {version}", in_full]
+
+
 # How a notice begins, and what it calls each licence.
 _OPENINGS = (
     "Licensed under",
@@ -23,24 +40,16 @@ _NAMES = {
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": [
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0"],
-    "CC-BY-SA-4.0": [
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
+    **dict(_creative_commons_names()),
     "CC0-1.0": ["CC0 1.0"],
     "GPL-2.0": ["the GNU General Public License, version 2"],
     "GPL-3.0": ["the GNU General Public License, version 3"],
+    "ISC": ["the ISC License"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "MIT": ["the MIT License"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+    "Zlib": ["the zlib License"],
 }
 
 # The wording that the licences themselves prescribe for a grant or a file header.
@@ -72,6 +81,65 @@ _GNU_LICENCES = {
     "LGPL-3.0": ("Lesser General", "3"),
 }
 
+# The paragraphs of the short licences, which are usually quoted whole.
+_BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are
+    permitted provided that the following conditions are met:
+
+    1. Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer.
+
+    2. Redistributions in binary form must reproduce the above copyright notice, this list of
+    conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution."""
+_BSD_NO_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its
+    contributors may be used to endorse or promote products derived from this software without
+    specific prior written permission."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+    ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+    MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+    COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+    EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND
+    ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
+    OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+    POSSIBILITY OF SUCH DAMAGE."""
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+    REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO
+    EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR
+    ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
+    CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+    PERFORMANCE OF THIS SOFTWARE."""
+_MIT_CONDITIONS = """The above copyright notice and this permission notice shall be included in all
+    copies or substantial portions of the Software.
+
+    THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
+    BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+    NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
+    DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+    OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event
+    will the authors be held liable for any damages arising from the use of this software.
+
+    Permission is granted to anyone to use this software for any purpose, including commercial
+    applications, and to alter it and redistribute it freely, subject to the following restrictions:
+
+    1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+    original software. If you use this software in a product, an acknowledgment in the product
+    documentation would be appreciated but is not required.
+
+    2. Altered source versions must be plainly marked as such, and must not be misrepresented as
+    being the original software.
+
+    3. This notice may not be removed or altered from any source distribution."""
+# 0BSD is left to pass for the stricter ISC, whose disclaimer alone would otherwise match it.
+_FULL_TEXTS = {
+    "BSD-2-Clause": (_BSD_GRANT, _BSD_DISCLAIMER),
+    "BSD-3-Clause": (_BSD_GRANT, _BSD_NO_ENDORSEMENT, _BSD_DISCLAIMER),
+    "ISC": (_WORDINGS["ISC"], _ISC_DISCLAIMER),
+    "MIT": (_WORDINGS["MIT"], _MIT_CONDITIONS),
+    "Zlib": (_ZLIB,),
+}
+
 BUILT_IN_TEMPLATES = (
     *(
         Template(licence, f"{opening} {name}")
@@ -79,7 +147,12 @@ BUILT_IN_TEMPLATES = (
         for opening, name in product(_OPENINGS, names)
     ),
     *(Template(licence, f"SPDX-License-Identifier: {licence}") for licence in _NAMES),
+    *(
+        Template(licence, f"SPDX-License-Identifier: {licence}-{versions}")
+        for licence, versions in product(_GNU_LICENCES, ("only", "or-later"))
+    ),
     *(Template(licence, text) for licence, text in _WORDINGS.items()),
+    *(Template(licence, "\n\n".join(parts)) for licence, parts in _FULL_TEXTS.items()),
     *(Template(licence, _GNU_HEADER.format(*parts)) for licence, parts in _GNU_LICENCES.items()),
 )
 

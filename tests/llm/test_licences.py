@@ -36,6 +36,34 @@ def test_notices_are_found_despite_case_wrapping_comments_and_copyright_lines(sp
     assert (scanned[5].licence, scanned[5].dice, scanned[5].matches) == (None, None, [])
 
 
+def test_a_restrictive_variant_is_not_taken_for_its_permissive_relative(spark):
+    commons = "This work is licensed under a Creative Commons Attribution{} License."
+    cases = {
+        commons.format(" 4.0 International"): "CC-BY-4.0",
+        commons.format("-NoDerivatives 4.0 International"): "CC-BY-ND-4.0",
+        commons.format("-NonCommercial-NoDerivatives 4.0 International"): "CC-BY-NC-ND-4.0",
+        commons.format("-NonCommercial-ShareAlike 4.0 International"): "CC-BY-NC-SA-4.0",
+        commons.format("-NoDerivs 3.0 Unported"): "CC-BY-ND-3.0",
+        "Released under CC BY-SA 3.0": "CC-BY-SA-3.0",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "/* SPDX-License-Identifier: LGPL-2.1-only */": "LGPL-2.1",
+    }
+    scanned = by_id(scan_licences(documents(spark, cases)))
+    assert [scanned[n].licences for n in range(len(cases))] == [[name] for name in cases.values()]
+
+
+def test_whole_licence_files_are_told_apart_by_a_single_clause(spark):
+    def licence_file(licence):
+        text = max((t.text for t in BUILT_IN_TEMPLATES if t.licence == licence), key=len)
+        assert len(text.split()) > 80
+        filled_in = re.sub(r"(?i)the\s+copyright\s+holders?", "Made Up Ltd", text)
+        return f"Copyright (c) 2011, Made Up Ltd\n\n{filled_in}"
+
+    names = ["BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT", "Zlib"]
+    scanned = by_id(scan_licences(documents(spark, map(licence_file, names))))
+    assert [scanned[n].licences for n in range(len(names))] == [[name] for name in names]
+
+
 def test_pruning_by_size_loses_nothing_that_comparing_all_templates_finds(spark):
     templates = [Template(f"L{size}", prose(size, size)) for size in (6, 12, 25, 50, 100)]
     draw, texts = random.Random(0), []
