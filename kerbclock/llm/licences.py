@@ -3,11 +3,14 @@
 A licence may be a whole document or a notice inside one, so the passages compared are the whole
 text and each paragraph, line and sentence. Sets of sizes a and b reach a Dice coefficient of at
 most 2 * min(a, b) / (a + b), which rules out most templates by size alone, and often all of them.
+The same bound says how many of a template's bigrams a passage may lack, so a text that lacks one
+more than that of every template isn't cut into passages at all.
 
 The templates are part of the plan, and everything happens within the row: nothing is shuffled.
 """
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,15 +36,19 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(anonymous, r"(?! [\p{L}\p{N}])[^\p{L}\p{N}\n]+", " ")
 
 
-def _bigrams(passage: Column) -> Column:
-    """The distinct pairs of neighbouring words in normalised text."""
+def _word_pairs(passage: Column) -> Column:
+    """All pairs of neighbouring words in normalised text."""
 
     def pairs(words: Column) -> Column:
         followers = F.slice(words, 2, F.size(words))
         return F.transform(followers, lambda word, at: F.concat(words[at], F.lit(" "), word))
 
     flat = F.replace(passage, F.lit("\n"), F.lit(" "))
-    return F.array_distinct(let(F.array_remove(F.split(flat, " "), ""), pairs))
+    return let(F.array_remove(F.split(flat, " "), ""), pairs)
+
+
+def _bigrams(passage: Column) -> Column:
+    return F.array_distinct(_word_pairs(passage))
 
 
 def _catalogue(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
@@ -54,6 +61,20 @@ def _catalogue(spark: SparkSession, templates: Sequence[Template]) -> list[dict]
     return [row.asDict() for row in sets.collect() if row.bigrams]
 
 
+def _telltales(catalogue: list[dict], min_dice: float) -> list[str]:
+    """Bigrams of which every passage that matches a template has at least one.
+
+    To reach a coefficient d, a passage must have the share d / (2 - d) of a template's bigrams. Any
+    choice of more than the rest will do; the longest are taken, being the rarest in other text.
+    """
+    chosen = set()
+    for template in catalogue:
+        bigrams = sorted(template["bigrams"], key=len, reverse=True)
+        needed = math.ceil(round(len(bigrams) * min_dice / (2 - min_dice), 6))
+        chosen.update(bigrams[: len(bigrams) - needed + 1])
+    return sorted(chosen)
+
+
 def _best_match(bigrams: Column, catalogue: list[dict], min_dice: float) -> Column:
     """The ``licence`` whose template is most like a passage, and its ``dice``; null if none is."""
     templates = F.from_json(F.lit(json.dumps(catalogue)), _CATALOGUE)
@@ -97,13 +118,20 @@ def scan_licences(
     licence that sorts first. A text that is null or has fewer than two words has no match, and its
     licence and dice are null. Each row is scanned whole and on its own, whatever its id.
     """
+    if not 0 < min_dice <= 1:
+        raise ValueError("min_dice must be above 0 and at most 1")
     catalogue = _catalogue(docs.sparkSession, templates)
+    telltales = _telltales(catalogue, min_dice)
 
     def passages(text: Column) -> Column:
         paragraphs, lines = F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n")
         sentences = F.transform(F.split(text_or_empty(), _SENTENCE_BREAK), normalised)
         parts = F.concat(F.array(text), paragraphs, lines, sentences)
-        return F.array_distinct(F.transform(parts, lambda part: F.btrim(part, F.lit(" \n"))))
+        trimmed = F.transform(parts, lambda part: F.btrim(part, F.lit(" \n")))
+        # A sentence can have words that the whole text lost with the rest of a copyright line.
+        lost_words = F.lower(text_or_empty()).contains("copyright")
+        may_match = lost_words | F.exists(_word_pairs(text), lambda pair: pair.isin(telltales))
+        return F.when(may_match, F.array_distinct(trimmed)).otherwise(F.array())
 
     def match(passage: Column) -> Column:
         best = let(_bigrams(passage), lambda bigrams: _best_match(bigrams, catalogue, min_dice))

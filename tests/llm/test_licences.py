@@ -28,6 +28,7 @@ def test_notices_are_found_despite_case_wrapping_comments_and_copyright_lines(sp
         ("This work is licensed under the Imaginary License", []),
         ("A driving licence is released under the terms of the law.", []),
         (f"{prose(5, 40)} Released under the MIT\nLicense. {prose(6, 40)}", ["MIT"]),
+        ("Copyright 2020 Made Up. Released under the MIT License.", ["MIT"]),
         *((text, []) for text in ODD_TEXTS),
     ]
     scanned = by_id(scan_licences(documents(spark, [text for text, _ in cases])))
@@ -88,6 +89,15 @@ def test_the_threshold_is_inclusive_and_a_tie_goes_to_the_first_name(spark, tmp_
     assert [(scanned[n].licence, scanned[n].dice) for n in (0, 1)] == [("Abe", 0.8), (None, None)]
 
 
+def test_a_passage_that_lacks_a_templates_longest_bigrams_is_still_found(spark):
+    template = Template("L", "extraordinarily lengthy a b c d e")
+    docs = documents(spark, ["first line\na b c d e\nlast line", "b c d e"])
+    scanned = by_id(scan_licences(docs, [template], min_dice=0.8))
+    assert [(scanned[n].licence, scanned[n].dice) for n in (0, 1)] == [("L", 0.8), (None, None)]
+    with pytest.raises(ValueError, match="min_dice"):
+        scan_licences(docs, [template], min_dice=0)
+
+
 def test_without_templates_nothing_matches(spark):
     assert scan_licences(documents(spark, ["All rights reserved."]), []).first().licences == []
 
