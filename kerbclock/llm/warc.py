@@ -9,6 +9,7 @@ import gzip
 import hashlib
 import re
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -45,6 +46,8 @@ _COLUMN_OF = {field.lower(): column for column, field in HEADER_FIELDS.items()}
 _DIGESTS = ("payload_digest", "block_digest")
 _SHA1 = re.compile("sha1:(?:([0-9a-f]{40})|([a-z2-7]{32}))")
 _LINE_BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})
+# On an object store each rename is a copy, and a crawl has a great many files.
+_RENAMES_AT_ONCE = 32
 
 
 def mark_revisits(
@@ -127,8 +130,10 @@ def write_warc(
     writer = rows.select(F.col("member").cast("string")).write
     writer.option("maxRecordsPerFile", records_per_file).text(str(folder), "none", lineSep="\0")
     storage = Storage(spark)
-    for file in storage.part_files(folder):
-        storage.rename(file, f"{file.removesuffix('.txt')}.warc.gz")
+    files = storage.part_files(folder)
+    names = (f"{file.removesuffix('.txt')}.warc.gz" for file in files)
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(storage.rename, files, names))
 
 
 def _hexadecimal(digest: str | None) -> str | None:
