@@ -3,7 +3,9 @@
 Lines are parsed as Drain parses logs (He et al., ICWS 2017). Tokens that look like values are
 masked, and a tree of fixed depth sends each line to a leaf by its token count and leading tokens.
 Drain then generalises the lines of a leaf one by one, so its result depends on their order. Here
-they vote instead: a token that too few lines have at its place in the leaf is a variable field.
+they vote instead: a token is a variable field if too few of the leaf's lines have it at its place,
+or few compared with the rest of its own line. The values of a field gain votes as a corpus grows,
+but so do the words around them, so a template is found whatever its size or that of its leaf.
 
 The tree is never built. A path through it is a grouping key, so a leaf of any size is only ever
 aggregated or joined, and its lines are never compared in pairs.
@@ -33,12 +35,14 @@ class TemplateRules:
 
     ``leading_tokens`` is the depth of the tree below the token count. The vote generalises a line
     only if it leaves ``min_similarity`` of the tokens. A token is fixed, and a template recurs,
-    from ``min_documents`` on.
+    from ``min_documents`` on. A line's *frame* is the ``min_similarity`` of its tokens with most
+    votes. A token with at most ``max_field_share`` of the votes of each of these is never fixed.
     """
 
     leading_tokens: int = 3
     min_similarity: float = 0.7
     min_documents: int = 3
+    max_field_share: float = 0.5
 
 
 def _masked(line: Column) -> Column:
@@ -103,14 +107,22 @@ def _generalised(contested: DataFrame, rules: TemplateRules) -> DataFrame:
         *_SHAPE, "support", F.size("tokens").alias("n_tokens"), F.explode("tokens").alias("token")
     )
     votes = tokens.groupBy("leaf", "token").agg(F.sum("support").alias("votes"))
-    fixed = reshuffled(votes.where(F.col("votes") >= rules.min_documents))
-    remains = (
-        tokens.join(fixed, ["leaf", "token"], "left_semi")
+    backed = reshuffled(votes.where(F.col("votes") >= rules.min_documents))
+    shapes = (
+        tokens.join(backed, ["leaf", "token"])
         .groupBy(*_SHAPE, "n_tokens")
-        .agg(F.count("*").alias("n_fixed"), F.bit_xor("token").alias("template"))
+        .agg(F.sort_array(F.collect_list(F.struct("votes", "token")), asc=False).alias("ranked"))
     )
-    share = F.col("n_fixed") / F.col("n_tokens")
-    return remains.where((share >= rules.min_similarity) & (share < 1)).select(*_SHAPE, "template")
+    frame_size = F.ceil(F.round(F.col("n_tokens") * rules.min_similarity, 6)).cast("int")
+    frame_votes = F.get("ranked", F.greatest(frame_size - 1, F.lit(0)))["votes"]
+    fixed = let(
+        frame_votes * rules.max_field_share,
+        lambda limit: F.filter("ranked", lambda token: token["votes"] > limit),
+    )
+    framed = shapes.where(F.size("ranked") >= frame_size)
+    remains = framed.withColumn("fixed", evaluated_once(fixed))
+    template = F.xxhash64(F.sort_array("fixed.token")).alias("template")
+    return remains.where(F.size("fixed") < F.col("n_tokens")).select(*_SHAPE, template)
 
 
 def parse_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:

@@ -1,6 +1,9 @@
+import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from kerbclock.llm.line_templates import TemplateRules, drop_recurring_lines
 from kerbclock.llm.queries import deduplicated_lines
 from tests.llm.corpus import by_id, documents, prose
@@ -25,6 +28,10 @@ def plain_dropped_lines(texts, rules=TemplateRules()):
     for place, shape in shapes.items():
         fixed = [t for t in enumerate(shape) if votes[leaf(shape), *t] >= rules.min_documents]
         similar = len(fixed) / len(shape) >= rules.min_similarity
+        if similar:
+            ranked = enumerate(sorted((votes[leaf(shape), *t] for t in fixed), reverse=True), 1)
+            frame = next(v for n, v in ranked if n / len(shape) >= rules.min_similarity)
+            fixed = [t for t in fixed if votes[leaf(shape), *t] > rules.max_field_share * frame]
         users[leaf(shape), *(fixed if similar else enumerate(shape))].append(place)
     dropped = defaultdict(list)
     for places in users.values():
@@ -50,6 +57,26 @@ def test_masked_values_and_voted_fields_make_lines_one_template(spark):
     assert cleaned(spark, texts, keep_first=False) == [f"{text}\n" for text in own]
 
 
+def bylines(count):
+    """Lines of one template. The names and topics are made up for the test."""
+    draw = random.Random(0)
+    fields = [["".join(draw.choices("bdkmoua", k=8)) for _ in range(n)] for n in (200, 200, 50)]
+    template = "This entry was posted by {} {} under {} on the blog"
+    return [template.format(*map(draw.choice, fields)) for _ in range(count)]
+
+
+@pytest.mark.parametrize("count", [10, 1_000, 10_000])
+def test_word_fields_stay_variable_however_often_their_values_recur(spark, count):
+    texts = bylines(count)
+    assert cleaned(spark, texts) == [texts[0], *[""] * (count - 1)]
+
+
+def test_a_rare_template_is_found_in_the_leaf_of_a_common_one(spark):
+    common = bylines(2_000)
+    rare = [f"This entry was taken down because {name} asked us to do so" for name in "ABC"]
+    assert [text for text in cleaned(spark, common + rare) if text] == [common[0], rare[0]]
+
+
 def test_lines_that_only_look_related_stay(spark):
     texts = [
         "In two documents\nIt was a dark and stormy night\n1 2\nthrice\nthrice\nthrice",
