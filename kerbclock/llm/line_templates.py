@@ -13,7 +13,7 @@ aggregated or joined, and its lines are never compared in pairs.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbclock.frames import evaluated_once, reshuffled
@@ -37,12 +37,16 @@ class TemplateRules:
     only if it leaves ``min_similarity`` of the tokens. A token is fixed, and a template recurs,
     from ``min_documents`` on. A line's *frame* is the ``min_similarity`` of its tokens with most
     votes. A token with at most ``max_field_share`` of the votes of each of these is never fixed.
+
+    Two documents can share a short line by chance, but not a *passage*: one line or several in a
+    row, blank ones aside, with ``min_passage_words`` in all. Its lines recur from two documents on.
     """
 
     leading_tokens: int = 3
     min_similarity: float = 0.7
     min_documents: int = 3
     max_field_share: float = 0.5
+    min_passage_words: int = 51
 
 
 def _masked(line: Column) -> Column:
@@ -62,14 +66,20 @@ def _masked(line: Column) -> Column:
 def _line_shapes(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     """Each line that isn't blank, as the hashes of its ``leaf`` and its masked ``shape``."""
     keyed = docs.select("doc_id", "text", document_key().alias("document"))
-    lines = keyed.select("doc_id", "document", F.posexplode(F.split("text", "\n")))
-    lines = lines.withColumn("masked", evaluated_once(_masked(F.col("col"))))
+    numbered = F.transform(
+        F.split("text", "\n"), lambda line, at: F.struct(line.alias("line"), at.alias("line_no"))
+    )
+    worded = F.filter(numbered, lambda entry: entry["line"].rlike(r"[^\x20\x09-\x0D]"))
+    lines = keyed.select("doc_id", "document", F.posexplode(worded))
+    lines = lines.withColumn("masked", evaluated_once(_masked(F.col("col.line"))))
     n_spaces = F.expr("octet_length(masked) - octet_length(replace(masked, ' ', ''))")
     leaf = F.xxhash64(n_spaces, F.substring_index("masked", " ", rules.leading_tokens))
-    return lines.where("masked != ''").select(
+    return lines.select(
         "doc_id",
         "document",
-        F.col("pos").alias("line_no"),
+        "col.line_no",
+        F.col("pos").alias("position"),
+        (n_spaces + 1).alias("n_words"),
         leaf.alias("leaf"),
         F.xxhash64("masked").alias("shape"),
     )
@@ -129,31 +139,38 @@ def parse_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> Data
     """Each line that isn't blank: ``doc_id``, ``line_no`` from 0, ``leaf`` and ``template``.
 
     Lines have the same template if they agree in both these hashes. ``document`` tells apart the
-    texts of one id.
+    texts of one id. ``position`` counts only lines that aren't blank; ``n_words`` is the length.
     """
     lines = materialize(_line_shapes(docs, rules).distinct())
     contested = materialize(_contested_tokens(docs, lines, rules))
     parsed = lines.join(lookup_table(_generalised(contested, rules)), _SHAPE, "left")
     template = F.coalesce("template", "shape").alias("template")
-    return parsed.select("doc_id", "document", "line_no", "leaf", template)
+    return parsed.select("doc_id", "document", "line_no", "position", "n_words", "leaf", template)
 
 
 def _recurring_lines(parsed: DataFrame, rules: TemplateRules, keep_first: bool) -> DataFrame:
     """For each ``document`` that loses lines, their numbers."""
     owner = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "document")
-    uses = parsed.select(*_TEMPLATE, "line_no", owner.alias("owner"))
+    uses = parsed.select(*_TEMPLATE, "line_no", "position", "n_words", owner.alias("owner"))
     templates = (
         uses.select(*_TEMPLATE, "owner")
         .distinct()
         .groupBy(*_TEMPLATE)
         .agg(F.count("*").alias("n_documents"), F.min("owner").alias("first"))
     )
-    recurring = templates.where(F.col("n_documents") >= rules.min_documents)
-    dropped = uses.join(reshuffled(recurring), _TEMPLATE)
+    common = F.col("n_documents") >= rules.min_documents
+    shared = uses.join(reshuffled(templates.where(common | (F.col("n_documents") > 1))), _TEMPLATE)
     if keep_first:
-        dropped = dropped.where("owner != first")
+        shared = shared.where("owner != first")
+    in_order = Window.partitionBy("document").orderBy("position")
+    dropped = (
+        shared.withColumn("document", F.col("owner.document"))
+        .withColumn("run", F.col("position") - F.row_number().over(in_order))
+        .withColumn("run_words", F.sum("n_words").over(Window.partitionBy("document", "run")))
+        .where(common | (F.col("run_words") >= rules.min_passage_words))
+    )
     numbers = F.sort_array(F.collect_list("line_no")).alias("line_numbers")
-    return dropped.groupBy("owner.document").agg(numbers)
+    return dropped.groupBy("document").agg(numbers)
 
 
 def drop_recurring_lines(

@@ -22,6 +22,7 @@ TEXTS = {
     34: OWN[6],
     35: mutated(OWN[7], 0, 3),
     36: OTHER_QUESTION,
+    **dict.fromkeys((37, 38), prose("shorter than a passage", 45)),
 }
 
 
@@ -39,8 +40,8 @@ def test_each_stage_catches_its_own_cases_and_leaves_the_rest_alone(spark, data_
     texts = {**TEXTS, None: nameless}
     effects = [
         ({30, 31, 32, 33}, {}),
-        (set(), {2: OWN[2], 3: OWN[3]}),
-        ({34, 35}, {}),
+        ({34}, {2: OWN[2], 3: OWN[3]}),
+        ({35, 38}, {}),
         ({36}, {4: f"{OWN[4]} {CUT_MARK}?"}),
         (set(), {}),
     ]

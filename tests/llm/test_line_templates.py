@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import pytest
 
@@ -33,12 +34,17 @@ def plain_dropped_lines(texts, rules=TemplateRules()):
             frame = next(v for n, v in ranked if n / len(shape) >= rules.min_similarity)
             fixed = [t for t in fixed if votes[leaf(shape), *t] > rules.max_field_share * frame]
         users[leaf(shape), *(fixed if similar else enumerate(shape))].append(place)
-    dropped = defaultdict(list)
+    n_owners = {}
     for places in users.values():
         owners = {doc_id for doc_id, _ in places}
-        for doc_id, number in places:
-            if len(owners) >= rules.min_documents and doc_id != min(owners):
-                dropped[doc_id].append(number)
+        n_owners |= {place: len(owners) for place in places if place[0] != min(owners)}
+    dropped = defaultdict(list)
+    for (doc_id, seen_before), run in groupby(shapes, lambda place: (place[0], place in n_owners)):
+        places = list(run)
+        is_passage = sum(len(shapes[place]) for place in places) >= rules.min_passage_words
+        for place in places:
+            if seen_before and (is_passage or n_owners[place] >= rules.min_documents):
+                dropped[doc_id].append(place[1])
     return dropped
 
 
@@ -94,6 +100,20 @@ def test_a_long_passage_goes_from_every_later_document_however_long(spark):
     assert cleaned(spark, texts) == [passage, filler, "", None, ""]
 
 
+def test_a_line_of_over_fifty_words_goes_from_the_second_document_on(spark):
+    long, shorter = prose("long", 51), prose("shorter", 50)
+    rest = [f"{prose(n, 30)}\n{shorter}" for n in range(2)]
+    texts = [f"{long}\n{text}" for text in rest]
+    assert cleaned(spark, texts) == [texts[0], rest[1]]
+    assert cleaned(spark, texts, keep_first=False) == rest
+
+
+def test_a_passage_of_short_lines_goes_from_the_second_document_on(spark):
+    passage = "{}\n{}\n\n{}".format(*(prose(f"part {n}", 17) for n in range(3)))
+    texts = [f"Thank you\n{prose(n, 30)}\n{passage}" for n in range(2)]
+    assert cleaned(spark, texts) == [texts[0], f"Thank you\n{prose(1, 30)}\n"]
+
+
 def test_repeated_rows_are_one_document_and_rows_without_an_id_rank_last(spark):
     rows = [*[(1, "just mine")] * 3, (None, "shared\na"), (8, "shared\nb"), (9, "shared\nc")]
     result = drop_recurring_lines(documents(spark, rows)).select("doc_id", "clean_text").collect()
