@@ -1,10 +1,10 @@
 """Recognising licences by the Dice coefficient over word bigrams, with built-in functions only.
 
 A licence may be a whole document or a notice inside one, so the passages compared are the whole
-text and each paragraph, line and sentence. Sets of sizes a and b reach a Dice coefficient of at
-most 2 * min(a, b) / (a + b), which rules out most templates by size alone, and often all of them.
-The same bound says how many of a template's bigrams a passage may lack, so a text that lacks one
-more than that of every template isn't cut into passages at all.
+text, each paragraph, line and sentence, and each run of lines. Sets of sizes a and b reach a Dice
+coefficient of at most 2 * min(a, b) / (a + b), which rules out most templates by size alone, and
+often all of them. The same bound says how long a run can grow, and how many of a template's bigrams
+a passage may lack: a text that lacks one more than that of every template isn't cut up at all.
 
 The templates are part of the plan, and everything happens within the row: nothing is shuffled.
 """
@@ -24,6 +24,8 @@ _COPYRIGHT = r"copyright\W{1,4}(?:c\W{1,3})?[0-9]{4}[^\n]*?(?=all rights reserve
 _PARAGRAPH_BREAK = r"\n ?\n"
 _SENTENCE_BREAK = r"[.!?]\s+(?=\p{Lu})"
 _CATALOGUE = "array<struct<licence string, bigrams array<string>>>"
+_OPEN_RUNS = "array<struct<line int, start int, known array<string>, others array<string>>>"
+_MATCHED_RUNS = "array<struct<licence string, dice double, passage string, start int, stop int>>"
 
 
 def normalised(text: Column) -> Column:
@@ -75,11 +77,18 @@ def _telltales(catalogue: list[dict], min_dice: float) -> list[str]:
     return sorted(chosen)
 
 
+def _vocabulary(catalogue: list[dict]) -> list[str]:
+    return sorted({bigram for template in catalogue for bigram in template["bigrams"]})
+
+
+def _largest(catalogue: list[dict]) -> int:
+    return max((len(template["bigrams"]) for template in catalogue), default=0)
+
+
 def _best_match(bigrams: Column, catalogue: list[dict], min_dice: float) -> Column:
     """The ``licence`` whose template is most like a passage, and its ``dice``; null if none is."""
     templates = F.from_json(F.lit(json.dumps(catalogue)), _CATALOGUE)
-    vocabulary = sorted({bigram for template in catalogue for bigram in template["bigrams"]})
-    largest = max((len(template["bigrams"]) for template in catalogue), default=0)
+    vocabulary, largest = _vocabulary(catalogue), _largest(catalogue)
     size = F.size(bigrams)
 
     def dice(shared: Column, other_size: Column) -> Column:
@@ -108,6 +117,110 @@ def _best_match(bigrams: Column, catalogue: list[dict], min_dice: float) -> Colu
     return F.when(fits_a_template, let(known, best_of))
 
 
+def _unbeaten(earlier: Column, fresh: Column) -> Column:
+    """The matched runs, each passage once, except those that lie mostly inside a closer match.
+
+    Otherwise a licence less a few of its lines would also pass for one of its relatives.
+    """
+
+    def beaten(run: Column, rivals: Column) -> Column:
+        def beats(rival: Column) -> Column:
+            overlap = F.least(run["stop"], rival["stop"]) - F.greatest(run["start"], rival["start"])
+            return (rival["dice"] > run["dice"]) & (2 * overlap > run["stop"] - run["start"])
+
+        return F.exists(rivals, beats)
+
+    def replaced(run: Column) -> Column:
+        return beaten(run, fresh) | F.array_contains(fresh["passage"], run["passage"])
+
+    merged = F.concat(
+        F.filter(earlier, lambda run: ~replaced(run)),
+        F.filter(fresh, lambda run: ~beaten(run, fresh) & ~beaten(run, earlier)),
+    )
+    return F.when(F.size(fresh) > 0, merged).otherwise(earlier)
+
+
+def _matching_runs(lines: Column, catalogue: list[dict], min_dice: float) -> Column:
+    """The runs of normalised lines that match a template, found in one sweep over the lines.
+
+    A run begins at a ``line``, whose first word is the text's number ``start``. Its bigrams are
+    those ``known`` from some template and the ``others``. It stays open until it has more of them
+    than any match can, or no more than the next run has.
+    """
+    vocabulary, largest = _vocabulary(catalogue), _largest(catalogue)
+    spare = math.ceil(2 * largest * (1 - min_dice) / min_dice)
+
+    def fields(**columns: Column) -> Column:
+        return F.struct(*(column.alias(name) for name, column in columns.items()))
+
+    def size(run: Column) -> Column:
+        return F.array_size(run["known"]) + F.array_size(run["others"])
+
+    def sorted_out(bigrams: Column) -> Column:
+        return let(
+            F.filter(bigrams, lambda bigram: bigram.isin(vocabulary)),
+            lambda known: fields(known=known, others=F.array_except(bigrams, known)),
+        )
+
+    def extended(run: Column, *more: Column) -> Column:
+        for kind in ("known", "others"):
+            added = F.concat(*(bigrams[kind] for bigrams in more))
+            run = run.withField(kind, F.array_union(run[kind], added))
+        return run
+
+    def still_open(runs: Column) -> Column:
+        def stays(run: Column, at: Column) -> Column:
+            fits = (F.size(run["others"]) <= spare) & (size(run) <= largest + spare)
+            return fits & ~size(run).eqNullSafe(size(F.get(runs, at + 1)))
+
+        return F.filter(runs, stays)
+
+    def advance(state: Column, at: Column) -> Column:
+        line = F.trim(lines[at])
+        stop = state["n_words"] + F.size(F.array_remove(F.split(line, " "), ""))
+
+        def grown(own: Column, bridge: Column) -> Column:
+            begun = fields(line=at, start=state["n_words"], known=own.known, others=own.others)
+            longer = F.transform(state["open"], lambda run: extended(run, bridge, own))
+            return let(F.concat(longer, F.array(begun)), still_open)
+
+        def match(run: Column) -> Column:
+            joined = F.array_join(F.slice(lines, run["line"] + 1, at - run["line"] + 1), "\n")
+            place = {"passage": F.btrim(joined, F.lit(" \n")), "start": run["start"], "stop": stop}
+            bigrams, n_known = F.concat(run["known"], run["others"]), F.size(run["known"])
+            best = let(bigrams, lambda of_run: _best_match(of_run, catalogue, min_dice))
+
+            def placed(found: Column) -> Column:
+                whole = fields(licence=found["licence"], dice=found["dice"], **place)
+                return F.when(found.isNotNull(), whole)
+
+            may_match = F.try_divide(2 * n_known, size(run) + n_known) >= min_dice
+            return F.when(may_match, let(best, placed))
+
+        def with_runs(runs: Column) -> Column:
+            fresh = F.array_compact(F.transform(runs, match))
+            return fields(
+                open=runs,
+                found=let(fresh, lambda matched: _unbeaten(state["found"], matched)),
+                last_word=F.substring_index(line, " ", -1),
+                n_words=stop,
+            )
+
+        across = F.array(F.concat_ws(" ", state["last_word"], F.substring_index(line, " ", 1)))
+        parts = F.transform(F.array(_bigrams(line), across), sorted_out)
+        runs = let(parts, lambda part: grown(part[0], part[1]))
+        return F.when(line == "", state).otherwise(let(runs, with_runs))
+
+    nothing = fields(
+        open=F.array().cast(_OPEN_RUNS),
+        found=F.array().cast(_MATCHED_RUNS),
+        last_word=F.lit(""),
+        n_words=F.lit(0),
+    )
+    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+    return F.aggregate(numbers, nothing, advance, lambda state: state["found"]["passage"])
+
+
 def scan_licences(
     docs: DataFrame, templates: Sequence[Template] = BUILT_IN_TEMPLATES, min_dice: float = 0.85
 ) -> DataFrame:
@@ -126,7 +239,8 @@ def scan_licences(
     def passages(text: Column) -> Column:
         paragraphs, lines = F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n")
         sentences = F.transform(F.split(text_or_empty(), _SENTENCE_BREAK), normalised)
-        parts = F.concat(F.array(text), paragraphs, lines, sentences)
+        runs = let(lines, lambda each: _matching_runs(each, catalogue, min_dice))
+        parts = F.concat(F.array(text), paragraphs, lines, sentences, runs)
         trimmed = F.transform(parts, lambda part: F.btrim(part, F.lit(" \n")))
         # A sentence can have words that the whole text lost with the rest of a copyright line.
         lost_words = F.lower(text_or_empty()).contains("copyright")

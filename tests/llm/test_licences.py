@@ -1,7 +1,7 @@
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -65,6 +65,41 @@ def test_whole_licence_files_are_told_apart_by_a_single_clause(spark):
     assert [scanned[n].licences for n in range(len(names))] == [[name] for name in names]
 
 
+def test_a_licence_of_several_paragraphs_is_found_anywhere_in_a_longer_document(spark):
+    cases, other = [], "\n".join(prose(n, 9) for n in range(100))
+    for name in ("BSD-2-Clause", "BSD-3-Clause", "Zlib"):
+        text = max((t.text for t in BUILT_IN_TEMPLATES if t.licence == name), key=len)
+        commented = textwrap.indent(textwrap.fill(text, 40, break_long_words=False), "# ")
+        layouts = [f"{text}\n\n{other}", f"{other}\n{commented}\n{other}", f"{other}\n{text}"]
+        cases += [(layout, name) for layout in layouts]
+    scanned = by_id(scan_licences(documents(spark, [text for text, _ in cases])))
+    for doc_id, (_, name) in enumerate(cases):
+        assert [(match.licence, match.dice) for match in scanned[doc_id].matches] == [(name, 1.0)]
+
+
+def test_the_sweep_finds_the_best_of_all_runs_of_lines(spark):
+    templates = [Template(f"L{size}", prose(size, size)) for size in (12, 25, 60)]
+    draw, texts = random.Random(0), []
+    for seed in range(60):
+        copy = mutated(draw.choice(templates).text, seed, draw.randint(0, 4))
+        flat = f"{prose(-1 - seed, 40)} {copy} {prose(seed - 999, 40)}".lower()
+        texts.append(textwrap.fill(flat, draw.choice([30, 60, 120])))
+    scanned = by_id(scan_licences(documents(spark, texts), templates))
+    for doc_id, text in enumerate(texts):
+        lines = text.split("\n")
+        runs = [" ".join(lines[a:b]) for a, b in combinations(range(len(lines) + 1), 2)]
+        best, licence = max((dice(run, t.text), t.licence) for t in templates for run in runs)
+        wanted = (licence, pytest.approx(best)) if best >= 0.85 else (None, None)
+        assert (scanned[doc_id].licence, scanned[doc_id].dice) == wanted
+    assert 10 < sum(row.licence is not None for row in scanned.values()) < 50
+
+
+def test_a_wrapped_notice_is_found_after_thousands_of_others(spark):
+    text = "All rights reserved\n" * 5_000 + f"released under the\nMIT license\n{prose(1, 40)}"
+    licences = scan_licences(documents(spark, [text])).first().licences
+    assert licences == ["LicenseRef-All-Rights-Reserved", "MIT"]
+
+
 def test_pruning_by_size_loses_nothing_that_comparing_all_templates_finds(spark):
     templates = [Template(f"L{size}", prose(size, size)) for size in (6, 12, 25, 50, 100)]
     draw, texts = random.Random(0), []
