@@ -4,6 +4,9 @@ A document has two histograms: of its classes of characters, and of its language
 against all others. Each is compared with the language's reference by Jensen-Shannon distance, which
 runs from 0 to 1. Short texts diverge by chance, so each test has a minimum length. Before these
 come two base rules, against texts that are too short or repeat themselves.
+
+Classes of characters are much alike across languages and words are not, so a document whose
+language has no reference is held to the classes of the nearest language that has one.
 """
 
 from dataclasses import dataclass
@@ -25,6 +28,9 @@ _RARER_CLASSES = {
     "symbol": "#*$%&|<>",
 }
 CHARACTER_CLASSES = ("lower", "space", *_RARER_CLASSES, "other")
+# The classes among which plain text is divided, in shares that depend on its script.
+_PLAIN_CLASSES = ("lower", "space", "caseless")
+_MIN_DOCUMENTS = 10
 
 
 @dataclass(frozen=True)
@@ -158,8 +164,16 @@ def _duplicate_lines(text: Column) -> Column:
     return let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
+def _class_medians(texts: DataFrame, *keys: str) -> DataFrame:
+    """For each group of ``n`` texts, the ``medians`` of their shares of each class."""
+    shares = texts.select(*keys, evaluated_once(_shares(_class_counts(F.col("text")))).alias("of"))
+    # Rounded, a share takes few values, which bounds the state of its exact median.
+    medians = [F.median(F.round(F.col("of")[at], 4)) for at in range(len(CHARACTER_CLASSES))]
+    return shares.groupBy(*keys).agg(F.array(medians).alias("medians"), F.count("*").alias("n"))
+
+
 def language_references(
-    docs: DataFrame, common_words: int = 20, min_documents: int = 10
+    docs: DataFrame, common_words: int = 20, min_documents: int = _MIN_DOCUMENTS
 ) -> DataFrame:
     """Learn from all documents each ``lang``'s ``class_shares``, ``words`` and ``word_shares``.
 
@@ -168,11 +182,7 @@ def language_references(
     a null language, or for one with fewer than ``min_documents`` texts that aren't empty.
     """
     texts = docs.where("lang IS NOT NULL AND text != ''").select("lang", "text")
-
-    shares = texts.select("lang", evaluated_once(_shares(_class_counts(F.col("text")))).alias("of"))
-    # Rounded, a share takes few values, which bounds the state of its exact median.
-    medians = [F.median(F.round(F.col("of")[at], 4)) for at in range(len(CHARACTER_CLASSES))]
-    classes = shares.groupBy("lang").agg(F.array(medians).alias("medians"), F.count("*").alias("n"))
+    classes = _class_medians(texts, "lang")
 
     counts = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
     counts = materialize(counts.groupBy("lang", "word").count())
@@ -193,7 +203,41 @@ def language_references(
     return lookup_table(references.hint("rebalance"))
 
 
-def _measures(text: Column, reference: Column) -> Column:
+def _stand_ins(docs: DataFrame, references: DataFrame) -> DataFrame:
+    """One row that lists the class shares of all references, or else those of the whole corpus."""
+    if references.isEmpty():
+        pooled = _class_medians(docs.where("text != ''")).where(F.col("n") >= _MIN_DOCUMENTS)
+        references = materialize(pooled.select(_shares(F.col("medians")).alias("class_shares")))
+    return references.agg(F.collect_list("class_shares"))
+
+
+def _nearest_distance(shares: Column, stand_ins: Column) -> Column:
+    """The distance of class shares from the nearest of other languages'.
+
+    A script without case, and perhaps without spaces, is no sign of junk. If only one side is
+    written in such a script, the classes of plain text count as one.
+    """
+    places = {name: at for at, name in enumerate(CHARACTER_CLASSES)}
+
+    def merged(of: Column) -> Column:
+        rest = (of[at] for name, at in places.items() if name not in _PLAIN_CLASSES)
+        return F.array(sum(of[places[name]] for name in _PLAIN_CLASSES), *rest)
+
+    def is_caseless(of: Column) -> Column:
+        return of[places["caseless"]] > of[places["lower"]]
+
+    def distance(other: Column) -> Column:
+        alike = F.when(is_caseless(shares) == is_caseless(other), js_distance(shares, other))
+        return alike.otherwise(js_distance(merged(shares), merged(other)))
+
+    return F.array_min(F.transform(stand_ins, distance))
+
+
+def _measures(text: Column, reference: Column, stand_ins: Column) -> Column:
+    def class_distance(shares: Column) -> Column:
+        own = js_distance(shares, reference["class_shares"])
+        return F.coalesce(own, _nearest_distance(shares, stand_ins))
+
     def measure(words: Column, classes: Column) -> Column:
         in_class = {name: classes[at] for at, name in enumerate(CHARACTER_CLASSES)}
         counts = {
@@ -206,7 +250,7 @@ def _measures(text: Column, reference: Column) -> Column:
         word_shares = _shares(_word_counts(words, reference["words"]))
         return F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
-            js_distance(_shares(classes), reference["class_shares"]).alias("class_distance"),
+            let(_shares(classes), class_distance).alias("class_distance"),
             js_distance(word_shares, reference["word_shares"]).alias("word_distance"),
         )
 
@@ -223,15 +267,19 @@ def judge_quality(
     ``base_failed``; ``class_distance`` and ``word_distance``.
 
     ``references`` come from :func:`language_references`, by default over these same documents. A
-    document whose ``lang`` is null or has no reference gets null distances, and only the base rules
-    apply to it. A null or empty text has no words and fails them. Each row is measured whole and on
-    its own, whatever its id; a distance at its limit passes.
+    document whose ``lang`` is null or has no reference gets its ``class_distance`` from the nearest
+    reference, and a null ``word_distance``. If there are no references, the classes of all texts
+    together serve as one, provided there are ten. A null or empty text has no words and fails the
+    base rules. Each row is measured whole, whatever its id; a distance at its limit passes.
     """
     references = language_references(docs) if references is None else references
-    name = spare_name(docs, "reference")
+    name, others = spare_name(docs, "reference"), spare_name(docs, "stand_ins")
     packed = references.select(F.struct("*").alias(name))
     paired = docs.join(packed, F.col("lang") == F.col(name)["lang"], "left")
-    measured = with_fields(paired, _measures(text_or_empty(), F.col(name))).drop(name)
+    stand_ins = F.broadcast(_stand_ins(docs, references).toDF(others))
+    paired = paired.join(stand_ins, F.isnull(name), "left")
+    measures = _measures(text_or_empty(), F.col(name), F.col(others))
+    measured = with_fields(paired, measures).drop(name, others)
 
     n_words = F.col("n_words")
     too_short = n_words < rules.min_words

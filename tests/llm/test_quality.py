@@ -66,8 +66,8 @@ def test_each_kind_of_junk_is_rejected_for_its_reason(spark, references):
         (clean.replace(" ", " | "), "en", "odd_characters"),
         (clean, "de", "odd_words"),
         (" ".join("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), "en", None),
-        (clean.upper(), None, None),
-        (clean.upper(), "rare", None),
+        (clean.upper(), None, "odd_characters"),
+        (clean.upper(), "rare", "odd_characters"),
     ]
     rows = [(n, text, lang) for n, (text, lang, _) in enumerate(cases)]
     judged = by_id(judge_quality(documents(spark, rows), references))
@@ -75,6 +75,22 @@ def test_each_kind_of_junk_is_rejected_for_its_reason(spark, references):
         assert (judged[doc_id].reason, judged[doc_id].kept) == (reason, reason is None)
 
 
+@pytest.mark.parametrize("corpus_lang", ["en", None])
+def test_junk_without_a_reference_is_rejected_but_foreign_prose_is_not(spark, corpus_lang):
+    # Made up for the test: prose, the same in two scripts without case, and corrupted copies.
+    clean = prose("clean", 300, "de")
+    hebrew = re.sub(r"\w", lambda letter: chr(0x5D0 + ord(letter[0]) % 27), clean)
+    han = re.sub(r"\w ?", lambda letter: chr(0x4E00 + ord(letter[0][0])), clean)
+    junk = [clean.upper(), clean.replace(" ", " | "), hebrew.replace(" ", " | ")]
+    cases = [(text, lang) for text in (clean, hebrew, han, *junk) for lang in (None, "rare")]
+    rows = [(n, *case) for n, case in enumerate(cases)]
+    rows += [(100 + n, prose(n, 400), corpus_lang) for n in range(30)]
+    judged = by_id(judge_quality(documents(spark, rows)))
+    for doc_id, (text, _) in enumerate(cases):
+        assert judged[doc_id].reason == ("odd_characters" if text in junk else None)
+        assert judged[doc_id].class_distance is not None
+
+
 def test_base_measures_at_their_edges(spark, references):
     nine = "a b c d e f g h i"
     texts = [
