@@ -8,8 +8,8 @@ from operator import attrgetter
 from typing import NamedTuple
 
 # A running time may differ from the timetable's by two minutes plus half of it.
-_SLACK_SECONDS = 120
-_SLACK_SHARE = 0.5
+SLACK_SECONDS = 120
+SLACK_SHARE = 0.5
 MAX_SPEED_KMH = 100
 # Between two calls this close together, a stop is taken to have been polled throughout.
 _WATCHED_SECONDS = 1800
@@ -40,7 +40,7 @@ class _Matching(NamedTuple):
 def _fits(end: Call, calls: Sequence[Call]) -> Iterator[tuple[int, float]]:
     """The calls of one place that could follow a trip's last, and how likely each is."""
     running = calls[0].scheduled - end.scheduled
-    slack, expected = _SLACK_SECONDS + _SLACK_SHARE * running, end.arrival + running
+    slack, expected = SLACK_SECONDS + SLACK_SHARE * running, end.arrival + running
     first = bisect_left(calls, expected - slack, key=attrgetter("arrival"))
     for at in range(first, bisect_right(calls, expected + slack, key=attrgetter("arrival"))):
         seconds = calls[at].arrival - end.arrival
@@ -77,7 +77,8 @@ def _was_watched(end: Call, calls: Sequence[Call]) -> bool:
 def number_trips(calls: Sequence[Call]) -> list[int]:
     """The number of each call's trip. The calls are sorted by place and then by arrival.
 
-    A trip is given up once watched places have missed it more often than any has seen it.
+    A trip's number is the index of its first call. It is given up once watched places have missed
+    it more often than any has seen it.
     """
     under_way: list[_Trip] = []
     numbers = []

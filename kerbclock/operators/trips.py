@@ -6,18 +6,22 @@ these fit the timetable's running time, and without one bus overtaking another.
 no call stays open, so it survives any number of missed stops, and midnight.
 
 Each place's matching depends on the one before, which built-in functions can't express. It is done
-in Python for one *spell* of a route at a time: its calls between two breaks of service.
+in Python for one *block* at a time: about a day of a *spell*, which is a route's calls between two
+breaks of service. Blocks overlap, so no trip is cut. Unless they put each call in exactly one trip,
+their spell is linked again with blocks and overlaps twice as long.
 """
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbclock.frames import so_far, throughout
+from kerbclock.frames import evaluated_once, join_null_safe, so_far, throughout
 from kerbclock.functions.clock import MINUTES_PER_DAY, POLL_INTERVAL_SECONDS, timestamp_of
 from kerbclock.functions.time_parsing import parse_hhmm
 from kerbclock.operators.tracks import TRACK_KEY
-from kerbclock.operators.trip_linking import Call, number_trips
+from kerbclock.operators.trip_linking import SLACK_SECONDS, SLACK_SHARE, Call, number_trips
 from kerbclock.schemas import ROUTE_KEY, STOP_SERVICE_KEY, TIMETABLE_COLUMNS
 from kerbclock.shipping import ship_library
 from kerbclock.sources.scratch import materialize
@@ -26,12 +30,14 @@ from kerbclock.sources.scratch import materialize
 _NEAR_SECONDS = 300
 # If no bus of a route calls at any polled stop for this long, its service has paused.
 _BREAK_SECONDS = 3 * 3600
+_BLOCK_SECONDS = 24 * 3600
 
 # What is assumed where the timetable can't be read, and where distances are missing too.
 _FALLBACK_SECONDS_PER_KM = 180
 _FALLBACK_SECONDS_PER_STOP = 90
 
 _ROUTE_DAY = ("date", *ROUTE_KEY)
+_SPELL = (*ROUTE_KEY, "spell")
 
 
 def _arrivals(tracks: DataFrame) -> DataFrame:
@@ -85,31 +91,83 @@ def _polled_places(routes: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _in_trips(calls: DataFrame) -> DataFrame:
-    """Add the ``spell`` of its route in which each call lies, and its ``trip`` in that spell."""
-    ship_library(calls.sparkSession)
+def _in_spells(calls: DataFrame) -> DataFrame:
+    """Add when each call's ``spell`` begins, its ``spell_end``, and its ``longest_trip`` possible.
+
+    No break fits inside a period of its own length, so only the periods' ends need to be ordered.
+    """
+    keys = [*ROUTE_KEY, "period"]
+    calls = calls.withColumn("period", F.floor(F.col("arrival") / _BREAK_SECONDS))
+    slowest = (1 + SLACK_SHARE) * F.col("scheduled") + SLACK_SECONDS * F.col("place_no")
+    periods = calls.groupBy(*keys).agg(
+        F.min("arrival").alias("first"),
+        F.max("arrival").alias("last"),
+        F.max(F.ceil(slowest)).alias("slowest"),
+    )
+    in_time, spell = Window.partitionBy(*ROUTE_KEY).orderBy("period"), Window.partitionBy(*_SPELL)
+    goes_on = F.col("first") - F.lag("last").over(in_time) <= _BREAK_SECONDS
+    spells = (
+        periods.withColumn("begins", F.when(goes_on, None).otherwise(F.col("first")))
+        .withColumn("spell", F.max("begins").over(in_time))
+        .withColumn("spell_end", F.max("last").over(spell))
+        .withColumn("longest_trip", F.max("slowest").over(spell))
+    )
+    return join_null_safe(calls, spells.select(*keys, "spell", "spell_end", "longest_trip"), keys)
+
+
+def _link_blocks(calls: DataFrame, scale: int) -> DataFrame:
+    """Each call's ``trip`` in each ``block`` that sees it, and whether that block ``claims`` it.
+
+    A block claims the trips that begin in it. Its margins hold the whole of these, and hours of the
+    trips around them. ``scale`` stretches blocks and margins alike.
+    """
 
     @F.arrow_udf("array<bigint>")
-    def trip_numbers(spells: pa.Array) -> pa.Array:
-        numbered = (number_trips([Call(**call) for call in spell.as_py()]) for spell in spells)
+    def trip_numbers(blocks: pa.Array) -> pa.Array:
+        numbered = (number_trips([Call(**call) for call in block.as_py()]) for block in blocks)
         return pa.array(numbered, pa.list_(pa.int64()))
 
-    in_time = Window.partitionBy(*ROUTE_KEY).orderBy("arrival")
-    after_break = F.col("arrival") - F.lag("arrival").over(in_time) > _BREAK_SECONDS
+    margin = scale * (F.col("longest_trip") + _BREAK_SECONDS)
+    length = F.greatest(F.lit(scale * _BLOCK_SECONDS), 2 * margin)
+
+    def block_at(time: Column) -> Column:
+        inside = F.least(F.greatest(time, "spell"), "spell_end")
+        return F.floor((inside - F.col("spell")) / length)
+
+    seen_by = F.sequence(block_at(F.col("arrival") - margin), block_at(F.col("arrival") + margin))
     km = F.coalesce("place.distance_km", F.lit(float("nan")))
     timing = F.struct(*Call._fields).alias("timing")
     call = F.struct(timing, "track_id", "date", "bus_stop_code", "place")
+    began = F.transform("trip", lambda first: F.col("call")[first]["timing"]["arrival"])
+    claims = (block_at(F.col("began")) == F.col("block")).alias("claims")
+    block = [*_SPELL, "spell_end", "longest_trip", "block"]
     return (
-        calls.withColumns({"km": km, "after_break": after_break})
-        .withColumn("spell", F.count_if("after_break").over(in_time))
-        .groupBy(*ROUTE_KEY, "spell")
+        calls.withColumns({"km": km, "block": F.explode(seen_by)})
+        .groupBy(*block)
         .agg(F.sort_array(F.collect_list(call)).alias("call"))
-        .withColumn("trip", trip_numbers("call.timing"))
-        .select(*ROUTE_KEY, "spell", F.inline(F.arrays_zip("call", "trip")))
-        .select(*ROUTE_KEY, "spell", "trip", "call.*", "call.timing.arrival")
+        .withColumn("trip", evaluated_once(trip_numbers("call.timing").cast("array<int>")))
+        .withColumn("began", began)
+        .select(*block, F.inline(F.arrays_zip("call", "trip", "began")))
+        .select(*_SPELL, "block", "trip", claims, "call.*", "call.timing.arrival")
     )
 
 
+def _in_trips(calls: DataFrame) -> DataFrame:
+    """Add the ``spell`` and ``block`` in which each call's trip begins, and its ``trip`` there."""
+    ship_library(calls.sparkSession)
+    pending, settled = materialize(_in_spells(calls)), []
+    while True:
+        linked = materialize(_link_blocks(pending, scale=2 ** len(settled)))
+        claims = linked.groupBy(*_SPELL, "track_id", "timing.place_no").agg(
+            F.count_if("claims").alias("n_claims")
+        )
+        disputed = materialize(claims.where("n_claims != 1").select(*_SPELL).distinct())
+        settled.append(join_null_safe(linked.where("claims"), disputed, _SPELL, "left_anti"))
+        if disputed.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        pending = join_null_safe(pending, disputed, _SPELL, "left_semi")
+
+
 def _settle_places(calls: DataFrame) -> DataFrame:
     """Keep an arrival at the places where it was linked, else at the earliest of its places."""
     placings = Window.partitionBy("track_id").orderBy(
@@ -127,7 +185,7 @@ def reconstruct_trips(tracks: DataFrame, routes: DataFrame) -> DataFrame:
     """
     arrivals = materialize(_arrivals(tracks))
     calls = arrivals.join(_polled_places(routes, arrivals), list(STOP_SERVICE_KEY))
-    trip = Window.partitionBy(*ROUTE_KEY, "spell", "trip").orderBy("arrival")
+    trip = Window.partitionBy(*_SPELL, "block", "trip").orderBy("arrival")
     call_id = F.concat_ws("-", "track_id", "direction", "place.stop_sequence")
     in_trip = {
         "trip_id": F.first(call_id).over(so_far(trip)),

@@ -1,6 +1,7 @@
 """Reconstructed trips against vehicles whose true calls are known."""
 
 import random
+from collections import defaultdict
 from datetime import timedelta
 from itertools import pairwise
 
@@ -68,6 +69,47 @@ def test_every_true_link_is_found_and_no_other(reconstructed, service):
     assert len({row.trip_id for row in rows}) == len(watched) * len(SERVICES[service][0])
 
 
+def assert_linked_as_a_whole(spark, calls):
+    """The calls of one route fall into the trips that matching them all at once gives."""
+    rows = [("1", None, 1, str(n), "day", "stop", (c.km,), *c) for n, c in enumerate(sorted(calls))]
+    schema = (
+        "service_no string, operator string, direction int, track_id string, date string, "
+        "bus_stop_code string, place struct<distance_km double>, "
+        "place_no int, arrival bigint, scheduled double, km double"
+    )
+    found, wanted = defaultdict(list), defaultdict(list)
+    for row in trips._in_trips(spark.createDataFrame(rows, schema)).collect():
+        found[row.spell, row.block, row.trip].append(int(row.track_id))
+    for n, trip in enumerate(number_trips(sorted(calls))):
+        wanted[trip].append(n)
+    assert sorted(map(sorted, found.values())) == sorted(wanted.values())
+
+
+def test_a_route_that_never_pauses_is_linked_whole_but_never_held_whole(spark, monkeypatch):
+    def within_two_days(calls):
+        times = [call.arrival for call in calls]
+        if max(times) - min(times) > 2 * 86_400:
+            raise ValueError("more than two days of calls in one group")
+        return number_trips(calls)
+
+    monkeypatch.setattr(trips, "number_trips", within_two_days)
+    draw = random.Random(0)
+    calls = [
+        Call(n + 1, start + 300 * n + draw.randint(0, 200), 300.0 * n, 2.0 * n)
+        for start in range(0, 10 * 86_400, 420)
+        for n in range(6)
+        if draw.random() < 0.9
+    ]
+    assert_linked_as_a_whole(spark, calls)
+
+
+def test_blocks_that_disagree_are_linked_again(spark):
+    # Each bus fits two calls almost equally, so a block's choice depends on where it is cut off.
+    first = [Call(1, seconds, 0.0, 0.0) for seconds in range(0, 4 * 86_400, 410)]
+    second = [Call(2, call.arrival + 505, 300.001, 2.0) for call in first]
+    assert_linked_as_a_whole(spark, first + second)
+
+
 def test_a_link_that_needs_an_impossible_speed_is_refused():
     assert number_trips([Call(1, 0, 0, 0.0), Call(2, 108, 120, 3.0)]) == [0, 0]
     assert number_trips([Call(1, 0, 0, 0.0), Call(2, 107, 120, 3.0)]) == [0, 1]
