@@ -2,6 +2,7 @@
 
 A stop's hours are worked out once per *edition*: each moment at which a district that lists it, or
 has just stopped listing it, was pulled. A run then only has to find its stop's latest edition.
+Stops without runs need no editions.
 
 What one pull says holds for a range of editions. An interchange has both many districts and many
 editions, so the two are never paired. Each range is cut into aligned *blocks* of 1, 2, 4 or more
@@ -44,6 +45,8 @@ def _editions(listings: DataFrame) -> DataFrame:
 
 
 def _hours_by_edition(listings: DataFrame, editions: DataFrame) -> DataFrame:
+    # Both tables compress so well that Spark would broadcast millions of their rows.
+    editions = editions.hint("merge")
     begins = editions.toDF("bus_stop_code", "since", "first", "editions")
     ends = editions.drop("editions").toDF("bus_stop_code", "until", "end")
     levels = F.expr("explode(sequence(0, length(bin(editions)) - 1)) AS level")
@@ -83,7 +86,8 @@ def gate_by_pulls(runs: DataFrame, pulls: DataFrame, routes: DataFrame) -> DataF
     A run's districts are those whose latest complete pull before it lists its stop. If a later pull
     of one of them is incomplete, the run fails, and ``failed_district`` names the smallest such.
     """
-    listings = materialize(_listings(pulls, routes))
+    polled = reshuffled(runs.select("bus_stop_code").distinct())
+    listings = materialize(_listings(pulls, routes.join(polled, "bus_stop_code", "left_semi")))
     editions = materialize(_editions(listings))
     hours = _hours_by_edition(listings, editions)
     return gate_by_hours(_with_edition(runs, editions), reshuffled(hours), "edition")

@@ -2,18 +2,21 @@
 
 import json
 import random
+import re
 from datetime import timedelta
 
 import pytest
 
 from kerbclock.jobs import collection, route_list
 from kerbclock.operators.cycles import summarise_cycles
+from kerbclock.operators.known_hours import gate_by_pulls
+from kerbclock.operators.route_pulls import audit_pulls, routes_of_pulls
 from kerbclock.plans.polling import pull_and_gate_job
 from kerbclock.plans.statements import statement
 from kerbclock.schemas import FETCH_ATTEMPTS, POLL_RUNS, ROUTE_PAGES
 from kerbclock.sources.warehouse import Warehouse
 from tests.support.builders import DAY, at, attempt, frame, page, payload, run, write_rows
-from tests.support.comparison import Result, assert_matches_sql, data_files, rows_of
+from tests.support.comparison import Result, assert_matches_sql, data_files, plan_of, rows_of
 
 
 def listed(stop, first="0600", last="2200"):
@@ -119,3 +122,12 @@ def test_an_interchange_of_many_districts_is_gated_as_pull_by_pull(spark, tmp_pa
     write_rows(tmp_path / "poll_runs.parquet", runs, POLL_RUNS)
     decisions = Result.of(pull_and_gate_job(spark, str(tmp_path)))
     assert_matches_sql(decisions, statement("decisions_by_known_pulls"), str(tmp_path))
+
+
+def test_editions_are_not_broadcast_however_small_their_files_are(spark):
+    pages = frame(spark, [page(1, "08:00", 0, [listed("A"), listed("B")])], ROUTE_PAGES)
+    runs, pulls = frame(spark, [run(1, "09:00", "A")], POLL_RUNS), audit_pulls(pages)
+    decisions = gate_by_pulls(runs, pulls, routes_of_pulls(pages, pulls))
+    on_editions = r"(\w+Join) \[bus_stop_code#\d+, (?:since|until|level)#"
+    assert re.findall(on_editions, plan_of(decisions)) == ["SortMergeJoin"] * 3
+    assert rows_of(decisions, "run_id", "decision") == [(1, "run")]
