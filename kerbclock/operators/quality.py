@@ -85,13 +85,16 @@ def duplicate_conflicts(records: DataFrame) -> DataFrame:
     """The records that came more than once, and whether their copies disagree.
 
     A first pass shuffles only a hash and a count per key. Whole rows, and the costly distinct
-    counts, are then needed only for the few keys that have copies.
+    counts, are then needed only for the few keys that have copies. A sieve of bounded size drops
+    most other rows where they are read, also when the hashes are too many to broadcast.
     """
     values = F.struct("estimated_arrival_str", "load", "monitored", "latitude", "longitude")
-    repeated = records.groupBy(frames.key_hash(RECORD_KEY)).count().where("count > 1")
+    counted = records.groupBy(frames.key_hash(RECORD_KEY)).count()
+    repeated = frames.reshuffled(counted.where("count > 1").select("key_hash"))
+    candidates = frames.sieve_by_hash(records, RECORD_KEY, repeated)
     kind = "CASE WHEN variants > 1 THEN 'conflict' WHEN files > 1 THEN 'copied' ELSE 'repeated' END"
     return (
-        frames.filter_by_hash(records, RECORD_KEY, frames.reshuffled(repeated))
+        frames.filter_by_hash(candidates, RECORD_KEY, repeated)
         .groupBy(*RECORD_KEY)
         .agg(
             F.count("*").alias("copies"),

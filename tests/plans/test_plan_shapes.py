@@ -97,3 +97,16 @@ def test_an_interchange_is_joined_with_its_hours_in_several_tasks(spark):
 def test_a_record_with_very_many_copies_is_audited_in_several_tasks(spark):
     varying = {"service_no": "if(id % 3 = 0, 0, id)", "source_file": "md5(string(id))"}
     assert _splits_a_hot_key(spark, duplicate_conflicts(_many(spark, 6000, record(), **varying)))
+
+
+def test_records_without_copies_are_shuffled_only_as_hashes(spark):
+    count = 20_000
+    records = _many(spark, count, record(), service_no="if(id < 100, id div 2, id)")
+    as_if_large = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, as_if_large):
+        conflicts = duplicate_conflicts(records)
+        assert 0 < _rows_shuffled(conflicts) < 1.05 * count
+        assert [row.copies for row in conflicts.collect()] == [2] * 50
