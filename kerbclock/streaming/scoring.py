@@ -15,12 +15,12 @@ from kerbclock.operators.alerts import ALERT_LOOKBACK, delay_alerts
 from kerbclock.operators.rollover import publish_scores, score_snapshots, series_order
 from kerbclock.operators.snapshots import snapshots_of_polls
 from kerbclock.schemas import ARRIVALS, column_names
-from kerbclock.sources.scratch import cached
-from kerbclock.sources.storage import join_path
+from kerbclock.sources.scratch import materialize
+from kerbclock.sources.storage import Storage, join_path
 from kerbclock.sources.stored_table import BatchLog, StoredTable
 from kerbclock.sources.warehouse import Warehouse
 from kerbclock.streaming.inbox import POLL_TRIGGER, Inbox, appending_to, checkpoint_of, start
-from kerbclock.streaming.settled import LATENESS_MINUTES, is_too_late, settled_polls
+from kerbclock.streaming.settled import LATENESS_MINUTES, WAITING_RECORDS, WaitingRoom, is_too_late
 
 _CARRIED = """
     bus_stop_code string, date string, service_no string, operator string, fetch_timestamp string,
@@ -29,7 +29,8 @@ _CARRIED = """
 
 
 def _start_scoring(
-    polls: DataFrame,
+    arrivals: DataFrame,
+    lateness_minutes: int,
     derive: Callable[[DataFrame], DataFrame],
     lookback: int,
     output: BatchLog,
@@ -41,24 +42,28 @@ def _start_scoring(
     Batches write their last ``lookback`` snapshots per series to two slots in turn. A batch that
     is repeated after a failure thus finds its predecessor's slot as it was.
     """
-    carried = StoredTable(output.spark, join_path(checkpoint, "carried"), _CARRIED, ["slot"])
+    spark = output.spark
+    waiting = WaitingRoom(spark, join_path(checkpoint, "waiting"), lateness_minutes)
+    carried = StoredTable(spark, join_path(checkpoint, "carried"), _CARRIED, ["slot"])
 
     def score(batch: DataFrame, batch_id: int) -> None:
         slot = batch_id % 2
-        new = snapshots_of_polls(batch).withColumn("slot", F.lit(slot))
-        snapshots = carried.read([1 - slot]).unionByName(new.select(*column_names(_CARRIED)))
-        flags = {
-            "is_new": F.col("slot") == slot,
-            "is_recent": F.lead("fetch_second", lookback).over(series_order()).isNull(),
-        }
-        with cached(score_snapshots(snapshots).withColumns(flags)) as scored:
+        new = snapshots_of_polls(waiting.settle(batch, batch_id)).withColumn("slot", F.lit(slot))
+        together = carried.read([1 - slot]).unionByName(new.select(*column_names(_CARRIED)))
+        is_recent = F.lead("fetch_second", lookback).over(series_order()).isNull()
+        with Storage(spark).staging_folder(checkpoint) as folder:
+            snapshots = materialize(together, folder)
+            scored = score_snapshots(snapshots).withColumn("is_new", F.col("slot") == slot)
             output.put_batch(derive(scored), batch_id)
             # Once a poll of a later date has settled, the series of earlier dates are over.
-            open_date = scored.agg(F.max("date")).scalar()
-            recent = scored.where(F.col("is_recent") & (F.col("date") == open_date))
+            still_open = snapshots.where(F.col("date") == snapshots.agg(F.max("date")).scalar())
+            recent = still_open.withColumn("is_recent", is_recent).where("is_recent")
             carried.replace_partitions(recent.withColumn("slot", F.lit(slot)))
 
-    return start(polls.writeStream.foreachBatch(score), checkpoint, trigger)
+    records = arrivals.select(*column_names(WAITING_RECORDS))
+    query = start(records.writeStream.foreachBatch(score), checkpoint, trigger)
+    query.lost_rows = waiting.lost_rows
+    return query
 
 
 def start_drift_scores(
@@ -75,7 +80,8 @@ def start_drift_scores(
     warehouse = Warehouse(spark, output_folder)
     arrivals = inbox.stream(spark, ARRIVALS)
     scores = _start_scoring(
-        settled_polls(arrivals, lateness_minutes),
+        arrivals,
+        lateness_minutes,
         lambda scored: publish_scores(scored.where("is_new")),
         lookback=1,
         output=warehouse.drift_scores,
@@ -98,7 +104,8 @@ def start_delay_alerts(
 ) -> StreamingQuery:
     """Append one row to ``delay_alerts`` for each spell in which a next bus keeps slipping."""
     return _start_scoring(
-        settled_polls(inbox.stream(spark, ARRIVALS), lateness_minutes),
+        inbox.stream(spark, ARRIVALS),
+        lateness_minutes,
         lambda scored: delay_alerts(scored).where("is_new"),
         lookback=ALERT_LOOKBACK,
         output=Warehouse(spark, output_folder).delay_alerts,

@@ -4,21 +4,40 @@ Records must be delivered in order of ``landed_at``. Whether one is too late dep
 own two times, never on the watermark, so batch boundaries and restarts can't change any result.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbclock.functions.clock import exact_seconds_of
+from kerbclock.functions.clock import seconds_of, time_text
 from kerbclock.functions.time_parsing import parse_fetch_time
-from kerbclock.operators.records import surviving_buses
+from kerbclock.operators.records import of_ranks, surviving_buses
+from kerbclock.schemas import RANKS, column_names
+from kerbclock.sources.stored_table import StoredTable
 from kerbclock.streaming.inbox import event_time
 
 LATENESS_MINUTES = 30
 
+WAITING_RECORDS = """
+    bus_stop_code string, fetch_timestamp string, source_file string, service_no string,
+    operator string, bus_rank int, estimated_arrival_str string, load string,
+    landed_at timestamp_ntz
+"""
+# The end of the year 9999. Up to here, times sort like their texts.
+_LAST_SECOND = 253_402_300_799
+
+
+def _is_overdue(lateness_minutes: int) -> Column:
+    """The rule for lateness, without the costly check that the fetch time is a real one."""
+    fetched = "try_cast(left(fetch_timestamp, 19) AS timestamp_ntz)"
+    return F.expr(f"landed_at - INTERVAL {lateness_minutes * 60} SECONDS > {fetched}")
+
 
 def is_too_late(lateness_minutes: int) -> Column:
-    """Whether a record landed too long after its poll; null if it has no real fetch time."""
-    lag = exact_seconds_of("landed_at") - parse_fetch_time("fetch_timestamp")
-    return lag > lateness_minutes * 60
+    """Whether a record has a real fetch time, and landed too long after it."""
+    return _is_overdue(lateness_minutes) & parse_fetch_time("fetch_timestamp").isNotNull()
+
+
+def _is_timely(lateness_minutes: int) -> Column:
+    return ~_is_overdue(lateness_minutes) & parse_fetch_time("fetch_timestamp").isNotNull()
 
 
 def settled_polls(arrivals: DataFrame, lateness_minutes: int) -> DataFrame:
@@ -33,7 +52,7 @@ def settled_polls(arrivals: DataFrame, lateness_minutes: int) -> DataFrame:
     # Without a rank, a row would be filtered out before it could move its watermark.
     any_rank = F.lit(1)
     records = (
-        arrivals.where(is_heartbeat | ~is_too_late(lateness_minutes))
+        arrivals.where(is_heartbeat | _is_timely(lateness_minutes))
         .withColumn("bus_rank", F.when(is_heartbeat, any_rank).otherwise(F.col("bus_rank")))
         .withColumn("polled_at", F.coalesce(polled_at, event_time("landed_at")))
         .withWatermark("polled_at", "0 seconds")
@@ -45,3 +64,53 @@ def settled_polls(arrivals: DataFrame, lateness_minutes: int) -> DataFrame:
     )
     both = records.unionByName(landings, allowMissingColumns=True)
     return surviving_buses(both, extra_keys=["polled_at"])
+
+
+class WaitingRoom:
+    """:func:`settled_polls` for a stream that works batch by batch.
+
+    A watermark only moves between batches, so Spark would keep every poll of a backlog as state.
+    Here a batch moves the clock first, and only the records of polls still open are stored. They
+    go to two slots in turn, with one row for the clock, so that a batch can be repeated.
+
+    ``lost_rows`` counts, per batch, the timely records that came after their poll had settled.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, lateness_minutes: int):
+        schema = f"{WAITING_RECORDS}, latest_landing bigint, slot int"
+        self._table = StoredTable(spark, folder, schema, ["slot"])
+        self._lateness_minutes = lateness_minutes
+        self.lost_rows: dict[int, int] = {}
+
+    def _has_settled(self, latest_landing: int | None) -> Column:
+        """Whether no timely record of a row's poll can land any more, told from the time's text."""
+        if latest_landing is None:
+            return F.lit(False)
+        last_settled = min(latest_landing - self._lateness_minutes * 60 - 1, _LAST_SECOND)
+        return F.col("fetch_timestamp") <= time_text(F.lit(last_settled))
+
+    def settle(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Take in a batch of records, and return the ``surviving_buses`` that it settles."""
+        slot = batch_id % 2
+        if batch_id and str(1 - slot) not in self._table.stored_partitions():
+            raise ValueError(f"{self._table.path} lacks the open polls of batch {batch_id - 1}")
+        waited = self._table.read([1 - slot])
+        (before,) = waited.agg(F.max("latest_landing")).first()
+        had_settled = self._has_settled(before)
+        is_lost = had_settled & F.col("bus_rank").isin(*RANKS) & _is_timely(self._lateness_minutes)
+        latest_landing = F.greatest(seconds_of("max(landed_at)"), F.lit(before))
+        now, lost = batch.agg(latest_landing, F.count_if(is_lost)).first()
+        if lost:
+            self.lost_rows[batch_id] = lost
+
+        def records_where(condition: Column) -> DataFrame:
+            new = batch.where(condition & ~had_settled & ~_is_overdue(self._lateness_minutes))
+            return of_ranks(waited.where(condition).select(*new.columns).union(new))
+
+        clock = self._table.spark.range(1, numPartitions=1).select(
+            F.lit(now).cast("bigint").alias("latest_landing")
+        )
+        is_settled = self._has_settled(now)
+        waiting = records_where(~is_settled).unionByName(clock, allowMissingColumns=True)
+        self._table.replace_partitions(waiting.withColumn("slot", F.lit(slot)))
+        return surviving_buses(records_where(is_settled))
