@@ -26,7 +26,7 @@ from kerbclock.plans.catalog import QUERIES
 from kerbclock.session import build_session
 from kerbclock.sources.feed import Feed, fetch_arrivals, pull_route_pages
 from kerbclock.sources.raw_folder import LAYOUTS, read_raw_folder
-from kerbclock.sources.tables import read_table
+from kerbclock.sources.tables import read_arrivals, read_table
 from kerbclock.sources.warehouse import Warehouse
 from kerbclock.streaming import crowding, ingest, live_board, scoring, sessions, unanswered
 from kerbclock.streaming.inbox import POLL_TRIGGER, Inbox, await_all, send_heartbeat
@@ -181,25 +181,25 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the first edition of the KPIs, from the records that landed on their own day."""
-    records = read_table(spark, args.data, "arrivals")
+    records = read_arrivals(spark, args.data)
     restatement.publish_kpis(records.where(restatement.landed_on_its_day()), args.output)
 
 
 def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the records that landed after their own day into the published KPIs."""
-    records = read_table(spark, args.data, "arrivals")
+    records = read_arrivals(spark, args.data)
     late = records.where(~restatement.landed_on_its_day())
     restatement.restate_kpis(records, late, args.output).groupBy("change_type").count().show()
 
 
 def _load_facts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the recorded dates into the star schema for dashboards."""
-    star_schema.load_dates(read_table(spark, args.data, "arrivals"), args.output)
+    star_schema.load_dates(read_arrivals(spark, args.data), args.output)
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store daily sketches and failing records, and show the quality checks that don't pass."""
-    records = read_table(spark, args.data, "arrivals")
+    records = read_arrivals(spark, args.data)
     monitoring.summarise_polls(records, args.output)
     report = monitoring.check_quality(records, args.output)
     report.where("NOT passed").orderBy(F.desc("date"), "check_name").show(truncate=False)
