@@ -2,15 +2,20 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from kerbclock.plans import inputs
 from kerbclock.schemas import ARRIVALS
 from kerbclock.session import session_settings
-from tests.support.builders import record, write_rows
+from tests.support.builders import arrow_table, record, write_rows
 from tests.support.comparison import column_of, plan_of
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+COPIES = 3_000_000
 
 
 def test_no_task_reads_more_than_sixteen_megabytes_of_records(spark, tmp_path):
@@ -28,3 +33,35 @@ def test_no_task_reads_more_than_sixteen_megabytes_of_records(spark, tmp_path):
     assert column_of(records, "int(service_no)") == list(range(40))
     plan = plan_of(records.where("bus_rank IN (1, 2)").select("service_no"))
     assert "PushedFilters: [In(bus_rank" in plan and "latitude" not in plan
+
+
+def write_copies(folder, row_group_size: int) -> int:
+    """Store copies of one record in one file, and return the sum of their tracking flags."""
+    # Made up for the test: random flags and landing times, which don't compress.
+    noise = np.random.default_rng(0)
+    flags = noise.integers(1 << 31, size=COPIES, dtype=np.int32)
+    times = noise.integers(1 << 50, size=COPIES).astype("datetime64[us]")
+    copies = arrow_table([record()], ARRIVALS).take(np.zeros(COPIES, dtype=np.int8))
+    for name, values in {"monitored": flags, "landed_at": times}.items():
+        copies = copies.drop_columns(name).append_column(name, pa.array(values))
+    pq.write_table(copies, folder / "arrivals.parquet", row_group_size=row_group_size)
+    return int(flags.sum(dtype=np.int64))
+
+
+@pytest.mark.parametrize("cores", ["1", "8"])
+def test_a_large_row_group_is_shared_among_tasks(spark, tmp_path, cores):
+    flags = write_copies(tmp_path, row_group_size=COPIES)
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": cores}):
+        records = inputs.arrivals(spark, str(tmp_path))
+        tasks = records.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("monitored"))
+        _, counts, sums = zip(*tasks.collect())
+    assert max(counts) <= COPIES / 2
+    assert (sum(counts), sum(sums)) == (COPIES, flags)
+    assert records.sparkSession is spark and records.columns == list(record())
+    plan = plan_of(records.where("bus_rank IN (1, 2)").select("service_no"))
+    assert "PushedFilters: [In(bus_rank" in plan and "latitude" not in plan
+
+
+def test_a_large_file_of_small_row_groups_is_not_shuffled(spark, tmp_path):
+    write_copies(tmp_path, row_group_size=100_000)
+    assert "Exchange" not in plan_of(inputs.arrivals(spark, str(tmp_path)))
