@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbclock.frames import in_bounded_tasks
 from kerbclock.functions.clock import day_type, hour_of_day, time_text
 from kerbclock.functions.exact import from_hundredths
 from kerbclock.models.shrinkage import ShrinkageModel
@@ -45,7 +46,8 @@ def correct_estimates(verified: DataFrame, is_held_out: Column) -> DataFrame:
         }
     )
     typical_error = {"correction": F.percentile_approx(actual - feed, 0.5, _MEDIAN_ACCURACY)}
-    model = ShrinkageModel.fit(examples.where(~is_held_out), _LEVELS, typical_error, _STRENGTH)
+    training = in_bounded_tasks(examples.where(~is_held_out), fan_out=len(_LEVELS))
+    model = ShrinkageModel.fit(training, _LEVELS, typical_error, _STRENGTH)
     predicted = F.greatest(feed + F.col("correction"), F.lit(0.0))
     return (
         model.estimate(examples.where(is_held_out), {"correction": 0.0})

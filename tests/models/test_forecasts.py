@@ -38,6 +38,14 @@ def test_corrected_waits_beat_the_feed(spark, recorded):
     assert mean_error(waits, "predicted_minutes") <= 0.97 * mean_error(waits, "feed_minutes")
 
 
+def test_corrections_are_learned_in_tasks_of_bounded_size(spark, recorded, training_tasks):
+    waits = predictions.eta_correction_model(spark, recorded).toPandas()
+    examples = tracks.verified_sightings(tracks.sightings(inputs.marked_snapshots(spark, recorded)))
+    assert max(training_tasks) <= 1000
+    assert sum(training_tasks) == 3 * examples.where(F.col("date") < FIRST_HELD_OUT_DAY).count()
+    assert mean_error(waits, "predicted_minutes") <= 0.97 * mean_error(waits, "feed_minutes")
+
+
 def test_the_crowding_forecast_beats_the_overall_shares(spark, recorded):
     forecast = predictions.crowding_forecast(spark, recorded).toPandas()
     odds = forecast[[f"p_{load}" for load in KNOWN_LOADS]].to_numpy()
