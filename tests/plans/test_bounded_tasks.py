@@ -9,6 +9,7 @@ from tests.support.comparison import column_of
 
 SORTING_QUERIES = [
     "arrival_minutes",
+    "arrival_parse_modes",
 ]
 
 
