@@ -10,6 +10,7 @@ from tests.support.comparison import column_of
 SORTING_QUERIES = [
     "arrival_minutes",
     "arrival_parse_modes",
+    "bus_departures",
 ]
 
 
