@@ -11,6 +11,7 @@ SORTING_QUERIES = [
     "arrival_minutes",
     "arrival_parse_modes",
     "bus_departures",
+    "crowding_episodes",
 ]
 
 
