@@ -12,6 +12,7 @@ SORTING_QUERIES = [
     "arrival_parse_modes",
     "bus_departures",
     "crowding_episodes",
+    "crowding_profile",
 ]
 
 
