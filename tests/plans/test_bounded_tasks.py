@@ -13,6 +13,7 @@ SORTING_QUERIES = [
     "bus_departures",
     "crowding_episodes",
     "crowding_profile",
+    "daily_kpis",
 ]
 
 
