@@ -14,6 +14,7 @@ SORTING_QUERIES = [
     "crowding_episodes",
     "crowding_profile",
     "daily_kpis",
+    "delay_along_route",
 ]
 
 
