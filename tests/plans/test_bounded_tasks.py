@@ -15,6 +15,7 @@ SORTING_QUERIES = [
     "crowding_profile",
     "daily_kpis",
     "delay_along_route",
+    "eta_drift_scores",
 ]
 
 
