@@ -16,6 +16,7 @@ SORTING_QUERIES = [
     "daily_kpis",
     "delay_along_route",
     "eta_drift_scores",
+    "hourly_kpis",
 ]
 
 
