@@ -17,6 +17,7 @@ SORTING_QUERIES = [
     "delay_along_route",
     "eta_drift_scores",
     "hourly_kpis",
+    "in_service_kpis",
 ]
 
 
