@@ -18,6 +18,7 @@ SORTING_QUERIES = [
     "eta_drift_scores",
     "hourly_kpis",
     "in_service_kpis",
+    "kpi_anomalies",
 ]
 
 
