@@ -19,6 +19,7 @@ SORTING_QUERIES = [
     "hourly_kpis",
     "in_service_kpis",
     "kpi_anomalies",
+    "kpi_csv_export",
 ]
 
 
