@@ -20,6 +20,7 @@ SORTING_QUERIES = [
     "in_service_kpis",
     "kpi_anomalies",
     "kpi_csv_export",
+    "kpi_preview",
 ]
 
 
