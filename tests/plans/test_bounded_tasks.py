@@ -21,6 +21,7 @@ SORTING_QUERIES = [
     "kpi_anomalies",
     "kpi_csv_export",
     "kpi_preview",
+    "kpi_restatement_merge",
 ]
 
 
