@@ -22,6 +22,7 @@ SORTING_QUERIES = [
     "kpi_csv_export",
     "kpi_preview",
     "kpi_restatement_merge",
+    "bus_tracks",
 ]
 
 
