@@ -46,6 +46,10 @@ def test_a_route_list_beyond_the_size_limit_is_not_broadcast(spark, odd_data, na
         assert "Broadcast" not in plan_of(QUERIES[name](spark, odd_data))
 
 
+def test_the_calls_of_all_routes_are_not_broadcast_however_small_their_files(spark, odd_data):
+    assert "Broadcast" not in plan_of(QUERIES["delay_along_route"](spark, odd_data))
+
+
 def _rows_shuffled(result: DataFrame) -> int:
     result.collect()
     pending, total = [result._jdf.queryExecution().executedPlan()], 0

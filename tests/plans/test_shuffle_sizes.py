@@ -18,6 +18,7 @@ NEEDED = 16
 
 # The last step in which each query sorts all its polls.
 SORTING_STEPS = {
+    "delay_along_route": (rollover, "with_previous"),
     "kpi_restatement_merge": (rollover, "with_previous"),
 }
 
