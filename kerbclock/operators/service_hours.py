@@ -107,6 +107,15 @@ def stop_hours(routes: DataFrame) -> DataFrame:
     return as_hours(stop_times(routes))
 
 
+def at_polled_stops(routes: DataFrame, records: DataFrame) -> DataFrame:
+    """All calls at the stops that have records, which are all that their :func:`stop_hours` need.
+
+    Spark broadcasts the hours by the stored size of the route list, a small part of what they take
+    in every task. Of the records, only the stop codes are read.
+    """
+    return routes.join(records.select("bus_stop_code").distinct(), "bus_stop_code", "left_semi")
+
+
 def with_stop_hours(rows: DataFrame, routes: DataFrame) -> DataFrame:
     """Add the :func:`stop_hours` of each row's stop and ``date``; null for an unlisted stop."""
     typed = rows.withColumn("day_type", clock.day_type("date"))

@@ -3,19 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbclock.operators import coverage, kpis, network, service_hours
-from kerbclock.operators.snapshots import publish_snapshots
-from kerbclock.plans.inputs import arrivals, routes, snapshots
+from kerbclock.operators.snapshots import build_snapshots, publish_snapshots
+from kerbclock.plans.inputs import arrivals, routes
+
+
+def _snapshots_and_their_routes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    records = arrivals(spark, data_dir)
+    return build_snapshots(records), service_hours.at_polled_stops(routes(spark, data_dir), records)
 
 
 def in_service_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots polled while their stop was in service."""
-    kept = service_hours.in_service_snapshots(snapshots(spark, data_dir), routes(spark, data_dir))
+    kept = service_hours.in_service_snapshots(*_snapshots_and_their_routes(spark, data_dir))
     return publish_snapshots(kept)
 
 
 def in_service_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily KPIs that a collector obeying service hours would have produced."""
-    return service_hours.in_service_kpis(snapshots(spark, data_dir), routes(spark, data_dir))
+    return service_hours.in_service_kpis(*_snapshots_and_their_routes(spark, data_dir))
 
 
 def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
