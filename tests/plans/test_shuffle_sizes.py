@@ -19,6 +19,7 @@ NEEDED = 16
 # The last step in which each query sorts all its polls.
 SORTING_STEPS = {
     "arrival_parse_modes": (records, "surviving_buses"),
+    "crowding_profile": (records, "surviving_buses"),
     "delay_along_route": (rollover, "with_previous"),
     "in_service_kpis": (rollover, "with_previous"),
     "kpi_restatement_merge": (rollover, "with_previous"),
