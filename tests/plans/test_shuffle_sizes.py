@@ -21,6 +21,7 @@ SORTING_STEPS = {
     "arrival_parse_modes": (records, "surviving_buses"),
     "crowding_profile": (records, "surviving_buses"),
     "delay_along_route": (rollover, "with_previous"),
+    "eta_drift_scores": (rollover, "with_previous"),
     "in_service_kpis": (rollover, "with_previous"),
     "kpi_restatement_merge": (rollover, "with_previous"),
 }
