@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbclock.operators import records, rollover
+from kerbclock.operators import records, rollover, tracks
 from kerbclock.plans import inputs
 from kerbclock.plans.catalog import QUERIES
 from kerbclock.session import session_settings
@@ -19,6 +19,7 @@ NEEDED = 16
 # The last step in which each query sorts all its polls.
 SORTING_STEPS = {
     "arrival_parse_modes": (records, "surviving_buses"),
+    "bus_departures": (tracks, "with_previous"),
     "crowding_profile": (records, "surviving_buses"),
     "delay_along_route": (rollover, "with_previous"),
     "eta_drift_scores": (rollover, "with_previous"),
