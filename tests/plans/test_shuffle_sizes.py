@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbclock.operators import records, rollover, tracks
+from kerbclock.operators import crowding, records, rollover, tracks
 from kerbclock.plans import inputs
 from kerbclock.plans.catalog import QUERIES
 from kerbclock.session import session_settings
@@ -20,6 +20,7 @@ NEEDED = 16
 SORTING_STEPS = {
     "arrival_parse_modes": (records, "surviving_buses"),
     "bus_departures": (tracks, "with_previous"),
+    "crowding_episodes": (crowding, "with_previous"),
     "crowding_profile": (records, "surviving_buses"),
     "delay_along_route": (rollover, "with_previous"),
     "eta_drift_scores": (rollover, "with_previous"),
