@@ -22,6 +22,7 @@ SORTING_STEPS = {
     "bus_departures": (tracks, "with_previous"),
     "crowding_episodes": (crowding, "with_previous"),
     "crowding_profile": (records, "surviving_buses"),
+    "daily_kpis": (rollover, "with_previous"),
     "delay_along_route": (rollover, "with_previous"),
     "eta_drift_scores": (rollover, "with_previous"),
     "in_service_kpis": (rollover, "with_previous"),
