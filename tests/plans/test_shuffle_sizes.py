@@ -20,6 +20,7 @@ NEEDED = 16
 SORTING_STEPS = {
     "arrival_parse_modes": (records, "surviving_buses"),
     "bus_departures": (tracks, "with_previous"),
+    "bus_tracks": (tracks, "with_previous"),
     "crowding_episodes": (crowding, "with_previous"),
     "crowding_profile": (records, "surviving_buses"),
     "daily_kpis": (rollover, "with_previous"),
