@@ -26,6 +26,7 @@ SORTING_STEPS = {
     "daily_kpis": (rollover, "with_previous"),
     "delay_along_route": (rollover, "with_previous"),
     "eta_drift_scores": (rollover, "with_previous"),
+    "hourly_kpis": (rollover, "with_previous"),
     "in_service_kpis": (rollover, "with_previous"),
     "kpi_anomalies": (rollover, "with_previous"),
     "kpi_restatement_merge": (rollover, "with_previous"),
