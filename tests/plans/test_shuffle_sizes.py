@@ -29,6 +29,7 @@ SORTING_STEPS = {
     "hourly_kpis": (rollover, "with_previous"),
     "in_service_kpis": (rollover, "with_previous"),
     "kpi_anomalies": (rollover, "with_previous"),
+    "kpi_csv_export": (rollover, "with_previous"),
     "kpi_preview": (rollover, "with_previous"),
     "kpi_restatement_merge": (rollover, "with_previous"),
 }
