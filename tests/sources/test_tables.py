@@ -65,3 +65,23 @@ def test_a_large_row_group_is_shared_among_tasks(spark, tmp_path, cores):
 def test_a_large_file_of_small_row_groups_is_not_shuffled(spark, tmp_path):
     write_copies(tmp_path, row_group_size=100_000)
     assert "Exchange" not in plan_of(inputs.arrivals(spark, str(tmp_path)))
+
+
+@pytest.mark.parametrize(
+    "row_group_size, scans, shuffles",
+    [(1 << 20, 1, 0), (2_000_000, 2, 0), (2_500_000, 3, 0), (COPIES, 1, 1)],
+)
+def test_larger_row_groups_do_not_give_larger_tasks(
+    spark, tmp_path, row_group_size, scans, shuffles
+):
+    flags = write_copies(tmp_path, row_group_size)
+    with session_settings(spark, {SPLIT_SIZE: "4m"}):
+        records = inputs.arrivals(spark, str(tmp_path))
+        tasks = records.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("monitored"))
+        _, counts, sums = zip(*tasks.collect())
+    assert max(counts) <= 1 << 20
+    assert (sum(counts), sum(sums)) == (COPIES, flags)
+    assert records.columns == list(record())
+    plan = plan_of(records.where("bus_rank IN (1, 2)").select("service_no"))
+    assert plan.count("PushedFilters: [In(bus_rank") == scans and "latitude" not in plan
+    assert plan.count("Exchange ") == shuffles
