@@ -21,15 +21,16 @@ from kerbclock.sources.warehouse import Warehouse
 def _update_progress(
     warehouse: Warehouse, batch: DataFrame, continued: set[str], rebuilt: set[str]
 ) -> None:
+    """Match a batch that isn't logged yet, with the logged records of the series to be redone."""
     log, table = warehouse.kpi_inputs, warehouse.kpi_progress
     progress = table.read(continued)
-    stale_series = out_of_order(progress, batch).select("date", key_hash(SERIES_KEY))
+    continuing = batch.where(batch.date.isin(*continued))
+    stale_series = out_of_order(progress, continuing).select("date", key_hash(SERIES_KEY))
     with cached(stale_series) as stale:
-        records = batch.where(batch.date.isin(*continued)).drop("fetch_second")
+        records = batch.drop("fetch_second")
         if stale_dates := continued and log.partitions_of(stale):
             hashes = stale.select("key_hash")
             progress = filter_by_hash(progress, SERIES_KEY, hashes, "left_anti")
-            records = filter_by_hash(records, SERIES_KEY, hashes, "left_anti")
             records = records.unionByName(filter_by_hash(log.read(stale_dates), SERIES_KEY, hashes))
         snapshots = build_snapshots(records.unionByName(log.read(rebuilt)))
         table.replace_partitions(advance(progress, snapshots), covering=rebuilt)
@@ -40,9 +41,10 @@ def absorb_records(
 ) -> list[str]:
     """Take a batch of ``KPI_INPUTS`` rows into ``daily_kpis``, and return the dates rewritten.
 
-    A batch that is repeated after a failure only adds copies, which lose to their originals. Dates
-    whose log has had records ``withdrawn_from`` it are computed whole, and so is a date without
-    progress.
+    The batch is matched before it is logged, so matching never reads it back. If it is repeated
+    after a failure, the series that already count it find it out of order and are matched anew, and
+    the log only gains copies, which lose to their originals. Dates whose log has had records
+    ``withdrawn_from`` it are computed whole, and so is a date without progress.
     """
     log, progress = warehouse.kpi_inputs, warehouse.kpi_progress
     known = set(progress.stored_partitions())
@@ -50,8 +52,8 @@ def absorb_records(
         dates = {*log.partitions_of(batch), *withdrawn_from}
         if not dates:
             return []
-        log.extend(batch)
         continued = (dates & known) - set(withdrawn_from)
         _update_progress(warehouse, batch, continued, dates - continued)
+        log.extend(batch)
     warehouse.daily_kpis.replace_partitions(kpis_so_far(progress.read(dates)), covering=dates)
     return sorted(dates)

@@ -4,13 +4,16 @@ import random
 from datetime import timedelta
 from unittest.mock import patch
 
+import pytest
+
 from kerbclock.jobs.kpi_upkeep import absorb_records
 from kerbclock.operators.kpis import daily_kpis
 from kerbclock.schemas import KPI_INPUTS
 from kerbclock.sources.stored_table import StoredTable
 from kerbclock.sources.warehouse import Warehouse
-from tests.support.builders import DAY, NEXT_DAY, arrivals, at, frame, poll
+from tests.support.builders import DAY, NEXT_DAY, arrivals, at, frame, poll, record
 from tests.support.comparison import assert_same_frames, data_files
+from tests.support.failures import stopped_after_writing
 from tests.support.timetabled import watch_stop, with_dirt
 
 
@@ -54,3 +57,40 @@ def test_late_split_and_repeated_batches_give_the_kpis_of_all_records(spark, out
     for turn in (0, 1, 1, 2):
         absorb(spark, output, late[turn::3] + timely[turn * 31 : (turn + 1) * 31])
     assert_kpis_of(spark, output, late + timely)
+
+
+def test_a_batch_is_matched_without_being_read_back_from_the_log(spark, output):
+    read, logged_rows_read = StoredTable.read, []
+
+    def counting_read(table, partitions=None):
+        rows = read(table, partitions)
+        if table.path.endswith("/kpi_inputs"):
+            logged_rows_read[-1] += rows.count()
+        return rows
+
+    first, late = poll("10:00", 9, 15) + poll("10:04", 5, 11), poll("10:02", 13, 14, 20)
+    for batch in (first, late):
+        logged_rows_read.append(0)
+        with patch.object(StoredTable, "read", counting_read):
+            absorb(spark, output, batch)
+    assert logged_rows_read == [0, len(first)]
+    assert_kpis_of(spark, output, first + late)
+
+
+@pytest.mark.parametrize("stop_after", ["kpi_progress", "kpi_inputs"])
+def test_odd_records_count_once_wherever_their_batch_was_stopped(spark, output, stop_after):
+    def odd_polls(time, eta):
+        keys = ({}, {"service_no": None}, {"operator": None}, {"bus_stop_code": None})
+        # The unknown rank and the impossible time are made up for the test.
+        unusable = [record(time, bus_rank=4), record(time, fetch_timestamp=f"{DAY} 25:00:00")]
+        return 2 * [record(time, eta, load=None, **key) for key in keys] + unusable
+
+    first = odd_polls("10:00", 9)
+    stopped = odd_polls("10:04", 8) + odd_polls(f"{NEXT_DAY} 06:00", 5) + poll("09:58", 12)
+    late = odd_polls("10:02", 13)
+    absorb(spark, output, first)
+    with stopped_after_writing(stop_after):
+        absorb(spark, output, stopped)
+    for batch in (stopped, [], late):
+        absorb(spark, output, batch)
+    assert_kpis_of(spark, output, first + stopped + late)
