stream_delay_alerts: score and pick carried rows in one pass

Symptom: Each batch wrote all its snapshots to a staging table and read it three times, and shuffled the last date a second time to find the snapshots to carry over.
Evidence: On 497,637 records about 170,000 snapshots were staged and 510,000 rows read back, for 346 alerts.
Fix: Flag each series' last snapshots in the window that scores it, and stage only those and the alerts. stream_rollover_scores shares the code and now stages its finished scores.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1218 -> 1280 s, shuffle 2.66 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.97 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6284 -> 4639 s, shuffle 16.58 -> 16.49 GB, spill 0.00 -> 0.00 GB, read 22.11 -> 17.82 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1413 -> 1262 s, shuffle 2.66 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.93 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -11,22 +11,24 @@ from kerbclock.operators.rollover import ON_TIME_BAND, follows_on, series_order
 ALERT_LOOKBACK = 3
 
 
-def delay_alerts(scored: DataFrame) -> DataFrame:
+def delay_alerts(scored: DataFrame, also_keep: str = "false") -> DataFrame:
     """The second snapshot of every spell of late ones, with ``first_fetch`` and ``delay_minutes``.
 
-    A single late snapshot is noise, and a longer spell raises no further alert.
+    A single late snapshot is noise, and a longer spell raises no further alert. Other snapshots
+    stay if they meet the SQL condition ``also_keep``, with null in those two columns.
     """
     series = series_order()
     both_late = F.expr(f"delay1 > {ON_TIME_BAND} AND prev_delay1 > {ON_TIME_BAND}")
+    is_alert = F.expr("late_again AND NOT already_raised")
     details = {
-        "first_fetch": time_text("prev_fetch_second"),
-        "delay_minutes": from_hundredths("prev_delay1 + delay1"),
+        "first_fetch": F.when(is_alert, time_text("prev_fetch_second")),
+        "delay_minutes": F.when(is_alert, from_hundredths("prev_delay1 + delay1")),
     }
     return (
         scored.withColumn("prev_delay1", F.lag("delay1").over(series))
         .withColumn("late_again", follows_on() & both_late)
         .withColumn("already_raised", F.lag("late_again", 1, False).over(series))
-        .where("late_again AND NOT already_raised")
+        .where(is_alert | F.expr(also_keep))
         .withColumns(details)
         .drop("prev_delay1", "late_again", "already_raised")
     )

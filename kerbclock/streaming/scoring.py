@@ -14,7 +14,7 @@ from kerbclock.functions.clock import date_text
 from kerbclock.operators.alerts import ALERT_LOOKBACK, delay_alerts
 from kerbclock.operators.rollover import publish_scores, score_snapshots, series_order
 from kerbclock.operators.snapshots import snapshots_of_polls
-from kerbclock.schemas import ARRIVALS, column_names
+from kerbclock.schemas import ARRIVALS, SCORED_RANKS, column_names
 from kerbclock.sources.scratch import materialize
 from kerbclock.sources.storage import Storage, join_path
 from kerbclock.sources.stored_table import BatchLog, StoredTable
@@ -26,21 +26,25 @@ _CARRIED = """
     bus_stop_code string, date string, service_no string, operator string, fetch_timestamp string,
     fetch_second bigint, source_file string, eta1 bigint, eta2 bigint, eta3 bigint, slot int
 """
+_FOR_CARRYING = [*column_names(_CARRIED), "is_recent"]
+_SCORES = [f"{name}{k}" for name in ("drift", "capped", "delay", "on_time") for k in SCORED_RANKS]
 
 
 def _start_scoring(
     arrivals: DataFrame,
     lateness_minutes: int,
     derive: Callable[[DataFrame], DataFrame],
+    publish: Callable[[DataFrame], DataFrame],
     lookback: int,
     output: BatchLog,
     checkpoint: str,
     trigger: str | None,
 ) -> StreamingQuery:
-    """Append ``derive(scored)`` of every batch, whose own snapshots are flagged ``is_new``.
+    """Stage ``derive(scored)`` of every batch, and append ``publish`` of the batch's own rows.
 
-    Batches write their last ``lookback`` snapshots per series to two slots in turn. A batch that
-    is repeated after a failure thus finds its predecessor's slot as it was.
+    The last ``lookback`` snapshots per series are flagged ``is_recent`` while they are scored, and
+    ``derive`` must keep them. Batches write them to two slots in turn. A batch that is repeated
+    after a failure thus finds its predecessor's slot as it was.
     """
     spark = output.spark
     waiting = WaitingRoom(spark, join_path(checkpoint, "waiting"), lateness_minutes)
@@ -51,14 +55,14 @@ def _start_scoring(
         new = snapshots_of_polls(waiting.settle(batch, batch_id)).withColumn("slot", F.lit(slot))
         together = carried.read([1 - slot]).unionByName(new.select(*column_names(_CARRIED)))
         is_recent = F.lead("fetch_second", lookback).over(series_order()).isNull()
+        scored = score_snapshots(together.withColumn("is_recent", is_recent))
         with Storage(spark).staging_folder(checkpoint) as folder:
-            snapshots = materialize(together, folder)
-            scored = score_snapshots(snapshots).withColumn("is_new", F.col("slot") == slot)
-            output.put_batch(derive(scored), batch_id)
+            staged = materialize(derive(scored), folder)
+            output.put_batch(publish(staged.where(F.col("slot") == slot)), batch_id)
+            recent = staged.where("is_recent")
             # Once a poll of a later date has settled, the series of earlier dates are over.
-            still_open = snapshots.where(F.col("date") == snapshots.agg(F.max("date")).scalar())
-            recent = still_open.withColumn("is_recent", is_recent).where("is_recent")
-            carried.replace_partitions(recent.withColumn("slot", F.lit(slot)))
+            still_open = recent.where(F.col("date") == recent.agg(F.max("date")).scalar())
+            carried.replace_partitions(still_open.withColumn("slot", F.lit(slot)))
 
     records = arrivals.select(*column_names(WAITING_RECORDS))
     query = start(records.writeStream.foreachBatch(score), checkpoint, trigger)
@@ -82,7 +86,8 @@ def start_drift_scores(
     scores = _start_scoring(
         arrivals,
         lateness_minutes,
-        lambda scored: publish_scores(scored.where("is_new")),
+        derive=lambda scored: scored.select(*_FOR_CARRYING, *_SCORES),
+        publish=publish_scores,
         lookback=1,
         output=warehouse.drift_scores,
         checkpoint=checkpoint_of(output_folder, "drift_scores"),
@@ -103,10 +108,16 @@ def start_delay_alerts(
     lateness_minutes: int = LATENESS_MINUTES,
 ) -> StreamingQuery:
     """Append one row to ``delay_alerts`` for each spell in which a next bus keeps slipping."""
+
+    def alerts_and_recent(scored: DataFrame) -> DataFrame:
+        kept = delay_alerts(scored, also_keep="is_recent")
+        return kept.select(*_FOR_CARRYING, "first_fetch", "delay_minutes")
+
     return _start_scoring(
         inbox.stream(spark, ARRIVALS),
         lateness_minutes,
-        lambda scored: delay_alerts(scored).where("is_new"),
+        derive=alerts_and_recent,
+        publish=lambda staged: staged.where("delay_minutes IS NOT NULL"),
         lookback=ALERT_LOOKBACK,
         output=Warehouse(spark, output_folder).delay_alerts,
         checkpoint=checkpoint_of(output_folder, "delay_alerts"),
