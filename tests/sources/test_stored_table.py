@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from kerbclock.sources.scratch import materialize, shared_folder
-from kerbclock.sources.stored_table import StoredTable
+from kerbclock.sources.stored_table import FEW_WRITES, StoredTable
 from tests.support.builders import DAY, NEXT_DAY, frame, write_rows
 from tests.support.comparison import data_files, rows_of
 
@@ -40,6 +40,27 @@ def test_an_append_does_not_adopt_the_tasks_of_a_job_that_was_killed(spark, tmp_
     assert rows_of(table.read()) == [(DAY, "a", 1)]
 
 
+def test_a_date_of_few_writes_is_not_rewritten_however_many_files_they_made(spark, output):
+    table = StoredTable(spark, output, SCHEMA, options={"maxRecordsPerFile": "1"})
+    rows = [(DAY, None, n // 2) for n in range(2 * FEW_WRITES)]
+    table.extend(frame(spark, rows, SCHEMA))
+    written = data_files(f"{output}/date={DAY}")
+    assert len(written) > FEW_WRITES
+
+    table.extend(frame(spark, [], SCHEMA))
+    table.extend(frame(spark, [(NEXT_DAY, "a", 1)], SCHEMA))
+    assert data_files(f"{output}/date={DAY}") == written
+    assert rows_of(table.read([DAY])) == rows
+
+
+def test_a_date_of_many_writes_is_compacted_when_the_next_begins(spark, output):
+    table = StoredTable(spark, output, SCHEMA)
+    for date in [DAY] * (FEW_WRITES + 1) + [NEXT_DAY]:
+        table.extend(frame(spark, [(date, None, 1)], SCHEMA))
+    assert len(data_files(f"{output}/date={DAY}")) == 1
+    assert rows_of(table.read()) == [(DAY, None, 1), (NEXT_DAY, None, 1)]
+
+
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
